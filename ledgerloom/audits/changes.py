@@ -72,8 +72,8 @@ def result_diff(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def rule_edition_migration(ledger: DataFrame, new_rules: DataFrame) -> DataFrame:
     """The money that would change its bucket or key under other rules, by bucket before and after ('' for none)."""
-    current = ledger.where("amount != 0").selectExpr("*", "record_ref AS key_before", "summary_field AS bucket_before")
-    moves = classify(current, new_rules).selectExpr(
+    before = aliased(key_before=evaluated_once("record_ref"), bucket_before="summary_field")
+    moves = classify(ledger.where("amount != 0").selectExpr("*", *before), new_rules).selectExpr(
         "source_type",
         "amount",
         *aliased(bucket_before=or_empty("bucket_before"), bucket_after=or_empty("summary_field")),

@@ -18,12 +18,12 @@ def named(**expressions: str) -> list[Column]:
 
 
 def identifier(name: str) -> str:
-    """Any text as a column name."""
+    """A column name, quoted."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def literal(text: str) -> str:
-    """Any text as a string literal."""
+    """Any text as a string literal, safe also from Spark's substitution of ``${...}``."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return "'" + escaped.replace("${", "$\\{") + "'"
 

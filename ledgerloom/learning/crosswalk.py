@@ -1,7 +1,7 @@
 """Learning which kinds of settlement line add up to each payment column.
 
-Over the keys that tie out exactly, each payment column is regressed on the sums per line kind, with a ridge
-penalty and no intercept. A weight near 1 says that the kind belongs to the column.
+Over the keys that tie out exactly, each payment column (a *field*) is regressed on the sums per line *kind*,
+with a ridge penalty and no intercept. A weight near 1 says that the kind belongs to the field.
 """
 
 import numpy as np
@@ -9,39 +9,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.ledger import IS_SETTLEMENT, KEY_IS_RECONCILED
-from ledgerloom.functions.sql import named
+from ledgerloom.functions.sql import literal, literals, named
 from ledgerloom.operators.reconcile import key_slices
-from ledgerloom.scale.checkpoints import checkpoint
+from ledgerloom.scale.checkpoints import checkpoint_and_measure
+from ledgerloom.scale.joins import Lookup
 
 DEFAULT_PENALTY = 0.01
+DEFAULT_DIRECT_KINDS = 1_000
 
-# The normal equations have a row and a column per line kind; this many fit a solver with ease.
-MAX_LINE_KINDS = 4_096
-
+_MAX_WEIGHT_ERROR = 1e-3
+_PAIR = ["field", "kind"]
 _WEIGHT_SCHEMA = pa.schema(
     {"field": pa.string(), "kind": pa.string(), "keys_together": pa.int64(), "weight": pa.float64()}
 )
 
 
-def component_crosswalk_fit(ledger: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
+def component_crosswalk_fit(
+    ledger: DataFrame, penalty: float = DEFAULT_PENALTY, direct_kinds: int = DEFAULT_DIRECT_KINDS
+) -> DataFrame:
     """The weight of every line kind for every payment column but the total, and how many keys have both.
 
-    Spark reduces all observations to the normal equations, whose size depends only on the number of kinds.
+    With up to ``direct_kinds`` kinds, one pass reduces all keys to normal equations that are solved on the spot.
+    With more, the weights stay in Spark and are found by iteration.
     """
-    terms = checkpoint(_observed_terms(ledger))
-    kind_count = terms.where("is_kind").select("term").distinct().count()
-    if kind_count > MAX_LINE_KINDS:
-        raise ValueError(f"{kind_count} kinds of settlement line are more than the {MAX_LINE_KINDS} that can be fitted")
-
-    observations = terms.groupBy("record_ref").agg(*named(terms="collect_list(struct(is_kind, term, amount))"))
-    products = (
-        observations.selectExpr("terms", "explode(terms) AS x")
-        .where("x.is_kind")
-        .selectExpr("x.term AS kind", "x.amount AS kind_amount", "inline(terms)")
-        .groupBy("kind", "is_kind", "term")
-        .agg(*named(product="sum(kind_amount * amount)", keys_together="count(*)"))
-    )
-    weights = ledger.sparkSession.createDataFrame(_solve(products.toArrow(), penalty))
+    terms, found = checkpoint_and_measure(_observed_terms(ledger), fields="collect_set(IF(is_kind, NULL, term))")
+    if terms.where("is_kind").select("term").distinct().count() <= direct_kinds or not found["fields"]:
+        weights = _solve_directly(terms, sorted(found["fields"]), penalty)
+    else:
+        weights = _solve_iteratively(terms, sorted(found["fields"]), penalty)
     return weights.selectExpr(
         "field AS amount_field",
         "substring_index(kind, ' ', 1) AS amount_type_key",
@@ -52,7 +47,7 @@ def component_crosswalk_fit(ledger: DataFrame, penalty: float = DEFAULT_PENALTY)
 
 
 def _observed_terms(ledger: DataFrame) -> DataFrame:
-    """The sums of the keys that tie out, per ``term``: a line kind (``is_kind``) or a payment column."""
+    """The sums of the keys that tie out, per ``term``: a line kind (``is_kind``) or a field."""
     term = f"IF({IS_SETTLEMENT}, concat_ws(' ', exact_key, wildcard_key), amount_field) AS term"
     return (
         key_slices(ledger.selectExpr("*", term), by=["term"])
@@ -62,15 +57,87 @@ def _observed_terms(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _solve(products: pa.Table, penalty: float) -> pa.Table:
-    """Solve the normal equations for all payment columns at once."""
-    sums = products.to_pandas()
-    kinds, fields = sorted(set(sums.kind)), sorted(set(sums.term[~sums.is_kind]))
+def _solve_directly(terms: DataFrame, fields: list[str], penalty: float) -> DataFrame:
+    """Solve the normal equations for all fields at once."""
+    if not fields:
+        return terms.sparkSession.createDataFrame(_WEIGHT_SCHEMA.empty_table())
+    products = (
+        terms.groupBy("record_ref")
+        .agg(*named(terms="collect_list(struct(is_kind, term, amount))"))
+        .selectExpr("terms", "explode(terms) AS x")
+        .where("x.is_kind")
+        .selectExpr("x.term AS kind", "x.amount AS kind_amount", "inline(terms)")
+        .groupBy("kind", "term")
+        .agg(*named(product="sum(kind_amount * amount)", keys_together="count(*)"))
+    )
+    sums = products.toArrow().to_pandas()
+    kinds = sorted(set(sums.kind))
 
     def matrix(values: str, columns: list[str]) -> np.ndarray:
         table = sums.pivot(index="kind", columns="term", values=values)
         return table.reindex(index=kinds, columns=columns).fillna(0).to_numpy(dtype=float)
 
     weights = np.linalg.solve(matrix("product", kinds) + penalty * np.eye(len(kinds)), matrix("product", fields))
-    labels = [fields * len(kinds), np.repeat(kinds, len(fields)).tolist()]
-    return pa.table([*labels, matrix("keys_together", fields).ravel(), weights.ravel()], schema=_WEIGHT_SCHEMA)
+    labels = [fields * len(kinds), [kind for kind in kinds for _ in fields]]
+    solved = pa.table([*labels, matrix("keys_together", fields).ravel(), weights.ravel()], schema=_WEIGHT_SCHEMA)
+    return terms.sparkSession.createDataFrame(solved)
+
+
+def _solve_iteratively(terms: DataFrame, fields: list[str], penalty: float) -> DataFrame:
+    """Conjugate gradients with a diagonal preconditioner, for all fields side by side.
+
+    The state has a row per field and kind. A weight is off by at most the residual's length over the penalty,
+    which tells when to stop.
+    """
+
+    def per_field(state: DataFrame, value: str) -> tuple[DataFrame, dict[str, float]]:
+        return checkpoint_and_measure(state, **{f: f"sum(IF(field = {literal(f)}, {value}, 0))" for f in fields})
+
+    def ratio(above: dict[str, float], below: dict[str, float]) -> str:
+        factors = (f"{literal(f)}, {above[f] / below[f] if below[f] else 0.0!r}D" for f in fields)
+        return f"map({', '.join(factors)})[field]"
+
+    design = terms.where("is_kind").selectExpr("record_ref", "term AS kind", "amount")
+    state, energy = per_field(_initial_state(terms, design, fields, penalty), "residual * direction")
+    while _longest_residual(state) > _MAX_WEIGHT_ERROR * penalty:
+        directions = Lookup(state.select(*_PAIR, "direction"), ["kind"]).join(design, "inner", spread_by=["record_ref"])
+        predictions = directions.groupBy("record_ref", "field").agg(*named(value="sum(amount * direction)"))
+        pulled = state.join(_correlate(design, predictions).drop("keys_together"), _PAIR)
+        pulled, curvature = per_field(
+            pulled.selectExpr("* EXCEPT (product)", f"product + {penalty!r}D * direction AS pull"), "direction * pull"
+        )
+        step = ratio(energy, curvature)
+        moved = pulled.selectExpr(
+            "* EXCEPT (weight, residual, pull)",
+            f"weight + {step} * direction AS weight",
+            f"residual - {step} * pull AS residual",
+        )
+        moved, new_energy = per_field(moved, "residual * residual / diagonal")
+        direction = f"residual / diagonal + {ratio(new_energy, energy)} * direction AS direction"
+        state, energy = moved.selectExpr("* EXCEPT (direction)", direction), new_energy
+    return state
+
+
+def _initial_state(terms: DataFrame, design: DataFrame, fields: list[str], penalty: float) -> DataFrame:
+    targets = terms.where("NOT is_kind").selectExpr("record_ref", "term AS field", "amount AS value")
+    kinds = design.groupBy("kind").agg(*named(diagonal=f"sum(amount * amount) + {penalty!r}D"))
+    pairs = kinds.selectExpr("*", f"explode(array({literals(fields)})) AS field")
+    return pairs.join(_correlate(design, targets), _PAIR, "left").selectExpr(
+        *_PAIR,
+        "diagonal",
+        "coalesce(keys_together, 0) AS keys_together",
+        "0D AS weight",
+        "coalesce(product, 0) AS residual",
+        "coalesce(product, 0) / diagonal AS direction",
+    )
+
+
+def _correlate(design: DataFrame, values: DataFrame) -> DataFrame:
+    """Per field and kind, the sum over keys of the kind's amount times the key's ``value`` for the field."""
+    joined = Lookup(values, ["record_ref"]).join(design, "inner", spread_by=["kind"])
+    return joined.groupBy(*_PAIR).agg(*named(product="sum(amount * value)", keys_together="count(*)"))
+
+
+def _longest_residual(state: DataFrame) -> float:
+    lengths = state.groupBy("field").agg(*named(length="sqrt(sum(residual * residual))"))
+    return lengths.selectExpr("max(length)").first()[0]

@@ -4,8 +4,8 @@ The *variance* adds up, over every such key and bucket, the magnitude of payment
 A *move* puts all the money of one payment rule into one bucket that the settlement side uses.
 """
 
-from collections import defaultdict
-from decimal import Decimal
+from collections import Counter
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from ledgerloom.functions.ledger import IS_PAYMENT, IS_ROUTED, IS_SETTLEMENT
 from ledgerloom.functions.money import ZERO, as_total, total
 from ledgerloom.functions.sql import literal, named
 from ledgerloom.scale.checkpoints import checkpoint_and_measure
+from ledgerloom.scale.tasks import run_together
 
 _TOTAL = pa.decimal128(28, 2)
 _PROPOSAL_SCHEMA = pa.schema(
@@ -31,35 +32,32 @@ _PROPOSAL_SCHEMA = pa.schema(
 def suggest_reroutes(ledger: DataFrame) -> DataFrame:
     """Make the best move again and again, each rule at most once, until none lowers the variance.
 
-    The ledger is reduced once, to one row per key. After that each step is a scan of those rows that
-    prices every possible move at once, and returns no more than a figure per rule and bucket.
+    The ledger is reduced once, to one row per key, and one scan of those prices every possible move. After a
+    move only the keys that have its rule are priced again. A scan returns a figure per rule and bucket.
     """
     keys, measures = checkpoint_and_measure(_packed_keys(ledger), variance=total(_sum_over(_gaps(), "abs(e.gap)")))
     variance = measures["variance"]
-    inventory = keys.selectExpr("inline(entries)").groupBy("rule_id", "bucket").agg(*named(amount=total("amount")))
-    rule_amounts: dict[int, Decimal] = defaultdict(Decimal)
-    targets = []
-    for rule_id, bucket, amount in inventory.collect():
-        if rule_id is None:
-            targets.append(bucket)
-        else:
-            rule_amounts[rule_id] += amount
+    (rule_amounts, targets), prices = run_together(
+        ledger.sparkSession, partial(_rules_and_targets, keys), partial(_price_moves, keys, {})
+    )
 
     moves: dict[int, str] = {}
     proposals = []
     while unmoved := rule_amounts.keys() - moves.keys():
-        leaving, arriving = _price_moves(keys, moves)
-        change, rule_id, bucket = min(
-            (leaving[rule_id] + arriving.get((rule_id, bucket), 0), rule_id, bucket)
-            for rule_id in unmoved
-            for bucket in targets
-        )
+        change, rule_id, bucket = min((prices[r, None] + prices[r, b], r, b) for r in unmoved for b in targets)
         if change >= 0:
             break
-        moves[rule_id] = bucket
-        proposal = (len(moves), rule_id, bucket, rule_amounts[rule_id], variance, variance + change)
+        proposal = (len(moves) + 1, rule_id, bucket, rule_amounts[rule_id], variance, variance + change)
         proposals.append(dict(zip(_PROPOSAL_SCHEMA.names, proposal, strict=True)))
         variance += change
+
+        affected = keys.where(f"array_contains(rule_totals.rule_id, {rule_id}L)")
+        earlier_moves, moves = moves, {**moves, rule_id: bucket}
+        outdated, current = run_together(
+            ledger.sparkSession, partial(_price_moves, affected, earlier_moves), partial(_price_moves, affected, moves)
+        )
+        prices.subtract(outdated)
+        prices.update(current)
     return ledger.sparkSession.createDataFrame(pa.Table.from_pylist(proposals, _PROPOSAL_SCHEMA))
 
 
@@ -81,11 +79,23 @@ def _packed_keys(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _price_moves(keys: DataFrame, moves: dict[int, str]) -> tuple[dict[int, Decimal], dict[tuple[int, str], Decimal]]:
-    """The change in variance from a move, in two parts, after the moves made so far.
+def _rules_and_targets(keys: DataFrame) -> tuple[Counter, list[str]]:
+    """The money of each payment rule, and the buckets of the settlement side."""
+    sums = keys.selectExpr("inline(entries)").groupBy("rule_id", "bucket").agg(*named(amount=total("amount")))
+    rule_amounts, targets = Counter(), []
+    for rule_id, bucket, amount in sums.collect():
+        if rule_id is None:
+            targets.append(bucket)
+        else:
+            rule_amounts[rule_id] += amount
+    return rule_amounts, targets
+
+
+def _price_moves(keys: DataFrame, moves: dict[int, str]) -> Counter:
+    """The change in the keys' variance from any further move, as the sum of two prices.
 
-    ``leaving`` is what it costs to put the rule's money into a bucket of its own, and ``arriving`` what is won
-    back where the target bucket's difference offsets it. Only buckets that occur in a key can do that.
+    That for ``(rule, None)`` is the cost of putting the rule's money into a bucket of its own. That for
+    ``(rule, bucket)`` is what the bucket's difference wins back, which takes a key that has both.
     """
     new_buckets = ", ".join(f"{rule_id}L, {literal(bucket)}" for rule_id, bucket in moves.items())
     bucket = f"coalesce(map({new_buckets})[e.rule_id], e.bucket)" if moves else "e.bucket"
@@ -97,16 +107,15 @@ def _price_moves(keys: DataFrame, moves: dict[int, str]) -> tuple[dict[int, Deci
         .selectExpr("place", "cell.*", "inline(rule_totals)")
         .selectExpr("*", f"gap - {own} AS rest")
     )
-    prices = named(
+    sums = named(
         leaving=total("abs(rest) - abs(gap) + IF(place = 0, abs(whole), 0)"),
         arriving=total("abs(rest + whole) - abs(rest) - abs(whole)"),
     )
-    leaving: dict[int, Decimal] = defaultdict(Decimal)
-    arriving = {}
-    for price in cells.groupBy("rule_id", "bucket").agg(*prices).collect():
-        leaving[price.rule_id] += price.leaving
-        arriving[price.rule_id, price.bucket] = price.arriving
-    return leaving, arriving
+    prices = Counter()
+    for cell in cells.groupBy("rule_id", "bucket").agg(*sums).collect():
+        prices[cell.rule_id, None] += cell.leaving
+        prices[cell.rule_id, cell.bucket] += cell.arriving
+    return prices
 
 
 def _gaps() -> str:

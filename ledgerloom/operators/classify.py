@@ -7,7 +7,7 @@ must have, rules can tie only if their signatures are equal, and the best rule t
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import aliased, named, struct
+from ledgerloom.functions.sql import aliased, struct
 from ledgerloom.functions.templates import PLACEHOLDER_VALUES, fill_template, placeholder_slots, template_tokens
 from ledgerloom.functions.text import canonical_key, empty_to_null, is_wildcard
 from ledgerloom.model import ROW_ID

@@ -1,5 +1,7 @@
 """Bringing both reports to their shared grain: one typed row per amount."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.money import all_readable, readable_amount
@@ -31,12 +33,7 @@ def payment_components(payments: DataFrame) -> DataFrame:
 
     The date is the UTC day of the release. A row with an unreadable amount gives no components.
     """
-    rows = _typed_rows(
-        with_utc_time(payments, "release_date", "released_utc"),
-        PAYMENTS,
-        txn_date="CAST(released_utc AS date)",
-        wildcard_key=canonical_key("description"),
-    )
+    rows = _typed_rows(payments, PAYMENTS, _with_release_date, wildcard_key=canonical_key("description"))
     fields = PAYMENTS.money_columns
     return _unpivot(
         rows,
@@ -48,9 +45,9 @@ def payment_components(payments: DataFrame) -> DataFrame:
 def settlement_components(settlements: DataFrame) -> DataFrame:
     """One component per settlement row whose amount is readable; a missing amount is 0."""
     rows = _typed_rows(
-        with_posted_date(settlements, "posted_date", "txn_date"),
+        settlements,
         SETTLEMENTS,
-        txn_date="txn_date",
+        _with_posted_date,
         exact_key=canonical_key("amount_type"),
         wildcard_key=canonical_key("amount_description"),
     )
@@ -83,7 +80,9 @@ def payload_field(header_name: str) -> str:
     return f"try_element_at({PAYLOAD}, {literal(header_name)})"
 
 
-def _typed_rows(rows: DataFrame, report: ReportFormat, **derived: str) -> DataFrame:
+def _typed_rows(
+    rows: DataFrame, report: ReportFormat, with_date: Callable[[DataFrame], DataFrame], **derived: str
+) -> DataFrame:
     """All the work that is done once per row rather than once per amount.
 
     Rows read from files have a ``payload`` of all their cells; staged rows have only the known ones.
@@ -96,10 +95,21 @@ def _typed_rows(rows: DataFrame, report: ReportFormat, **derived: str) -> DataFr
         type_key=canonical_key("transaction_type"),
         **derived,
         raw_payload=f"to_json({payload}, map('ignoreNullFields', 'true'))",
-        cells=money_cells(report),
     )
-    readable = rows.where(all_readable(report.money_columns))
-    return readable.selectExpr("source_file", "source_line", "received_at", *columns)
+    # Unlike a filter, a generator starts a new method in the generated code. In one method with the scan,
+    # the row's work would outgrow the 8 KB up to which the JVM compiles it.
+    readable_cells = f"explode(IF({all_readable(report.money_columns)}, array({money_cells(report)}), NULL)) AS cells"
+    dated_rows = with_date(rows.selectExpr("*", readable_cells))
+    return dated_rows.selectExpr("source_file", "source_line", "received_at", "txn_date", *columns, "cells")
+
+
+def _with_release_date(payments: DataFrame) -> DataFrame:
+    released = with_utc_time(payments, "release_date", "released_utc")
+    return released.selectExpr("*", "CAST(released_utc AS date) AS txn_date")
+
+
+def _with_posted_date(settlements: DataFrame) -> DataFrame:
+    return with_posted_date(settlements, "posted_date", "txn_date")
 
 
 def _unpivot(rows: DataFrame, **derived: str) -> DataFrame:

@@ -129,4 +129,4 @@ def bucket_pivot_listing(ledger: DataFrame, rules: DataFrame) -> DataFrame:
         for (bucket,) in buckets
         for suffix, measure in measures.items()
     }
-    return keys.selectExpr(*RESULT_COLUMNS, *aliased(**cells))
+    return keys.selectExpr(*RESULT_COLUMNS, *cells.values()).toDF(*RESULT_COLUMNS, *cells)

@@ -65,7 +65,8 @@ def rule_versions(rules: DataFrame, patches: DataFrame) -> DataFrame:
         rules.join(aimed, _TARGET, "full")
         .selectExpr(*_TARGET, "rule_id", "transaction_type", "exact_value", f"{history} AS versions")
         .selectExpr("*", "posexplode_outer(versions) AS (place, version)")
-        .selectExpr("* EXCEPT (versions, place, version)", "version.*", "get(versions, place + 1).patch_id AS next_patch_id")
+        .selectExpr("*", "version.*", "get(versions, place + 1).patch_id AS next_patch_id")
+        .drop("versions", "place", "version")
     )
 
 

@@ -94,9 +94,10 @@ def status_counts(results: DataFrame) -> DataFrame:
 
 def ambiguity_log(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """Each set of rules that tied for a component, the one that was chosen, and how often that happened."""
+    lines, ids = (f"CAST(sort_array(collect_list({name})) AS array<string>)" for name in ("source_line", "rule_id"))
     ties = named(
-        lookup_key="concat('config_lines=[', array_join(array_sort(collect_list(source_line))::array<string>, ' '), ']')",
-        candidate_rule_ids="array_join(array_sort(collect_list(rule_id))::array<string>, ',')",
+        lookup_key=f"concat('config_lines=[', array_join({lines}, ' '), ']')",
+        candidate_rule_ids=f"array_join({ids}, ',')",
         chosen_rule_id="min(struct(source_line, rule_id)).rule_id",
     )
     rule_sets = with_match_keys(rules).groupBy("source_type", "signature").agg(*ties)

@@ -35,12 +35,13 @@ def line_slices(layout: DataFrame) -> DataFrame:
     """
 
     def slices(buckets: str, sign: int) -> str:
-        return f"transform(concat(net_buckets, {buckets}), b -> named_struct('summary_field', b, 'amount_sign', {sign}))"
+        shown = f"flatten(array_compact(array(net_buckets, {buckets})))"
+        return f"transform({shown}, bucket -> named_struct('summary_field', bucket, 'amount_sign', {sign}))"
 
     both_signs = f"inline_outer(concat({slices('positive_buckets', 1)}, {slices('negative_buckets', -1)}))"
     ordinary = layout.where("NOT is_subtotal").selectExpr(*LINE_COLUMNS, both_signs)
-    by_section = ordinary.selectExpr("section_name", "summary_field", "amount_sign")
-    return ordinary.unionByName(layout.where("is_subtotal").selectExpr(*LINE_COLUMNS).join(by_section, "section_name", "left"))
+    subtotals = layout.where("is_subtotal").selectExpr(*LINE_COLUMNS)
+    return ordinary.unionByName(subtotals.join(ordinary.selectExpr("section_name", *SLICE_ID), "section_name", "left"))
 
 
 def summary_statement(totals: DataFrame, layout: DataFrame) -> DataFrame:

@@ -14,7 +14,16 @@ from ledgerloom.operators.classify import classify
 from ledgerloom.operators.cleaning import bad_amounts, file_counts, report_bad_amounts, row_census
 from ledgerloom.operators.components import unified_components
 from ledgerloom.operators.reconcile import ambiguity_log, bucket_totals, ingest_stats, reconcile, status_counts
-from ledgerloom.plans.tables import AMBIGUITY_LOG, BAD_AMOUNTS, BUCKET_TOTALS, FILES, LEDGER, LEDGER_RULES, RESULTS, RULES
+from ledgerloom.plans.tables import (
+    AMBIGUITY_LOG,
+    BAD_AMOUNTS,
+    BUCKET_TOTALS,
+    FILES,
+    LEDGER,
+    LEDGER_RULES,
+    RESULTS,
+    RULES,
+)
 from ledgerloom.scale.checkpoints import checkpoint
 from ledgerloom.scale.tasks import run_together
 from ledgerloom.sources.formats import FORMATS, ReportFormats
@@ -63,15 +72,15 @@ def reclassify(store: Store) -> None:
     with store.change() as change:
         change.copy(RULES, LEDGER_RULES)
         ledger = classify(change.read(LEDGER), change.read(LEDGER_RULES))
-        change.drop(LEDGER)
-        _replace_derived_tables(change, _append_ledger(change, ledger))
+        _replace_derived_tables(change, change.replace(LEDGER, ledger, _LEDGER_OPTIONS))
 
 
 def append_rows(change: Change, payments: DataFrame, settlements: DataFrame, strict: bool) -> DataFrame:
     """Add staged rows to the ledger, the file register and the bad amounts. Returns their stored components."""
 
     def add_components() -> DataFrame:
-        return _append_ledger(change, classify(unified_components(payments, settlements), change.read(LEDGER_RULES)))
+        ledger = classify(unified_components(payments, settlements), change.read(LEDGER_RULES))
+        return change.append(LEDGER, ledger, _LEDGER_OPTIONS)
 
     def register() -> None:
         register_rows(change, payments, settlements, strict)
@@ -103,10 +112,6 @@ def run_counts(store: Store) -> RunCounts:
     return RunCounts({counts.pop("source_type"): counts for counts in per_source}, statuses.asDict())
 
 
-def _append_ledger(change: Change, ledger: DataFrame) -> DataFrame:
-    return change.append(LEDGER, ledger, partition_by=["source_type"], options=_LEDGER_OPTIONS)
-
-
 def _replace_derived_tables(change: Change, ledger: DataFrame) -> None:
     """Each reads only its few columns of the written ledger; only the results shuffle in proportion to it."""
     run_together(

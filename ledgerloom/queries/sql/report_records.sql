@@ -9,9 +9,10 @@ WITH files AS (SELECT *, IF(source_type = 'payment', ',', chr(9)) AS separator F
                 unnest(names) AS header_name, unnest(cells) AS cell, generate_subscripts(names, 1) AS place
          FROM all_records JOIN headers USING (source_file) WHERE source_line > header_line
      ), last_cells AS (
-         SELECT * EXCLUDE (cell, place), arg_max(cell, place) AS cell
-         FROM named_cells WHERE header_name IS NOT NULL AND cell IS NOT NULL GROUP BY ALL
+         SELECT * EXCLUDE (cell, place), arg_max(cell, place) AS last_present, arg_max_null(cell, place) AS last_named
+         FROM named_cells WHERE header_name IS NOT NULL GROUP BY ALL
      )
 SELECT source_type, source_file, source_line, is_short, source_type = 'settlement' OR NOT is_short AS is_kept,
-       map_from_entries(list((header_name, cell))) AS payload
+       map_from_entries(list((header_name, last_named))) AS by_name,
+       map_from_entries(list((header_name, last_present)) FILTER (last_present IS NOT NULL)) AS payload
 FROM last_cells GROUP BY ALL

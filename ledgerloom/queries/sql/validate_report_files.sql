@@ -11,7 +11,8 @@ WITH payment_rows AS (FROM scan_payments),
          FROM (${money_cells}) WHERE amount IS NULL GROUP BY ALL
      )
 SELECT source_file, source_type,
-       CASE WHEN source_file NOT IN (FROM headed) THEN 'no_header' WHEN n > 0 THEN 'bad_amount' ELSE 'ok' END AS verdict,
+       CASE WHEN source_file NOT IN (FROM headed) THEN 'no_header'
+            WHEN n > 0 THEN 'bad_amount' ELSE 'ok' END AS verdict,
        coalesce(kept, 0) AS data_rows, coalesce(short, 0) AS short_rows, coalesce(n, 0) AS bad_amounts,
        first_bad_line, first_bad_field
 FROM report_files LEFT JOIN counts USING (source_file) LEFT JOIN bad USING (source_file)

@@ -2,13 +2,18 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.sql import named
+from ledgerloom.functions.sql import aliased, named
 from ledgerloom.scale.checkpoints import checkpoint
 from ledgerloom.scale.joins import Lookup
 
+# The lower 33 bits of this id count the rows of a partition from 0.
+_ID_WITHIN_RANGE = f"monotonically_increasing_id() & {2**33 - 1}"
+
 
 def with_position(rows: DataFrame, order: Sequence[str], output: str) -> DataFrame:
     """The rows sorted by the ``order`` expressions, counted 1, 2, 3 without gaps in a new first column.
@@ -18,11 +23,12 @@ def with_position(rows: DataFrame, order: Sequence[str], output: str) -> DataFra
     It samples its input first; pass rows that are cheap to read twice.
     """
     ordered = rows.orderBy(*map(F.expr, order))
-    ranges = checkpoint(ordered.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"))
-    sizes = ranges.groupBy("_range").agg(*named(size="count(*)", first_id="min(_id)"))
-    shifts = sizes.selectExpr("_range", "sum(size) OVER (ORDER BY _range) - size - first_id + 1 AS _shift")
-    shifted = ranges.join(F.broadcast(shifts), "_range")
-    return shifted.selectExpr(f"_id + _shift AS {output}", "* EXCEPT (_range, _id, _shift)")
+    ranges = checkpoint(ordered.selectExpr("*", *aliased(_range="spark_partition_id()", _id=_ID_WITHIN_RANGE)))
+    sizes = ranges.groupBy("_range").count().toArrow().sort_by("_range")
+    ends = pc.cumulative_sum(sizes["count"])
+    offsets = pa.table({"_range": sizes["_range"], "_offset": pc.subtract(ends, sizes["count"])})
+    shifted = ranges.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_range")
+    return shifted.selectExpr(f"_offset + _id + 1 AS {output}", "* EXCEPT (_range, _id, _offset)")
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], output: str) -> DataFrame:

@@ -11,15 +11,15 @@ from ledgerloom.model import PAYMENT, SETTLEMENT
 class ReportFormat:
     """The layout of one kind of report file.
 
-    ``headers`` maps each column of a staged row to its name in the files. The header is the first record
-    whose first cell is ``header_marker``, or the very first record if there is no marker.
+    ``headers`` maps each column of a staged row to its name in the files. If the files have a preamble,
+    the header is the first record that starts with the name of the first column; otherwise the very first.
     """
 
     source_type: str
     separator: str
     headers: Mapping[str, str]
     money_columns: tuple[str, ...]
-    header_marker: str | None
+    has_preamble: bool
     keeps_short_rows: bool
 
     @property
@@ -77,7 +77,7 @@ PAYMENTS = ReportFormat(
         "release_date": "Transaction Release Date",
     },
     money_columns=tuple(_PAYMENT_MONEY_HEADERS),
-    header_marker="date/time",
+    has_preamble=True,
     keeps_short_rows=False,
 )
 
@@ -102,7 +102,7 @@ SETTLEMENTS = ReportFormat(
     separator="\t",
     headers={name: name.replace("_", "-") for name in _SETTLEMENT_COLUMNS},
     money_columns=("amount",),
-    header_marker=None,
+    has_preamble=False,
     keeps_short_rows=True,
 )
 

@@ -71,7 +71,9 @@ def _chained(pieces: DataFrame, partition: str, order: str) -> DataFrame:
         "(coalesce(anchor, 1) + flips) % 2 = 1 AS if_open",
     )
     return chained.selectExpr(
-        "*", f"lag(if_closed, 1, false) {window} AS before_if_closed", f"lag(if_open, 1, true) {window} AS before_if_open"
+        "*",
+        f"lag(if_closed, 1, false) {window} AS before_if_closed",
+        f"lag(if_open, 1, true) {window} AS before_if_open",
     )
 
 

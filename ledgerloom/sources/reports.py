@@ -96,9 +96,9 @@ def is_kept(report: ReportFormat) -> str:
 
 
 def _may_be_header(record: str, report: ReportFormat) -> str:
-    if report.header_marker is None:
+    if not report.has_preamble:
         return "true"
-    marker = literal(report.header_marker)
+    marker = literal(report.headers[report.columns[0]])
     return f"IF(contains({record}, {marker}), {Dialect(report.separator).cells(record)}[0] = {marker}, false)"
 
 

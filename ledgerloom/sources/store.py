@@ -36,11 +36,19 @@ _CSV_DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+_CSV_READING = {
+    **_CSV_DIALECT,
+    "multiLine": "true",
+    # Null is written as nothing and '' as "". Spark keeps them apart only if its null marker is not '' itself.
+    "nullValue": uuid.uuid4().hex,
+    # By default this is NUL, and the parser then drops that character from cells with a quote.
+    "charToEscapeQuoteEscaping": '"',
+}
 PARQUET = FileFormat("parquet")
-# Null is written as nothing and '' as "". Spark keeps them apart only if its null marker is not '' itself.
-CSV = FileFormat("csv", _CSV_DIALECT, {**_CSV_DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex})
+CSV = FileFormat("csv", _CSV_DIALECT, _CSV_READING)
 
 
 class ConflictError(RuntimeError):
@@ -53,7 +61,6 @@ class _Table:
 
     folder: str
     schema: dict
-    partition_by: list[str] = field(default_factory=list)
     options: dict[str, str] = field(default_factory=dict)
     parts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
@@ -167,12 +174,10 @@ class Change(Snapshot):
         self.drop(name)
         return self.append(name, rows, options=options)
 
-    def append(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
-    ) -> DataFrame:
-        """Add rows and return them as written. A new table keeps the given partitioning and writer options."""
-        table = self.tables.get(name) or _Table(name, rows.schema.jsonValue(), list(partition_by), dict(options or {}))
-        part = self._write(table, rows, table.partition_by)
+    def append(self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Add rows and return them as written. A new table keeps the given writer options for good."""
+        table = self.tables.get(name) or _Table(name, rows.schema.jsonValue(), dict(options or {}))
+        part = self._write(table, rows)
         self.tables[name] = replace(table, parts=[*table.parts, part])
         return self._rows(replace(table, parts=[part], removals=[]))
 
@@ -185,7 +190,7 @@ class Change(Snapshot):
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Take out the rows that agree with a row of ``keys`` in all its columns."""
-        self._remove(name, self._write(self._table(name), keys, ()), keys.columns)
+        self._remove(name, self._write(self._table(name), keys), keys.columns)
 
     def drop(self, *names: str) -> None:
         """Forget the tables, if there are such. Their files stay."""
@@ -199,8 +204,7 @@ class Change(Snapshot):
     def compact(self, name: str) -> None:
         """Rewrite the table as one folder."""
         table = self._table(name)
-        self.drop(name)
-        self.append(name, self._rows(table), table.partition_by, table.options)
+        self.replace(name, self._rows(table), table.options)
 
     def claim_batch(self, stream: str, batch_id: int) -> bool:
         """Record that this change applies a stream's batch; false if an earlier one already did."""
@@ -217,12 +221,11 @@ class Change(Snapshot):
         if len(table.removals) >= MAX_PENDING_REMOVALS:
             self.compact(name)
 
-    def _write(self, table: _Table, rows: DataFrame, partition_by: Sequence[str]) -> str:
+    def _write(self, table: _Table, rows: DataFrame) -> str:
         """Write a new folder, whose name sorts after those of all that the table has."""
         file_format = self.store.file_format
         part = f"{self.version + 1:08d}-{len(table.parts) + len(table.removals):08d}-{uuid.uuid4().hex[:12]}"
-        options = {**file_format.write_options, **table.options}
-        rows.write.save(self._folder(table, part), file_format.name, partitionBy=list(partition_by), **options)
+        rows.write.save(self._folder(table, part), file_format.name, **{**file_format.write_options, **table.options})
         return part
 
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.model import PAYMENT, RULE_TEXT_COLUMNS, SETTLEMENT
 from ledgerloom.sources.formats import PAYMENTS, SETTLEMENTS
@@ -18,6 +19,7 @@ LAYOUT_SCHEMA = """
     net_buckets array<string>, positive_buckets array<string>, negative_buckets array<string>
 """
 _ARCHIVE_SCHEMA = "source_type string, source_file string, file_text string"
+_NEIGHBOURING_LINES = 1_024
 
 
 @dataclass(frozen=True)
@@ -30,12 +32,12 @@ class StagedTables:
     @cached_property
     def payments(self) -> DataFrame:
         """The payment rows, split into cells but not cleaned."""
-        return self._read("payment_rows", PAYMENTS.staged_schema)
+        return self._spread(self._read("payment_rows", PAYMENTS.staged_schema))
 
     @cached_property
     def settlements(self) -> DataFrame:
         """The settlement rows, split into cells but not cleaned."""
-        return self._read("settlement_rows", SETTLEMENTS.staged_schema)
+        return self._spread(self._read("settlement_rows", SETTLEMENTS.staged_schema))
 
     @cached_property
     def rules(self) -> DataFrame:
@@ -71,5 +73,15 @@ class StagedTables:
         rules = self._read(f"{source_type}_rules", schema)
         return rules.selectExpr(f"'{source_type}' AS source_type", "rule_id", "source_line", *texts)
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Give a report half of the cores if its files split into fewer pieces than that; a large table is left alone.
+
+        Moving a row costs far less than the work on it. Neighbouring lines share keys, so they move together.
+        """
+        tasks = self.spark.sparkContext.defaultParallelism // 2
+        if rows.select().rdd.getNumPartitions() >= tasks:
+            return rows
+        return rows.repartition(tasks, "source_file", F.expr(f"source_line DIV {_NEIGHBOURING_LINES}"))
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
