@@ -4,29 +4,37 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.ledger import IS_PAYMENT, IS_SETTLEMENT, SIDE_AMOUNTS
 from ledgerloom.functions.money import all_readable, as_total, or_zero, parse_amount, readable_amount, total
-from ledgerloom.functions.sql import aliased, evaluated_once, named
+from ledgerloom.functions.sql import aliased, evaluated_once, literal, named
 from ledgerloom.functions.text import empty_to_null, is_blank
 from ledgerloom.functions.times import iso_date
+from ledgerloom.model import ROW_ID
+from ledgerloom.operators.cleaning import bad_cells
 from ledgerloom.operators.components import money_cells
 from ledgerloom.operators.statement import SLICE_ID, line_slices, with_amount_sign
 from ledgerloom.scale.joins import Lookup
-from ledgerloom.sources.formats import PAYMENTS
+from ledgerloom.sources.formats import PAYMENTS, SETTLEMENTS, ReportFormat
 
 # 2^14 registers give a standard error of under 1%, in a few kilobytes per sketch.
 _SKETCH_BITS = 14
 
+# Over the array of a payment row's amounts: its total, and the sum of all the others.
+_TOTAL_PLACE = PAYMENTS.money_columns.index(PAYMENTS.whole_amount_column)
+_STATED_TOTAL = f"amounts[{_TOTAL_PLACE}]"
+_SUM_OF_PARTS = as_total(
+    " + ".join(f"coalesce(amounts[{i}], 0)" for i in range(len(PAYMENTS.money_columns)) if i != _TOTAL_PLACE)
+)
+
+# What a settlement row declares as the sum of its file; null unless it is a readable control row.
+_DECLARED_AMOUNT = f"IF({is_blank('total_amount')}, NULL, {parse_amount('total_amount')})"
+
 _DATE_RANGE = {"first_date": "min(txn_date)", "last_date": "max(txn_date)"}
 _WIDER_DATE_RANGE = {"first_date": "min(first_date)", "last_date": "max(last_date)"}
 
 
 def row_checksum(payments: DataFrame) -> DataFrame:
     """The readable payment rows whose total is not the sum of their other amounts."""
-    total_place = PAYMENTS.money_columns.index("total")
-    others = " + ".join(f"coalesce(amounts[{i}], 0)" for i in range(len(PAYMENTS.money_columns)) if i != total_place)
     amounts = evaluated_once(f"transform({money_cells(PAYMENTS)}, cell -> {readable_amount('cell')})")
-    sums = aliased(
-        order_id=empty_to_null("order_id"), stated_total=f"amounts[{total_place}]", component_sum=as_total(others)
-    )
+    sums = aliased(order_id=empty_to_null("order_id"), stated_total=_STATED_TOTAL, component_sum=_SUM_OF_PARTS)
     return (
         payments.where(all_readable(PAYMENTS.money_columns))
         .selectExpr("source_file", "source_line", "order_id", f"{amounts} AS amounts")
@@ -41,10 +49,9 @@ def control_total(settlements: DataFrame, ledger: DataFrame, layout: DataFrame)
 
     A settlement may come in several files, each with a control row of its own; their declarations add up.
     """
-    declared_amount = f"IF({is_blank('total_amount')}, NULL, {parse_amount('total_amount')})"
     declared = (
         settlements.where("settlement_id != ''")
-        .selectExpr("settlement_id", f"{declared_amount} AS declared")
+        .selectExpr("settlement_id", f"{_DECLARED_AMOUNT} AS declared")
         .groupBy("settlement_id")
         .agg(*named(control_rows="count(declared)", declared_total=as_total("sum(declared)")))
     )
@@ -66,6 +73,33 @@ def control_total(settlements: DataFrame, ledger: DataFrame, layout: DataFrame)
     )
 
 
+def implied_amounts(payments: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Every unreadable money cell, with the value that its report's own checksum implies for it.
+
+    The checksum is a payment row's total or a settlement file's control rows. Without one, or with a second
+    unreadable cell under it, ``implied_amount`` is null.
+    """
+
+    def cells(rows: DataFrame, report: ReportFormat, implied: str) -> DataFrame:
+        columns = aliased(source_type=literal(report.source_type), implied_amount=as_total(implied))
+        found = rows.selectExpr("source_file", "source_line", *columns, f"inline({bad_cells(report)})")
+        return found.selectExpr(*ROW_ID, "field_name", "raw_amount", "implied_amount")
+
+    bad_payments = payments.where(f"NOT {all_readable(PAYMENTS.money_columns)}").selectExpr(
+        "*", f"transform({money_cells(PAYMENTS)}, cell -> {parse_amount('cell')}) AS amounts"
+    )
+    missing_part = f"coalesce({_STATED_TOTAL} - {_SUM_OF_PARTS}, {_SUM_OF_PARTS})"
+    by_row = f"IF(total IS NOT NULL AND size({bad_cells(PAYMENTS)}) = 1, {missing_part}, NULL)"
+
+    is_bad = f"NOT {all_readable(SETTLEMENTS.money_columns)}"
+    files = settlements.groupBy("source_file").agg(
+        *named(bad_rows=f"count_if({is_bad})", by_file=f"sum({_DECLARED_AMOUNT}) - {total(parse_amount('amount'))}")
+    )
+    remainders = Lookup(files.where("bad_rows = 1"), ["source_file"])
+    bad_settlements = remainders.join(settlements.where(is_bad), "left", spread_by=["source_line"])
+    return cells(bad_payments, PAYMENTS, by_row).union(cells(bad_settlements, SETTLEMENTS, "by_file"))
+
+
 def source_profile(components: DataFrame) -> DataFrame:
     """Per source, exactly how many files, settlements and orders it has, and which dates it covers."""
     identifiers = {"file_count": "source_file", "settlement_count": "settlement_id", "order_count": "order_id"}

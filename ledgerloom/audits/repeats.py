@@ -1,16 +1,19 @@
-"""Transactions that are delivered more than once: as verbatim copies, or first deferred and then released."""
+"""Transactions that are delivered more than once: as copies, in resent files, or deferred and then released."""
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.money import or_zero, parse_amount
+from ledgerloom.functions.money import or_zero, parse_amount, total
 from ledgerloom.functions.sql import literal, named, struct
 from ledgerloom.functions.text import or_empty
 from ledgerloom.functions.times import with_utc_time
-from ledgerloom.model import ARRIVAL_ORDER, DEFERRED, RELEASED
+from ledgerloom.model import ARRIVAL_ORDER, DEFERRED, FILE_ID, RELEASED
 from ledgerloom.scale.joins import Lookup
 from ledgerloom.scale.tasks import run_together
 from ledgerloom.sources.formats import PAYMENTS, SETTLEMENTS, ReportFormat
 
+# A resent file has the first one's name with this put before the last point.
+RESEND_MARK = "_r2"
+
 _ROW = ["source_file", "source_line"]
 _IS_DEFERRED = f"(transaction_status <=> '{DEFERRED}')"
 _IS_RELEASED = f"(transaction_status <=> '{RELEASED}')"
@@ -71,14 +74,49 @@ def without_redeliveries(payments: DataFrame, settlements: DataFrame) -> tuple[D
     return first_payments.where(f"NOT {_IS_DEFERRED}").unionByName(still_held), first_settlements
 
 
+def superseded_files(files: DataFrame) -> DataFrame:
+    """Those of the files (``source_type``, ``source_file``) whose ``resent_file`` is among them too."""
+    mark = rf"r'{RESEND_MARK}(?=\.[^.]*\z)'"
+    names = files.selectExpr(*FILE_ID).distinct()
+    resends = names.where(f"source_file RLIKE {mark}").selectExpr(
+        "source_type", f"regexp_replace(source_file, {mark}, '') AS source_file", "source_file AS resent_file"
+    )
+    return names.join(resends, list(FILE_ID))
+
+
+def resend_changes(rows: DataFrame, report: ReportFormat) -> DataFrame:
+    """Per superseded file of one report, the rows that its resend keeps, withdraws and adds, and their money.
+
+    This is what to look at before ``retract_superseded_files``. Equal rows pair off one to one.
+    """
+    pairs = superseded_files(rows.selectExpr(f"{literal(report.source_type)} AS source_type", "source_file"))
+    both_files = "posexplode(array(source_file, resent_file)) AS (version, source_file)"
+    versions = pairs.selectExpr("struct(*) AS pair", both_files)
+    involved = Lookup(versions, ["source_file"]).join(rows, "inner", spread_by=["source_line"])
+    contents = (
+        _with_digest(involved, report)
+        .groupBy("pair", "digest", *named(amount=parse_amount(report.whole_amount_column)))
+        .agg(*named(earlier="count_if(version = 0)", later="count_if(version = 1)"))
+    )
+    withdrawn, added = "greatest(earlier - later, 0)", "greatest(later - earlier, 0)"
+    changes = {
+        "kept_rows": "sum(least(earlier, later))",
+        "withdrawn_rows": f"sum({withdrawn})",
+        "added_rows": f"sum({added})",
+        "withdrawn_amount": total(f"{withdrawn} * amount"),
+        "added_amount": total(f"{added} * amount"),
+    }
+    return contents.groupBy("pair").agg(*named(**changes)).selectExpr("pair.*", *changes)
+
+
 def _with_digest(rows: DataFrame, report: ReportFormat) -> DataFrame:
     """Rows are compared by the SHA-256 of their cells, so that 32 bytes are shuffled in place of all of them."""
     return rows.selectExpr("*", f"unhex(sha2(to_json(array({', '.join(report.columns)})), 256)) AS digest")
 
 
 def _copy_groups(rows: DataFrame, report: ReportFormat) -> DataFrame:
-    """One row per distinct content. The last money column of either report is the row's whole amount."""
-    copy = struct(*ARRIVAL_ORDER, f"{report.money_columns[-1]} AS row_amount")
+    """One row per distinct content."""
+    copy = struct(*ARRIVAL_ORDER, f"{report.whole_amount_column} AS row_amount")
     per_file = _with_digest(rows, report).groupBy("digest", "source_file")
     per_file = per_file.agg(*named(first_copy=f"min({copy})", copy_count="count(*)"))
     overall = named(first_copy="min(first_copy)", copy_count="sum(copy_count)", file_count="count(*)")

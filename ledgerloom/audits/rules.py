@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.ledger import COUNT_AND_NET, IS_ROUTED, KEY_IS_RECONCILED
 from ledgerloom.functions.money import or_zero, total
 from ledgerloom.functions.sql import aliased, literal, literals, named, struct
-from ledgerloom.functions.templates import PLACEHOLDER_NAMES, template_tokens
+from ledgerloom.functions.templates import PLACEHOLDER_COLUMNS, PLACEHOLDER_NAMES, template_tokens
 from ledgerloom.functions.text import canonical_key
 from ledgerloom.model import MATCH_KEYS, PAYMENT, RULE_ID
 from ledgerloom.operators.classify import ANYTHING, WILDCARD_POINTS, with_match_keys
@@ -100,6 +100,32 @@ def one_sided_templates(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     return lone.join(wins, list(RULE_ID), "left").groupBy("source_type", "record_ref_template").agg(*sums)
 
 
+def incomplete_keys(ledger: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule and placeholder of its template, the routed money whose key has an empty segment there.
+
+    Such a key misses its counterpart or pools unrelated money. A ``component_count`` equal to the rule's
+    ``routed_count`` means that the report never has the value, so only another template can help.
+    """
+    lacks = {f"lacks_{name}": f"{column} IS NULL" for name, column in PLACEHOLDER_COLUMNS.items()}
+    flags = ", ".join(f"{literal(name)}, lacks_{name}" for name in PLACEHOLDER_COLUMNS)
+    sums = named(
+        routed_count="sum(component_count)",
+        component_count="sum(IF(is_missing, component_count, 0))",
+        net_amount=total("net_amount", where="is_missing"),
+    )
+    return (
+        _by_winner(ledger.where(IS_ROUTED))
+        .groupBy(*RULE_ID, *named(**lacks))
+        .agg(*named(**COUNT_AND_NET))
+        .join(rules, list(RULE_ID))
+        .selectExpr("*", f"explode(map({flags})) AS (placeholder, is_missing)")
+        .where(f"array_contains({_TOKENS}, placeholder)")
+        .groupBy(*RULE_ID, "record_ref_template", "placeholder")
+        .agg(*sums)
+        .where("component_count > 0")
+    )
+
+
 def dead_rule_near_misses(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """For each rule with a literal wildcard value that wins nothing, the closest wording that it could have won.
 

@@ -149,6 +149,19 @@ def daily_settlement_gap(ledger: DataFrame) -> DataFrame:
     return days.selectExpr("settlement_id", "txn_date", *SIDE_AMOUNTS, "difference", f"{running} AS running_difference")
 
 
+def settlement_carryover(ledger: DataFrame) -> DataFrame:
+    """The reconciled money that the payments report puts in one settlement and the settlement report in another.
+
+    It cancels in the overall statement, but shows as a difference in the statements of both settlements.
+    """
+    keys = results_with_representatives(ledger.where(IS_ROUTED), ["settlement_id"], ["settlement_id"])
+    return (
+        keys.where("payment.settlement_id != settlement.settlement_id")
+        .groupBy(*named(announced_in="payment.settlement_id", posted_in="settlement.settlement_id"))
+        .agg(*named(key_count="count(*)", **{name: total(name) for name in SIDE_AMOUNTS}))
+    )
+
+
 def approx_difference_quantiles(results: DataFrame) -> DataFrame:
     """Per status, how large the non-zero differences are, to tell rounding noise from material gaps.
 

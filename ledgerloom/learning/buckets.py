@@ -17,21 +17,23 @@ from ledgerloom.scale.joins import Lookup
 
 KIND = ("source_type", *MATCH_KEYS, "amount_sign")
 
-# The combinations of whole values that serve as clues. The empty one fits every kind, as a last resort.
-_VALUE_CLUES = (
-    (),
-    ("source_type", "amount_sign"),
-    ("type_key", "amount_sign"),
-    ("exact_key", "amount_sign"),
-    ("type_key", "exact_key"),
-    ("type_key", "exact_key", "amount_sign"),
-    MATCH_KEYS,
-)
-# What each word of the wildcard value is combined with to make a clue.
-_WORD_CONTEXT = ("exact_key", "amount_sign")
+# The combinations of whole values that serve as clues, each with the most confidence that it can give.
+# Broad clues are trusted less, or thousands of product titles would outvote the few kinds that are really alike.
+_VALUE_CLUES = {
+    MATCH_KEYS: 1.0,
+    ("type_key", "exact_key", "amount_sign"): 1.0,
+    ("exact_key", "wildcard_key", "amount_sign"): 0.8,
+    ("type_key", "exact_key"): 0.8,
+    ("type_key", "amount_sign"): 0.7,
+    ("exact_key", "amount_sign"): 0.7,
+    ("source_type", "amount_sign"): 0.3,
+    (): 0.2,
+}
+# Each word of the exact and the wildcard value is a clue too, together with the sign, and in both reports.
+_WORD_TRUST = 0.7
 
 # A clue's confidence counts this many unseen examples against it, so that one example proves little.
-_DOUBT = 1
+_DOUBT = 0.5
 
 
 def suggest_buckets(ledger: DataFrame) -> DataFrame:
@@ -45,12 +47,12 @@ def suggest_buckets(ledger: DataFrame) -> DataFrame:
         .agg(*named(component_count="count(*)"))
     )
     kinds = kinds.selectExpr("*", f"xxhash64({', '.join(KIND)}) AS kind_id")
-    clues = kinds.selectExpr("kind_id", "known_bucket", f"explode({_clues()}) AS clue")
+    clues = kinds.selectExpr("kind_id", "known_bucket", f"inline({_clues()})")
     judged = Lookup(_leading_buckets(clues), ["clue"]).join(clues, "inner", spread_by=["kind_id"])
 
     def verdict(candidate: str) -> str:
         votes = f"{candidate}.votes - int({candidate}.bucket <=> known_bucket)"
-        confidence = f"({votes}) / (examples - int(known_bucket IS NOT NULL) + {_DOUBT})"
+        confidence = f"trust * ({votes}) / (examples - int(known_bucket IS NOT NULL) + {_DOUBT}D)"
         return struct(f"{confidence} AS confidence", f"{candidate}.bucket AS suggested_bucket")
 
     best = judged.groupBy("kind_id").agg(*named(best=f"max(greatest({verdict('leader')}, {verdict('runner_up')}))"))
@@ -60,14 +62,14 @@ def suggest_buckets(ledger: DataFrame) -> DataFrame:
 
 
 def _clues() -> str:
-    """A kind's clues, each as a 64-bit hash of the columns it uses and their values."""
+    """A kind's clues with their ``trust``. A ``clue`` is a 64-bit hash of the columns it uses and their values."""
 
-    def clue(*parts: str) -> str:
-        return f"xxhash64({', '.join([literal(' '.join(parts)), *parts])})"
+    def clue(parts: tuple[str, ...], trust: float) -> str:
+        return struct(f"xxhash64({', '.join([literal(' '.join(parts)), *parts])}) AS clue", f"{trust}D AS trust")
 
-    words = r"array_distinct(regexp_extract_all(wildcard_key, r'[\p{L}\p{N}]+', 0))"
-    by_value = f"array({', '.join(clue(*columns) for columns in _VALUE_CLUES)})"
-    return f"concat({by_value}, transform({words}, word -> {clue('word', *_WORD_CONTEXT)}))"
+    words = r"array_distinct(regexp_extract_all(concat_ws(' ', exact_key, wildcard_key), r'[\p{L}\p{N}]+', 0))"
+    by_value = f"array({', '.join(clue(columns, trust) for columns, trust in _VALUE_CLUES.items())})"
+    return f"concat({by_value}, transform({words}, word -> {clue(('word', 'amount_sign'), _WORD_TRUST)}))"
 
 
 def _leading_buckets(clues: DataFrame) -> DataFrame:

@@ -66,6 +66,11 @@ def daily_settlement_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return variances.daily_settlement_gap(Inputs(spark, data_dir).ledger)
 
 
+def settlement_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reconciled money that was announced in one settlement and posted in another."""
+    return variances.settlement_carryover(Inputs(spark, data_dir).ledger)
+
+
 def approx_difference_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the keys' differences per status."""
     return variances.approx_difference_quantiles(Inputs(spark, data_dir).results)

@@ -79,6 +79,12 @@ def control_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.control_total(inputs.settlements, inputs.ledger, inputs.layout)
 
 
+def implied_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unreadable amount, with the value that the row's total or the file's control total implies."""
+    inputs = Inputs(spark, data_dir)
+    return feeds.implied_amounts(inputs.payments, inputs.settlements)
+
+
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many files, settlements and orders, and which dates, each report covers."""
     return feeds.source_profile(Inputs(spark, data_dir).components)
@@ -112,6 +118,13 @@ def repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.repeated_rows(inputs.payments, inputs.settlements)
 
 
+def resend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each resent file keeps, withdraws and adds compared with the one it replaces."""
+    inputs = Inputs(spark, data_dir)
+    of_payments = repeats.resend_changes(inputs.payments, PAYMENTS)
+    return of_payments.union(repeats.resend_changes(inputs.settlements, SETTLEMENTS))
+
+
 def deferred_release_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deferred payment with the row that releases it, if any has."""
     return repeats.deferred_release_tracking(Inputs(spark, data_dir).payments)

@@ -60,6 +60,12 @@ def one_sided_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.one_sided_templates(inputs.ledger, inputs.rules)
 
 
+def incomplete_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money whose key has an empty segment, by rule and missing value."""
+    inputs = Inputs(spark, data_dir)
+    return rules.incomplete_keys(inputs.ledger, inputs.rules)
+
+
 def dead_rule_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wording in the data that each rule which never fires nearly matches."""
     inputs = Inputs(spark, data_dir)

@@ -1,11 +1,5 @@
-WITH delivered AS (
-    SELECT 'payment' AS source_type, source_file FROM payment_rows
-    UNION SELECT 'settlement', source_file FROM settlement_rows
-), superseded AS (
-    SELECT a.* FROM delivered a JOIN delivered b USING (source_type)
-    WHERE contains(a.source_file, '.') AND b.source_file = regexp_replace(a.source_file, '(\.[^.]*)$', '_r2\1')
-), remaining_ledger AS (FROM ledger ANTI JOIN superseded USING (source_type, source_file)),
-   remaining AS (WITH ledger AS (FROM remaining_ledger) FROM (${reconcile}))
+WITH remaining_ledger AS (FROM ledger ANTI JOIN superseded USING (source_type, source_file)),
+     remaining AS (WITH ledger AS (FROM remaining_ledger) FROM (${reconcile}))
 SELECT record_ref, coalesce(a.payment_amount, 0) AS payment_amount,
        coalesce(a.settlement_amount, 0) AS settlement_amount, coalesce(a.difference, 0) AS difference,
        coalesce(a.payment_row_count, 0) AS payment_row_count,

@@ -16,6 +16,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _HOT_KEYS = 1_000
 _MAX_SALTS = 1_024
 _SAMPLE_FRACTION = 0.01
+_MIN_SAMPLED_ROWS = 10
 
 
 class Lookup:
@@ -55,7 +56,7 @@ class Lookup:
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """The most frequent keys and how many ways to split each. The sample only decides where rows go."""
         counts = rows.select(self.keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(self.keys).count()
-        hottest = counts.orderBy(F.desc("count")).limit(_HOT_KEYS)
+        hottest = counts.where(f"count >= {_MIN_SAMPLED_ROWS}").orderBy(F.desc("count")).limit(_HOT_KEYS)
         return checkpoint(hottest.selectExpr(*self.keys, f"int(least(count, {_MAX_SALTS})) AS _salts"))
 
 

@@ -19,6 +19,7 @@ class ReportFormat:
     separator: str
     headers: Mapping[str, str]
     money_columns: tuple[str, ...]
+    whole_amount_column: str
     has_preamble: bool
     keeps_short_rows: bool
 
@@ -77,6 +78,7 @@ PAYMENTS = ReportFormat(
         "release_date": "Transaction Release Date",
     },
     money_columns=tuple(_PAYMENT_MONEY_HEADERS),
+    whole_amount_column="total",
     has_preamble=True,
     keeps_short_rows=False,
 )
@@ -102,6 +104,7 @@ SETTLEMENTS = ReportFormat(
     separator="\t",
     headers={name: name.replace("_", "-") for name in _SETTLEMENT_COLUMNS},
     money_columns=("amount",),
+    whole_amount_column="amount",
     has_preamble=False,
     keeps_short_rows=True,
 )

@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from ledgerloom import cli
+from ledgerloom.audits.repeats import superseded_files
 from ledgerloom.model import PAYMENT, PAYMENT_ONLY, RECONCILED, SETTLEMENT, SETTLEMENT_ONLY
 from ledgerloom.operators.cleaning import BadAmountError
 from ledgerloom.plans import ingest
-from ledgerloom.plans.incremental import merge_delivery, retract_superseded_files, superseded_files
+from ledgerloom.plans.incremental import merge_delivery, retract_superseded_files
 from ledgerloom.plans.publish import LISTING, STATEMENT, export_report
 from ledgerloom.plans.rules import load_rule_files, patch_stored_rules, store_rules
 from ledgerloom.plans.tables import AMBIGUITY_LOG, BAD_AMOUNTS, BUCKET_TOTALS, LEDGER, RESULTS, RULES
