@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.ledger import DIFFERENCE, ROUTED_SIDES, SIDE_AMOUNTS
 from ledgerloom.functions.money import total
 from ledgerloom.functions.sql import literal, named
-from ledgerloom.scale.checkpoints import checkpoint, checkpoint_and_count
+from ledgerloom.scale.checkpoints import checkpoint
 from ledgerloom.scale.joins import Lookup
 from ledgerloom.scale.tasks import ship_with_tasks
 
@@ -65,9 +65,9 @@ def connected_components(edges: DataFrame, finish_edges: int = DEFAULT_FINISH_ED
     one_end = parents.join(edges.selectExpr("a AS node", "b"), "inner", spread_by=["b"])
     both_ends = parents.join(one_end.selectExpr("node AS a", "parent AS peer", "b AS node"), "inner", spread_by=["a"])
     between = both_ends.where("peer != parent").selectExpr("least(peer, parent) AS a", "greatest(peer, parent) AS b")
-    contracted, edge_count = checkpoint_and_count(between.distinct())
+    contracted = checkpoint(between.distinct())
 
-    if edge_count <= finish_edges:
+    if contracted.count() <= finish_edges:
         parent_labels = contracted.repartition(1).mapInArrow(_label_by_union_find, "node string, label string")
     else:
         parent_labels = connected_components(contracted, finish_edges, level + 1)

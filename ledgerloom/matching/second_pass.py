@@ -89,43 +89,60 @@ def pair_keys(keys: DataFrame, max_day_gap: int, task_keys: int) -> DataFrame:
 
 
 def _sweep_large_pools(free: DataFrame, sweep: _Sweep, task_keys: int) -> DataFrame:
-    """One sweep over pools of any size. Within a day, the n-th payment simply takes the n-th settlement key."""
+    """One sweep over pools of any size.
+
+    The keys of one side and day form a queue, and queues that lie the gap apart form a chain; chains do not
+    affect each other. In a chain of up to three queues every payment fits every settlement key, so the n-th
+    payment simply takes the n-th settlement key.
+    """
     pool = "to_json(array(pool, order_id))" if sweep.same_order else "pool"
     keys = free.selectExpr(f"{pool} AS pool", "record_ref", "is_payment", "order_id", "day")
-    settlements = with_rank(keys.where("NOT is_payment"), _QUEUE, ["record_ref"], "rank")
-    if sweep.gap:
-        return _sweep_in_chunks(keys.where("is_payment"), settlements, sweep, task_keys)
-    payments = with_rank(keys.where("is_payment"), _QUEUE, ["record_ref"], "rank")
-    place = [*_QUEUE, "rank"]
-    zipped = payments.selectExpr(*place, "record_ref AS payment_ref").join(
-        settlements.selectExpr(*place, "record_ref AS settlement_ref"), place
+    queues = keys.select(*_QUEUE, "is_payment").distinct()
+    chains = Lookup(_chains(queues, sweep.gap), queues.columns, longest="coalesce(max(chain_length), 0)")
+    if chains.is_empty:
+        return keys.selectExpr("record_ref AS payment_ref", "record_ref AS settlement_ref").where("false")
+    chained = checkpoint(chains.join(keys, "inner", ["record_ref"]).selectExpr("chain AS pool", "* EXCEPT (pool)"))
+
+    ranked = with_rank(chained.where("chain_length <= 3"), ["pool", "is_payment"], ["record_ref"], "rank")
+    sides = named(payment_ref="max_by(record_ref, is_payment)", settlement_ref="min_by(record_ref, is_payment)")
+    pairs = ranked.groupBy("pool", "rank").agg(*sides).where("payment_ref != settlement_ref").drop("pool", "rank")
+    if chains.measures["longest"] <= 3:
+        return pairs
+    return pairs.union(_sweep_in_chunks(chained.where("chain_length > 3"), sweep, task_keys))
+
+
+def _chains(queues: DataFrame, gap: int) -> DataFrame:
+    """The queues that have a neighbour, each with the name and length of its ``chain``."""
+    lane = f"pmod(day + IF(is_payment, 0, {gap}), {2 * gap})" if gap else "day"
+    run = f"day - {gap} * row_number() OVER (PARTITION BY pool, {lane} ORDER BY day)"
+    return (
+        queues.selectExpr("*", f"concat_ws(' ', string({lane}), string({run}), pool) AS chain")
+        .selectExpr("*", "count(*) OVER (PARTITION BY chain) AS chain_length")
+        .where("chain_length > 1")
     )
-    return zipped.drop(*place)
 
 
-def _sweep_in_chunks(payments: DataFrame, settlements: DataFrame, sweep: _Sweep, task_keys: int) -> DataFrame:
-    """With a gap, a payment's choice between two days depends on the payments before it.
+def _sweep_in_chunks(keys: DataFrame, sweep: _Sweep, task_keys: int) -> DataFrame:
+    """In a longer chain, a payment's choice between two queues depends on the payments before it.
 
-    So each pool's payments go in order, ``task_keys`` at a time. A chunk can take no more from a day's queue
-    than it has payments in reach of that day, and only that much of the queue is sent to its task.
+    So each chain's payments go in order, ``task_keys`` at a time. A chunk can take no more from a queue than
+    it has payments in reach of it, and only that much of the queue is sent to its task.
     """
+    payments = with_rank(keys.where("is_payment"), ["pool"], ["record_ref"], "rank")
+    settlements = with_rank(keys.where("NOT is_payment"), _QUEUE, ["record_ref"], "rank")
+    payments, measures = checkpoint_and_measure(payments, longest="max(rank)")
     in_reach = f"explode(array(day - {sweep.gap}, day + {sweep.gap})) AS day"
-    reachable = Lookup(settlements.selectExpr("pool", in_reach).distinct(), _QUEUE)
-    hopeful = checkpoint(reachable.join(payments, "left_semi", spread_by=["record_ref"]))
-    ranked, measures = checkpoint_and_measure(
-        with_rank(hopeful, ["pool"], ["record_ref"], "rank"), longest="coalesce(max(rank), 0)"
-    )
 
-    found = [payments.selectExpr("record_ref AS payment_ref", "record_ref AS settlement_ref").where("false")]
+    found = []
     for start in range(0, measures["longest"], task_keys):
-        chunk = ranked.where(f"rank > {start} AND rank <= {start + task_keys}")
+        settlements = checkpoint(settlements)
+        chunk = payments.where(f"rank > {start} AND rank <= {start + task_keys}")
         demand = chunk.selectExpr("pool", in_reach).groupBy(*_QUEUE).agg(*named(demand="count(*)"))
         heads = settlements.groupBy(*_QUEUE).agg(*named(head="min(rank)"))
         queues = Lookup(heads.join(demand, _QUEUE), _QUEUE).join(settlements, "inner", spread_by=["record_ref"])
         offered = queues.where("rank < head + demand").drop("head", "demand")
         found.append(checkpoint(_sweep_in_tasks(chunk.unionByName(offered), [sweep])))
-        taken = found[-1].selectExpr("settlement_ref AS record_ref")
-        settlements = checkpoint(settlements.join(taken, "record_ref", "left_anti"))
+        settlements = settlements.join(found[-1].selectExpr("settlement_ref AS record_ref"), "record_ref", "left_anti")
     return reduce(DataFrame.union, found)
 
 

@@ -6,9 +6,9 @@ Everything goes to the shared folder that the cluster names in ``spark.checkpoin
 import tempfile
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.functions.sql import named
+from ledgerloom.functions.sql import aliased
 from ledgerloom.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -35,16 +35,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """``checkpoint`` the rows, and work out aggregates over all of them in the same pass."""
-    observation = Observation()
-    stored = checkpoint(rows.observe(observation, *named(**aggregates)))
-    return stored, observation.get
+    """``checkpoint`` the rows, and work out aggregates over what was stored.
 
-
-def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``checkpoint`` the rows, and count them in the same pass."""
-    stored, measures = checkpoint_and_measure(rows, row_count="count(*)")
-    return stored, measures["row_count"]
+    An ``Observation`` would save that read, but it waits forever if a busy listener queue drops its event.
+    """
+    stored = checkpoint(rows)
+    return stored, stored.selectExpr(*aliased(**aggregates)).first().asDict()
 
 
 def _local_folder(spark: SparkSession) -> str:

@@ -24,7 +24,7 @@ class Lookup:
 
     Up to ``spark.ledgerloom.broadcastLimitBytes`` it is broadcast, and the other side is not shuffled at all.
     Beyond that both sides are shuffled, with the rows of the most frequent keys spread over many tasks.
-    Further ``aggregates`` over the table are taken in the same pass and kept in ``measures``.
+    Further ``aggregates`` over the table are taken along with its size and kept in ``measures``.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **aggregates: str):

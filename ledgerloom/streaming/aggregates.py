@@ -27,6 +27,9 @@ RULE_ALERTS = "rule_alerts"
 
 DEFAULT_LATE_AFTER_DAYS = 31
 
+# State with a row per bucket, day or kind stays small however much data there is, so a few partitions hold it.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 # State with a row per key outgrows the executors' heaps, so it is kept in RocksDB.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -100,7 +103,7 @@ def _keep_current(
     aggregates: DataFrame,
     key: Sequence[str],
     landing: Landing,
-    settings: Mapping[str, str] | None = None,
+    settings: Mapping[str, str] = _SMALL_STATE,
 ) -> StreamingQuery:
     return start_stream(
         store, table, aggregates, lambda change, batch: change.upsert(table, batch, key), landing.interval, settings

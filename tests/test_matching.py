@@ -62,15 +62,20 @@ def test_second_pass_pairs_are_the_greedy_ones(spark):
 def test_pools_too_large_for_one_task_give_the_same_pairs(spark):
     rows = random_leftovers(
         seed=2,
-        count=150,
+        count=200,
         amount=[1] * 19 + [2],
-        settlement_id=["S"],
+        settlement_id=["S", "S", "alternating"],
         sku=[None],
         order_id=[*"ABCDE", None],
         txn_date=[DAY + timedelta(days) for days in range(20)],
     )
-    pairs = second_pass_matching(build.ledger(spark, *rows), max_day_gap=1, task_keys=12)
-    assert rows_of(pairs) == greedy_pairs(rows, max_day_gap=1)
+    for row in rows:
+        # The sides take turns every second day, so that all payments compete through one long chain of days.
+        if row["settlement_id"] == "alternating":
+            days = row["txn_date"].day // 4 * 4 + (2 if row["source_type"] == PAYMENT else 0)
+            row.update(txn_date=DAY + timedelta(days), order_id=row["record_ref"])
+    pairs = second_pass_matching(build.ledger(spark, *rows), max_day_gap=2, task_keys=12)
+    assert rows_of(pairs) == greedy_pairs(rows, max_day_gap=2)
 
 
 def clusters_by_search(rows):
