@@ -13,7 +13,7 @@ from ledgerloom.session import build_session
 from ledgerloom.sources.formats import PAYMENTS, SETTLEMENTS, ReportFormats
 from ledgerloom.sources.reports import scan_reports
 from ledgerloom.sources.rule_files import RuleFileError
-from ledgerloom.sources.store import CSV, Store
+from ledgerloom.sources.store import CSV, MissingTableError, Store
 from ledgerloom.sources.tables import LAYOUT_SCHEMA, PATCH_SCHEMA
 
 logger = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     try:
         options.command(spark or build_session(), options)
-    except (BadAmountError, RuleFileError) as error:
+    except (BadAmountError, MissingTableError, RuleFileError) as error:
         logger.error("%s", error)
         return 1
     return 0

@@ -35,7 +35,7 @@ _CYCLE_MONTHS = 4_800
 _CYCLE_DAYS = 146_097
 
 # With at most 15 significant digits, none of the arithmetic below can overflow.
-_NUMBER = "[+-]?0*[0-9]{1,15}"
+_NUMBER = "(?>[+-]?0*[0-9]{1,15})"
 _SPACE = r"(?U:\s)"
 _LOCAL_TIME = f"{_SPACE}+".join(
     [_NUMBER, f"(?i:{'|'.join(MONTHS)})", _NUMBER, f"{_NUMBER}:{_NUMBER}:{_NUMBER}", "(?i:am|pm)", f"GMT{_NUMBER}"]
@@ -73,7 +73,7 @@ def posted_time(text: str) -> str:
 
 
 def iso_date(day: str) -> str:
-    """The date as yyyy-MM-dd, at a third of the cost of a cast or ``date_format``."""
+    """The date as yyyy-MM-dd, without the costly formatter behind a cast or ``date_format``."""
     return f"concat(lpad(year({day}), 4, '0'), '-', lpad(month({day}), 2, '0'), '-', lpad(day({day}), 2, '0'))"
 
 

@@ -70,7 +70,10 @@ def dated(components: DataFrame) -> DataFrame:
 
 
 def money_cells(report: ReportFormat) -> str:
-    """The money cells of a staged row, in component order; null stands for a column that the file lacks."""
+    """The money cells of a staged row, in component order.
+
+    Null stands for a column that the file lacks, except in a report that keeps short rows, where it is a blank.
+    """
     cells = map(or_empty, report.money_columns) if report.keeps_short_rows else report.money_columns
     return f"array({', '.join(cells)})"
 

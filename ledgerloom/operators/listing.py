@@ -18,7 +18,7 @@ from ledgerloom.functions.ledger import (
     SIDE_COUNTS,
     SUMMED_SIDES,
 )
-from ledgerloom.functions.money import or_zero
+from ledgerloom.functions.money import ZERO
 from ledgerloom.functions.sql import aliased, literal, literals, named, struct
 from ledgerloom.functions.text import or_empty
 from ledgerloom.functions.times import iso_date
@@ -114,19 +114,18 @@ def bucket_pivot_listing(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     The buckets are all that the rules name, so the columns stay the same from one period to the next.
     """
     named_buckets = rules.selectExpr("explode(array(summary_field_positive, summary_field_negative)) AS bucket")
-    buckets = named_buckets.where("bucket != ''").distinct().orderBy("bucket").take(MAX_PIVOT_BUCKETS + 1)
+    buckets = sorted(row.bucket for row in named_buckets.where("bucket != ''").distinct().take(MAX_PIVOT_BUCKETS + 1))
     if len(buckets) > MAX_PIVOT_BUCKETS:
         raise ValueError(f"over {MAX_PIVOT_BUCKETS} buckets do not fit a wide listing; use reconcile_by_bucket")
 
     measures = {"payment": "payment_amount", "settlement": "settlement_amount", "difference": "difference"}
-    whole_key = named(
-        **SUMMED_SIDES,
-        by_bucket=f"map_from_entries(collect_list(struct(summary_field, {struct(*measures.values())})))",
+    by_bucket = f"map_from_entries(collect_list(struct(summary_field, array({', '.join(measures.values())}))))"
+    figures = f"coalesce(by_bucket[bucket], array_repeat({ZERO}, {len(measures)}))"
+    columns = [f"{bucket}_{suffix}" for bucket in buckets for suffix in measures]
+    slices = compare_sides(ledger, ["record_ref", "summary_field"])
+    return (
+        with_verdict(slices.groupBy("record_ref").agg(*named(**SUMMED_SIDES, by_bucket=by_bucket)))
+        .selectExpr("*", f"flatten(transform(array({literals(buckets)}), bucket -> {figures})) AS cells")
+        .selectExpr(*RESULT_COLUMNS, *(f"cells[{place}]" for place in range(len(columns))))
+        .toDF(*RESULT_COLUMNS, *columns)
     )
-    keys = with_verdict(compare_sides(ledger, ["record_ref", "summary_field"]).groupBy("record_ref").agg(*whole_key))
-    cells = {
-        f"{bucket}_{suffix}": or_zero(f"by_bucket[{literal(bucket)}].{measure}")
-        for (bucket,) in buckets
-        for suffix, measure in measures.items()
-    }
-    return keys.selectExpr(*RESULT_COLUMNS, *cells.values()).toDF(*RESULT_COLUMNS, *cells)

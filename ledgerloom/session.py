@@ -8,10 +8,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Report files are many and small; at the default of 4 MB per file, a task would get only a few dozen.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run compiles more stages than the default cache of 100 holds, and many of them recur.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -26,6 +26,10 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._fs.exists(self._as_path(self._path, name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files of a subfolder."""
+        return self._fs.getContentSummary(self._as_path(self._path, name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._as_path(self._path, name))
@@ -43,10 +47,12 @@ class Folder:
         finally:
             stream.close()
         with _RENAME_LOCK:
-            created = not self.exists(name) and self._fs.rename(draft, self._as_path(self._path, name))
-        if not created:
-            self._fs.delete(draft, False)
-        return created
+            if not self.exists(name) and self._fs.rename(draft, self._as_path(self._path, name)):
+                return True
+        self._fs.delete(draft, False)
+        if not self.exists(name):
+            raise OSError(f"cannot create {self.location}/{name}")
+        return False
 
     def new_subfolder(self, name: str) -> str:
         """Make a folder inside this one, which must not exist yet, and return its location."""

@@ -16,7 +16,7 @@ from ledgerloom.sources.formats import ReportFormat
 from ledgerloom.sources.large_files import records_from_lines
 
 WHOLE_FILE_LIMIT_SETTING = "spark.ledgerloom.wholeFileLimitBytes"
-DEFAULT_WHOLE_FILE_LIMIT = 64 * 1024 * 1024
+DEFAULT_WHOLE_FILE_LIMIT = 16 * 1024 * 1024
 
 
 def scan_reports(spark: SparkSession, path: str, report: ReportFormat) -> DataFrame:

@@ -51,6 +51,10 @@ PARQUET = FileFormat("parquet")
 CSV = FileFormat("csv", _CSV_DIALECT, _CSV_READING)
 
 
+class MissingTableError(LookupError):
+    """The job that writes a table has not run yet."""
+
+
 class ConflictError(RuntimeError):
     """Another job changed a table while this one was writing it."""
 
@@ -101,18 +105,19 @@ class Store:
         base = self.snapshot()
         change = Change(self, base.version, dict(base.tables), dict(base.batches))
         yield change
-        written = {name: table for name, table in change.tables.items() if table != base.tables.get(name)}
+        touched = {name: change.tables.get(name) for name in {*base.tables, *change.tables}}
+        written = {name: table for name, table in touched.items() if table != base.tables.get(name)}
         batches = dict(change.batches.items() - base.batches.items())
         while (written or batches) and not self._try_commit(base, written, batches):
             continue
 
-    def _try_commit(self, base: "Snapshot", written: dict[str, _Table], batches: dict[str, int]) -> bool:
+    def _try_commit(self, base: "Snapshot", written: dict[str, _Table | None], batches: dict[str, int]) -> bool:
         """Commit on top of the latest version, so that jobs on different tables may share a store."""
         latest = self.snapshot()
         clashes = sorted(name for name in written if latest.tables.get(name) != base.tables.get(name))
         if clashes:
             raise ConflictError(f"{self.root}: changed by another job meanwhile: {', '.join(clashes)}")
-        tables = {name: asdict(table) for name, table in {**latest.tables, **written}.items()}
+        tables = {name: asdict(table) for name, table in {**latest.tables, **written}.items() if table}
         manifest = json.dumps({"tables": tables, "batches": {**latest.batches, **batches}})
         return self._manifests.create_text(_manifest_name(latest.version + 1), manifest)
 
@@ -140,7 +145,7 @@ class Snapshot:
 
     def _table(self, name: str) -> _Table:
         if name not in self.tables:
-            raise LookupError(f"{self.store.root} has no table {name!r}")
+            raise MissingTableError(f"{self.store.root} has no table {name!r}")
         return self.tables[name]
 
     def _rows(self, table: _Table) -> DataFrame:
@@ -177,7 +182,7 @@ class Change(Snapshot):
     def append(self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Add rows and return them as written. A new table keeps the given writer options for good."""
         table = self.tables.get(name) or _Table(name, rows.schema.jsonValue(), dict(options or {}))
-        part = self._write(table, rows)
+        part = self._write(table, rows.to(StructType.fromJson(table.schema).toNullable()))
         self.tables[name] = replace(table, parts=[*table.parts, part])
         return self._rows(replace(table, parts=[part], removals=[]))
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.model import PAYMENT, RULE_TEXT_COLUMNS, SETTLEMENT
-from ledgerloom.sources.formats import PAYMENTS, SETTLEMENTS
+from ledgerloom.sources.filesystem import Folder
+from ledgerloom.sources.formats import PAYMENTS, SETTLEMENTS, ReportFormat
 
 PATCH_SCHEMA = """
     patch_id bigint, source_type string, source_line bigint, patch_kind string,
@@ -19,6 +20,9 @@ LAYOUT_SCHEMA = """
     net_buckets array<string>, positive_buckets array<string>, negative_buckets array<string>
 """
 _ARCHIVE_SCHEMA = "source_type string, source_file string, file_text string"
+
+_SPREAD_FROM_BYTES = 1024 * 1024
+_TASK_BYTES = 4 * 1024 * 1024
 _NEIGHBOURING_LINES = 1_024
 
 
@@ -31,17 +35,17 @@ class StagedTables:
 
     @cached_property
     def payments(self) -> DataFrame:
-        """The payment rows, split into cells but not cleaned."""
-        return self._spread(self._read("payment_rows", PAYMENTS.staged_schema))
+        """``payment_rows``: the payments report, split into cells but not cleaned."""
+        return self._report_rows(PAYMENTS)
 
     @cached_property
     def settlements(self) -> DataFrame:
-        """The settlement rows, split into cells but not cleaned."""
-        return self._spread(self._read("settlement_rows", SETTLEMENTS.staged_schema))
+        """``settlement_rows``: the settlement report, split into cells but not cleaned."""
+        return self._report_rows(SETTLEMENTS)
 
     @cached_property
     def rules(self) -> DataFrame:
-        """The mapping rules of both reports, in their common shape."""
+        """``payment_rules`` and ``settlement_rules``, in their common shape."""
         payment = self._rules(PAYMENT, exact_value="amount_field", wildcard_value="description")
         settlement = self._rules(SETTLEMENT, exact_value="amount_type", wildcard_value="amount_description")
         return payment.union(settlement)
@@ -73,15 +77,17 @@ class StagedTables:
         rules = self._read(f"{source_type}_rules", schema)
         return rules.selectExpr(f"'{source_type}' AS source_type", "rule_id", "source_line", *texts)
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Give a report half of the cores if its files split into fewer pieces than that; a large table is left alone.
+    def _report_rows(self, report: ReportFormat) -> DataFrame:
+        """A report's rows, spread over half of the cores if there is work for them but too few row groups.
 
         Moving a row costs far less than the work on it. Neighbouring lines share keys, so they move together.
+        A large table has row groups enough and is never shuffled here.
         """
-        tasks = self.spark.sparkContext.defaultParallelism // 2
-        if rows.select().rdd.getNumPartitions() >= tasks:
-            return rows
-        return rows.repartition(tasks, "source_file", F.expr(f"source_line DIV {_NEIGHBOURING_LINES}"))
+        name = f"{report.source_type}_rows"
+        rows, tasks = self._read(name, report.staged_schema), self.spark.sparkContext.defaultParallelism // 2
+        if _SPREAD_FROM_BYTES <= Folder(self.spark, self.folder).size_of(f"{name}.parquet") < tasks * _TASK_BYTES:
+            return rows.repartition(tasks, "source_file", F.expr(f"source_line DIV {_NEIGHBOURING_LINES}"))
+        return rows
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

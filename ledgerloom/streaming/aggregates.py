@@ -34,7 +34,8 @@ _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -58,8 +59,15 @@ def start_daily_bucket_totals(
     return _keep_current(store, DAILY_BUCKET_TOTALS, totals, ["txn_date", *BUCKET_ID], landing)
 
 
-def start_live_results(store: Store, landing: Landing, rules: DataFrame) -> StreamingQuery:
-    """Keep every key's result in ``LIVE_RESULTS``, with when its first side and when its second arrived."""
+def start_live_results(
+    store: Store, landing: Landing, rules: DataFrame, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Keep every key's result in ``LIVE_RESULTS``, with when its first side and when its second arrived.
+
+    The first start fixes the number of ``state_partitions`` for good; by default there is one per core.
+    """
+    partitions = state_partitions or store.spark.sparkContext.defaultParallelism
+    settings = {**_LARGE_STATE, "spark.sql.shuffle.partitions": str(partitions)}
     keys = compare_sides(
         _ledger(store, landing, rules),
         ["record_ref"],
@@ -71,7 +79,7 @@ def start_live_results(store: Store, landing: Landing, rules: DataFrame) -> Stre
         "least(first_payment, first_settlement) AS opened_at",
         f"IF({IS_RECONCILED}, greatest(first_payment, first_settlement), NULL) AS reconciled_at",
     )
-    return _keep_current(store, LIVE_RESULTS, results, ["record_ref"], landing, _LARGE_STATE)
+    return _keep_current(store, LIVE_RESULTS, results, ["record_ref"], landing, settings)
 
 
 def start_rule_alerts(store: Store, landing: Landing, rules: DataFrame) -> StreamingQuery:

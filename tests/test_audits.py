@@ -1,4 +1,4 @@
-"""The audits that SQL cannot check: samples, sketches, digests and edit distances."""
+"""Audits built on samples, sketches, digests and edit distances."""
 
 import math
 from bisect import bisect_left, bisect_right

@@ -1,4 +1,4 @@
-"""Reading money, times and spellings."""
+"""Reading money, times and spellings. The garbled cells here are made up for the tests."""
 
 import random
 import re

@@ -5,6 +5,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from ledgerloom import cli
 from ledgerloom.audits.repeats import superseded_files
@@ -78,6 +79,19 @@ def test_failed_and_repeated_builds_leave_the_same_tables(spark, tmp_path, monke
     assert rows_of(store.read(RULES)) == rows_of(build.simple_rules(spark))
 
 
+def test_tasks_that_die_halfway_are_retried_without_a_trace(spark, tmp_path):
+    def dying_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("stands for a lost executor")
+
+    payments = build.payments(spark, *(sale(f"order {n % 7}", "$1" if n % 10 == 0 else "1") for n in range(100)))
+    settlements = build.settlements(spark, posting("order 1", "9"))
+    unreliable = payments.mapInArrow(dying_on_first_attempt, payments.schema)
+    retried = built(spark, tmp_path / "retried", unreliable, settlements)
+    assert contents(retried) == contents(built(spark, tmp_path / "smooth", payments, settlements))
+
+
 def test_the_report_is_plain_csv_in_order_and_replaces_an_earlier_one(spark, tmp_path, setting):
     payments = build.payments(spark, sale("z", "1"), sale('b,"\n', "2"), sale("", "3"), sale("é", "4"))
     store = built(spark, tmp_path / "store", payments, build.settlements(spark, posting("z", "1"), posting("a", "5")))

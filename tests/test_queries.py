@@ -40,12 +40,9 @@ ROW_KEYS = {
     "audit_sample": ["source_type", "source_file", "source_line", "component_ordinal"],
     "bucket_pivot_listing": ["record_ref"],
     "component_crosswalk_fit": ["amount_field", "amount_type_key", "amount_description_key"],
-    "dead_rule_near_misses": ["source_type", "rule_id"],
-    "linked_order_clusters": ["cluster_id"],
     "release_delay_forecast": ["source_file", "source_line"],
     "sampled_date_agreement": ["candidate"],
     "score_leftover_matches": ["record_ref", "partner_rank"],
-    "second_pass_matching": ["payment_ref"],
     "split_amount_matching": ["record_ref"],
     "suggest_buckets": ["source_type", "type_key", "exact_key", "wildcard_key", "amount_sign"],
     "suggest_reroutes": ["rule_id"],

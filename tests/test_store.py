@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerloom.sources import store as store_module
-from ledgerloom.sources.store import CSV, ConflictError, Store
+from ledgerloom.sources.store import CSV, ConflictError, MissingTableError, Store
 from tests.builders import bag, frame, rows_of
 
 
@@ -22,7 +22,7 @@ def test_a_change_that_fails_leaves_every_table_as_it_was(store, pairs):
         change.replace("first", pairs(a=2))
         change.replace("second", pairs(a=1 // 0))
     assert rows_of(store.read("first")) == [("a", 1)]
-    with pytest.raises(LookupError, match="no table 'second'"):
+    with pytest.raises(MissingTableError, match="no table 'second'"):
         store.read("second")
 
 
@@ -61,6 +61,17 @@ def test_overlapping_changes_conflict_only_on_the_same_table(store, pairs):
     assert (rows_of(store.read("first")), rows_of(store.read("second"))) == ([("a", 4)], [("a", 2)])
 
 
+def test_appended_columns_bind_by_name_and_a_dropped_table_stays_gone(spark, tmp_path, pairs):
+    store = Store(spark, str(tmp_path), CSV)
+    with store.change() as change:
+        change.append("table", pairs(a=1))
+        change.append("table", pairs(b=2).select("value", "key"))
+    assert rows_of(store.read("table")) == [("a", 1), ("b", 2)]
+    with store.change() as change:
+        change.drop("table")
+    assert "table" not in store.snapshot()
+
+
 def test_a_batch_can_be_claimed_once(store):
     with store.change() as change:
         assert change.claim_batch("stream", 0)
