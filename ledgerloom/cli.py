@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.audits.files import validate_report_files
 from ledgerloom.operators.cleaning import BadAmountError
-from ledgerloom.plans import incremental, ingest, publish, rules, workflows
+from ledgerloom.plans import analyses, incremental, ingest, publish, rules, workflows
 from ledgerloom.session import build_session
 from ledgerloom.sources.formats import PAYMENTS, SETTLEMENTS, ReportFormats
 from ledgerloom.sources.reports import scan_reports
 from ledgerloom.sources.rule_files import RuleFileError
-from ledgerloom.sources.store import CSV, MissingTableError, Store
+from ledgerloom.sources.store import MissingTableError, Store
 from ledgerloom.sources.tables import LAYOUT_SCHEMA, PATCH_SCHEMA
 
 logger = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def _load_rules(spark: SparkSession, options: argparse.Namespace) -> None:
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish a verdict on each report file, without loading any."""
     verdicts = validate_report_files(spark, options.payments, options.settlements, _formats(options))
-    _log_counts(Store(spark, options.output, CSV).replace(FILE_VERDICTS, verdicts), "verdict")
+    _log_counts(publish.export_table(FILE_VERDICTS, verdicts, options.output).read(FILE_VERDICTS), "verdict")
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -93,6 +93,18 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     publish.export_report(Store(spark, options.store), layout, options.output)
 
 
+def _dump(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the small tables and a sample of the ledger for auditors."""
+    publish.export_audit_dump(Store(spark, options.store), options.output)
+
+
+def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish one analysis of the stored tables."""
+    layout = _read_table(spark, options.layout, LAYOUT_SCHEMA) if options.layout else None
+    findings = analyses.analyse(Store(spark, options.store), options.name, layout)
+    publish.export_table(options.name, findings, options.output)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the rules, ingest the reports and publish the report."""
     workflows.run_full_reconciliation(
@@ -135,6 +147,10 @@ def _parser() -> argparse.ArgumentParser:
     add("reclassify", _reclassify, "store")
     add("retract", _retract, "store")
     add("report", _report, "store", "layout", "output")
+    add("dump", _dump, "store", "output")
+    analysis = add("analyse", _analyse, "store", "output")
+    analysis.add_argument("name", choices=analyses.ANALYSES, metavar="NAME", help="one of: %(choices)s")
+    analysis.add_argument("--layout", metavar="PATH", help=_PATH_OPTIONS["layout"])
     return parser
 
 

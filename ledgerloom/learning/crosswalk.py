@@ -77,7 +77,10 @@ def _solve_directly(terms: DataFrame, fields: list[str], penalty: float) -> Data
         table = sums.pivot(index="kind", columns="term", values=values)
         return table.reindex(index=kinds, columns=columns).fillna(0).to_numpy(dtype=float)
 
-    weights = np.linalg.solve(matrix("product", kinds) + penalty * np.eye(len(kinds)), matrix("product", fields))
+    # Scaled to a unit diagonal, the system stays solvable however much the kinds differ in size.
+    system = matrix("product", kinds) + penalty * np.eye(len(kinds))
+    scale = system.diagonal()[:, None] ** -0.5
+    weights = scale * np.linalg.lstsq(scale * system * scale.T, scale * matrix("product", fields), rcond=None)[0]
     labels = [fields * len(kinds), [kind for kind in kinds for _ in fields]]
     solved = pa.table([*labels, matrix("keys_together", fields).ravel(), weights.ravel()], schema=_WEIGHT_SCHEMA)
     return terms.sparkSession.createDataFrame(solved)

@@ -21,6 +21,7 @@ logger = logging.getLogger(__name__)
 STATEMENT = "summary_statement"
 LISTING = "consolidated_listing"
 LEDGER_SAMPLE = "ledger_sample"
+DIFFERING_KEYS = "differing_keys"
 
 
 def export_report(store: Store, layout: DataFrame, output_dir: str) -> Snapshot:
@@ -61,6 +62,13 @@ def export_audit_dump(store: Store, output_dir: str, sample_rate: float = DEFAUL
     return _announced(dump)
 
 
+def export_table(name: str, rows: DataFrame, output_dir: str) -> Snapshot:
+    """Publish any table, beside those that the folder already has under other names."""
+    output = Store(rows.sparkSession, output_dir, CSV)
+    output.replace(name, rows)
+    return _announced(output)
+
+
 def _announced(output: Store) -> Snapshot:
     published = output.snapshot()
     for name in sorted(published.tables):

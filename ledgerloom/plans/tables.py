@@ -11,4 +11,3 @@ BAD_AMOUNTS = "bad_amounts"
 BUCKET_TOTALS = "bucket_totals"
 AMBIGUITY_LOG = "ambiguity_log"
 RESULTS = "results"
-DIFFERING_KEYS = "differing_keys"

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.audits import evidence, open_items, variances
 from ledgerloom.learning import delays
 from ledgerloom.matching import clusters, scoring, second_pass, splits
-from ledgerloom.plans.tables import DIFFERING_KEYS
+from ledgerloom.plans.publish import DIFFERING_KEYS, export_table
 from ledgerloom.queries.inputs import Inputs
 from ledgerloom.scale.checkpoints import checkpoint
-from ledgerloom.sources.store import CSV, Store
 
 DEFAULT_TRAINING_END = datetime(2024, 3, 1)
 
@@ -19,8 +18,7 @@ def amount_tie_out(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Whether the reconciled keys agree in amount. Those that do not are published as CSV to ``output_dir``."""
     inputs = Inputs(spark, data_dir)
     results = checkpoint(inputs.results)
-    side_output = Store(spark, output_dir or inputs.new_folder("tie-out"), CSV)
-    side_output.replace(DIFFERING_KEYS, variances.differing_keys(results))
+    export_table(DIFFERING_KEYS, variances.differing_keys(results), output_dir or inputs.new_folder("tie-out"))
     return variances.amount_tie_out(results)
 
 

@@ -26,9 +26,9 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._fs.exists(self._as_path(self._path, name))
 
-    def size_of(self, name: str) -> int:
-        """The bytes in a file, or in all files of a subfolder."""
-        return self._fs.getContentSummary(self._as_path(self._path, name)).getLength()
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

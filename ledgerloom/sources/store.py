@@ -52,7 +52,7 @@ CSV = FileFormat("csv", _CSV_DIALECT, _CSV_READING)
 
 
 class MissingTableError(LookupError):
-    """The job that writes a table has not run yet."""
+    """A table that a job needs is not there."""
 
 
 class ConflictError(RuntimeError):

@@ -70,6 +70,10 @@ class StagedTables:
         """The next edition of the rules, as one raw CSV file per report."""
         return self._read("rule_files", _ARCHIVE_SCHEMA)
 
+    def rows_path(self, report: ReportFormat) -> str:
+        """The file or folder that holds a report's rows."""
+        return f"{self.folder}/{report.source_type}_rows.parquet"
+
     def _rules(self, source_type: str, **stored_as: str) -> DataFrame:
         stored = {name: stored_as.get(name, name) for name in RULE_TEXT_COLUMNS}
         schema = ", ".join(["rule_id bigint", "source_line bigint", *(f"{name} string" for name in stored.values())])
@@ -83,9 +87,9 @@ class StagedTables:
         Moving a row costs far less than the work on it. Neighbouring lines share keys, so they move together.
         A large table has row groups enough and is never shuffled here.
         """
-        name = f"{report.source_type}_rows"
-        rows, tasks = self._read(name, report.staged_schema), self.spark.sparkContext.defaultParallelism // 2
-        if _SPREAD_FROM_BYTES <= Folder(self.spark, self.folder).size_of(f"{name}.parquet") < tasks * _TASK_BYTES:
+        rows = self.spark.read.schema(report.staged_schema).parquet(self.rows_path(report))
+        tasks = self.spark.sparkContext.defaultParallelism // 2
+        if _SPREAD_FROM_BYTES <= Folder(self.spark, self.rows_path(report)).size() < tasks * _TASK_BYTES:
             return rows.repartition(tasks, "source_file", F.expr(f"source_line DIV {_NEIGHBOURING_LINES}"))
         return rows
 

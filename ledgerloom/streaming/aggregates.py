@@ -1,8 +1,8 @@
 """Totals, results and rule alerts that stay current while staged rows arrive.
 
 Each is a streaming aggregation of the ledger whose changed rows are upserted into one table of the store.
-There is no watermark, because money is never too late to count. The rules are read when a stream starts
-and must stay the same across restarts; for other rules, use a new store.
+There is no watermark, because money is never too late to count. Rows with a bad amount are set aside.
+The rules are read when a stream starts and must stay the same across restarts; for other rules, use a new store.
 """
 
 from collections.abc import Mapping, Sequence

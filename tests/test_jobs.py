@@ -176,3 +176,7 @@ def test_the_command_line_runs_from_files_to_a_report(spark, tmp_path):
     assert json.loads(store.read(LEDGER).where("source_line = 3").first().raw_payload)["colour"] == "red"
     counts = ingest.run_counts(store)
     assert (counts.sources[PAYMENT]["rejected_rows"], counts.statuses[RECONCILED]) == (1, 1)
+
+    assert cli.main(["analyse", "layout_coverage", *paths[-2:]], spark) == 1
+    assert cli.main(["analyse", "amount_tie_out", *paths[-2:]], spark) == 0
+    assert rows_of(report.read("amount_tie_out"), "differing_keys", "gap") == [(1, "0.50")]

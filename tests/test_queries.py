@@ -2,13 +2,16 @@
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 from pathlib import Path
 
 import duckdb
 import pytest
 
+from ledgerloom.plans.analyses import ANALYSES, analyse
 from ledgerloom.queries import differences, intake, jobs, reconciliation, rule_quality, streams
 from ledgerloom.queries.crosscheck import crosscheck_sql
+from ledgerloom.queries.inputs import Inputs
 from tests.builders import bag
 from tests.messy_data import write_messy_tables
 
@@ -49,10 +52,13 @@ ROW_KEYS = {
     "table_fingerprint": ["run_name", "table_name"],
 }
 
+# Each query runs on both sets of tables, and each analysis also on a store that is built from the sample.
+CASES = [*product(["sample", "messy"], QUERIES), *product(["stored"], ANALYSES)]
+
 
 @pytest.fixture(scope="module")
 def folders(sample_dir, tmp_path_factory):
-    return {"sample": sample_dir, "messy": write_messy_tables(tmp_path_factory.mktemp("messy"))}
+    return {"sample": sample_dir, "stored": sample_dir, "messy": write_messy_tables(tmp_path_factory.mktemp("messy"))}
 
 
 @pytest.fixture(scope="module")
@@ -61,15 +67,17 @@ def outputs(request, spark, folders):
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
 
     def run(data, name):
+        if data == "stored":
+            return analyse(store.result(), name, sample.layout).toArrow()
         return QUERIES[name](spark, folders[data]).toArrow()
 
-    pool = ThreadPoolExecutor(4)
+    pool, sample = ThreadPoolExecutor(4), Inputs(spark, folders["sample"])
+    store = pool.submit(sample.store_with_ledger)
     yield {case: pool.submit(run, *case) for case in dict.fromkeys((case["data"], case["name"]) for case in cases)}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in ROW_KEYS])
-@pytest.mark.parametrize("data", ["sample", "messy"])
+@pytest.mark.parametrize(("data", "name"), [case for case in CASES if case[1] not in ROW_KEYS])
 def test_a_query_returns_what_its_sql_does(outputs, folders, data, name):
     with duckdb.connect(config={"threads": 2}) as database:
         for path in Path(folders[data]).glob("*.parquet"):
@@ -80,7 +88,7 @@ def test_a_query_returns_what_its_sql_does(outputs, folders, data, name):
     assert bag(found) == bag(expected)
 
 
-@pytest.mark.parametrize(("data", "name"), [("sample", name) for name in ROW_KEYS])
+@pytest.mark.parametrize(("data", "name"), [case for case in CASES if case[1] in ROW_KEYS and case[0] != "messy"])
 def test_a_query_without_sql_returns_distinct_rows(outputs, data, name):
     assert set(bag(outputs[data, name].result().select(ROW_KEYS[name])).values()) == {1}
 

@@ -1,14 +1,18 @@
 """Streams across batches, stops and batches that come twice."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from ledgerloom.model import PAYMENT, PAYMENT_ONLY, RECONCILED, SETTLEMENT
+from ledgerloom.model import PAYMENT, PAYMENT_ONLY, RECONCILED, SETTLEMENT, SOURCES
+from ledgerloom.operators.reconcile import bucket_totals
 from ledgerloom.plans.ingest import build_ledger
 from ledgerloom.plans.rules import store_rules
 from ledgerloom.plans.tables import BAD_AMOUNTS, LEDGER, RESULTS
+from ledgerloom.queries import streams
+from ledgerloom.queries.inputs import Inputs
 from ledgerloom.sources.reports import WHOLE_FILE_LIMIT_SETTING
 from ledgerloom.streaming.aggregates import LIVE_RESULTS, start_live_results
 from ledgerloom.streaming.files import start_file_ingest
@@ -49,6 +53,15 @@ def test_a_key_reconciles_when_its_counterpart_lands(spark, store, landing):
     assert work_off() == [("A", "1.00", RECONCILED, day(90)["received_at"]), ("B", "5.00", PAYMENT_ONLY, None)]
 
 
+def test_tables_of_many_files_are_streamed_where_they_are(spark, sample_dir, tmp_path, monkeypatch):
+    sample = Inputs(spark, sample_dir)
+    for source, rows in zip(SOURCES, (sample.payments.repartition(3), sample.settlements.repartition(5)), strict=True):
+        rows.write.parquet(str(tmp_path / f"{source}_rows.parquet"))
+        shutil.copy(f"{sample_dir}/{source}_rules.parquet", tmp_path)
+    monkeypatch.delattr(streams, "replay")
+    assert rows_of(streams.running_bucket_totals(spark, str(tmp_path))) == rows_of(bucket_totals(sample.ledger))
+
+
 def test_each_overdue_key_has_one_alert_with_the_money_up_to_its_deadline(spark, store, landing):
     def deliver(payments, settlements):
         land(build.payments(spark, *payments), build.settlements(spark, *settlements), landing)
