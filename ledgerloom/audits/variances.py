@@ -62,7 +62,7 @@ def component_drilldown(ledger: DataFrame) -> DataFrame:
     kind = ["type_key", "exact_key", "detail_key"]
     detailed = ledger.selectExpr("*", f"IF({IS_PAYMENT}, '', wildcard_key) AS detail_key")
     return (
-        key_slices(detailed, by=kind)
+        key_slices(detailed, by=["summary_field", *kind])
         .where(KEY_IS_RECONCILED)
         .groupBy(*named(summary_field=or_empty("summary_field")), "source_type", *kind)
         .agg(*named(component_count="sum(component_count)", key_count="count(*)", net_amount=total("net_amount")))
@@ -95,10 +95,11 @@ def misbucketed_pairs(ledger: DataFrame) -> DataFrame:
 def unrouted_gap_explainer(ledger: DataFrame) -> DataFrame:
     """The rules whose unrouted money, if it were routed, would bring a reconciled key's difference to exactly 0."""
     closes_gap = f"key_difference != 0 AND net_amount = IF({IS_PAYMENT}, -key_difference, key_difference)"
+    by_unrouting_rule = ledger.selectExpr("*", "IF(summary_field IS NULL, matched_rule_id, NULL) AS rule_id")
     return (
-        key_slices(ledger, by=["matched_rule_id"])
-        .where(f"summary_field IS NULL AND {KEY_IS_RECONCILED} AND {closes_gap}")
-        .groupBy("source_type", *named(rule_id="matched_rule_id"))
+        key_slices(by_unrouting_rule, by=["rule_id"])
+        .where(f"NOT is_routed AND {KEY_IS_RECONCILED} AND {closes_gap}")
+        .groupBy("source_type", "rule_id")
         .agg(*named(keys_explained="count(*)", unrouted_amount=total("net_amount")))
     )
 

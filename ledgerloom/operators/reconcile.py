@@ -65,10 +65,11 @@ def with_key_verdict(slices: DataFrame) -> DataFrame:
 
 
 def key_slices(ledger: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The non-zero money of every key, routed or not, by source, bucket and ``by``, ``with_key_verdict``."""
-    slices = ledger.where(f"amount != 0 AND {IS_MATCHED}").groupBy("record_ref", *BUCKET_ID, *by)
+    """The non-zero money of every key, by source, ``is_routed`` and the ``by`` columns, ``with_key_verdict``."""
+    keyed = ledger.where(f"amount != 0 AND {IS_MATCHED}")
+    slices = keyed.groupBy("record_ref", "source_type", *named(is_routed="summary_field IS NOT NULL"), *by)
     shares = {
-        f"{source}_{measure}": f"IF(source_type = '{source}' AND summary_field IS NOT NULL, {value}, 0)"
+        f"{source}_{measure}": f"IF(source_type = '{source}' AND is_routed, {value}, 0)"
         for source in SOURCES
         for measure, value in (("amount", "net_amount"), ("row_count", "component_count"))
     }

@@ -22,7 +22,7 @@ LAYOUT_SCHEMA = """
 _ARCHIVE_SCHEMA = "source_type string, source_file string, file_text string"
 
 _SPREAD_FROM_BYTES = 1024 * 1024
-_TASK_BYTES = 4 * 1024 * 1024
+_TASK_BYTES = 2 * 1024 * 1024
 _NEIGHBOURING_LINES = 1_024
 
 
