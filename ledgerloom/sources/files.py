@@ -14,9 +14,12 @@ from ledgerloom.sources.filesystem import Folder
 
 ship_with_tasks(__name__)
 
-# Spark skips or cannot open files with such names. They are unpacked as hex digits plus a telltale suffix.
+# The file name endings by which Spark's text source recognises a compressed file.
+COMPRESSED_NAME = r"\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+
+# Spark skips, misreads or cannot open files with such names. They are unpacked as hex digits plus a suffix.
 _ESCAPE_SUFFIX = ".hexname"
-_AWKWARD_NAME = re.compile(r"\A(?:[._]|\Z)|[:/\\\x00]|\.(?:_COPYING_|hexname)\Z")
+_AWKWARD_NAME = re.compile(rf"\A(?:[._]|\Z)|[:/\\\x00]|\.(?:_COPYING_|hexname)\Z|{COMPRESSED_NAME}")
 
 RECEIVED_AT = "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ'1970-01-01')"
 

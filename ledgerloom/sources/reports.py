@@ -11,7 +11,7 @@ from ledgerloom.functions.sql import aliased, evaluated_once, literal, literals,
 from ledgerloom.scale.checkpoints import checkpoint
 from ledgerloom.scale.joins import Lookup
 from ledgerloom.sources.delimited import Dialect
-from ledgerloom.sources.files import file_texts
+from ledgerloom.sources.files import COMPRESSED_NAME, file_texts
 from ledgerloom.sources.formats import ReportFormat
 from ledgerloom.sources.large_files import records_from_lines
 
@@ -28,18 +28,19 @@ def read_records(spark: SparkSession, path: str, report: ReportFormat) -> DataFr
     """The records of all files at the path; a file's modification time is its ``received_at``.
 
     A file up to ``spark.ledgerloom.wholeFileLimitBytes`` is cut up by one task, with no shuffle.
-    Larger ones are read block by block.
+    Larger ones, and compressed ones, whose true size is unknown, are read line by line.
     """
-    limit = whole_file_limit(spark)
-    small = spark.read.format("binaryFile").load(path).where(f"_metadata.file_size <= {limit}")
-    large = spark.read.text(path, lineSep="\n").where(f"_metadata.file_size > {limit}")
+    is_small = is_read_whole(spark, size="_metadata.file_size", path="_metadata.file_path")
+    small = spark.read.format("binaryFile").load(path).where(is_small)
+    large = spark.read.text(path, lineSep="\n").where(f"NOT {is_small}")
     records = records_of_texts(file_texts(small), report)
     return records if large.isEmpty() else records.unionByName(records_of_lines(large, report))
 
 
-def whole_file_limit(spark: SparkSession) -> int:
-    """The size in bytes up to which one task reads a whole file."""
-    return int(spark.conf.get(WHOLE_FILE_LIMIT_SETTING, str(DEFAULT_WHOLE_FILE_LIMIT)))
+def is_read_whole(spark: SparkSession, size: str, path: str) -> str:
+    """Whether a file is plain text and small enough for one task to hold."""
+    limit = int(spark.conf.get(WHOLE_FILE_LIMIT_SETTING, str(DEFAULT_WHOLE_FILE_LIMIT)))
+    return f"({size} <= {limit} AND {path} NOT RLIKE {literal(COMPRESSED_NAME)})"
 
 
 def records_of_texts(files: DataFrame, report: ReportFormat) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reading raw report and rule files. The malformed file texts here are made up for the tests."""
 
+import bz2
+import gzip
 import random
 from pathlib import Path
 
@@ -76,6 +78,7 @@ def test_a_file_read_in_blocks_gives_the_same_records(spark, tmp_path, setting):
 @pytest.mark.parametrize("whole_file_limit", [10_000, 0])
 def test_payment_columns_bind_per_file_after_the_preamble(spark, tmp_path, setting, whole_file_limit):
     setting(WHOLE_FILE_LIMIT_SETTING, whole_file_limit)
+    setting("spark.sql.sources.binaryFile.maxLength", whole_file_limit)
     files = {
         "a.csv": f'{BYTE_ORDER_MARK}"About\r\n\r\ndate/time"\r\nBy,date/time\r\n\r\n"date/time",total,sku\r\n'
         'x,1," K,\r\n""1"" "\r\nshort,2\r\ny,,5" nail,surplus\r\ndate/time,total,sku',
@@ -101,6 +104,16 @@ def test_short_settlement_rows_are_kept(spark, tmp_path):
     ]
 
 
+def test_compressed_and_plain_files_can_share_a_folder(spark, tmp_path):
+    text = 'sku\tamount\n"two\nlines"\t1\n'
+    write_files(tmp_path, {"a.txt": text})
+    (tmp_path / "b.txt.gz").write_bytes(gzip.compress(text.encode()))
+    (tmp_path / "c.txt.bz2").write_bytes(bz2.compress(text.encode()))
+    assert rows_of(scan_reports(spark, str(tmp_path), SETTLEMENTS), "source_file", "source_line", "sku") == [
+        (name, 2, "two\nlines") for name in ("a.txt", "b.txt.gz", "c.txt.bz2")
+    ]
+
+
 def test_a_format_adapts_to_other_header_names(spark, tmp_path):
     folder = write_files(tmp_path, {"p.csv": "note\nwhen,depot fees\nx,-1\n"})
     report = PAYMENTS.with_headers(date_time="when", fba_fees="depot fees")

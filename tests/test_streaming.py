@@ -87,6 +87,7 @@ def test_each_landed_file_is_added_once_whatever_its_name_or_size(spark, store,
         return "date/time,type,order ID,product sales\n" + "".join(f"x,Sale,A,{amount}\n" for amount in amounts)
 
     setting(WHOLE_FILE_LIMIT_SETTING, 100)
+    setting("spark.sql.sources.binaryFile.maxLength", 100)
     store_rules(store, build.simple_rules(spark))
     build_ledger(store, build.payments(spark), build.settlements(spark, posting("A", "1")))
 
