@@ -105,6 +105,16 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
     publish.export_table(options.name, findings, options.output)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the given tables in one piece, and print the folders that no table needs any more."""
+    store = Store(spark, options.store)
+    with store.change() as change:
+        for table in options.tables:
+            change.compact(table)
+    for folder in store.unused_folders():
+        print(folder)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the rules, ingest the reports and publish the report."""
     workflows.run_full_reconciliation(
@@ -148,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     add("retract", _retract, "store")
     add("report", _report, "store", "layout", "output")
     add("dump", _dump, "store", "output")
+    add("compact", _compact, "store").add_argument("tables", nargs="*", metavar="TABLE")
     analysis = add("analyse", _analyse, "store", "output")
     analysis.add_argument("name", choices=analyses.ANALYSES, metavar="NAME", help="one of: %(choices)s")
     analysis.add_argument("--layout", metavar="PATH", help=_PATH_OPTIONS["layout"])

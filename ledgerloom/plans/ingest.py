@@ -83,7 +83,7 @@ def append_rows(change: Change, payments: DataFrame, settlements: DataFrame, str
         return change.append(LEDGER, ledger, _LEDGER_OPTIONS)
 
     def register() -> None:
-        register_rows(change, payments, settlements, strict)
+        _register_rows(change, payments, settlements, strict)
 
     if strict:
         register()
@@ -92,14 +92,6 @@ def append_rows(change: Change, payments: DataFrame, settlements: DataFrame, str
     return added
 
 
-def register_rows(change: Change, payments: DataFrame, settlements: DataFrame, strict: bool) -> None:
-    """Record the rows' files and bad amounts. Bad amounts are also logged, or in a strict run raised."""
-    census = checkpoint(row_census(payments, settlements))
-    report_bad_amounts(bad_amounts(census), strict)
-    change.append(BAD_AMOUNTS, bad_amounts(census))
-    change.append(FILES, file_counts(census))
-
-
 def run_counts(store: Store) -> RunCounts:
     """The counts of what the store holds now."""
     tables = store.snapshot()
@@ -112,6 +104,14 @@ def run_counts(store: Store) -> RunCounts:
     return RunCounts({counts.pop("source_type"): counts for counts in per_source}, statuses.asDict())
 
 
+def _register_rows(change: Change, payments: DataFrame, settlements: DataFrame, strict: bool) -> None:
+    """Record the rows' files and bad amounts. Bad amounts are also logged, or in a strict run raised."""
+    census = checkpoint(row_census(payments, settlements))
+    report_bad_amounts(bad_amounts(census), strict)
+    change.append(BAD_AMOUNTS, bad_amounts(census))
+    change.append(FILES, file_counts(census))
+
+
 def _replace_derived_tables(change: Change, ledger: DataFrame) -> None:
     """Each reads only its few columns of the written ledger; only the results shuffle in proportion to it."""
     run_together(

@@ -30,6 +30,10 @@ class Folder:
         """The bytes in all files at or below the path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def glob(self, pattern: str) -> list[str]:
+        """The locations of the entries that match a pattern relative to the folder."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._as_path(self._path, pattern))]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._as_path(self._path, name))

@@ -99,6 +99,12 @@ class Store:
         tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
         return Snapshot(self, version, tables, manifest.get("batches", {}))
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and failed changes. They may be removed while no job uses the store."""
+        latest = self.snapshot()
+        used = {folder for name in latest.tables for folder in latest.folders(name)}
+        return sorted(set(Folder(self.spark, self.root).glob("*/_part=*")) - used)
+
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """Collect writes, and make them visible together if the block ends without an error."""
@@ -139,7 +145,7 @@ class Snapshot:
         return self._rows(self._table(name))
 
     def folders(self, name: str) -> list[str]:
-        """The folders that the table consists of. Any that no table lists belong to earlier versions."""
+        """The folders that the table consists of."""
         table = self._table(name)
         return [self._folder(table, part) for part in sorted({*table.parts, *table.removals})]
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerloom import cli
 from ledgerloom.sources import store as store_module
 from ledgerloom.sources.store import CSV, ConflictError, MissingTableError, Store
 from tests.builders import bag, frame, rows_of
@@ -72,6 +73,19 @@ def test_appended_columns_bind_by_name_and_a_dropped_table_stays_gone(spark, tmp
     assert "table" not in store.snapshot()
 
 
+def test_compacting_names_the_folders_that_are_no_longer_needed_and_keeps_them(spark, store, pairs, capsys):
+    assert store.unused_folders() == []
+    with store.change() as change:
+        first_part = change.append("table", pairs(a=1))
+        change.append("table", pairs(b=2))
+        change.replace("other", pairs(c=3))
+    superseded = store.snapshot().folders("table")
+
+    assert cli.main(["compact", "--store", store.root, "table"], spark) == 0
+    assert capsys.readouterr().out.splitlines() == superseded
+    assert (rows_of(store.read("table")), rows_of(first_part)) == ([("a", 1), ("b", 2)], [("a", 1)])
+
+
 def test_a_batch_can_be_claimed_once(store):
     with store.change() as change:
         assert change.claim_batch("stream", 0)
