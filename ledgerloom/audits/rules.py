@@ -9,7 +9,7 @@ from ledgerloom.functions.templates import PLACEHOLDER_COLUMNS, PLACEHOLDER_NAME
 from ledgerloom.functions.text import canonical_key
 from ledgerloom.model import MATCH_KEYS, PAYMENT, RULE_ID
 from ledgerloom.operators.classify import ANYTHING, WILDCARD_POINTS, with_match_keys
-from ledgerloom.operators.reconcile import key_slices
+from ledgerloom.operators.reconcile import key_slices, with_key_verdict
 from ledgerloom.scale.checkpoints import checkpoint
 from ledgerloom.scale.joins import Lookup
 from ledgerloom.sources.formats import PAYMENTS
@@ -92,7 +92,7 @@ def one_sided_templates(ledger: DataFrame, rules: DataFrame) -> DataFrame:
         "routed_amount": total("net_amount"),
         "stranded_amount": total("net_amount", where=f"NOT {KEY_IS_RECONCILED}"),
     }
-    slices = _by_winner(key_slices(ledger.where(IS_ROUTED), by=["matched_rule_id"]))
+    slices = _by_winner(with_key_verdict(key_slices(ledger.where(IS_ROUTED), by=["matched_rule_id"])))
     wins = slices.groupBy(*RULE_ID).agg(*named(routed_count="sum(component_count)", **amounts))
     sums = named(
         rule_count="count(*)", routed_count="coalesce(sum(routed_count), 0)", **{name: total(name) for name in amounts}

@@ -17,7 +17,7 @@ from ledgerloom.functions.text import or_empty
 from ledgerloom.model import COMPONENT_ID, LEDGER_ORDER
 from ledgerloom.operators.components import dated
 from ledgerloom.operators.listing import results_with_representatives
-from ledgerloom.operators.reconcile import compare_sides, key_slices, reconcile_by_bucket
+from ledgerloom.operators.reconcile import compare_sides, key_slices, reconcile_by_bucket, with_key_verdict, within_keys
 from ledgerloom.scale.checkpoints import checkpoint
 from ledgerloom.scale.joins import Lookup
 from ledgerloom.scale.ordering import with_position
@@ -62,8 +62,7 @@ def component_drilldown(ledger: DataFrame) -> DataFrame:
     kind = ["type_key", "exact_key", "detail_key"]
     detailed = ledger.selectExpr("*", f"IF({IS_PAYMENT}, '', wildcard_key) AS detail_key")
     return (
-        key_slices(detailed, by=["summary_field", *kind])
-        .where(KEY_IS_RECONCILED)
+        within_keys(key_slices(detailed, by=["summary_field", *kind]), IS_RECONCILED)
         .groupBy(*named(summary_field=or_empty("summary_field")), "source_type", *kind)
         .agg(*named(component_count="sum(component_count)", key_count="count(*)", net_amount=total("net_amount")))
     )
@@ -97,7 +96,7 @@ def unrouted_gap_explainer(ledger: DataFrame) -> DataFrame:
     closes_gap = f"key_difference != 0 AND net_amount = IF({IS_PAYMENT}, -key_difference, key_difference)"
     by_unrouting_rule = ledger.selectExpr("*", "IF(summary_field IS NULL, matched_rule_id, NULL) AS rule_id")
     return (
-        key_slices(by_unrouting_rule, by=["rule_id"])
+        with_key_verdict(key_slices(by_unrouting_rule, by=["rule_id"]))
         .where(f"NOT is_routed AND {KEY_IS_RECONCILED} AND {closes_gap}")
         .groupBy("source_type", "rule_id")
         .agg(*named(keys_explained="count(*)", unrouted_amount=total("net_amount")))

@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.ledger import IS_SETTLEMENT, KEY_IS_RECONCILED
+from ledgerloom.functions.ledger import IS_RECONCILED, IS_SETTLEMENT
 from ledgerloom.functions.sql import literal, literals, named
-from ledgerloom.operators.reconcile import key_slices
+from ledgerloom.operators.reconcile import key_slices, within_keys
 from ledgerloom.scale.checkpoints import checkpoint_and_measure
 from ledgerloom.scale.joins import Lookup
 
@@ -50,8 +50,8 @@ def _observed_terms(ledger: DataFrame) -> DataFrame:
     """The sums of the keys that tie out, per ``term``: a line kind (``is_kind``) or a field."""
     term = f"IF({IS_SETTLEMENT}, concat_ws(' ', exact_key, wildcard_key), amount_field) AS term"
     return (
-        key_slices(ledger.selectExpr("*", term), by=["term"])
-        .where(f"{KEY_IS_RECONCILED} AND key_difference = 0 AND term != 'total'")
+        within_keys(key_slices(ledger.selectExpr("*", term), by=["term"]), f"{IS_RECONCILED} AND difference = 0")
+        .where("term != 'total'")
         .groupBy("record_ref", *named(is_kind=IS_SETTLEMENT), "term")
         .agg(*named(amount="double(sum(net_amount))"))
     )

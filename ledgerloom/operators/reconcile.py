@@ -15,12 +15,15 @@ from ledgerloom.functions.ledger import (
     IS_ROUTED,
     SIDE_AMOUNTS,
     SIDE_COUNTS,
+    SUMMED_SIDES,
     status_of,
 )
 from ledgerloom.functions.money import total
 from ledgerloom.functions.sql import aliased, literal, literals, named
 from ledgerloom.model import RESULT_COLUMNS, SOURCES, STATUSES
 from ledgerloom.operators.classify import with_match_keys
+from ledgerloom.scale.checkpoints import checkpoint
+from ledgerloom.scale.joins import Lookup
 
 BUCKET_ID = ("source_type", "summary_field")
 SIGN_TOTALS = {
@@ -53,8 +56,8 @@ def with_verdict(sides: DataFrame) -> DataFrame:
 def with_key_verdict(slices: DataFrame) -> DataFrame:
     """Add the whole key's ``key_status`` and ``key_difference`` to slices of keys with both sides' sums and counts.
 
-    The slices must be aggregates by something that the rules or the reports' vocabulary bound, such as
-    bucket or rule, so that even the busiest key has few of them.
+    The slices must be aggregates by something that the rules bound, such as bucket or rule, so that even the
+    busiest key has few of them. For slices by report text, use ``within_keys``.
     """
     whole_key = "OVER (PARTITION BY record_ref)"
     verdict = aliased(
@@ -64,8 +67,16 @@ def with_key_verdict(slices: DataFrame) -> DataFrame:
     return slices.selectExpr("*", *verdict)
 
 
+def within_keys(slices: DataFrame, condition: str) -> DataFrame:
+    """The slices of those keys whose whole result meets the condition. A key may have any number of slices."""
+    slices = checkpoint(slices)
+    results = with_verdict(slices.groupBy("record_ref").agg(*named(**SUMMED_SIDES)))
+    keys = Lookup(results.where(condition).select("record_ref"), ["record_ref"])
+    return keys.join(slices, "left_semi", spread_by=slices.columns)
+
+
 def key_slices(ledger: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The non-zero money of every key, by source, ``is_routed`` and the ``by`` columns, ``with_key_verdict``."""
+    """The non-zero money of every key, by source, ``is_routed`` and ``by``, with each side's share in it."""
     keyed = ledger.where(f"amount != 0 AND {IS_MATCHED}")
     slices = keyed.groupBy("record_ref", "source_type", *named(is_routed="summary_field IS NOT NULL"), *by)
     shares = {
@@ -73,7 +84,7 @@ def key_slices(ledger: DataFrame, by: Sequence[str]) -> DataFrame:
         for source in SOURCES
         for measure, value in (("amount", "net_amount"), ("row_count", "component_count"))
     }
-    return with_key_verdict(slices.agg(*named(**COUNT_AND_NET)).selectExpr("*", *aliased(**shares)))
+    return slices.agg(*named(**COUNT_AND_NET)).selectExpr("*", *aliased(**shares))
 
 
 def reconcile_by_bucket(ledger: DataFrame) -> DataFrame:
