@@ -55,12 +55,12 @@ def layout_coverage(totals: DataFrame, rules: DataFrame, layout: DataFrame) -> D
     """Slices that a rule feeds but no line shows, with their ``bucket_totals``; and lines that no rule feeds."""
     both_signs = "stack(2, summary_field_positive, 1, summary_field_negative, -1) AS (summary_field, amount_sign)"
     fed = rules.selectExpr(both_signs).where("summary_field != ''").distinct()
-    shown = line_slices(layout).where("NOT is_subtotal")
+    shown = line_slices(layout).where("is_subtotal IS NOT TRUE")
 
     gap = named(gap_kind="IF(amount_sign = 1, 'unshown_positive', 'unshown_negative')", subject="summary_field")
     money = named(
         payment_amount=total(SLICE_AMOUNT, where=IS_PAYMENT), settlement_amount=total(SLICE_AMOUNT, where=IS_SETTLEMENT)
     )
     unshown = fed.join(shown, SLICE_ID, "left_anti").join(totals, "summary_field", "left").groupBy(*gap).agg(*money)
-    unfed = layout.where("NOT is_subtotal").join(shown.join(fed, SLICE_ID), "line_no", "left_anti")
+    unfed = layout.where("is_subtotal IS NOT TRUE").join(shown.join(fed, SLICE_ID), "line_no", "left_anti")
     return unshown.union(unfed.selectExpr("'unfed_line'", "string(line_no)", ZERO, ZERO))

@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     try:
         options.command(spark or build_session(), options)
-    except (BadAmountError, MissingTableError, RuleFileError) as error:
+    except (BadAmountError, MissingTableError, RuleFileError, rules.PatchError) as error:
         logger.error("%s", error)
         return 1
     return 0

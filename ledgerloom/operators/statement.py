@@ -39,7 +39,7 @@ def line_slices(layout: DataFrame) -> DataFrame:
         return f"transform({shown}, bucket -> named_struct('summary_field', bucket, 'amount_sign', {sign}))"
 
     both_signs = f"inline_outer(concat({slices('positive_buckets', 1)}, {slices('negative_buckets', -1)}))"
-    ordinary = layout.where("NOT is_subtotal").selectExpr(*LINE_COLUMNS, both_signs)
+    ordinary = layout.where("is_subtotal IS NOT TRUE").selectExpr(*LINE_COLUMNS, both_signs)
     subtotals = layout.where("is_subtotal").selectExpr(*LINE_COLUMNS)
     return ordinary.unionByName(subtotals.join(ordinary.selectExpr("section_name", *SLICE_ID), "section_name", "left"))
 

@@ -13,6 +13,10 @@ from ledgerloom.sources.store import Store
 logger = logging.getLogger(__name__)
 
 
+class PatchError(ValueError):
+    """The patches have no definite order or meaning."""
+
+
 def store_rules(store: Store, rules: DataFrame) -> DataFrame:
     """Replace the stored rules of both reports, and with them all earlier patches. Returns them as stored."""
     return store.replace(RULES, rules.selectExpr(*RULE_COLUMNS))
@@ -30,7 +34,15 @@ def load_rule_files(store: Store, payment_rules_path: str, settlement_rules_path
 
 
 def patch_stored_rules(store: Store, patches: DataFrame) -> DataFrame:
-    """Apply guarded updates and deletes to the stored rules, and return the outcome of each patch."""
+    """Apply guarded updates and deletes to the stored rules, and return the outcome of each patch.
+
+    Patches are written by hand, so a malformed one raises ``PatchError`` before any is applied.
+    """
+    has_own_ids, has_known_kinds = patches.selectExpr(
+        "count(DISTINCT patch_id) = count(*)", "count_if(patch_kind IN ('update', 'delete')) = count(*)"
+    ).first()
+    if not (has_own_ids and has_known_kinds):
+        raise PatchError("every patch needs a patch_id of its own and a patch_kind of 'update' or 'delete'")
     with store.change() as change:
         rules = change.read(RULES)
         change.replace(RULES, patch_rules(rules, patches))

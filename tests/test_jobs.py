@@ -14,7 +14,7 @@ from ledgerloom.operators.cleaning import BadAmountError
 from ledgerloom.plans import ingest
 from ledgerloom.plans.incremental import merge_delivery, retract_superseded_files
 from ledgerloom.plans.publish import LISTING, STATEMENT, export_report
-from ledgerloom.plans.rules import load_rule_files, patch_stored_rules, store_rules
+from ledgerloom.plans.rules import PatchError, load_rule_files, patch_stored_rules, store_rules
 from ledgerloom.plans.tables import AMBIGUITY_LOG, BAD_AMOUNTS, BUCKET_TOTALS, LEDGER, RESULTS, RULES
 from ledgerloom.sources.rule_files import RuleFileError
 from ledgerloom.sources.store import CSV, Store
@@ -60,6 +60,14 @@ def test_loading_rules_discards_patches_but_a_bad_file_changes_nothing(spark, st
     assert rows_of(store.read(RULES)) == loaded
 
 
+@pytest.mark.parametrize("flaw", [{"patch_id": None}, {"patch_id": 1}, {"patch_kind": "Delete"}])
+def test_malformed_patches_are_refused_as_a_whole(spark, store, flaw):
+    before = rows_of(store_rules(store, build.simple_rules(spark)))
+    with pytest.raises(PatchError):
+        patch_stored_rules(store, build.patches(spark, {"source_line": 2, "new_template": "sku"}, flaw))
+    assert rows_of(store.read(RULES)) == before
+
+
 def test_failed_and_repeated_builds_leave_the_same_tables(spark, tmp_path, monkeypatch):
     payments = build.payments(spark, sale("A", "10"), sale("B", "$5"))
     settlements = build.settlements(spark, posting("A", "9"))

@@ -18,7 +18,7 @@ def two_sections(spark):
         {"section_name": "In"},
         {"section_name": "Out", "is_subtotal": True},
         {"section_name": "Out", "net_buckets": ["fees", "unused"], "negative_buckets": ["mixed"]},
-        {"net_buckets": ["loose"]},
+        {"net_buckets": ["loose"], "is_subtotal": None, "positive_buckets": None},
     )
 
 
