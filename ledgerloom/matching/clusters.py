@@ -4,22 +4,13 @@ Some charges are keyed by order on one side and by shipment on the other, so no
 They do tie out over the *cluster* of all identifiers that components link, directly or through others.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.ledger import DIFFERENCE, ROUTED_SIDES, SIDE_AMOUNTS
 from ledgerloom.functions.money import total
 from ledgerloom.functions.sql import literal, named
 from ledgerloom.scale.checkpoints import checkpoint
-from ledgerloom.scale.joins import Lookup
-from ledgerloom.scale.tasks import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-# Once contraction has left no more edges than this, one task finishes the job.
-DEFAULT_FINISH_EDGES = 200_000
+from ledgerloom.scale.graphs import DEFAULT_FINISH_EDGES, connected_components
 
 # Per kind of identifier: its ledger column, its prefix, and the column that counts it.
 _IDENTIFIERS = (
@@ -49,43 +40,3 @@ def linked_order_clusters(ledger: DataFrame, finish_edges: int = DEFAULT_FINISH_
     )
     clusters = nodes.join(labels, "node", "left").groupBy(*named(label="coalesce(label, node)")).agg(*cluster)
     return clusters.selectExpr("* EXCEPT (label)", f"{DIFFERENCE} AS difference")
-
-
-def connected_components(edges: DataFrame, finish_edges: int = DEFAULT_FINISH_EDGES, level: int = 0) -> DataFrame:
-    """A ``label`` for every ``node`` of the text edges ``a``-``b``, equal exactly for nodes that are connected.
-
-    Every node merges into the one with the smallest hash among itself and its neighbours. With a new hash at
-    each level the graph shrinks by a constant factor whatever its shape, so a chain of any length takes
-    logarithmically many levels (randomised contraction; Bögeholz, Brand and Todor, 2020).
-    """
-    neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    own, other = (f"struct(xxhash64({name}, {level}) AS priority, {name} AS id)" for name in ("node", "neighbour"))
-    parents = Lookup(neighbours.groupBy("node").agg(*named(parent=f"min(least({own}, {other})).id")), ["node"])
-
-    one_end = parents.join(edges.selectExpr("a AS node", "b"), "inner", spread_by=["b"])
-    both_ends = parents.join(one_end.selectExpr("node AS a", "parent AS peer", "b AS node"), "inner", spread_by=["a"])
-    between = both_ends.where("peer != parent").selectExpr("least(peer, parent) AS a", "greatest(peer, parent) AS b")
-    contracted = checkpoint(between.distinct())
-
-    if contracted.count() <= finish_edges:
-        parent_labels = contracted.repartition(1).mapInArrow(_label_by_union_find, "node string, label string")
-    else:
-        parent_labels = connected_components(contracted, finish_edges, level + 1)
-    upper = Lookup(parent_labels.withColumnRenamed("node", "parent"), ["parent"])
-    return upper.join(parents.table, "left", spread_by=["node"]).selectExpr("node", "coalesce(label, parent) AS label")
-
-
-def _label_by_union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-            parents[root(a)] = root(b)
-    if nodes := list(parents):
-        yield pa.record_batch({"node": nodes, "label": [root(node) for node in nodes]})

@@ -2,6 +2,8 @@
 
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +73,12 @@ class Folder:
         location = self.new_subfolder(f"{prefix}-{uuid.uuid4().hex}")
         self._fs.deleteOnExit(self._as_path(location))
         return location
+
+    @contextmanager
+    def working_subfolder(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named folder inside this one that goes away when the ``with`` block ends."""
+        location = self.new_subfolder(f"{prefix}-{uuid.uuid4().hex}")
+        try:
+            yield location
+        finally:
+            self._fs.delete(self._as_path(location), True)
