@@ -65,21 +65,22 @@ def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
 class KeyedDocuments:
     """Documents with a ``key`` that is unique, never null and ordered like ``doc_id``.
 
-    The id itself serves if it qualifies. Otherwise the rows are numbered by id, nulls last, and then by text.
+    The id itself serves if it qualifies. Otherwise the rows are numbered by id, nulls last, and then by content.
+    ``rows`` has all columns and the key under the name in ``key``; ``texts`` has only ``key``, ``doc_id`` and ``text``.
     """
 
     def __init__(self, documents: DataFrame):
-        self._name = free_name(documents, "key")
+        self.key = free_name(documents, "key")
         if documents.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").count() == 0:
-            self._rows = documents.withColumn(self._name, F.expr("bigint(doc_id)")).where("doc_id IS NOT NULL")
+            self.rows = documents.withColumn(self.key, F.expr("bigint(doc_id)")).where("doc_id IS NOT NULL")
         else:
             copies = stored(documents.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS copy"))
             order = ["row.doc_id IS NULL", "row.doc_id", "xxhash64(row.text)", "copy"]
-            self._rows = with_position(copies, order, self._name).select("row.*", self._name)
-        self.texts = self._rows.selectExpr(f"{self._name} AS key", "bigint(doc_id) AS doc_id", "string(text) AS text")
+            self.rows = with_position(copies, order, self.key).select("row.*", self.key)
+        self.texts = self.rows.selectExpr(f"{self.key} AS key", "bigint(doc_id) AS doc_id", "string(text) AS text")
 
     def join(self, table: DataFrame, how: str) -> DataFrame:
         """The original rows joined to a table with at most one row per ``key``; the key is left out."""
-        lookup = Lookup(table.withColumnRenamed("key", self._name), [self._name])
-        joined = self._rows.join(F.broadcast(lookup.table) if lookup.is_small else lookup.table, self._name, how)
-        return joined.drop(self._name)
+        lookup = Lookup(table.withColumnRenamed("key", self.key), [self.key])
+        joined = self.rows.join(F.broadcast(lookup.table) if lookup.is_small else lookup.table, self.key, how)
+        return joined.drop(self.key)

@@ -1,8 +1,19 @@
 """Each corpus operator as a function of ``(spark, data_dir)``, run on a whole table of that folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.llm import jaccard, repeats
+from ledgerloom.functions.sql import aliased
+from ledgerloom.llm import decontamination, jaccard, maxent, repeats, sharding, style_tree
+from ledgerloom.llm.language_id import LanguageMixture
+from ledgerloom.llm.permutation_index import PermutationIndex
+from ledgerloom.llm.pieces import PieceCodec
+from ledgerloom.scale.checkpoints import scratch_folder
+
+SHARDS = 24
+SHARD_DIMENSIONS = ("lang", "source", "n_chars")
+QUERY_EVERY = 50
+NEIGHBOURS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -10,6 +21,41 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether a document is in the one of so many folds that models do not learn from; never without an id."""
+    return F.expr(f"crc32(string(doc_id)) % {folds} <=> 2")
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the template of its site."""
+    extracted = style_tree.extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a maximum-entropy model of six sevenths of the corpus."""
+    return maxent.score_documents(read_table(spark, data_dir, "documents"), training=~is_held_out(7))
+
+
+def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write 24 shards of equally many documents, clustered by language, source and length, and list their content."""
+    sharded = sharding.assign_shards(read_table(spark, data_dir, "documents"), SHARD_DIMENSIONS, SHARDS)
+    written = sharding.write_shards(sharded, f"{scratch_folder(spark, 'shards')}/documents")
+    content = aliased(size="coalesce(octet_length(text), 0) + 8L", text_crc32="crc32(coalesce(text, ''))", law="'rows'")
+    return written.selectExpr("doc_id", *content, "shard", "slot", "int(NULL) AS grown_shard", "curve_index")
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether decoding them gives its text back."""
+    return PieceCodec(spark).encode_and_verify(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold a passage of the benchmark, of which item, and where."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination(documents, benchmark)
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated strings of 200 bytes, and a digest of what is left."""
     return repeats.cut_repeats(read_table(spark, data_dir, "documents")).selectExpr(
@@ -24,3 +70,16 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links of Jaccard similarity 0.8 or more on five-word shingles."""
     return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five nearest by cosine among all the others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return PermutationIndex.build(vectors).search(vectors.where(f"vec_id % {QUERY_EVERY} = 0"), NEIGHBOURS)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The languages of every document, learned from the labels of three quarters of them."""
+    documents = read_table(spark, data_dir, "documents")
+    identified = LanguageMixture.fit(documents.where(~is_held_out(4))).identify(documents)
+    return identified.select("doc_id", is_held_out(4).alias("held_out"), "lang_pred", "score", "languages")
