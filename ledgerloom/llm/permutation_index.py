@@ -111,7 +111,7 @@ class PermutationIndex:
         return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
-class _InvertedFiles:
+class InvertedFiles:
     """For each pivot, the vectors that have it in their prefix, and how many places before the prefix's end."""
 
     def __init__(self, permutations: np.ndarray):
@@ -124,7 +124,7 @@ class _InvertedFiles:
             for start, length in zip(*runs(pivots), strict=True)
         }
 
-    def footrule(self, queries: "_InvertedFiles") -> np.ndarray:
+    def footrule(self, queries: "InvertedFiles") -> np.ndarray:
         """The distance of every query to every vector, where a missing pivot stands right after the prefix.
 
         That starts from the distance of disjoint prefixes, so only the postings of shared pivots are read.
@@ -175,7 +175,7 @@ def _calibrate(sample: np.ndarray, pivots: np.ndarray, prefix: int, recall: floa
         return len(pivots), 1.0
     orders = _nearest_pivots(sample, pivots, len(pivots))
     visits = 1 + np.take_along_axis(np.argsort(orders[queries], axis=1), orders[neighbours, 0], axis=1)
-    distances = _InvertedFiles(orders[:, :prefix]).footrule(_InvertedFiles(orders[queries, :prefix]))
+    distances = InvertedFiles(orders[:, :prefix]).footrule(InvertedFiles(orders[queries, :prefix]))
     shares = (distances[:, None, :] <= np.take_along_axis(distances, neighbours, axis=1)[:, :, None]).mean(axis=2)
     return int(np.quantile(visits, recall, method="higher")), float(np.quantile(shares, recall, method="higher"))
 
@@ -210,8 +210,8 @@ def _search_shard(queries: pa.Table, shard: pa.Table, pivots: np.ndarray, prefix
         norms = np.linalg.norm(vectors, axis=1)
 
         permutations = raw_bytes(shard["permutation"].combine_chunks())[0].view(np.int32).reshape(-1, prefix)
-        asking = _InvertedFiles(_nearest_pivots(asked, pivots, prefix))
-        distances = _InvertedFiles(permutations[firsts]).footrule(asking)
+        asking = InvertedFiles(_nearest_pivots(asked, pivots, prefix))
+        distances = InvertedFiles(permutations[firsts]).footrule(asking)
         last = min(max(math.ceil(share * len(vectors)), _MIN_RERANKED_PER_NEIGHBOUR * k), len(vectors) - 1)
         for query_id, query, own in zip(queries["vec_id"].to_numpy(), asked, distances, strict=True):
             close = np.flatnonzero(own <= np.partition(own, last)[last])

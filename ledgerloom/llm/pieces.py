@@ -16,13 +16,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions.sql import aliased, identifier
 from ledgerloom.llm.arrays import portions
 from ledgerloom.llm.batches import MEBIBYTE, Batches, byte_lengths, list_array
-from ledgerloom.llm.frames import free_name
 from ledgerloom.llm.piece_lattice import Transducer
 from ledgerloom.llm.piece_model import PieceTables, compile_model
 
@@ -59,7 +57,7 @@ class PieceCodec:
         fallback byte that is no part of a character gives U+FFFD. A space mark in the original returns as a space.
         """
         tables, source = self._tables, identifier(ids)
-        return _with_mapped(rows, source, output, "string", lambda: _Decoder(PieceTables(**tables.value)).decode)
+        return _with_mapped(rows, source, output, "string", lambda: Decoder(PieceTables(**tables.value)).decode)
 
     def encode_and_verify(self, documents: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, ``piece_ids``, ``n_pieces``, and whether it ``decodes_exactly`` to its text."""
@@ -68,7 +66,7 @@ class PieceCodec:
         return both_ways.selectExpr("doc_id", "piece_ids", *checks)
 
 
-class _Decoder:
+class Decoder:
     """The inverse transducer. It is deterministic: each id emits its bytes, and the first piece no dummy space."""
 
     def __init__(self, tables: PieceTables):
@@ -107,18 +105,18 @@ def _as_text(data: bytes) -> str:
 
 def _with_mapped(rows: DataFrame, source: str, output: str, data_type: str, start: Callable) -> DataFrame:
     """Add a column that a task-local function works out part by part, so that no task holds a whole batch of it."""
-    name = free_name(rows.withColumn(output, F.lit(0)), "source")
-    inputs = rows.withColumn(name, F.expr(source)).drop(output)
+    others = rows.drop(output).columns
+    inputs = rows.selectExpr(f"{source} AS source", *(f"{identifier(name)} AS c{n}" for n, name in enumerate(others)))
 
     def apply(batches: Batches) -> Iterator[pa.RecordBatch]:
         convert = start()
         for batch in batches:
             done = 0
-            for values in convert(batch[name]):
+            for values in convert(batch["source"]):
                 part, done = batch.slice(done, len(values)), done + len(values)
-                if part[name].null_count:
-                    values = pc.if_else(part[name].is_valid(), values, None)
-                yield part.drop_columns(name).append_column(output, values)
+                if part["source"].null_count:
+                    values = pc.if_else(part["source"].is_valid(), values, None)
+                yield part.append_column("result", values).drop_columns("source")
 
-    schema = T.StructType([*inputs.drop(name).schema, T.StructField(output, T.DataType.fromDDL(data_type))])
-    return inputs.mapInArrow(apply, schema)
+    schema = T.StructType([*inputs.schema[1:], T.StructField("result", T.DataType.fromDDL(data_type))])
+    return inputs.mapInArrow(apply, schema).toDF(*others, output)

@@ -102,8 +102,9 @@ class SuffixIndex:
                 f"CREATE TABLE {table} ({SUFFIX_SCHEMA}) USING parquet CLUSTERED BY ({order}) SORTED BY ({order}) "
                 f"INTO {self._state['buckets']} BUCKETS LOCATION {literal(self._path(name))}"
             )
-            # Spark keeps the buckets across a union only if its sides also go by the same name.
-            return self._spark.table(table).alias("level")
+            level = self._spark.table(table)
+        # Spark keeps the buckets across a union only if the columns no longer carry the name of their table.
+        return level.toDF(*level.columns)
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
