@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import named
 from ledgerloom.llm.arrays import mix, offsets_of, owners, ranges, runs
 from ledgerloom.llm.batches import MEBIBYTE, Batches, binary_array, list_array, raw_bytes, slices, split_words
 from ledgerloom.llm.frames import Keep, most_frequent
@@ -21,6 +20,7 @@ from ledgerloom.llm.frames import Keep, most_frequent
 _HASH_BYTES = 7
 _SLICE_BYTES = 4 * MEBIBYTE
 _POSTINGS_PER_BUCKET = 1_000_000
+_PACKED_SCHEMA = "bucket bigint, keys binary, values binary"
 
 # One document in so many is searched for very common shingles. That only decides which task sees them and how late
 # in the order they come; any order gives the same links.
@@ -65,18 +65,15 @@ def set_sizes(texts: DataFrame, width: int) -> DataFrame:
 def shared_tokens(texts: DataFrame, width: int, total_size: int, keep: Keep) -> DataFrame:
     """Per ``key``, the sorted ``tokens`` of the shingles that another text has too; no other can add to an overlap.
 
-    Shingles meet in buckets of their hash, packed many to a row. Very common ones are known to be shared, so
-    they are spread by document instead.
+    Shingles meet in buckets of their hash and return to buckets of their key, both ways packed many to a row.
+    Very common ones are known to be shared, so they go by key from the start.
     """
     buckets = max(1, math.ceil(total_size / _POSTINGS_PER_BUCKET))
     common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, width, keep))
-    postings = texts.select("key", "text").mapInArrow(
-        partial(_deal_out, width=width, buckets=buckets, common=common), "bucket bigint, hashes binary, keys binary"
-    )
-    parts = postings.groupBy("bucket").applyInArrow(
-        lambda bucket: _rank_shared(bucket, common), "key bigint, tokens array<bigint>"
-    )
-    return parts.groupBy("key").agg(*named(tokens="sort_array(flatten(collect_list(tokens)))"))
+    deal_out = partial(_deal_out, width=width, buckets=buckets, common=common)
+    postings = texts.select("key", "text").mapInArrow(deal_out, _PACKED_SCHEMA)
+    ranked = postings.groupBy("bucket").applyInArrow(lambda rows: _rank_shared(rows, buckets, common), _PACKED_SCHEMA)
+    return ranked.groupBy("bucket").applyInArrow(_gather, "key bigint, tokens array<bigint>")
 
 
 def _common_shingles(texts: DataFrame, width: int, keep: Keep) -> tuple[np.ndarray, np.ndarray]:
@@ -102,27 +99,44 @@ def _deal_out(batches: Batches, width: int, buckets: int, common: Broadcast) ->
     for batch in slices(batches, "text", _SLICE_BYTES):
         rows, hashes = shingle_sets(batch["text"], width)
         keys = batch["key"].to_numpy()
-        targets = np.where(_estimated_frequencies(hashes, common), mix(keys).view(np.int64)[rows], hashes) % buckets
-        order = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
-        starts, lengths = runs(targets[order])
-        offsets = offsets_of(lengths)
-        packed = binary_array(hashes[order].view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES], offsets)
-        yield pa.record_batch(
-            {"bucket": targets[order[starts]], "hashes": packed, "keys": binary_array(keys[rows[order]], offsets)}
-        )
-
-
-def _rank_shared(bucket: pa.Table, common: Broadcast) -> pa.Table:
-    keys = raw_bytes(bucket["keys"].combine_chunks())[0].view(np.int64)
-    packed = raw_bytes(bucket["hashes"].combine_chunks())[0].reshape(-1, _HASH_BYTES)
-    hashes = np.pad(packed, ((0, 0), (0, 8 - _HASH_BYTES))).view(np.int64).ravel()
-
-    distinct, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    estimates = _estimated_frequencies(distinct, common)
-    frequencies = np.where(estimates, estimates, counts)[inverse]
+        routes = np.where(_estimated_frequencies(hashes, common), mix(keys).view(np.int64)[rows], hashes)
+        yield _pack(routes % buckets, keys[rows], hashes, _HASH_BYTES)
+
+
+def _rank_shared(bucket: pa.Table, buckets: int, common: Broadcast) -> pa.Table:
+    keys, hashes = _unpack(bucket, _HASH_BYTES)
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    starts, counts = runs(hashes)
+    estimates = _estimated_frequencies(hashes[starts], common)
+    frequencies = np.repeat(np.where(estimates, estimates, counts), counts)
     shared = np.flatnonzero(frequencies > 1)
-    shared = shared[np.argsort(keys[shared])]
     ranks = np.minimum(3 * np.log2(frequencies[shared] + 0.5), 127).astype(np.int64)
-    starts, lengths = runs(keys[shared])
-    tokens = list_array(ranks << 8 * _HASH_BYTES | hashes[shared], lengths)
-    return pa.table({"key": keys[shared[starts]], "tokens": tokens})
+    keys, tokens = keys[order[shared]], ranks << 8 * _HASH_BYTES | hashes[shared]
+    return pa.table(_pack(mix(keys).view(np.int64) % buckets, keys, tokens, 8))
+
+
+def _gather(bucket: pa.Table) -> pa.Table:
+    keys, tokens = _unpack(bucket, 8)
+    order = np.argsort(keys)
+    starts, lengths = runs(keys[order])
+    tokens = tokens[order]
+    for own in np.split(tokens, starts[1:]):
+        own.sort()
+    return pa.table({"key": keys[order[starts]], "tokens": list_array(tokens, lengths)})
+
+
+def _pack(buckets: np.ndarray, keys: np.ndarray, values: np.ndarray, value_bytes: int) -> pa.RecordBatch:
+    """One row per bucket, with its keys and the low bytes of its values."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    starts, lengths = runs(buckets[order])
+    offsets = offsets_of(lengths)
+    packed = binary_array(values[order].view(np.uint8).reshape(-1, 8)[:, :value_bytes], offsets)
+    columns = {"bucket": buckets[order[starts]], "keys": binary_array(keys[order], offsets), "values": packed}
+    return pa.record_batch(columns)
+
+
+def _unpack(bucket: pa.Table, value_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    keys, packed = (raw_bytes(bucket[name].combine_chunks())[0] for name in ("keys", "values"))
+    values = np.pad(packed.reshape(-1, value_bytes), ((0, 0), (0, 8 - value_bytes)))
+    return keys.view(np.int64), values.view(np.int64).ravel()
