@@ -15,9 +15,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import named
+from ledgerloom.functions.sql import aliased, named
 from ledgerloom.llm.frames import Keep, KeyedDocuments, release_shuffles, stored, working_tables
-from ledgerloom.llm.shingles import set_sizes, shared_tokens
+from ledgerloom.llm.shingles import shingled
 from ledgerloom.scale.graphs import connected_components
 from ledgerloom.scale.joins import Lookup
 
@@ -107,12 +107,13 @@ class _FragmentJoin:
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive, and percent between 1 and 100")
         self._percent, self._keep = percent, keep
-        self.sizes = keep(set_sizes(keyed.texts, width))
-        total_size = self.sizes.selectExpr("coalesce(sum(size), 0)").first()[0]
-        shared = shared_tokens(keyed.texts, width, total_size, keep).join(self.sizes, "key")
-        digest = "IF(size(tokens) = size, struct(xxhash64(tokens) AS low, xxhash64(1, tokens) AS high), NULL) AS digest"
-        sets = keep(shared.where(f"100 * size(tokens) >= {percent} * size").selectExpr("*", digest))
+        may_link = f"size > 0 AND 100L * size(tokens) >= {percent} * size"
+        digest = "IF(size(tokens) = size, struct(xxhash64(tokens) AS low, xxhash64(1, tokens) AS high), NULL)"
+        columns = aliased(digest=digest, tokens=f"IF({may_link}, tokens, NULL)")
+        sets = keep(shingled(keyed.texts, width, keep).selectExpr("key", "size", *columns))
         release_shuffles(sets.sparkSession)
+        self.sizes = keyed.texts.select("key", "doc_id").join(sets.select("key", "size"), "key")
+        sets = sets.where("tokens IS NOT NULL")
 
         wholly_shared = sets.where("digest IS NOT NULL").select("key", "digest")
         firsts = Lookup(wholly_shared.groupBy("digest").agg(*named(a="min(key)")), ["digest"])

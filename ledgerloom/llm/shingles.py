@@ -4,12 +4,12 @@ A shingle is known by a 56-bit hash. Its *token* is that hash below the logarith
 hold it, so sorting tokens as integers puts shingles in the global order.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
@@ -22,8 +22,8 @@ _SLICE_BYTES = 4 * MEBIBYTE
 _POSTINGS_PER_BUCKET = 1_000_000
 _PACKED_SCHEMA = "bucket bigint, keys binary, values binary"
 
-# One document in so many is searched for very common shingles. That only decides which task sees them and how late
-# in the order they come; any order gives the same links.
+# One document in so many is searched for very common shingles. That only decides how many tasks there are, which
+# of them sees those shingles, and how late in the order they come; any order gives the same links.
 _SAMPLE_STEP = 64
 _MIN_SAMPLED = 4
 _MAX_COMMON = 1_000_000
@@ -33,15 +33,17 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The row number and hash of each text's distinct shingles, in row order. A shorter text is one shingle."""
     words = split_words(texts)
     data, offsets = raw_bytes(words.distinct)
-    word_hashes = np.add.reduceat(mix(ranges(0, np.diff(offsets)) << 8 | data), offsets[:-1])
+    factors = mix(np.arange(np.diff(offsets).max(initial=0)))[ranges(0, np.diff(offsets))]
+    word_hashes = mix(np.add.reduceat(factors * (2 * data.astype(np.uint16) + 1), offsets[:-1]))
 
     lengths = np.where(words.counts > 0, np.maximum(words.counts, width), 0)
     firsts = offsets_of(lengths)
     padded = np.zeros(firsts[-1] + width, np.uint64)
     padded[ranges(firsts[:-1], words.counts)] = word_hashes[words.ids]
     hashes = np.zeros(firsts[-1], np.uint64)
-    for step in range(width):
-        hashes = mix(hashes ^ padded[step : step + len(hashes)])
+    for step, factor in enumerate(mix(np.arange(width)) | 1):
+        hashes += padded[step : step + len(hashes)]
+        hashes *= factor
 
     counts = np.maximum(lengths - width + 1, 0)
     rows, hashes = owners(counts), hashes[ranges(firsts[:-1], counts)] >> (64 - 8 * _HASH_BYTES)
@@ -51,42 +53,32 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[distinct], hashes[distinct].view(np.int64)
 
 
-def set_sizes(texts: DataFrame, width: int) -> DataFrame:
-    """``key``, ``doc_id`` and the ``size`` of the shingle set, for every text."""
+def shingled(texts: DataFrame, width: int, keep: Keep) -> DataFrame:
+    """Per ``key``, the ``size`` of its set and the sorted ``tokens`` of the shingles that another text has too.
 
-    def measure(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _SLICE_BYTES):
-            rows, _ = shingle_sets(batch["text"], width)
-            yield batch.select(["key", "doc_id"]).append_column("size", np.bincount(rows, minlength=len(batch)))
-
-    return texts.mapInArrow(measure, "key bigint, doc_id bigint, size bigint")
-
-
-def shared_tokens(texts: DataFrame, width: int, total_size: int, keep: Keep) -> DataFrame:
-    """Per ``key``, the sorted ``tokens`` of the shingles that another text has too; no other can add to an overlap.
-
-    Shingles meet in buckets of their hash and return to buckets of their key, both ways packed many to a row.
-    Very common ones are known to be shared, so they go by key from the start.
+    No other shingle can add to an overlap. Shingles meet in buckets of their hash and return to buckets of their
+    key, both ways packed many to a row. Very common ones are known to be shared, so they go by key from the start.
     """
-    buckets = max(1, math.ceil(total_size / _POSTINGS_PER_BUCKET))
-    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, width, keep))
+    sampled = keep(_sample_counts(texts, width))
+    sample_size = sampled.selectExpr("coalesce(sum(count), 0)").first()[0]
+    buckets = sample_size * _SAMPLE_STEP // _POSTINGS_PER_BUCKET + 1
+    common = most_frequent(sampled.where(f"count >= {_MIN_SAMPLED}"), _MAX_COMMON).sort_by("hash")
+    with_sentinel = np.append(common["hash"], np.iinfo(np.int64).max), np.append(common["count"], 0) * _SAMPLE_STEP
+    common = texts.sparkSession.sparkContext.broadcast(with_sentinel)
+
     deal_out = partial(_deal_out, width=width, buckets=buckets, common=common)
-    postings = texts.select("key", "text").mapInArrow(deal_out, _PACKED_SCHEMA)
+    postings = texts.select("key", "text").mapInArrow(deal_out, f"{_PACKED_SCHEMA}, are_sizes boolean")
     ranked = postings.groupBy("bucket").applyInArrow(lambda rows: _rank_shared(rows, buckets, common), _PACKED_SCHEMA)
-    return ranked.groupBy("bucket").applyInArrow(_gather, "key bigint, tokens array<bigint>")
-
+    return ranked.groupBy("bucket").applyInArrow(_gather, "key bigint, size bigint, tokens array<bigint>")
 
-def _common_shingles(texts: DataFrame, width: int, keep: Keep) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of very common shingles with their estimated frequencies, and a sentinel at the end."""
 
+def _sample_counts(texts: DataFrame, width: int) -> DataFrame:
     def list_hashes(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
             yield pa.record_batch({"hash": shingle_sets(batch["text"], width)[1]})
 
     sample = texts.where(f"pmod(xxhash64(key), {_SAMPLE_STEP}) = 0").select("text")
-    counts = sample.mapInArrow(list_hashes, "hash bigint").groupBy("hash").count()
-    common = most_frequent(keep(counts.where(f"count >= {_MIN_SAMPLED}")), _MAX_COMMON).sort_by("hash")
-    return np.append(common["hash"], np.iinfo(np.int64).max), np.append(common["count"], 0) * _SAMPLE_STEP
+    return sample.mapInArrow(list_hashes, "hash bigint").groupBy("hash").count()
 
 
 def _estimated_frequencies(hashes: np.ndarray, common: Broadcast) -> np.ndarray:
@@ -99,12 +91,18 @@ def _deal_out(batches: Batches, width: int, buckets: int, common: Broadcast) ->
     for batch in slices(batches, "text", _SLICE_BYTES):
         rows, hashes = shingle_sets(batch["text"], width)
         keys = batch["key"].to_numpy()
-        routes = np.where(_estimated_frequencies(hashes, common), mix(keys).view(np.int64)[rows], hashes)
-        yield _pack(routes % buckets, keys[rows], hashes, _HASH_BYTES)
+        by_key = mix(keys).view(np.int64) % buckets
+        targets = np.where(_estimated_frequencies(hashes, common), by_key[rows], hashes % buckets)
+        sizes = np.bincount(rows, minlength=len(keys))
+        for are_sizes, columns in ((False, (targets, keys[rows], hashes)), (True, (by_key, keys, sizes))):
+            packed = _pack(*columns, _HASH_BYTES)
+            yield packed.append_column("are_sizes", pa.repeat(are_sizes, len(packed)))
 
 
 def _rank_shared(bucket: pa.Table, buckets: int, common: Broadcast) -> pa.Table:
-    keys, hashes = _unpack(bucket, _HASH_BYTES)
+    """The shared shingles of a bucket as tokens. Set sizes pass through as they are, and so sort before any token."""
+    sized_keys, sizes = _unpack(bucket.filter(bucket["are_sizes"]), _HASH_BYTES)
+    keys, hashes = _unpack(bucket.filter(pc.invert(bucket["are_sizes"])), _HASH_BYTES)
     order = np.argsort(hashes)
     hashes = hashes[order]
     starts, counts = runs(hashes)
@@ -112,7 +110,8 @@ def _rank_shared(bucket: pa.Table, buckets: int, common: Broadcast) -> pa.Table:
     frequencies = np.repeat(np.where(estimates, estimates, counts), counts)
     shared = np.flatnonzero(frequencies > 1)
     ranks = np.minimum(3 * np.log2(frequencies[shared] + 0.5), 127).astype(np.int64)
-    keys, tokens = keys[order[shared]], ranks << 8 * _HASH_BYTES | hashes[shared]
+    keys = np.concatenate([sized_keys, keys[order[shared]]])
+    tokens = np.concatenate([sizes, ranks << 8 * _HASH_BYTES | hashes[shared]])
     return pa.table(_pack(mix(keys).view(np.int64) % buckets, keys, tokens, 8))
 
 
@@ -123,7 +122,8 @@ def _gather(bucket: pa.Table) -> pa.Table:
     tokens = tokens[order]
     for own in np.split(tokens, starts[1:]):
         own.sort()
-    return pa.table({"key": keys[order[starts]], "tokens": list_array(tokens, lengths)})
+    lists = list_array(np.delete(tokens, starts), lengths - 1)
+    return pa.table({"key": keys[order[starts]], "size": tokens[starts], "tokens": lists})
 
 
 def _pack(buckets: np.ndarray, keys: np.ndarray, values: np.ndarray, value_bytes: int) -> pa.RecordBatch:
