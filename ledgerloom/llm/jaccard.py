@@ -135,7 +135,8 @@ class _FragmentJoin:
 
     def pairs_across(self, prefixes: DataFrame) -> DataFrame:
         """All pairs that may link and differ in ``label``. A set never meets the members of its own group."""
-        indexed = self._indexed(prefixes).toDF("token", "a", "size_a", "rest_a", "label_a")
+        as_side_a = aliased(a="key", size_a="size", rest_a="rest", label_a="label")
+        indexed = self._indexed(prefixes).selectExpr("token", *as_side_a)
         bounds = named(size_a="min(size_a)", rest_a="max(rest_a)")
         groups = self._keep(indexed.groupBy("token", "label_a").agg(*bounds))
         reachable = f"label != label_a AND size_a <= size AND {self._suffices('least(rest, rest_a)', 'size + size_a')}"
