@@ -45,28 +45,22 @@ class SuffixIndex:
         self.sampling = Sampling(**self._state["sampling"])
 
     @property
-    def levels(self) -> dict[int, str]:
-        """The subfolder of each level, by the number of batches in it, which is a power of two."""
-        return dict(self._state["levels"])
+    def levels(self) -> list[tuple[int, str]]:
+        """Oldest first, the number of batches in each level, which is a power of two, and its subfolder."""
+        return list(map(tuple, self._state["levels"]))
 
     def add(self, texts: DataFrame) -> None:
         """Index a batch of rows with a ``text`` and a long integer ``key`` that no other row of any batch has."""
-        sampling, levels = self.sampling, self.levels
+        sampling, levels = self.sampling, self._merged_levels()
         suffixes = texts.select("key", "text").mapInArrow(
             lambda batches: (suffix_array(batch, sampling) for batch in slices(batches, "text", _SLICE_BYTES)),
             SUFFIX_SCHEMA,
         )
         new = self._write_level(suffixes.repartition(self._state["buckets"], *_ORDER))
         matches = f"matches-{uuid.uuid4().hex}"
-        self._merge_scan(new, list(levels.values())).write.parquet(self._path(matches), compression="zstd")
+        self._merge_scan(new, [name for _, name in levels]).write.parquet(self._path(matches), compression="zstd")
 
-        size, merging = 1, [new]
-        while size in levels:
-            merging.append(levels.pop(size))
-            size *= 2
-        levels[size] = self._write_level(self._merge(merging)) if size > 1 else new
-
-        state = {**self._state, "levels": sorted(levels.items()), "matches": [*self._state["matches"], matches]}
+        state = {**self._state, "levels": [*levels, (1, new)], "matches": [*self._state["matches"], matches]}
         if not self._folder.create_text(f"state-{len(state['matches']):09}.json", json.dumps(state)):
             raise RuntimeError("another job has added a batch meanwhile; open the index again")
         self._state = state
@@ -75,6 +69,14 @@ class SuffixIndex:
         """Once each, the suffixes whose head also starts another suffix of any batch so far."""
         return self._spark.read.schema(_MATCH_SCHEMA).parquet(*map(self._path, self._state["matches"]))
 
+    def _merged_levels(self) -> list[tuple[int, str]]:
+        """The levels after carrying the latest batch. That waits for the next one, since only its scan gains."""
+        levels, size, merging = self.levels, 0, []
+        while levels and size in (0, levels[-1][0]):
+            size += levels[-1][0]
+            merging.append(levels.pop()[1])
+        return [*levels, (size, self._write_level(self._merge(merging)))] if len(merging) > 1 else self.levels
+
     def _merge_scan(self, new: str, levels: list[str]) -> DataFrame:
         """The suffixes, new or old, that get their first equal neighbour when the batch is merged with the levels."""
         arrays = [self._read_level(name).selectExpr("*", f"{name == new} AS is_new") for name in [new, *levels]]

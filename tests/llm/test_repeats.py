@@ -55,15 +55,15 @@ def test_levels_merge_like_a_binary_counter_and_crowded_heads_stay_exact(spark,
     for batch in range(5):
         index = SuffixIndex(spark, str(tmp_path), Sampling(40, 8) if batch == 0 else None, buckets=2)
         index.add(rows.where(f"key % 5 = {batch}"))
-        sizes.append(sorted(index.levels))
-    assert sizes == [[1], [2], [1, 2], [4], [1, 4]]
+        sizes.append([size for size, _ in index.levels])
+    assert sizes == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1]]
     assert index.matches().count() == index.matches().distinct().count()
 
     found = repeats.repeated_spans(index, rows, max_group=8).collect()
     expected = {key: spans for key, spans in enumerate(spans_by_counting(texts, 40)) if spans}
     assert {row.key: list(map(tuple, row.spans)) for row in found} == expected
 
-    small, large = index.levels.values()
+    (_, large), (_, small) = index.levels
     for scan in (index._merge_scan(small, [large]), index._merge([small, large])):
         assert "Exchange" not in scan._jdf.queryExecution().executedPlan().toString()
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("suffixes")]
