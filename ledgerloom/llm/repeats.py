@@ -30,7 +30,7 @@ DEFAULT_BATCHES = 4
 DEFAULT_MAX_GROUP = 50_000
 
 _RUN_SCHEMA = "key bigint, start int, windows int"
-_CONTEXT_SCHEMA = "head_hash bigint, key bigint, start int, lead int, windows int, context binary"
+_CONTEXT_SCHEMA = "key bigint, start int, lead int, windows int, context binary"
 _SPAN_SCHEMA = "key bigint, spans array<struct<start: int, end: int>>"
 
 
@@ -94,11 +94,12 @@ def _confirm(matches: DataFrame, texts: DataFrame, sampling: Sampling) -> DataFr
 
 
 def _contexts(matches: DataFrame, texts: DataFrame, sampling: Sampling) -> DataFrame:
-    suffixes = named(suffixes="collect_list(struct(head_hash, key, start, lead, windows))")
-    wanted = texts.select("key", "text").join(matches.groupBy("key").agg(*suffixes), "key")
-    return wanted.mapInArrow(
+    listed = Lookup(matches.groupBy("key").agg(*named(suffixes=f"collect_list({sampling.packed_suffix})")), ["key"])
+    wanted = texts.select("key", "text").join(F.broadcast(listed.table) if listed.is_small else listed.table, "key")
+    contexts = wanted.mapInArrow(
         lambda batches: (with_contexts(batch, sampling) for batch in slices(batches, "text", MEBIBYTE)), _CONTEXT_SCHEMA
     )
+    return contexts.selectExpr("*", f"xxhash64(substring(context, lead + 1, {sampling.depth})) AS head_hash")
 
 
 def _compare(batches: Batches, sampling: Sampling) -> Iterator[pa.RecordBatch]:

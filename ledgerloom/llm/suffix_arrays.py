@@ -40,6 +40,11 @@ class Sampling:
         """How far into a window its anchor may lie."""
         return self.length - self.depth
 
+    @property
+    def packed_suffix(self) -> str:
+        """An expression that puts a suffix's ``start``, ``lead`` and ``windows`` into one number."""
+        return f"(start * {self.length}L + lead) * {self.length} + windows"
+
 
 def suffix_array(texts: pa.RecordBatch, sampling: Sampling) -> pa.RecordBatch:
     """The anchored suffixes of a batch of ``key`` and ``text``, in the order of their heads."""
@@ -65,14 +70,16 @@ def suffix_array(texts: pa.RecordBatch, sampling: Sampling) -> pa.RecordBatch:
 
 
 def with_contexts(texts: pa.RecordBatch, sampling: Sampling) -> pa.RecordBatch:
-    """One row for each of a text's ``suffixes``, with the bytes of all its windows as ``context``."""
+    """One row for each of a text's packed ``suffixes``, with the bytes of all its windows as ``context``."""
     data, offsets = raw_bytes(texts["text"])
-    suffixes = pa.RecordBatch.from_struct_array(texts["suffixes"].flatten())
-    starts = offsets[owners(texts["suffixes"].value_lengths().to_numpy())] + suffixes["start"].to_numpy()
-    ends = starts + suffixes["windows"].to_numpy() + sampling.length - 1
-    content = data.tobytes()
-    contexts = [content[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
-    return suffixes.append_column("context", pa.array(contexts, pa.binary()))
+    rows = owners(texts["suffixes"].value_lengths().to_numpy())
+    rest, windows = np.divmod(texts["suffixes"].flatten().to_numpy(), sampling.length)
+    starts, leads = np.divmod(rest, sampling.length)
+    content, firsts = data.tobytes(), offsets[rows] + starts
+    bounds = zip(firsts.tolist(), (firsts + windows + sampling.length - 1).tolist(), strict=True)
+    contexts = pa.array([content[first:end] for first, end in bounds], pa.binary())
+    numbers = {"start": np.int32(starts), "lead": np.int32(leads), "windows": np.int32(windows)}
+    return pa.record_batch({"key": texts["key"].take(rows), **numbers, "context": contexts})
 
 
 def repeated_windows(suffixes: pa.RecordBatch, sampling: Sampling) -> pa.RecordBatch:
