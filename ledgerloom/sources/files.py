@@ -1,6 +1,7 @@
 """Raw files as DataFrames, and unpacking an archive table of files into folders."""
 
 import re
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -67,6 +68,9 @@ def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
             name = file["source_file"]
             if _AWKWARD_NAME.search(name):
                 name = f"{name.encode().hex()}{_ESCAPE_SUFFIX}"
-            with filesystem.open_output_stream(f"{root}/{file['source_type']}/{name}", compression=None) as stream:
+            # Two attempts of a task may run at once, so a file gets its name only when it is complete.
+            folder = f"{root}/{file['source_type']}"
+            with filesystem.open_output_stream(draft := f"{folder}/.{uuid.uuid4().hex}", compression=None) as stream:
                 stream.write(file["content"])
+            filesystem.move(draft, f"{folder}/{name}")
         yield batch.select(["source_file"])

@@ -1,87 +1,130 @@
 """Reading the records of a very large file with many tasks, although quoted cells may span lines.
 
-A task that starts in the middle of a file cannot know whether it starts inside a quoted cell. So every line
-states where it ends in both cases. Those statements are chained within each block of the file, then over
-the blocks, and that tells each line the truth. No task ever sees more than one block.
+A task that starts in the middle of a file cannot know whether it starts inside a quoted cell. So it follows its
+block both ways, and the block is reduced to where it ends and how many records it starts in either case. Chaining
+that small table tells each block the truth. Only the lines of records that span several are shuffled.
 """
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from ledgerloom.functions.sql import aliased, named, struct
+from ledgerloom.functions.sql import aliased, literal, named, struct
 from ledgerloom.scale.checkpoints import checkpoint
 from ledgerloom.scale.joins import Lookup
+from ledgerloom.scale.tasks import ship_with_tasks
 from ledgerloom.sources.delimited import Dialect
-from ledgerloom.sources.files import RECEIVED_AT, file_name
+from ledgerloom.sources.files import COMPRESSED_NAME, RECEIVED_AT, file_name
+
+ship_with_tasks(__name__)
+
+# Spark's ``text`` source over the same files, split at the given character.
+SplitText = Callable[[str], DataFrame]
 
 _BLOCK = ("source_file", "block")
+_COURSE = "struct<starts_open: boolean, ends_open: boolean, records: bigint>"
 
 
-def records_from_lines(text_source: DataFrame, dialect: Dialect) -> DataFrame:
-    """The ``text`` source, split at line feeds, as ``source_file``, ``received_at``, ``source_line``, ``record``."""
-    lines = _numbered(_with_quote_state(text_source, dialect))
+def records_from_lines(split_text: SplitText, dialect: Dialect) -> DataFrame:
+    """The files as ``source_file``, ``received_at``, ``source_line`` and ``record``."""
+    lines = checkpoint(_followed_both_ways(split_text("\n"), dialect))
+    blocks = Lookup(_block_starts(lines, _unpacked_sizes(split_text(dialect.separator))), _BLOCK)
+    facts = aliased(course="IF(block_starts_open, if_open, if_closed)", is_cut_off="position <=> unterminated")
+    known = blocks.join(lines, "inner", spread_by=["position"]).selectExpr("*", *facts)
+    text = rf"IF(is_cut_off, value, concat({_line('value')}, IF(course.ends_open, '\n', '')))"
+    number = r"earlier + course.records + int(is_cut_off AND value = '\r' AND NOT course.starts_open)"
+    numbered = known.selectExpr("*", *aliased(text=text, source_line=number))
+
     file_and_line = ("source_file", "received_at", "source_line")
-    is_whole = "NOT starts_open AND NOT ends_open"
-    piece = struct("block", "line_id", r"IF(ends_open, concat(line, '\n'), line) AS text")
-    joined = lines.where(f"NOT ({is_whole})").groupBy(*file_and_line)
-    joined = joined.agg(*named(record=f"array_join(array_sort(collect_list({piece})).text, '')"))
-    return lines.where(f"{is_whole} AND line != ''").selectExpr(*file_and_line, "line AS record").unionByName(joined)
-
-
-def _with_quote_state(text_source: DataFrame, dialect: Dialect) -> DataFrame:
-    """Each line, with whether it ``starts_open`` and ``ends_open`` inside a quoted cell."""
-    located = text_source.selectExpr(
-        *aliased(
-            source_file=file_name(),
-            received_at=RECEIVED_AT,
-            block="_metadata.file_block_start",
-            line_id="monotonically_increasing_id()",
-            line=r"IF(endswith(value, '\r'), substr(value, 1, length(value) - 1), value)",
-        )
-    )
-    endings = aliased(
-        if_closed=dialect.ends_inside_quotes("line"), if_open=dialect.ends_inside_quotes("""concat('"', line)""")
-    )
-    lines = checkpoint(_chained(located.selectExpr("*", *endings), "source_file, block", "line_id"))
-
-    block_endings = named(if_closed="max_by(if_closed, line_id)", if_open="max_by(if_open, line_id)")
-    blocks = _chained(lines.groupBy(*_BLOCK).agg(*block_endings), "source_file", "block")
-    entries = Lookup(blocks.selectExpr(*_BLOCK, "before_if_closed AS block_starts_open"), _BLOCK)
-    return entries.join(lines, "inner", spread_by=["line_id"]).selectExpr(
-        *_BLOCK,
-        "received_at",
-        "line_id",
-        "line",
-        "IF(block_starts_open, before_if_open, before_if_closed) AS starts_open",
-        "IF(block_starts_open, if_open, if_closed) AS ends_open",
+    is_part = "course.starts_open OR course.ends_open"
+    joined = numbered.where(is_part).groupBy(*file_and_line)
+    joined = joined.agg(*named(record="array_join(array_sort(collect_list(struct(block, position, text))).text, '')"))
+    return numbered.where(f"NOT ({is_part}) AND text != ''").selectExpr(*file_and_line, "text AS record").union(joined)
+
+
+def _line(value: str) -> str:
+    return rf"IF(endswith({value}, '\r'), substr({value}, 1, length({value}) - 1), {value})"
+
+
+def _followed_both_ways(text_source: DataFrame, dialect: Dialect) -> DataFrame:
+    """Each line with its ``position``, and its course ``if_closed`` and ``if_open`` at the start of the block."""
+    origin = aliased(source_file=file_name(), received_at=RECEIVED_AT, block="_metadata.file_block_start")
+    located = text_source.selectExpr(*origin, "_metadata.file_size", "value")
+    line = _line("value")
+    flags = aliased(
+        is_filled=f"{line} != ''",
+        opens=dialect.ends_inside_quotes(line),
+        stays_open=dialect.ends_inside_quotes(f"""concat('"', {line})"""),
     )
+    added = StructType.fromDDL(f"position bigint, if_closed {_COURSE}, if_open {_COURSE}")
+    return located.selectExpr("*", *flags).mapInArrow(_follow_blocks, StructType([*located.schema, *added]))
 
 
-def _chained(pieces: DataFrame, partition: str, order: str) -> DataFrame:
-    """Restate ``if_closed`` and ``if_open`` from the start of the partition instead of the start of the piece.
+def _follow_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task reads its blocks one after another and each in order, so running values need no sort."""
+    current, position, reached = None, 0, {}
+    for batch in batches:
+        files = batch["source_file"].dictionary_encode().indices.to_numpy()
+        changes = (1 + np.flatnonzero(np.diff(files) | np.diff(batch["block"].to_numpy()))).tolist()
+        for start, end in zip([0, *changes], [*changes, len(batch)], strict=True):
+            lines = batch[start:end]
+            if (block := [lines[name][0] for name in _BLOCK]) != current:
+                current, position, reached = block, 0, {"if_closed": (False, 0), "if_open": (True, 0)}
+            followed = lines.drop_columns(["is_filled", "opens", "stays_open"])
+            followed = followed.append_column("position", position + np.arange(len(lines)))
+            for case, (is_open, records) in reached.items():
+                course = _course(lines, is_open, records)
+                reached[case] = course["ends_open"][-1], course["records"][-1]
+                followed = followed.append_column(case, pa.record_batch(course).to_struct_array())
+            position += len(lines)
+            yield followed
 
-    A piece either fixes the state, flips it or leaves it. So the state after it is the last one that was
-    fixed, flipped as often as the pieces since then say.
+
+def _course(lines: pa.RecordBatch, is_open: bool, records: int) -> dict[str, np.ndarray]:
+    """A line fixes the state, flips it or leaves it. So the state is the last one fixed, flipped as often as since."""
+    is_filled, opens, stays_open = (np.asarray(lines[name]) for name in ("is_filled", "opens", "stays_open"))
+    flips = np.logical_xor.accumulate(opens & ~stays_open)
+    last_fixed = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(lines)), -1))
+    ends_open = np.append(opens ^ flips, is_open)[last_fixed] ^ flips
+    starts_open = np.append(is_open, ends_open[:-1])
+    started = records + np.cumsum(is_filled & ~starts_open)
+    return {"starts_open": starts_open, "ends_open": ends_open, "records": started}
+
+
+def _unpacked_sizes(cells: DataFrame) -> DataFrame:
+    """The bytes of each compressed file when every cell, the last too, is counted with a separator."""
+    compressed = cells.where(f"_metadata.file_path RLIKE {literal(COMPRESSED_NAME)}")
+    measured = compressed.selectExpr(*aliased(uri="_metadata.file_path", size="octet_length(value) + 1"))
+    sizes = measured.groupBy("uri").agg(*named(cell_bytes="sum(size)"))
+    return sizes.selectExpr(f"{file_name('uri')} AS source_file", "cell_bytes")
+
+
+def _block_starts(lines: DataFrame, unpacked_sizes: DataFrame) -> DataFrame:
+    """Per block: if it starts inside quotes, the records ``earlier``, and the position of an ``unterminated`` line.
+
+    The text source does not tell whether the last line had a line feed. Counted with one, the lines add up to
+    a byte too many if it had none; a byte order mark, which the source drops, accounts for three.
     """
-    window = f"OVER (PARTITION BY {partition} ORDER BY {order})"
-    flipped = pieces.selectExpr("*", f"sum(int(if_closed AND NOT if_open)) {window} AS flips")
-    anchor = f"last(IF(if_closed = if_open, int(if_open) + flips, NULL), true) {window}"
-    chained = flipped.selectExpr("*", f"{anchor} AS anchor").selectExpr(
-        "* EXCEPT (if_closed, if_open, flips, anchor)",
-        "(coalesce(anchor, 0) + flips) % 2 = 1 AS if_closed",
-        "(coalesce(anchor, 1) + flips) % 2 = 1 AS if_open",
+    last = f"max_by({struct('position', 'if_closed', 'if_open')}, position)"
+    ends = named(last=last, file_size="max(file_size)", line_bytes="sum(octet_length(value) + 1)")
+    blocks = lines.groupBy(*_BLOCK).agg(*ends).select("*", "last.*").join(unpacked_sizes, "source_file", "left")
+
+    so_far = "OVER (PARTITION BY source_file ORDER BY block)"
+    fixed = "IF(if_closed.ends_open = if_open.ends_open, int(if_open.ends_open) + flips, NULL)"
+    blocks = blocks.selectExpr("*", f"count_if(if_closed.ends_open AND NOT if_open.ends_open) {so_far} AS flips")
+    blocks = blocks.selectExpr("*", f"(coalesce(last({fixed}, true) {so_far}, 0) + flips) % 2 = 1 AS ends_open")
+    chained = aliased(
+        block_starts_open=f"lag(ends_open, 1, false) {so_far}",
+        is_last=f"lead(block) {so_far} IS NULL",
+        file_bytes=f"sum(line_bytes) {so_far}",
     )
-    return chained.selectExpr(
-        "*",
-        f"lag(if_closed, 1, false) {window} AS before_if_closed",
-        f"lag(if_open, 1, true) {window} AS before_if_open",
+    records = "IF(block_starts_open, if_open.records, if_closed.records)"
+    has_line_feed = "coalesce(file_bytes < cell_bytes, (file_size - file_bytes) % 3 = 0)"
+    starts = aliased(
+        earlier=f"sum({records}) {so_far} - {records}",
+        unterminated=f"IF(is_last AND NOT {has_line_feed}, position, NULL)",
     )
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Give each line the ``source_line`` of the record that it belongs to."""
-    starts = "count_if(NOT starts_open AND line != '')"
-    counts = lines.groupBy(*_BLOCK).agg(*named(starts=starts))
-    earlier = "sum(starts) OVER (PARTITION BY source_file ORDER BY block) - starts AS earlier"
-    shifted = Lookup(counts.selectExpr(*_BLOCK, earlier), _BLOCK).join(lines, "inner", spread_by=["line_id"])
-    within_block = f"{starts} OVER (PARTITION BY source_file, block ORDER BY line_id)"
-    return shifted.selectExpr("*", f"earlier + {within_block} AS source_line")
+    return blocks.selectExpr("*", *chained).selectExpr(*_BLOCK, "block_starts_open", *starts)

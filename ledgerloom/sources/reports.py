@@ -8,12 +8,11 @@ A file with a header but no records has a single row whose ``cells`` are null.
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.sql import aliased, evaluated_once, literal, literals, named
-from ledgerloom.scale.checkpoints import checkpoint
 from ledgerloom.scale.joins import Lookup
 from ledgerloom.sources.delimited import Dialect
 from ledgerloom.sources.files import COMPRESSED_NAME, file_texts
 from ledgerloom.sources.formats import ReportFormat
-from ledgerloom.sources.large_files import records_from_lines
+from ledgerloom.sources.large_files import SplitText, records_from_lines
 
 WHOLE_FILE_LIMIT_SETTING = "spark.ledgerloom.wholeFileLimitBytes"
 DEFAULT_WHOLE_FILE_LIMIT = 16 * 1024 * 1024
@@ -32,9 +31,12 @@ def read_records(spark: SparkSession, path: str, report: ReportFormat) -> DataFr
     """
     is_small = is_read_whole(spark, size="_metadata.file_size", path="_metadata.file_path")
     small = spark.read.format("binaryFile").load(path).where(is_small)
-    large = spark.read.text(path, lineSep="\n").where(f"NOT {is_small}")
     records = records_of_texts(file_texts(small), report)
-    return records if large.isEmpty() else records.unionByName(records_of_lines(large, report))
+
+    def large(separator: str) -> DataFrame:
+        return spark.read.text(path, lineSep=separator).where(f"NOT {is_small}")
+
+    return records if large("\n").isEmpty() else records.unionByName(records_of_lines(large, report))
 
 
 def is_read_whole(spark: SparkSession, size: str, path: str) -> str:
@@ -58,9 +60,9 @@ def records_of_texts(files: DataFrame, report: ReportFormat) -> DataFrame:
     return _with_cells(exploded.selectExpr("*", "bigint(header_line + offset + 1) AS source_line"), report)
 
 
-def records_of_lines(text_source: DataFrame, report: ReportFormat) -> DataFrame:
-    """The records of files of any size, from Spark's ``text`` source split at line feeds."""
-    records = checkpoint(records_from_lines(text_source, Dialect(report.separator)))
+def records_of_lines(split_text: SplitText, report: ReportFormat) -> DataFrame:
+    """The records of files of any size, exactly as if each were read whole."""
+    records = records_from_lines(split_text, Dialect(report.separator))
     first = named(header_line="min(source_line)", header_record="min_by(record, source_line)")
     headers = records.where(_may_be_header("record", report)).groupBy("source_file").agg(*first)
     joined = Lookup(_with_header(headers, report), ["source_file"]).join(records, "inner", spread_by=["source_line"])

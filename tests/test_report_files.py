@@ -62,14 +62,20 @@ def test_a_very_long_quoted_cell_is_read_whole(spark, tmp_path):
     assert scan_reports(spark, folder, PAYMENTS).first().description == title
 
 
-def test_a_file_read_in_blocks_gives_the_same_records(spark, tmp_path, setting):
+@pytest.mark.parametrize(("suffix", "pack"), [("", bytes), (".gz", gzip.compress), (".bz2", bz2.compress)])
+def test_a_file_read_in_blocks_gives_the_same_records_however_it_ends(spark, tmp_path, setting, suffix, pack):
     generator, dialect = random.Random(4), Dialect(",")
-    texts = {f"{name}.csv": BYTE_ORDER_MARK + random_text(generator, 1500) + "\n" for name in "ab"}
+    long = [BYTE_ORDER_MARK + random_text(generator, 1500), random_text(generator, 1500)]
+    lasts, ends = ["K", '"K', '"K"', "K,", "K\n"], ["", "\n", "\r", "\r\n"]
+    short = [f"{mark}a,b\n1,{last}{end}" for mark in ("", BYTE_ORDER_MARK) for last in lasts for end in ends]
+    texts = {f"{number:02}.csv{suffix}": text for number, text in enumerate(long + short)}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(pack(text.encode()))
     setting("spark.sql.files.maxPartitionBytes", 150)
-    lines = spark.read.text(write_files(tmp_path, texts), lineSep="\n")
-    assert lines.rdd.getNumPartitions() > 20
+    setting("spark.sql.files.openCostInBytes", 1)
 
-    records = records_from_lines(lines, dialect).selectExpr("source_file", "source_line", dialect.cells("record"))
+    records = records_from_lines(lambda separator: spark.read.text(str(tmp_path), lineSep=separator), dialect)
+    records = records.selectExpr("source_file", "source_line", dialect.cells("record"))
     assert rows_of(records) == [
         (name, line, cells) for name, text in texts.items() for line, cells in enumerate(parse_by_hand(text), 1)
     ]
