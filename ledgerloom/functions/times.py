@@ -4,11 +4,12 @@ Out-of-range numbers roll over (31 November is 1 December), which Spark's dateti
 so the values are worked out by calendar arithmetic. Results outside the years 1 to 9999 are null.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import literals, with_steps
+from ledgerloom.functions.sql import literals, struct, with_steps
 
 # The month names of the payments report.
 MONTHS = (
@@ -27,15 +28,20 @@ MONTHS = (
 )
 SECONDS_PER_DAY = 86_400
 
-_FIRST_DAY = (date.min - date(1970, 1, 1)).days
-_LAST_DAY = (date.max - date(1970, 1, 1)).days
-
-# The Gregorian calendar repeats every 400 years.
+# The Gregorian calendar repeats every 400 years, which have 4,800 months and 146,097 days.
 _CYCLE_MONTHS = 4_800
-_CYCLE_DAYS = 146_097
-
-# With at most 15 significant digits, none of the arithmetic below can overflow.
-_NUMBER = "(?>[+-]?0*[0-9]{1,15})"
+_MEAN_MONTH_SECONDS = 146_097 * SECONDS_PER_DAY // _CYCLE_MONTHS
+# Days are counted from the start of year 0, a leap year.
+_FIRST_DAY = 366
+_EPOCH_DAY = _FIRST_DAY + (date(1970, 1, 1) - date.min).days
+_END_DAY = _FIRST_DAY + (date.max - date.min).days + 1
+
+# Numbers of up to ten characters can be scaled and added without overflow.
+_SHORT_NUMBER = 10
+# A running sum this far from zero can only move further away with every digit.
+_OUT_OF_REACH = 10**15
+
+_NUMBER = "[+-]?[0-9]++"
 _SPACE = r"(?U:\s)"
 _LOCAL_TIME = f"{_SPACE}+".join(
     [_NUMBER, f"(?i:{'|'.join(MONTHS)})", _NUMBER, f"{_NUMBER}:{_NUMBER}:{_NUMBER}", "(?i:am|pm)", f"GMT{_NUMBER}"]
@@ -46,23 +52,29 @@ _POSTED_TIME = r"[0-9]{2}\.[0-9]{2}\.(?!0000)[0-9]{4} [0-9]{2}:[0-9]{2}:[0-5][0-
 
 def with_utc_time(rows: DataFrame, text: str, output: str) -> DataFrame:
     """Add a payment time such as '5 December 2023 10:02:26 am GMT-5' as a UTC ``timestamp_ntz``, else null."""
-    day, year, hour, minute, second, offset = (_number(place) for place in (0, 2, 3, 4, 5, 8))
-    month = f"array_position(array({literals(MONTHS)}), _pieces[1])"
-    hour_of_day = f"IF({hour} = 12, 0, {hour}) + IF(_pieces[6] = 'pm', 12, 0)"
+    day, year, hour, minute, second, offset = (f"_pieces[{place}]" for place in (0, 2, 3, 4, 5, 8))
+    month = f"string(array_position(array({literals(MONTHS)}), _pieces[1]))"
+    half_days = f"int(_pieces[6] = 'pm') - int(try_cast({hour} AS int) <=> 12)"
+    clock = {day: SECONDS_PER_DAY, hour: 3600, offset: -3600, minute: 60, second: 1}
     return with_steps(
         rows,
         _pieces=f"regexp_extract_all(lower({_matching(text, _LOCAL_TIME)}), '[+-]?[0-9]+|[a-z]+', 0)",
-        _seconds=f"({hour_of_day} - {offset}) * 3600 + {minute} * 60 + {second}",
-        **_date_steps(year, month, f"{day} + {_floor_div('_seconds', SECONDS_PER_DAY)}", "_date"),
-        **{output: f"timestampadd(SECOND, pmod(_seconds, {SECONDS_PER_DAY}), CAST(_date AS timestamp_ntz))"},
+        _sums=_weighted_sums({year: 12, month: 1}, clock),
+        _seconds=f"{_exact_seconds('_sums')} + ({half_days}) * {SECONDS_PER_DAY // 2}",
+        **{output: f"timestampadd(SECOND, _seconds % {SECONDS_PER_DAY}, CAST({_day('_seconds')} AS timestamp_ntz))"},
     )
 
 
 def with_posted_date(rows: DataFrame, text: str, output: str) -> DataFrame:
     """Add a settlement's 'day.month.year' as a date, else null."""
-    day, month, year = (_number(place) for place in range(3))
-    pieces = rf"split({_matching(text, _POSTED_DATE)}, r'\.')"
-    return with_steps(rows, _pieces=pieces, **_date_steps(year, month, day, output))
+    day, month, year = (f"_pieces[{place}]" for place in range(3))
+    return with_steps(
+        rows,
+        _pieces=rf"split({_matching(text, _POSTED_DATE)}, r'\.')",
+        _sums=_weighted_sums({year: 12, month: 1}, {day: SECONDS_PER_DAY}),
+        _seconds=_exact_seconds("_sums"),
+        **{output: _day("_seconds")},
+    )
 
 
 def posted_time(text: str) -> str:
@@ -81,19 +93,38 @@ def _matching(text: str, pattern: str) -> str:
     return rf"nullif(regexp_extract({text}, r'\A{_SPACE}*({pattern}){_SPACE}*\z', 1), '')"
 
 
-def _number(place: int) -> str:
-    return f"CAST(_pieces[{place}] AS bigint)"
+def _weighted_sums(months: dict[str, int], seconds: dict[str, int]) -> str:
+    """For numbers worth so many months or seconds: their ``seconds`` with months of mean length, and their ``months``.
+
+    Long numbers, which may cancel each other, are added up digit by digit. Of the months only the place within
+    the cycle is kept.
+    """
+    in_seconds = {number: worth * _MEAN_MONTH_SECONDS for number, worth in months.items()} | seconds
+
+    def sums(value: Callable[[str], str], earlier_seconds: str = "0", earlier_months: str = "0") -> str:
+        more_seconds = " + ".join(f"{worth}L * {value(number)}" for number, worth in in_seconds.items())
+        more_months = " + ".join(f"{worth}L * {value(number)}" for number, worth in months.items())
+        return struct(
+            f"greatest(least({earlier_seconds} + {more_seconds}, {_OUT_OF_REACH}), {-_OUT_OF_REACH}) AS seconds",
+            f"pmod({earlier_months} + {more_months}, {_CYCLE_MONTHS}) AS months",
+        )
+
+    def digit(number: str) -> str:
+        return f"IF(startswith({number}, '-'), -1, 1) * greatest(ascii(substr({number}, -place, 1)) - 48, 0)"
+
+    width = f"greatest({', '.join(f'octet_length({number})' for number in in_seconds)})"
+    next_digit = f"(sum, place) -> {sums(digit, '10 * sum.seconds', '10 * sum.months')}"
+    by_digits = f"aggregate(sequence({width}, 1), struct(0L AS seconds, 0L AS months), {next_digit})"
+    return f"IF({width} > {_SHORT_NUMBER}, {by_digits}, {sums('bigint({})'.format)})"
 
 
-def _floor_div(value: str, divisor: int) -> str:
-    return f"(({value} - pmod({value}, {divisor})) DIV {divisor})"
+def _exact_seconds(sums: str) -> str:
+    """The seconds since year 0 began: whole cycles have the mean length, and the months after them their own."""
+    months = f"int(pmod({sums}.months - 1, {_CYCLE_MONTHS}))"
+    days = f"datediff(add_months(DATE'2000-01-01', {months}), DATE'2000-01-01')"
+    return f"{sums}.seconds - {_MEAN_MONTH_SECONDS}L * ({months} + 1) + {SECONDS_PER_DAY}L * ({days} - 1)"
 
 
-def _date_steps(year: str, month: str, day: str, output: str) -> dict[str, str]:
-    """The steps to a date, rolling over months first and days second."""
-    first_in_cycle = f"unix_date(add_months(DATE'2000-01-01', CAST(pmod(_months, {_CYCLE_MONTHS}) AS int)))"
-    return {
-        "_months": f"({year} - 2000) * 12 + {month} - 1",
-        "_day": f"{_floor_div('_months', _CYCLE_MONTHS)} * {_CYCLE_DAYS} + {first_in_cycle} + {day} - 1",
-        output: f"IF(_day >= {_FIRST_DAY} AND _day <= {_LAST_DAY}, date_from_unix_date(CAST(_day AS int)), NULL)",
-    }
+def _day(seconds: str) -> str:
+    day = f"{seconds} DIV {SECONDS_PER_DAY}"
+    return f"IF({day} >= {_FIRST_DAY} AND {day} < {_END_DAY}, date_from_unix_date(int({day} - {_EPOCH_DAY})), NULL)"

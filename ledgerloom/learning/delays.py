@@ -19,9 +19,8 @@ from ledgerloom.scale.joins import Lookup
 TRAITS = ("transaction_type", "fulfilment", "marketplace", "order_state")
 MIN_EXAMPLES = 8
 
-# Delays are counted in whole hours up to ten years, which bounds the size of a segment's histogram.
+# Delays are counted in whole hours, which keeps a segment's histogram small.
 _HOURS_PER_DAY = 24
-_MAX_HOURS = 10 * 366 * _HOURS_PER_DAY
 
 
 def release_delay_forecast(payments: DataFrame, split_at: datetime) -> DataFrame:
@@ -50,7 +49,7 @@ def release_delay_forecast(payments: DataFrame, split_at: datetime) -> DataFrame
 
 def _segment_medians(examples: DataFrame) -> DataFrame:
     """The ``median_days`` of every ``segment`` with enough examples, and of the one that holds them all."""
-    hours = f"int(least(greatest(actual_days * {_HOURS_PER_DAY} + 0.5D, 0), {_MAX_HOURS}))"
+    hours = f"bigint(greatest(actual_days * {_HOURS_PER_DAY} + 0.5D, 0))"
     segments = f"explode(array({', '.join(_segment(depth) for depth in range(len(TRAITS) + 1))}))"
     histograms = examples.selectExpr(*aliased(segment=segments, hours=hours)).groupBy("segment", "hours").count()
     medians = histograms.groupBy("segment").agg(

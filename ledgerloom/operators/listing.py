@@ -26,8 +26,6 @@ from ledgerloom.model import LEDGER_ORDER, PAYMENT_ONLY, RECONCILED, RESULT_COLU
 from ledgerloom.operators.reconcile import compare_sides, with_verdict
 from ledgerloom.scale.ordering import with_position
 
-MAX_PIVOT_BUCKETS = 2_000
-
 _SOURCE_LABELS = {RECONCILED: "payment+settlement", PAYMENT_ONLY: "payment only", SETTLEMENT_ONLY: "settlement only"}
 _PAYMENT_DETAILS = ("transaction_type", "description", "amount_field", "summary_field")
 _SETTLEMENT_DETAILS = ("transaction_type", "amount_type", "amount_description", "summary_field")
@@ -114,9 +112,7 @@ def bucket_pivot_listing(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     The buckets are all that the rules name, so the columns stay the same from one period to the next.
     """
     named_buckets = rules.selectExpr("explode(array(summary_field_positive, summary_field_negative)) AS bucket")
-    buckets = sorted(row.bucket for row in named_buckets.where("bucket != ''").distinct().take(MAX_PIVOT_BUCKETS + 1))
-    if len(buckets) > MAX_PIVOT_BUCKETS:
-        raise ValueError(f"over {MAX_PIVOT_BUCKETS} buckets do not fit a wide listing; use reconcile_by_bucket")
+    buckets = sorted(row.bucket for row in named_buckets.where("bucket != ''").distinct().collect())
 
     measures = {"payment": "payment_amount", "settlement": "settlement_amount", "difference": "difference"}
     by_bucket = f"map_from_entries(collect_list(struct(summary_field, array({', '.join(measures.values())}))))"

@@ -74,6 +74,7 @@ def test_release_times_convert_to_utc_and_roll_over(spark):
         "1 July 2026 12:30:00 pm GMT-5": datetime(2026, 7, 1, 17, 30),
         f" 5{NO_BREAK_SPACE}dECEMBER  2023 10:02:26 PM GMT9\n": datetime(2023, 12, 5, 13, 2, 26),
         "31 November 2023 13:60:-1 pm GMT+0": datetime(2023, 12, 2, 1, 59, 59),
+        f"2 May 2024 {10**45 + 3}:04:05 pm GMT+{10**45}": datetime(2024, 5, 2, 15, 4, 5),
         "10 October 1582 1:00:00 am GMT+0": datetime(1582, 10, 10, 1),
         "32 December 0 1:00:00 am GMT+0": datetime(1, 1, 1, 1),
         "31 December 9999 11:59:59 pm GMT+0": datetime(9999, 12, 31, 23, 59, 59),
@@ -123,6 +124,10 @@ def test_posted_dates_roll_over_months_first(spark):
         "30.14.2023": (date(2024, 3, 1), False),
         "+1.-1.2024": (date(2023, 11, 1), False),
         "1.0.10000": (date(9999, 12, 1), False),
+        "1.-11999999999975711.1000000000000000": (date(2024, 1, 1), False),
+        f"{5 - 146_097 * 10**60}.3.{2024 + 400 * 10**60}": (date(2024, 3, 5), False),
+        f"+{'0' * 50}7.8.2024": (date(2024, 8, 7), False),
+        f"1.1.{2024 + 2**64}": (None, True),
         **dict.fromkeys(["", " ", None], (None, False)),
         **dict.fromkeys(["2026-07-17", "1. 7.2026", "1.7", "1.7.2026.", "1.1.10000", "0.1.1"], (None, True)),
     }

@@ -123,3 +123,36 @@ def test_the_wide_listing_has_three_columns_for_every_bucket_of_the_rules(spark)
         ("k", "10.00", "10.00", "0.00", 1, 2, RECONCILED, "10.00", "9.00", "1.00", "0.00", "1.00", "-1.00"),
         ("p", "2.00", "0.00", "2.00", 1, 0, PAYMENT_ONLY, "2.00", "0.00", "2.00", "0.00", "0.00", "0.00"),
     ]
+
+
+def test_the_pivot_is_as_wide_as_the_rules_make_it(spark):
+    rules = build.rules(spark, *(rule(PAYMENT, "SALE", "other", bucket=f"b{number}") for number in range(2_001)))
+    assert len(bucket_pivot_listing(build.ledger(spark), rules).columns) == len(RESULT_COLUMNS) + 3 * 2_001
+
+
+def test_a_real_statement_ties_to_the_cent(spark):
+    # One seller's month: per section and bucket, the money in and out in the payments and in the settlements.
+    totals = [
+        ("Sales", "goods", "607702.61", "0", "349102.67", "-193.90"),
+        ("Sales", "shipping", "20658.21", "-341.93", "8875.84", "-674.88"),
+        ("Sales", "reimbursements", "1668.36", "0", "679.69", "0"),
+        ("Sales", "other", "33.19", "0", "11.97", "0"),
+        ("Refunds", "refunded expenses", "526.76", "-71.06", "289.82", "-73.54"),
+        ("Refunds", "refunded sales", "0", "-3900.61", "0", "-2031.37"),
+        ("Expenses", "rebates", "0", "-25108.38", "0", "-11273.53"),
+        ("Expenses", "fulfilment", "0", "-495.05", "0", "-0.41"),
+        ("Expenses", "advertising", "0", "-1150.53", "0", "0"),
+        ("Expenses", "fees", "0", "-217636.15", "0", "-132593.41"),
+    ]
+    sides = (paid, paid, settled, settled)
+    rows = [side("k", amount, bucket) for _, bucket, *amounts in totals for side, amount in zip(sides, amounts)]
+    subtotals = ({"section_name": name, "is_subtotal": True} for name in ("Sales", "Refunds", "Expenses"))
+    lines = ({"section_name": section, "net_buckets": [bucket]} for section, bucket, *_ in totals)
+    statement = summary_statement(bucket_totals(build.ledger(spark, *rows)), build.layout(spark, *subtotals, *lines))
+    sections = statement.where("is_subtotal")
+    assert rows_of(sections, "line_no", "payments", "settlements") == [
+        (1, "629720.44", "357801.39"),
+        (2, "-3444.91", "-1815.09"),
+        (3, "-244390.11", "-143867.35"),
+    ]
+    assert rows_of(sections.selectExpr("sum(payments)", "sum(settlements)")) == [("381885.42", "212118.95")]
