@@ -2,145 +2,115 @@
 
 Over the keys that tie out exactly, each payment column (a *field*) is regressed on the sums per line *kind*,
 with a ridge penalty and no intercept. A weight near 1 says that the kind belongs to the field.
+
+Kinds are often proportional, like a price and its tax. Only the tiny penalty then decides between them, and it
+would vanish beside large sums in floating point. So the sums are exact, and are solved with ample digits.
 """
 
-import numpy as np
+from collections import defaultdict
+from decimal import Decimal, localcontext
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.ledger import IS_RECONCILED, IS_SETTLEMENT
-from ledgerloom.functions.sql import literal, literals, named
+from ledgerloom.functions.sql import literals, named
 from ledgerloom.operators.reconcile import key_slices, within_keys
-from ledgerloom.scale.checkpoints import checkpoint_and_measure
-from ledgerloom.scale.joins import Lookup
+from ledgerloom.scale.checkpoints import checkpoint, checkpoint_and_measure
+from ledgerloom.scale.graphs import connected_components
+from ledgerloom.scale.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 DEFAULT_PENALTY = 0.01
-DEFAULT_DIRECT_KINDS = 1_000
 
-_MAX_WEIGHT_ERROR = 1e-3
-_PAIR = ["field", "kind"]
-_WEIGHT_SCHEMA = pa.schema(
-    {"field": pa.string(), "kind": pa.string(), "keys_together": pa.int64(), "weight": pa.float64()}
-)
+# A product of two totals outgrows any decimal type, so cents are multiplied in four limbs of seven digits.
+_LIMB = 10**7
+_LIMBS = 4
+_DIGITS = 160
 
 
-def component_crosswalk_fit(
-    ledger: DataFrame, penalty: float = DEFAULT_PENALTY, direct_kinds: int = DEFAULT_DIRECT_KINDS
-) -> DataFrame:
+def component_crosswalk_fit(ledger: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """The weight of every line kind for every payment column but the total, and how many keys have both.
 
-    With up to ``direct_kinds`` kinds, one pass reduces all keys to normal equations that are solved on the spot.
-    With more, the weights stay in Spark and are found by iteration.
+    One aggregation reduces all keys to sparse normal equations, with a row per two kinds that ever meet in a key.
+    Kinds that no chain of keys connects do not affect each other, and are solved in different tasks.
     """
+    if not penalty > 0:
+        raise ValueError("the penalty must be positive, or proportional kinds would have no one solution")
     terms, found = checkpoint_and_measure(_observed_terms(ledger), fields="collect_set(IF(is_kind, NULL, term))")
-    if terms.where("is_kind").select("term").distinct().count() <= direct_kinds or not found["fields"]:
-        weights = _solve_directly(terms, sorted(found["fields"]), penalty)
-    else:
-        weights = _solve_iteratively(terms, sorted(found["fields"]), penalty)
-    return weights.selectExpr(
-        "field AS amount_field",
+    equations = checkpoint(_normal_equations(terms))
+    families = connected_components(equations.where("is_kind AND kind < term").selectExpr("kind AS a", "term AS b"))
+    grouped = equations.join(families.withColumnRenamed("node", "kind"), "kind", "left")
+    solved = grouped.selectExpr("*", "coalesce(label, kind) AS family").groupBy("family")
+    solved = solved.applyInArrow(lambda rows: _solve(rows, penalty), "kind string, term string, weight double")
+
+    fields = f"explode(CAST(array({literals(found['fields'])}) AS array<string>)) AS term"
+    pairs = equations.where("kind = term").selectExpr("kind", fields)
+    pairs = pairs.join(equations, ["kind", "term"], "left").join(solved, ["kind", "term"], "left")
+    return pairs.selectExpr(
+        "term AS amount_field",
         "substring_index(kind, ' ', 1) AS amount_type_key",
         "substring_index(kind, ' ', -1) AS amount_description_key",
-        "keys_together",
-        "weight",
+        "coalesce(keys_together, 0) AS keys_together",
+        "coalesce(weight, 0) AS weight",
     )
 
 
 def _observed_terms(ledger: DataFrame) -> DataFrame:
-    """The sums of the keys that tie out, per ``term``: a line kind (``is_kind``) or a field."""
+    """The ``cents`` of the keys that tie out, per ``term``: a line kind (``is_kind``) or a field."""
     term = f"IF({IS_SETTLEMENT}, concat_ws(' ', exact_key, wildcard_key), amount_field) AS term"
     return (
         within_keys(key_slices(ledger.selectExpr("*", term), by=["term"]), f"{IS_RECONCILED} AND difference = 0")
         .where("term != 'total'")
         .groupBy("record_ref", *named(is_kind=IS_SETTLEMENT), "term")
-        .agg(*named(amount="double(sum(net_amount))"))
+        .agg(*named(cents="CAST(sum(net_amount * 100) AS decimal(28, 0))"))
     )
 
 
-def _solve_directly(terms: DataFrame, fields: list[str], penalty: float) -> DataFrame:
-    """Solve the normal equations for all fields at once."""
-    if not fields:
-        return terms.sparkSession.createDataFrame(_WEIGHT_SCHEMA.empty_table())
-    products = (
+def _normal_equations(terms: DataFrame) -> DataFrame:
+    """Per ``kind`` and ``term`` that share a key, the sum of their products by limb, lowest first."""
+    limbs = ", ".join(f"cents % {_LIMB ** (place + 1)} DIV {_LIMB**place}" for place in range(_LIMBS))
+    places = defaultdict(list)
+    for own in range(_LIMBS):
+        for other in range(_LIMBS):
+            places[own + other].append(f"kind_limbs[{own}] * limbs[{other}]")
+    sums = ", ".join(f"sum(CAST({' + '.join(products)} AS decimal(28, 0)))" for products in places.values())
+    return (
         terms.groupBy("record_ref")
-        .agg(*named(terms="collect_list(struct(is_kind, term, amount))"))
+        .agg(*named(terms=f"collect_list(struct(is_kind, term, array({limbs}) AS limbs))"))
         .selectExpr("terms", "explode(terms) AS x")
         .where("x.is_kind")
-        .selectExpr("x.term AS kind", "x.amount AS kind_amount", "inline(terms)")
-        .groupBy("kind", "term")
-        .agg(*named(product="sum(kind_amount * amount)", keys_together="count(*)"))
-    )
-    sums = products.toArrow().to_pandas()
-    kinds = sorted(set(sums.kind))
-
-    def matrix(values: str, columns: list[str]) -> np.ndarray:
-        table = sums.pivot(index="kind", columns="term", values=values)
-        return table.reindex(index=kinds, columns=columns).fillna(0).to_numpy(dtype=float)
-
-    # Scaled to a unit diagonal, the system stays solvable however much the kinds differ in size.
-    system = matrix("product", kinds) + penalty * np.eye(len(kinds))
-    scale = system.diagonal()[:, None] ** -0.5
-    weights = scale * np.linalg.lstsq(scale * system * scale.T, scale * matrix("product", fields), rcond=None)[0]
-    labels = [fields * len(kinds), [kind for kind in kinds for _ in fields]]
-    solved = pa.table([*labels, matrix("keys_together", fields).ravel(), weights.ravel()], schema=_WEIGHT_SCHEMA)
-    return terms.sparkSession.createDataFrame(solved)
-
-
-def _solve_iteratively(terms: DataFrame, fields: list[str], penalty: float) -> DataFrame:
-    """Conjugate gradients with a diagonal preconditioner, for all fields side by side.
-
-    The state has a row per field and kind. A weight is off by at most the residual's length over the penalty,
-    which tells when to stop.
-    """
-
-    def per_field(state: DataFrame, value: str) -> tuple[DataFrame, dict[str, float]]:
-        return checkpoint_and_measure(state, **{f: f"sum(IF(field = {literal(f)}, {value}, 0))" for f in fields})
-
-    def ratio(above: dict[str, float], below: dict[str, float]) -> str:
-        factors = (f"{literal(f)}, {above[f] / below[f] if below[f] else 0.0!r}D" for f in fields)
-        return f"map({', '.join(factors)})[field]"
-
-    design = terms.where("is_kind").selectExpr("record_ref", "term AS kind", "amount")
-    state, energy = per_field(_initial_state(terms, design, fields, penalty), "residual * direction")
-    while _longest_residual(state) > _MAX_WEIGHT_ERROR * penalty:
-        directions = Lookup(state.select(*_PAIR, "direction"), ["kind"]).join(design, "inner", spread_by=["record_ref"])
-        predictions = directions.groupBy("record_ref", "field").agg(*named(value="sum(amount * direction)"))
-        pulled = state.join(_correlate(design, predictions).drop("keys_together"), _PAIR)
-        pulled, curvature = per_field(
-            pulled.selectExpr("* EXCEPT (product)", f"product + {penalty!r}D * direction AS pull"), "direction * pull"
-        )
-        step = ratio(energy, curvature)
-        moved = pulled.selectExpr(
-            "* EXCEPT (weight, residual, pull)",
-            f"weight + {step} * direction AS weight",
-            f"residual - {step} * pull AS residual",
-        )
-        moved, new_energy = per_field(moved, "residual * residual / diagonal")
-        direction = f"residual / diagonal + {ratio(new_energy, energy)} * direction AS direction"
-        state, energy = moved.selectExpr("* EXCEPT (direction)", direction), new_energy
-    return state
-
-
-def _initial_state(terms: DataFrame, design: DataFrame, fields: list[str], penalty: float) -> DataFrame:
-    targets = terms.where("NOT is_kind").selectExpr("record_ref", "term AS field", "amount AS value")
-    kinds = design.groupBy("kind").agg(*named(diagonal=f"sum(amount * amount) + {penalty!r}D"))
-    pairs = kinds.selectExpr("*", f"explode(array({literals(fields)})) AS field")
-    return pairs.join(_correlate(design, targets), _PAIR, "left").selectExpr(
-        *_PAIR,
-        "diagonal",
-        "coalesce(keys_together, 0) AS keys_together",
-        "0D AS weight",
-        "coalesce(product, 0) AS residual",
-        "coalesce(product, 0) / diagonal AS direction",
+        .selectExpr("x.term AS kind", "x.limbs AS kind_limbs", "inline(terms)")
+        .groupBy("kind", "is_kind", "term")
+        .agg(*named(product=f"array({sums})", keys_together="count(*)"))
     )
 
 
-def _correlate(design: DataFrame, values: DataFrame) -> DataFrame:
-    """Per field and kind, the sum over keys of the kind's amount times the key's ``value`` for the field."""
-    joined = Lookup(values, ["record_ref"]).join(design, "inner", spread_by=["kind"])
-    return joined.groupBy(*_PAIR).agg(*named(product="sum(amount * value)", keys_together="count(*)"))
-
-
-def _longest_residual(state: DataFrame) -> float:
-    lengths = state.groupBy("field").agg(*named(length="sqrt(sum(residual * residual))"))
-    return lengths.selectExpr("max(length)").first()[0]
+def _solve(equations: pa.Table, penalty: float) -> pa.Table:
+    """Sparse Gaussian elimination for all fields at once, rarest kinds first, which keeps the rows short."""
+    with localcontext(prec=_DIGITS):
+        rows: dict[str, dict[str, Decimal]] = defaultdict(lambda: defaultdict(Decimal))
+        for entry in equations.to_pylist():
+            product = sum(limb * _LIMB**place for place, limb in enumerate(entry["product"]))
+            rows[entry["kind"]][entry["term"]] = product.scaleb(-4) + Decimal(penalty) * (entry["kind"] == entry["term"])
+
+        order = sorted(rows, key=lambda kind: (len(rows[kind]), kind))
+        for kind in order:
+            pivot = rows[kind].pop(kind)
+            rows[kind] = {term: value / pivot for term, value in rows[kind].items()}
+            for later in (rows[term] for term in rows[kind] if term in rows):
+                factor = later.pop(kind)
+                for term, value in rows[kind].items():
+                    later[term] -= factor * value
+
+        weights: dict[str, dict[str, Decimal]] = {}
+        for kind in reversed(order):
+            own = defaultdict(Decimal, {term: value for term, value in rows[kind].items() if term not in rows})
+            for later in rows[kind].keys() & weights.keys():
+                for field, weight in weights[later].items():
+                    own[field] -= rows[kind][later] * weight
+            weights[kind] = own
+    found = [(kind, field, float(weight)) for kind, own in weights.items() for field, weight in own.items()]
+    row_type = pa.struct({"kind": pa.string(), "term": pa.string(), "weight": pa.float64()})
+    return pa.Table.from_struct_array(pa.array(found, row_type))

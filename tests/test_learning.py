@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
+from decimal import Decimal
+from fractions import Fraction
 from statistics import fmean, median
 
 import numpy as np
@@ -85,8 +87,7 @@ def test_suggested_buckets_beat_the_commonest_bucket_in_both_reports(larger_ledg
         assert sum(row.suggested_bucket == row.known_bucket for row in examples) > 1.3 * commonest
 
 
-@pytest.mark.parametrize("direct_kinds", [1_000, 0])
-def test_crosswalk_weights_are_the_ridge_solution(spark, direct_kinds):
+def test_crosswalk_weights_are_the_ridge_solution(spark):
     generator, rows, observations = random.Random(2), [], []
     kinds, fields = [("PRICE", ""), ("PRICE", "TAX"), ("SHIPPING", "TAX")], ["product_sales", "sales_tax_collected"]
     for key in map(str, range(40)):
@@ -101,13 +102,34 @@ def test_crosswalk_weights_are_the_ridge_solution(spark, direct_kinds):
     x, y = (np.array(part, dtype=float) for part in zip(*observations, strict=True))
     weights = np.linalg.solve(x.T @ x + DEFAULT_PENALTY * np.eye(len(kinds)), x.T @ y)
     together = (x != 0).T.astype(int) @ (y != 0)
-    assert rows_of(component_crosswalk_fit(build.ledger(spark, *rows), direct_kinds=direct_kinds)) == [
+    assert rows_of(component_crosswalk_fit(build.ledger(spark, *rows))) == [
         (field, *kind, together[k, f], pytest.approx(weights[k, f], abs=1e-4))
         for f, field in enumerate(fields)
         for k, kind in enumerate(kinds)
     ]
 
 
+def test_proportional_kinds_get_their_exact_weights_at_any_magnitude(spark):
+    rows, expected = [], {}
+    for scale in (Decimal("0.1"), Decimal(10**6), Decimal(10**14)):
+        prices = [number * scale * (-1) ** number for number in range(1, 41)]
+        for price in prices:
+            key, family = f"{scale} {price}", {"exact_key": str(scale)}
+            rows += [settled(key, price, wildcard_key="A", **family), settled(key, price / 10, wildcard_key="T", **family)]
+            rows.append(paid(key, price + price / 10, amount_field="product_sales"))
+        squares = sum(Fraction(price) ** 2 for price in prices)
+        weight = Fraction(11, 10) * squares / (Fraction(101, 100) * squares + Fraction(1, 100))
+        expected |= {(str(scale), "A"): float(weight), (str(scale), "T"): float(weight / 10)}
+    found = component_crosswalk_fit(build.ledger(spark, *rows)).collect()
+    assert {tuple(row[1:3]): row.weight for row in found} == pytest.approx(expected, abs=1e-12)
+
+
+def test_a_delay_of_any_length_is_learnt_as_it_is(spark):
+    century = {"date_time": "1 January 2000 1:00:00 am GMT+0", "release_date": "1 January 2100 1:00:00 am GMT+0"}
+    payments = build.payments(spark, century, {**century, "received_at": SPLIT})
+    assert rows_of(release_delay_forecast(payments, SPLIT), "actual_days", "predicted_days") == [(36_525, 36_525)]
+
+
 def test_the_delay_forecast_beats_the_overall_median_on_later_rows(larger_sample):
     def released(rows, split_at):
         return release_delay_forecast(rows, split_at).where("actual_days IS NOT NULL").collect()
