@@ -1,17 +1,17 @@
 """Ranking likely partners for one-sided keys that differ from their counterpart in several ways.
 
-This is probabilistic record linkage (Fellegi and Sunter, 1969). The two sides of the reconciled keys show how
-often true counterparts agree in each field, and value frequencies show how often strangers do. A pair's
-*weight* adds up, in bits, the evidence of the fields in which it agrees and of those in which it does not.
-
-The weight depends only on the set of agreeing fields. So for each set that weighs enough, keys are grouped by
-those fields and each group offers its first few keys. That yields exactly the best partners of every key
-with work in proportion to the number of keys, however many of them share a value.
+This is probabilistic record linkage (Fellegi and Sunter, 1969). In each field two keys are equal, near or
+different. The two sides of the reconciled keys show how often true counterparts are so, and value frequencies show
+how often strangers are. A pair's *weight* adds up, in bits, the evidence of all fields.
+
+Values are *near* if they share a blocking key: amounts and dates a cell of one of two staggered grids, and order
+ids two of their thirds. So keys are grouped by every combination of values and blocking keys that the other side
+has too, and each group offers its first few keys. That yields exactly the best partners of every key with work in
+proportion to the number of keys, however many of them share a value.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 
@@ -27,22 +27,24 @@ DEFAULT_PARTNERS = 3
 
 _ATTRIBUTES = ("order_id", "sku", "settlement_id", "txn_date")
 FIELDS = ("amount", *_ATTRIBUTES)
+DIFFERENT, NEAR, EQUAL = range(3)
+
+# Values this close are always near, and those twice as far apart never.
+NEAR_CENTS = 5
+NEAR_DAYS = 3
 
 # Reconciled keys agree by construction in what their template holds, whereas leftovers differ in something.
-_MAX_AGREEMENT = 0.9
+_MAX_EQUAL = 0.9
+_MIN_NEAR = 0.07
+_MIN_DIFFERENT = 0.03
 
 
 @dataclass(frozen=True)
 class LinkageModel:
-    """Per field the bits for agreeing and for disagreeing, and the weight from which a match is likelier than not."""
+    """Per field the bits for being different, near and equal, and the weight at which a match is as likely as not."""
 
-    agree: dict[str, float]
-    disagree: dict[str, float]
-    threshold: float
-
-    def weight(self, agreeing: tuple[str, ...]) -> float:
-        """The weight of a pair that agrees in exactly these fields."""
-        return round(sum(self.agree[f] if f in agreeing else self.disagree[f] for f in FIELDS), 6)
+    bits: dict[str, tuple[float, float, float]]
+    even_odds: float
 
 
 def score_leftover_matches(ledger: DataFrame, partners: int = DEFAULT_PARTNERS) -> DataFrame:
@@ -64,76 +66,105 @@ def key_profiles(ledger: DataFrame) -> DataFrame:
 
 def fit_linkage_model(keys: DataFrame) -> LinkageModel:
     """Learn the weights from ``key_profiles``. A missing value agrees with nothing."""
-    places = range(len(FIELDS))
-    agreeing_pairs = (
-        keys.selectExpr("stack(2, true, payment, false, settlement) AS (is_payment, profile)")
-        .selectExpr("is_payment", "posexplode(profile) AS (place, value)")
-        .where("value IS NOT NULL")
-        .groupBy("place", "value")
-        .agg(*named(pairs="double(count_if(is_payment)) * count_if(NOT is_payment)"))
-        .selectExpr(*(f"coalesce(sum(IF(place = {i}, pairs, 0)), 0)" for i in places))
-    )
-    counts = keys.selectExpr(
-        f"count_if({IS_RECONCILED})",
-        "count(payment)",
-        "count(settlement)",
-        *(f"count_if(payment[{i}] = settlement[{i}])" for i in places),
-    )
+    sides = keys.selectExpr("stack(2, true, payment, false, settlement) AS (is_payment, profile)")
+    pairs = named(pairs="double(count_if(is_payment)) * count_if(NOT is_payment)")
+    sharing = _traits(sides).groupBy("variant", "value").agg(*pairs).groupBy("variant").sum("pairs")
+    variants = list(zip(_variants("payment"), _variants("settlement"), strict=True))
+    agreements = (f"count_if({own[2]} = {other[2]})" for own, other in variants)
+    counts = keys.selectExpr(f"count_if({IS_RECONCILED})", "count(payment)", "count(settlement)", *agreements)
     all_pairs, (reconciled, payments, settlements, *true_pairs) = run_together(
-        keys.sparkSession, agreeing_pairs.first, counts.first
+        keys.sparkSession, lambda: dict(sharing.collect()), counts.first
     )
 
-    agree, disagree = {}, {}
+    def shares(counted: list[float], among: float, place: int) -> tuple[float, float]:
+        """How often a field is equal, and how often only a blocking key is; equal values share all of them."""
+        equal, *blocks = (count for count, (own, _) in zip(counted, variants, strict=True) if own[0] == place)
+        return (equal + 0.5) / (among + 2), (sum(blocks) - len(blocks) * equal + 0.5) / (among + 2) * bool(blocks)
+
+    bits, strangers = {}, [all_pairs.get(variant, 0) - count for variant, count in enumerate(true_pairs)]
     for place, field in enumerate(FIELDS):
-        if_stranger = (all_pairs[place] - true_pairs[place] + 0.5) / (payments * settlements - reconciled + 1)
-        if_counterpart = max(min((true_pairs[place] + 0.5) / (reconciled + 1), _MAX_AGREEMENT), if_stranger)
-        agree[field] = math.log2(if_counterpart / if_stranger)
-        disagree[field] = math.log2((1 - if_counterpart) / (1 - if_stranger))
-    return LinkageModel(agree, disagree, threshold=math.log2(max(payments, settlements) - reconciled + 1))
+        chance_equal, chance_near = shares(strangers, payments * settlements - reconciled, place)
+        equal, near = shares(true_pairs, reconciled, place)
+        equal, near = max(min(equal, _MAX_EQUAL), chance_equal), near and max(near, _MIN_NEAR, chance_near)
+        if_different = max(1 - equal - near, _MIN_DIFFERENT) / max(1 - chance_equal - chance_near, _MIN_DIFFERENT)
+        if_near = min(near / chance_near, equal / chance_equal) if near else 1
+        bits[field] = math.log2(if_different), math.log2(if_near), math.log2(equal / chance_equal)
+    return LinkageModel(bits, even_odds=math.log2(max(payments, settlements) - reconciled + 1))
 
 
 def rank_partners(keys: DataFrame, model: LinkageModel, partners: int = DEFAULT_PARTNERS) -> DataFrame:
-    """Per one-sided key of ``key_profiles``, the heaviest partners that reach the threshold or agree throughout.
+    """Per one-sided key of ``key_profiles``, its heaviest partners with the ``match_probability`` of each.
 
     Ties go by key. A partner that its group does not offer has ``partners`` others before it there, all at
     least as heavy, so it would not have made the list.
     """
-    field_sets = [
-        fields
-        for size in range(1, len(FIELDS) + 1)
-        for fields in combinations(FIELDS, size)
-        if model.weight(fields) >= model.threshold or fields == FIELDS
-    ]
-    memberships = _group_memberships(keys.where(f"NOT {IS_RECONCILED}"), field_sets)
-
-    group = ["field_set", "shared", "is_payment"]
-    place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY record_ref)"
+    memberships = _group_memberships(keys.where(f"NOT {IS_RECONCILED}"))
+    place = "row_number() OVER (PARTITION BY shared, is_payment ORDER BY record_ref)"
     offers = memberships.selectExpr("*", f"{place} AS place").where(f"place <= {partners}")
-    offers = offers.selectExpr("field_set", "shared", "NOT is_payment AS is_payment", "record_ref AS partner_ref")
-    met = Lookup(offers, group).join(memberships, "inner", spread_by=["record_ref"])
+    offers = offers.selectExpr("shared", "NOT is_payment AS is_payment", "record_ref AS partner_ref")
+    met = Lookup(offers, ["shared", "is_payment"]).join(memberships, "inner", spread_by=["record_ref"])
 
-    evidence = ", ".join(
-        struct(f"{model.weight(fields)}D AS weight", f"{len(fields)} AS size", f"{literal(','.join(fields))} AS fields")
-        for fields in field_sets
-    )
-    pairs = met.groupBy("record_ref", "status", "partner_ref").agg(*named(best=f"max(array({evidence})[field_set])"))
-    ranked = pairs.selectExpr(
+    # Two keys meet in every group that asks for no more than they share, so the highest pattern is theirs.
+    pairs = met.groupBy("record_ref", "status", "partner_ref").agg(*named(pattern="max(pattern)"))
+    levels = {field: f"int(pattern DIV {3**place} % 3)" for place, field in enumerate(FIELDS)}
+    bits = (f"array({', '.join(f'{value!r}D' for value in model.bits[field])})[{levels[field]}]" for field in FIELDS)
+
+    def fields_at(level: int) -> str:
+        return f"concat_ws(',', {', '.join(f'IF({levels[name]} = {level}, {literal(name)}, NULL)' for name in FIELDS)})"
+
+    ranked = pairs.selectExpr("*", f"round({' + '.join(bits)}, 6) AS match_weight").selectExpr(
         "record_ref",
         "status",
-        "row_number() OVER (PARTITION BY record_ref ORDER BY best.weight DESC, partner_ref) AS partner_rank",
+        "row_number() OVER (PARTITION BY record_ref ORDER BY match_weight DESC, partner_ref) AS partner_rank",
         "partner_ref",
-        "best.weight AS match_weight",
-        "best.fields AS agreeing_fields",
+        "match_weight",
+        f"1 / (1 + pow(2, {model.even_odds!r}D - match_weight)) AS match_probability",
+        *aliased(agreeing_fields=fields_at(EQUAL), near_fields=fields_at(NEAR)),
     )
     return ranked.where(f"partner_rank <= {partners}")
 
 
-def _group_memberships(keys: DataFrame, field_sets: list[tuple[str, ...]]) -> DataFrame:
-    """One row per key and ``field_set`` of which it has all values; ``shared`` spells them out unambiguously."""
-    delimited = "transform(coalesce(payment, settlement), value -> concat(length(value), ':', value))"
-    groups = ", ".join(f"concat({', '.join(f'parts[{FIELDS.index(f)}]' for f in fields)})" for fields in field_sets)
-    return (
-        keys.selectExpr("record_ref", "status", "payment IS NOT NULL AS is_payment", f"{delimited} AS parts")
-        .selectExpr("* EXCEPT (parts)", f"posexplode(array({groups})) AS (field_set, shared)")
-        .where("shared IS NOT NULL")
-    )
+def _variants(profile: str) -> list[tuple[int, int, str]]:
+    """The place of the field, the level and the text of each value and blocking key of a profile."""
+    amount, order, _, _, day = values = [f"{profile}[{place}]" for place in range(len(FIELDS))]
+
+    def cells(number: str, reach: int) -> list[str]:
+        return [f"string(floor(({number} + {shift}) / {2 * reach}))" for shift in (0, reach)]
+
+    third, rest = f"int(length({order}) / 3)", f"length({order}) - int(length({order}) / 3)"
+    outer_thirds = f"left({order}, {third}) || right({order}, {third})"
+    blocks = {
+        amount: cells(f"try_cast({amount} AS decimal(28, 2)) * 100", NEAR_CENTS),
+        order: [f"left({order}, {rest})", f"right({order}, {rest})", outer_thirds],
+        day: cells(f"unix_date(try_cast({day} AS date))", NEAR_DAYS),
+    }
+    return [
+        (place, NEAR if number else EQUAL, text)
+        for place, value in enumerate(values)
+        for number, text in enumerate([value, *blocks.get(value, [])])
+    ]
+
+
+def _traits(sides: DataFrame) -> DataFrame:
+    """One row for each ``variant`` of a row's ``profile`` that has a ``value``."""
+    each = f"posexplode(array({', '.join(text for _, _, text in _variants('profile'))})) AS (variant, value)"
+    return sides.selectExpr("* EXCEPT (profile)", each).where("value IS NOT NULL")
+
+
+def _group_memberships(keys: DataFrame) -> DataFrame:
+    """One row per key and choice of at most one trait per field: spelt out as ``shared``, its levels as ``pattern``."""
+    owner = ["record_ref", "status", "is_payment"]
+    side = aliased(is_payment="payment IS NOT NULL", profile="coalesce(payment, settlement)")
+    traits = _traits(keys.selectExpr("record_ref", "status", *side))
+    on_both = traits.groupBy("variant", "value").agg(*named(is_shared="min(is_payment) != max(is_payment)"))
+    useful = Lookup(on_both.where("is_shared"), ["variant", "value"]).join(traits, "left", spread_by=["record_ref"])
+    spelt = "IF(is_shared, struct(variant, concat(variant, ':', length(value), ':', value)), NULL)"
+    rows = checkpoint(useful.groupBy(*owner).agg(*named(traits=f"map_from_entries(collect_list({spelt}))")))
+
+    rows = rows.selectExpr("*", "'' AS shared", "0 AS pattern")
+    for field in range(len(FIELDS)):
+        own = ((number, level) for number, (place, level, _) in enumerate(_variants("profile")) if place == field)
+        choices = [("''", DIFFERENT), *((f"traits[{number}]", level * 3**field) for number, level in own)]
+        options = (struct(f"shared || {text} AS shared", f"pattern + {digit} AS pattern") for text, digit in choices)
+        rows = rows.selectExpr(*owner, "traits", f"inline(array({', '.join(options)}))").where("shared IS NOT NULL")
+    return rows.drop("traits")

@@ -69,14 +69,22 @@ def second_pass_matching(
 def pair_keys(keys: DataFrame, max_day_gap: int, task_keys: int) -> DataFrame:
     """The greedy pairs among keys given as ``record_ref``, ``pool``, ``is_payment``, ``order_id`` and ``day``."""
     sweeps = [_Sweep(same_order, gap) for same_order in (True, False) for gap in range(max_day_gap + 1)]
-    sizes = keys.groupBy("pool").agg(*named(pool_size="count(*)", payment_keys="count_if(is_payment)"))
+    key = "struct(is_payment, record_ref, order_id, day)"
+    sizes = keys.groupBy("pool").agg(
+        *named(pool_size="count(*)", payment_keys="count_if(is_payment)"),
+        *named(lone=f"IF(count_if(is_payment) = 1, max({key}), min({key}))"),
+    )
+    has_lone_key = "least(payment_keys, pool_size - payment_keys) = 1"
     two_sided = Lookup(
-        sizes.where("payment_keys NOT IN (0, pool_size)").drop("payment_keys"),
+        sizes.where("payment_keys NOT IN (0, pool_size)"),
         ["pool"],
-        largest="coalesce(max(pool_size), 0)",
+        largest=f"coalesce(max(IF({has_lone_key}, 0, pool_size)), 0)",
     )
     pooled = two_sided.join(keys, "inner", spread_by=["record_ref"])
-    found = [_sweep_in_tasks(pooled.where(f"pool_size <= {task_keys}"), sweeps)]
+    found = [_best_for_lone_keys(pooled.where(has_lone_key), max_day_gap)]
+    pooled = pooled.where(f"NOT {has_lone_key}").select(*keys.columns, "pool_size")
+    if two_sided.measures["largest"]:
+        found.append(_sweep_in_tasks(pooled.where(f"pool_size <= {task_keys}"), sweeps))
 
     if two_sided.measures["largest"] > task_keys:
         free = pooled.where(f"pool_size > {task_keys}")
@@ -88,6 +96,15 @@ def pair_keys(keys: DataFrame, max_day_gap: int, task_keys: int) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
+def _best_for_lone_keys(pooled: DataFrame, max_day_gap: int) -> DataFrame:
+    """A pool with one ``lone`` key on a side has one pair at most, which an aggregate finds without any sweep."""
+    gap = "abs(day - lone.day)"
+    best = f"min(struct(NOT order_id <=> lone.order_id, {gap}, record_ref)).record_ref"
+    in_reach = pooled.where(f"is_payment != lone.is_payment AND {gap} <= {max_day_gap}")
+    sides = aliased(payment_ref="IF(is_payment, record_ref, best)", settlement_ref="IF(is_payment, best, record_ref)")
+    return in_reach.groupBy("lone").agg(*named(best=best)).select("lone.*", "best").selectExpr(*sides)
+
+
 def _sweep_large_pools(free: DataFrame, sweep: _Sweep, task_keys: int) -> DataFrame:
     """One sweep over pools of any size.
 

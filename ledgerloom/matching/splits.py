@@ -4,6 +4,9 @@ A *leftover* is any key with a difference: a one-sided key, or a reconciled one
 Searching for arbitrary subsets with equal sums would cost exponential time and mostly find coincidences.
 Instead the leftovers are grouped by what the parts of a split have in common, from narrow scopes to wide
 ones, and a group is a match if its differences cancel to the cent. That is one aggregation per scope.
+
+A scope with an unrelated leftover does not cancel. There, single keys are matched by an equi-join on the sum with
+the natural subgroups of the other side, whole or without any one of their keys.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +16,8 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.ledger import SIDE_AMOUNTS
 from ledgerloom.functions.money import total
-from ledgerloom.functions.sql import literal, named
+from ledgerloom.functions.sql import literal, literals, named, struct
+from ledgerloom.model import RESULT_COLUMNS
 from ledgerloom.operators.listing import described_results
 from ledgerloom.scale.checkpoints import checkpoint
 from ledgerloom.scale.joins import Lookup
@@ -25,6 +29,17 @@ DEFAULT_SCOPES = {
     "settlement, day and bucket": ("settlement_id", "txn_date", "summary_field"),
     "settlement and bucket": ("settlement_id", "summary_field"),
 }
+# What the parts of a split may have in common besides their scope.
+SUBGROUPS = {
+    "side": "status",
+    "rule": "matched_rule_id",
+    "description": "wildcard_key",
+    "shipment": "shipment_id",
+    "day": "txn_date",
+    "amount": "difference",
+}
+
+_MEMBER_COLUMNS = ("record_ref", "status", *SIDE_AMOUNTS)
 
 
 def split_amount_matching(ledger: DataFrame, scopes: Mapping[str, Sequence[str]] = DEFAULT_SCOPES) -> DataFrame:
@@ -34,7 +49,7 @@ def split_amount_matching(ledger: DataFrame, scopes: Mapping[str, Sequence[str]]
     keys that merely pair off one to one is not a split and is left to ``second_pass_matching``, but it is
     taken out all the same so that it cannot blur a wider scope.
     """
-    described_by = sorted({column for columns in scopes.values() for column in columns})
+    described_by = sorted(set(SUBGROUPS.values()).union(*scopes.values()) - set(RESULT_COLUMNS))
     leftovers = described_results(ledger, described_by).where("difference != 0")
     matches = []
     for scope, columns in scopes.items():
@@ -42,9 +57,9 @@ def split_amount_matching(ledger: DataFrame, scopes: Mapping[str, Sequence[str]]
         balanced = Lookup(_balanced_groups(leftovers, columns), columns)
         members = balanced.join(leftovers, "inner", spread_by=["record_ref"]).where("is_split")
         match = ("match_id", f"{literal(scope)} AS matched_on", "key_count", "matched_amount")
-        matches.append(members.selectExpr(*match, "record_ref", "status", *SIDE_AMOUNTS))
+        matches.append(members.selectExpr(*match, *_MEMBER_COLUMNS))
         leftovers = balanced.join(leftovers, "left_anti", spread_by=["record_ref"])
-    return reduce(DataFrame.union, matches)
+    return reduce(DataFrame.union, [*matches, _subgroup_matches(checkpoint(leftovers), scopes)])
 
 
 def _balanced_groups(leftovers: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -60,3 +75,42 @@ def _balanced_groups(leftovers: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     in_scope = leftovers.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
     return in_scope.groupBy(*columns).agg(*summary).where("is_balanced").drop("is_balanced")
+
+
+def _subgroup_matches(leftovers: DataFrame, scopes: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each key backs its best proposal: whole subgroups and narrow scopes first. One that all its keys back holds."""
+    values = (", ".join(f"length(string({name})), ':', string({name})" for name in names) for names in scopes.values())
+    each_scope = ", ".join(f"concat('{place} ', {spelt})" for place, spelt in enumerate(values))
+    scoped = leftovers.selectExpr("*", f"posexplode(array({each_scope})) AS (place, scope)").where("scope IS NOT NULL")
+    each_kind = f"posexplode(array({', '.join(f'string({name})' for name in SUBGROUPS.values())})) AS (kind, shared)"
+    members = scoped.selectExpr(*_MEMBER_COLUMNS, "difference", "place", "scope", each_kind).where("shared IS NOT NULL")
+
+    subgroup = ["place", "scope", "status", "kind", "shared"]
+    proposals = Lookup(_proposals(scoped, members, subgroup), subgroup)
+    parts = proposals.join(members, "inner", spread_by=["record_ref"]).where("NOT record_ref <=> proposal.left_out")
+    wholes = proposals.table.selectExpr("proposal.whole AS record_ref", "proposal").join(leftovers, "record_ref")
+    votes = parts.select(*_MEMBER_COLUMNS, "proposal").union(wholes.select(*_MEMBER_COLUMNS, "proposal"))
+    votes = checkpoint(votes.groupBy(*_MEMBER_COLUMNS).agg(*named(proposal="min(proposal)")))
+
+    summary = named(match_id="min(record_ref)", key_count="count(*)", matched_amount=total("payment_amount"))
+    accepted = Lookup(votes.groupBy("proposal").agg(*summary).where("key_count = proposal.parts + 1"), ["proposal"])
+    label = f"""concat(
+        array({literals(scopes)})[proposal.place], ', by ', array({literals(SUBGROUPS)})[proposal.kind],
+        IF(proposal.is_partial, ', less one key', '')
+    ) AS matched_on"""
+    matched = accepted.join(votes, "inner", spread_by=["record_ref"])
+    return matched.selectExpr("match_id", label, "key_count", "matched_amount", *_MEMBER_COLUMNS)
+
+
+def _proposals(scoped: DataFrame, members: DataFrame, subgroup: list[str]) -> DataFrame:
+    """Per subgroup, the best ``proposal`` of a key of another status that two or more of its members cancel."""
+    sums = members.groupBy(*subgroup).agg(*named(parts="count(*)", sum=total("difference"))).where("parts >= 2")
+    sums = Lookup(sums, subgroup)
+    but_one = sums.join(members, "inner", spread_by=["record_ref"]).where("parts >= 3")
+    offers = sums.table.selectExpr("*", "string(NULL) AS left_out").union(
+        but_one.selectExpr(*subgroup, "parts - 1", "sum - difference", "record_ref")
+    )
+    wanted = scoped.groupBy("scope", *named(sum="-difference", other_status="status"))
+    met = offers.join(checkpoint(wanted.agg(*named(whole="min(record_ref)"))), ["scope", "sum"])
+    proposal = struct("left_out IS NOT NULL AS is_partial", *subgroup, "whole", "left_out", "parts")
+    return met.where("status != other_status").groupBy(*subgroup).agg(*named(proposal=f"min({proposal})"))

@@ -132,6 +132,23 @@ def test_split_and_pooled_money_is_matched_but_plain_pairs_and_near_misses_are_n
     ]
 
 
+def test_pooled_fees_are_found_beside_unrelated_leftovers(spark):
+    def fees(settlement, side, *amounts, **more):
+        shared = {"settlement_id": settlement, "txn_date": DAY, "bucket": "fees", **more}
+        return [side(f"{settlement}{amount}", amount, **shared) for amount in amounts]
+
+    stray_payment = fees("A", paid, -1, -2, -77) + fees("A", settled, -3)
+    stray_postings = fees("B", paid, -1, -2) + fees("B", settled, -3, -77, -78)
+    other_wording = fees("C", paid, -1, -2, wildcard_key="RENT") + fees("C", paid, -77, -78) + fees("C", settled, -3)
+    matches = split_amount_matching(build.ledger(spark, *stray_payment, *stray_postings, *other_wording))
+    ways = {"A": "side, less one key", "B": "side", "C": "description"}
+    assert rows_of(matches, "match_id", "matched_on", "matched_amount", "record_ref") == [
+        (f"{name}-1", f"settlement, day and bucket, by {way}", "-3.00", f"{name}-{amount}")
+        for name, way in ways.items()
+        for amount in (1, 2, 3)
+    ]
+
+
 def test_every_split_in_the_sample_ties_out_and_no_key_is_used_twice(larger_ledger):
     members = split_amount_matching(larger_ledger).collect()
     matches = defaultdict(list)
@@ -143,33 +160,68 @@ def test_every_split_in_the_sample_ties_out_and_no_key_is_used_twice(larger_ledg
         assert sum(k.payment_amount for k in keys) == sum(k.settlement_amount for k in keys) == keys[0].matched_amount
 
 
+def agreement(field, a, b):
+    if a is None or b is None or a == b:
+        return scoring.EQUAL if a is not None and a == b else scoring.DIFFERENT
+
+    def blocks(value):
+        if field == "order_id":
+            third = len(value) // 3
+            return value[: len(value) - third], value[third:], value[:third] + value[len(value) - third :]
+        number, reach = (int(value * 100), 5) if field == "amount" else ((value - date(1970, 1, 1)).days, 3)
+        return number // (2 * reach), (number + reach) // (2 * reach)
+
+    is_near = field in ("amount", "order_id", "txn_date") and any(x == y for x, y in zip(blocks(a), blocks(b)))
+    return scoring.NEAR if is_near else scoring.DIFFERENT
+
+
 def test_ranked_partners_are_exactly_the_best_of_all_pairs(spark):
     rows = random_leftovers(
         seed=4,
         count=300,
-        amount=[Decimal(cents).scaleb(-2) for cents in range(1, 9)],
-        order_id=["1", "1:", "11", None],
+        amount=[Decimal(cents).scaleb(-2) for cents in range(-25, 25, 2)],
+        order_id=["123456", "123457", "1:3456", "129956", "777", "1", None],
         sku=["1", ":1", None],
         settlement_id=["S", "S", "T"],
-        txn_date=[DAY, DAY + timedelta(1), None],
+        txn_date=[None, *(DAY + timedelta(days) for days in (0, 1, 4, 9, 90))],
     )
-    agree = dict(zip(scoring.FIELDS, (5.0, 4.0, 2.0, 0.0, 1.0), strict=True))
-    model = scoring.LinkageModel(agree, dict.fromkeys(scoring.FIELDS, -1.0), threshold=3.0)
+    weights = [(-1.0, 3.0, 5.0), (-1.0, 2.0, 4.0), (-1.0, 0.0, 2.0), (-1.0, 0.0, 0.0), (-2.0, 1.0, 1.0)]
+    model = scoring.LinkageModel(dict(zip(scoring.FIELDS, weights, strict=True)), even_odds=9.0)
+
+    def compared(key, other):
+        levels = {field: agreement(field, key[field], other[field]) for field in scoring.FIELDS}
+        names = (",".join(field for field in levels if levels[field] == level) for level in (scoring.EQUAL, scoring.NEAR))
+        return -sum(model.bits[field][level] for field, level in levels.items()), other["record_ref"], *names
 
     expected = []
     for key in rows:
-        others = [other for other in rows if other["source_type"] != key["source_type"]]
-        shared = {o["record_ref"]: tuple(f for f in scoring.FIELDS if key[f] and key[f] == o[f]) for o in others}
-        ranked = sorted((-model.weight(fields), partner, fields) for partner, fields in shared.items())
+        ranked = sorted(compared(key, other) for other in rows if other["source_type"] != key["source_type"])
         expected += [
-            (key["record_ref"], rank, partner, -weight, ",".join(fields))
-            for rank, (weight, partner, fields) in enumerate(ranked[:3], 1)
-            if -weight >= model.threshold
+            (key["record_ref"], rank, partner, -weight, 1 / (1 + 2 ** (9 + weight)), *fields)
+            for rank, (weight, partner, *fields) in enumerate(ranked[:3], 1)
         ]
     found = scoring.rank_partners(scoring.key_profiles(build.ledger(spark, *rows)), model)
     assert rows_of(found.drop("status")) == sorted(expected)
 
 
+def test_a_partner_that_is_slightly_off_in_three_fields_ranks_above_strangers(spark):
+    generator, shared = random.Random(5), {"sku": "K", "settlement_id": "S"}
+
+    def item():
+        order_id, day = f"{generator.getrandbits(48):012x}", DAY + timedelta(generator.randrange(20, 200))
+        return {"amount": generator.randrange(20, 900), "order_id": order_id, "txn_date": day, **shared}
+
+    rows = [side(f"known {n}", **own) for n in range(40) for own in [item()] for side in (paid, settled)]
+    rows += [settled(f"a stranger {n}", **item()) for n in range(10)]
+    rows += [paid("open", 10, order_id="501-2345-678", txn_date=DAY, **shared)]
+    rows += [settled("partner", 10.01, order_id="501-2346-678", txn_date=DAY + timedelta(1), **shared)]
+    ranked = scoring.score_leftover_matches(build.ledger(spark, *rows)).collect()
+    best, second, _ = sorted(row for row in ranked if row.record_ref == "open")
+    assert (best.partner_ref, best.near_fields) == ("partner", "amount,order_id,txn_date")
+    assert best.match_probability > 0.5 > second.match_probability
+    assert len({row.record_ref for row in ranked}) == 12
+
+
 def test_held_out_counterparts_are_found_although_order_and_date_differ(larger_ledger):
     keys = checkpoint(scoring.key_profiles(larger_ledger))
     is_agreeing_item = f"{IS_RECONCILED} AND payment = settlement AND payment[2] IS NOT NULL"
