@@ -60,6 +60,13 @@ class Folder:
             raise OSError(f"cannot create {self.location}/{name}")
         return False
 
+    def move(self, name: str, target: str) -> None:
+        """Move an entry to a path that is still free, absolute or relative to the folder."""
+        source, destination = self._as_path(self._path, name), self._as_path(self._path, target)
+        self._fs.mkdirs(destination.getParent())
+        if self._fs.exists(destination) or not self._fs.rename(source, destination):
+            raise OSError(f"cannot move {source.toString()} to {destination.toString()}")
+
     def new_subfolder(self, name: str) -> str:
         """Make a folder inside this one, which must not exist yet, and return its location."""
         path = self._as_path(self._path, name)

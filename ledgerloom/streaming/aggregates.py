@@ -5,7 +5,7 @@ There is no watermark, because money is never too late to count. Rows with a bad
 The rules are read when a stream starts and must stay the same across restarts; for other rules, use a new store.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,11 +14,10 @@ from ledgerloom.functions.ledger import IS_MATCHED, IS_PAYMENT, IS_RECONCILED, I
 from ledgerloom.functions.money import total
 from ledgerloom.functions.sql import named
 from ledgerloom.model import RESULT_COLUMNS
-from ledgerloom.operators.classify import classify
-from ledgerloom.operators.components import dated, unified_components
+from ledgerloom.operators.components import dated
 from ledgerloom.operators.reconcile import BUCKET_ID, bucket_totals, compare_sides
 from ledgerloom.sources.store import Store
-from ledgerloom.streaming.runner import Landing, start_stream
+from ledgerloom.streaming.runner import Landing, keyed_state_session, start_stream, stream_session
 
 RUNNING_BUCKET_TOTALS = "running_bucket_totals"
 DAILY_BUCKET_TOTALS = "daily_bucket_totals"
@@ -30,18 +29,10 @@ DEFAULT_LATE_AFTER_DAYS = 31
 # State with a row per bucket, day or kind stays small however much data there is, so a few partitions hold it.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
-# State with a row per key outgrows the executors' heaps, so it is kept in RocksDB.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_running_bucket_totals(store: Store, landing: Landing, rules: DataFrame) -> StreamingQuery:
     """Keep ``RUNNING_BUCKET_TOTALS`` equal to the ``bucket_totals`` of all rows so far."""
-    totals = bucket_totals(_ledger(store, landing, rules))
+    totals = bucket_totals(_small_state_ledger(store, landing, rules))
     return _keep_current(store, RUNNING_BUCKET_TOTALS, totals, BUCKET_ID, landing)
 
 
@@ -51,7 +42,7 @@ def start_daily_bucket_totals(
     """Keep ``DAILY_BUCKET_TOTALS`` per transaction day. A late row restates its day, and is also counted as late."""
     is_late = f"datediff(CAST(received_at AS date), txn_date) > {late_after_days}"
     totals = bucket_totals(
-        dated(_ledger(store, landing, rules)),
+        dated(_small_state_ledger(store, landing, rules)),
         by=["txn_date"],
         late_count=f"count_if({is_late})",
         late_amount=total("amount", where=is_late),
@@ -59,17 +50,10 @@ def start_daily_bucket_totals(
     return _keep_current(store, DAILY_BUCKET_TOTALS, totals, ["txn_date", *BUCKET_ID], landing)
 
 
-def start_live_results(
-    store: Store, landing: Landing, rules: DataFrame, state_partitions: int | None = None
-) -> StreamingQuery:
-    """Keep every key's result in ``LIVE_RESULTS``, with when its first side and when its second arrived.
-
-    The first start fixes the number of ``state_partitions`` for good; by default there is one per core.
-    """
-    partitions = state_partitions or store.spark.sparkContext.defaultParallelism
-    settings = {**_LARGE_STATE, "spark.sql.shuffle.partitions": str(partitions)}
+def start_live_results(store: Store, landing: Landing, rules: DataFrame) -> StreamingQuery:
+    """Keep every key's result in ``LIVE_RESULTS``, with when its first side and when its second arrived."""
     keys = compare_sides(
-        _ledger(store, landing, rules),
+        landing.ledger(keyed_state_session(store.spark), rules),
         ["record_ref"],
         first_payment=f"min(IF({IS_PAYMENT}, received_at, NULL))",
         first_settlement=f"min(IF({IS_SETTLEMENT}, received_at, NULL))",
@@ -79,7 +63,7 @@ def start_live_results(
         "least(first_payment, first_settlement) AS opened_at",
         f"IF({IS_RECONCILED}, greatest(first_payment, first_settlement), NULL) AS reconciled_at",
     )
-    return _keep_current(store, LIVE_RESULTS, results, ["record_ref"], landing, settings)
+    return _keep_current(store, LIVE_RESULTS, results, ["record_ref"], landing)
 
 
 def start_rule_alerts(store: Store, landing: Landing, rules: DataFrame) -> StreamingQuery:
@@ -92,7 +76,7 @@ def start_rule_alerts(store: Store, landing: Landing, rules: DataFrame) -> Strea
         last_seen="max(received_at)",
     )
     alerts = (
-        _ledger(store, landing, rules)
+        _small_state_ledger(store, landing, rules)
         .where(f"match_ambiguous OR (NOT {IS_MATCHED} AND amount != 0)")
         .selectExpr("*", "IF(match_ambiguous, 'ambiguous', 'unmatched') AS alert_kind")
         .groupBy(*key)
@@ -101,18 +85,9 @@ def start_rule_alerts(store: Store, landing: Landing, rules: DataFrame) -> Strea
     return _keep_current(store, RULE_ALERTS, alerts, key, landing)
 
 
-def _ledger(store: Store, landing: Landing, rules: DataFrame) -> DataFrame:
-    return classify(unified_components(*landing.staged_rows(store.spark)), rules)
+def _small_state_ledger(store: Store, landing: Landing, rules: DataFrame) -> DataFrame:
+    return landing.ledger(stream_session(store.spark, _SMALL_STATE), rules)
 
 
-def _keep_current(
-    store: Store,
-    table: str,
-    aggregates: DataFrame,
-    key: Sequence[str],
-    landing: Landing,
-    settings: Mapping[str, str] = _SMALL_STATE,
-) -> StreamingQuery:
-    return start_stream(
-        store, table, aggregates, lambda change, batch: change.upsert(table, batch, key), landing.interval, settings
-    )
+def _keep_current(store: Store, table: str, rows: DataFrame, key: Sequence[str], landing: Landing) -> StreamingQuery:
+    return start_stream(store, table, rows, lambda change, batch: change.upsert(table, batch, key), landing.interval)

@@ -4,7 +4,9 @@ A key opens when its first routed component is received. It is overdue once the
 ``received_at`` of any row, has passed its deadline with nothing from the other report by then.
 
 The open keys are a table of the store rather than per-key Python state. That way a batch is summed on the
-map side before anything is grouped by key, and keys fall due without any new row of their own.
+map side before anything is grouped by key, and keys fall due without any new row of their own. Spark's state holds
+only the number of components that each key has ever had, which tells a new key from one that was answered or has
+had its alert. So a batch touches its own keys and the open ones, however long the history.
 """
 
 from pyspark.sql import DataFrame
@@ -20,12 +22,10 @@ from ledgerloom.scale.checkpoints import checkpoint, checkpoint_and_measure
 from ledgerloom.scale.joins import Lookup
 from ledgerloom.scale.tasks import run_together
 from ledgerloom.sources.store import Change, Store
-from ledgerloom.streaming.runner import Landing, start_stream
+from ledgerloom.streaming.runner import Landing, keyed_state_session, start_stream
 
 OVERDUE_KEYS = "overdue_keys"
 OPEN_KEYS = "open_keys"
-# The keys that were answered in time or have had their alert; later rows do not open them again.
-CLOSED_KEYS = "closed_keys"
 
 DEFAULT_DEADLINE_DAYS = 30
 
@@ -42,11 +42,13 @@ def start_overdue_alerts(
     """
     if landing.max_files_per_batch:
         raise ValueError("overdue alerts need both reports in step, so max_files_per_batch must not be set")
-    payments, settlements = landing.staged_rows(store.spark)
+    payments, settlements = landing.staged_rows(keyed_state_session(store.spark))
     routed = classify(unified_components(payments, settlements), rules).where(IS_ROUTED)
     clock_ticks = payments.select("received_at").union(settlements.select("received_at"))
-    events = routed.selectExpr("record_ref", "source_type", "received_at", "amount")
-    events = events.unionByName(clock_ticks, allowMissingColumns=True)
+    # Summed over a batch, a key's running count less one per arrival is the number of its ``earlier`` components.
+    events = routed.selectExpr("record_ref", "source_type", "received_at", "amount", "-1L AS earlier")
+    for more in (routed.groupBy("record_ref").agg(*named(earlier="count(*)")), clock_ticks):
+        events = events.unionByName(more, allowMissingColumns=True)
     return start_stream(
         store, OVERDUE_KEYS, events, lambda change, batch: _advance(change, batch, deadline_days), landing.interval
     )
@@ -57,14 +59,17 @@ def _advance(change: Change, events: DataFrame, deadline_days: int) -> None:
 
     An open key takes part as one arrival of all its money so far, at the time it opened.
     """
+    events = events.selectExpr("*", "false AS is_open")
     if OPEN_KEYS in change:
-        events = events.union(change.read(OPEN_KEYS))
-    summed = events.groupBy("record_ref", "source_type", "received_at").agg(*named(amount=total("amount")))
+        events = events.union(change.read(OPEN_KEYS).selectExpr("*", "0L", "true"))
+    sums = named(amount=total("amount"), earlier="sum(earlier)", is_open="bool_or(is_open)")
+    summed = events.groupBy("record_ref", "source_type", "received_at").agg(*sums)
     summed, measures = checkpoint_and_measure(summed, clock="max(received_at)")
     arrivals = summed.where("record_ref IS NOT NULL")
 
     deadline = f"opened_at + INTERVAL {deadline_days} DAYS"
-    openings = Lookup(arrivals.groupBy("record_ref").agg(*named(opened_at="min(received_at)")), ["record_ref"])
+    history = named(opened_at="min(received_at)", is_due="bool_or(is_open) OR sum(earlier) = 0")
+    openings = Lookup(arrivals.groupBy("record_ref").agg(*history).where("is_due"), ["record_ref"])
     in_time = openings.join(arrivals, "inner", spread_by=["received_at"]).where(f"received_at <= {deadline}")
     keys = in_time.groupBy("record_ref", "opened_at").agg(
         *named(
@@ -73,9 +78,6 @@ def _advance(change: Change, events: DataFrame, deadline_days: int) -> None:
             is_answered=f"bool_or({IS_PAYMENT}) AND bool_or(NOT {IS_PAYMENT})",
         )
     )
-    if CLOSED_KEYS in change:
-        closed_before = openings.join(change.read(CLOSED_KEYS), "left_semi", spread_by=["record_ref"])
-        keys = keys.join(closed_before, "record_ref", "left_anti")
     keys = checkpoint(keys.selectExpr("*", f"{deadline} < {timestamp_literal(measures['clock'])} AS is_past"))
 
     unanswered = keys.where("NOT is_answered")
@@ -83,5 +85,4 @@ def _advance(change: Change, events: DataFrame, deadline_days: int) -> None:
         change.store.spark,
         lambda: change.append(OVERDUE_KEYS, unanswered.where("is_past").selectExpr(*_ALERT_COLUMNS)),
         lambda: change.replace(OPEN_KEYS, unanswered.where("NOT is_past").selectExpr(*_ALERT_COLUMNS)),
-        lambda: change.append(CLOSED_KEYS, keys.where("is_answered OR is_past").select("record_ref")),
     )

@@ -1,18 +1,21 @@
 """What all streams share: landing folders as sources, and a store as an exactly-once sink."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from ledgerloom.operators.classify import classify
+from ledgerloom.operators.components import unified_components
 from ledgerloom.sources.formats import PAYMENTS, SETTLEMENTS
 from ledgerloom.sources.store import Change, Store
 
 # By default Spark ignores a file a week older than the newest it has seen, and reports can be later than that.
 _MAX_FILE_AGE = "36500d"
 
+STATE_PARTITIONS_SETTING = "spark.ledgerloom.statePartitions"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -33,26 +36,49 @@ class Landing:
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch) if self.max_files_per_batch else reader
 
     def staged_rows(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        """The folders as streams of staged payment and settlement rows, from Parquet files."""
+        """The folders as streams of staged payment and settlement rows, from Parquet files at any depth."""
+        reader = self.reader(spark, "parquet").option("recursiveFileLookup", "true")
         return (
-            self.reader(spark, "parquet").schema(PAYMENTS.staged_schema).load(self.payments_dir),
-            self.reader(spark, "parquet").schema(SETTLEMENTS.staged_schema).load(self.settlements_dir),
+            reader.schema(PAYMENTS.staged_schema).load(self.payments_dir),
+            reader.schema(SETTLEMENTS.staged_schema).load(self.settlements_dir),
         )
 
+    def ledger(self, spark: SparkSession, rules: DataFrame) -> DataFrame:
+        """The stream of all components of the ``staged_rows``, classified."""
+        return classify(unified_components(*self.staged_rows(spark)), rules)
+
+
+def stream_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session for one stream, whose settings then touch no other job."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
+def keyed_state_session(spark: SparkSession) -> SparkSession:
+    """A ``stream_session`` for state with a row per key, which outgrows the heap and so is kept in RocksDB.
+
+    A stream's first start fixes ``spark.ledgerloom.statePartitions`` for good; by default there is one per core.
+    """
+    partitions = spark.conf.get(STATE_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    settings = {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.streaming.stateStore.providerClass": provider,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    return stream_session(spark, settings)
+
 
 def start_stream(
-    store: Store,
-    name: str,
-    rows: DataFrame,
-    apply_batch: Callable[[Change, DataFrame], object],
-    interval: str | None,
-    settings: Mapping[str, str] | None = None,
+    store: Store, name: str, rows: DataFrame, apply_batch: Callable[[Change, DataFrame], object], interval: str | None
 ) -> StreamingQuery:
     """Apply each batch of new or updated rows to the store, exactly once.
 
     The batch's number is committed together with its writes. If the job stops after that commit but before
     Spark's own, the batch comes again and is not applied a second time. The stream's checkpoint lies inside
-    the store, so the two cannot be separated. ``settings`` are Spark settings for this stream only.
+    the store, so the two cannot be separated.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -65,21 +91,4 @@ def start_stream(
 
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _session_settings(store.spark, settings or {}):
-        return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need to hold only that long."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
