@@ -4,12 +4,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.ledger import IS_RECONCILED, SIDE_AMOUNTS, SIDE_COUNTS, SUMMED_SIDES
+from ledgerloom.functions.ledger import (
+    IS_PAYMENT,
+    IS_RECONCILED,
+    IS_SETTLEMENT,
+    SIDE_AMOUNTS,
+    SIDE_COUNTS,
+    SUMMED_SIDES,
+)
 from ledgerloom.functions.money import as_total, or_zero, total
 from ledgerloom.functions.sql import aliased, evaluated_once, literal, literals, named, struct
 from ledgerloom.functions.templates import PLACEHOLDER_COLUMNS, fill_fixed_template
 from ledgerloom.functions.text import or_empty
-from ledgerloom.model import ROW_ID, STATUSES
+from ledgerloom.model import COMPONENT_ID, ROW_ID, STATUSES
 from ledgerloom.operators.classify import (
     FITS,
     KEY_VALUES,
@@ -23,6 +30,7 @@ from ledgerloom.operators.classify import (
 )
 from ledgerloom.operators.patches import patch_outcomes, rule_versions
 from ledgerloom.operators.reconcile import compare_sides, with_verdict
+from ledgerloom.operators.statement import SLICE_AMOUNT, line_slices
 from ledgerloom.scale.checkpoints import checkpoint
 from ledgerloom.scale.joins import Lookup
 
@@ -36,29 +44,37 @@ ITEM_TEMPLATE_CANDIDATES = (
 )
 
 
-def statement_diff(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Two runs' summary statements, line by line, with the change of each side."""
-    sides = ("payments", "settlements")
-    both = before.alias("b").join(after.alias("a"), "line_no")
-    columns = (
-        column
-        for side in sides
-        for column in (
-            f"b.{side} AS {side}_before",
-            f"a.{side} AS {side}_after",
-            f"{as_total(f'a.{side} - b.{side}')} AS {side}_change",
-        )
-    )
-    is_changed = " OR ".join(f"a.{side} != b.{side}" for side in sides)
-    return both.selectExpr("line_no", "b.line_label", *columns, f"{is_changed} AS is_changed")
+def before_and_after(ledger: DataFrame, new_rules: DataFrame) -> DataFrame:
+    """Each non-zero component twice, from one pass: with its key and bucket as they are, and ``is_after`` new rules."""
+    before = aliased(key_before=evaluated_once("record_ref"), bucket_before="summary_field")
+    both = "stack(2, false, key_before, bucket_before, true, record_ref, summary_field)"
+    reclassified = classify(ledger.where("amount != 0").selectExpr("*", *before), new_rules)
+    return reclassified.selectExpr("source_type", "amount", f"{both} AS (is_after, record_ref, summary_field)")
+
+
+def side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The same table of two runs in one, told apart by ``is_after``."""
+    return before.selectExpr("*", "false AS is_after").unionByName(after.selectExpr("*", "true AS is_after"))
+
 
+def statement_diff(totals: DataFrame, layout: DataFrame) -> DataFrame:
+    """The statements of two runs' bucket totals (``is_after``), line by line, with the change of each side."""
+    sums, columns = {}, []
+    for side, is_side in (("payments", IS_PAYMENT), ("settlements", IS_SETTLEMENT)):
+        sums[f"{side}_before"] = total(SLICE_AMOUNT, where=f"{is_side} AND NOT is_after")
+        sums[f"{side}_after"] = total(SLICE_AMOUNT, where=f"{is_side} AND is_after")
+        columns += f"{side}_before", f"{side}_after", f"{as_total(f'{side}_after - {side}_before')} AS {side}_change"
+    lines = line_slices(layout).join(totals, "summary_field", "left").groupBy("line_no", "line_label")
+    compared = lines.agg(*named(**sums)).selectExpr("line_no", "line_label", *columns)
+    return compared.selectExpr("*", "payments_change != 0 OR settlements_change != 0 AS is_changed")
 
-def result_diff(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The keys whose result one run added, removed or changed compared with another."""
+
+def result_diff(results: DataFrame) -> DataFrame:
+    """The keys that were added, removed or changed between the results of two runs (``is_after``)."""
     result = struct("status", *SIDE_AMOUNTS, *SIDE_COUNTS)
     return (
-        before.selectExpr("record_ref", f"{result} AS b")
-        .join(after.selectExpr("record_ref", f"{result} AS a"), "record_ref", "full")
+        results.groupBy("record_ref")
+        .agg(*named(b=f"max({result}) FILTER (WHERE NOT is_after)", a=f"max({result}) FILTER (WHERE is_after)"))
         .where("a IS DISTINCT FROM b")
         .selectExpr(
             "record_ref",
@@ -70,6 +86,28 @@ def result_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def money_movements(ledgers: DataFrame) -> DataFrame:
+    """Every source, key and bucket whose components differ between two ledgers (``is_after``), with the reasons.
+
+    Money is added or removed if only one ledger has its component, and moved if both have it in different places.
+    """
+    place = "struct(record_ref, summary_field)"
+    places = named(b=f"max({place}) FILTER (WHERE NOT is_after)", a=f"max({place}) FILTER (WHERE is_after)")
+    components = ledgers.where("amount != 0").groupBy(*COMPONENT_ID, "amount").agg(*places)
+    seen = components.selectExpr("source_type", "amount", "stack(2, false, b, a, true, a, b) AS (is_after, own, other)")
+    sums = named(
+        amount_before=total("amount", where="NOT is_after"),
+        added_amount=total("amount", where="is_after AND other IS NULL"),
+        removed_amount=total("amount", where="NOT is_after AND other IS NULL"),
+        moved_in=total("amount", where="is_after AND other != own"),
+        moved_out=total("amount", where="NOT is_after AND other != own"),
+        amount_after=total("amount", where="is_after"),
+        is_changed="bool_or(other IS DISTINCT FROM own)",
+    )
+    routed = seen.where("own.summary_field IS NOT NULL").groupBy("source_type", "own.record_ref", "own.summary_field")
+    return routed.agg(*sums).where("is_changed").drop("is_changed")
+
+
 def rule_edition_migration(ledger: DataFrame, new_rules: DataFrame) -> DataFrame:
     """The money that would change its bucket or key under other rules, by bucket before and after ('' for none)."""
     before = aliased(key_before=evaluated_once("record_ref"), bucket_before="summary_field")

@@ -10,14 +10,20 @@ from ledgerloom.sources.reports import is_kept, named_cells, read_records
 
 
 def validate_report_files(
-    spark: SparkSession, payments_path: str, settlements_path: str, formats: ReportFormats = FORMATS
+    spark: SparkSession,
+    payments_path: str,
+    settlements_path: str,
+    formats: ReportFormats = FORMATS,
+    delivered: DataFrame | None = None,
 ) -> DataFrame:
     """A verdict on every file: 'ok', 'no_header', or 'bad_amount' with the first cell that a strict run fails at.
 
     Short rows are counted, but they and unreadable dates fail nothing. No file affects the check of another.
+    Scans skip empty files, so the names come from a table of the ``delivered`` files (``source_type``,
+    ``source_file``) if there is one, and otherwise from Spark's listing of the folders.
     """
-    payments = _validate(spark, payments_path, formats.payments)
-    return payments.union(_validate(spark, settlements_path, formats.settlements))
+    payments = _validate(spark, payments_path, formats.payments, delivered)
+    return payments.union(_validate(spark, settlements_path, formats.settlements, delivered))
 
 
 def payload_fields(rows: DataFrame, report: ReportFormat) -> DataFrame:
@@ -37,7 +43,9 @@ def payload_fields(rows: DataFrame, report: ReportFormat) -> DataFrame:
     )
 
 
-def _validate(spark: SparkSession, path: str, report: ReportFormat) -> DataFrame:
+def _validate(spark: SparkSession, path: str, report: ReportFormat, delivered: DataFrame | None) -> DataFrame:
+    is_own = f"source_type = {literal(report.source_type)}"
+    names = list_files(spark, path) if delivered is None else delivered.where(is_own).select("source_file")
     cells = named_cells(report)
     records = read_records(spark, path, report).selectExpr(
         "source_file",
@@ -54,14 +62,10 @@ def _validate(spark: SparkSession, path: str, report: ReportFormat) -> DataFrame
     )
     inspected = records.selectExpr("*", f"IF(is_kept, {bad_cells(report)}, NULL) AS bad")
     verdict = "CASE WHEN data_rows IS NULL THEN 'no_header' WHEN bad_amounts > 0 THEN 'bad_amount' ELSE 'ok' END"
-    return (
-        list_files(spark, path)
-        .join(inspected.groupBy("source_file").agg(*findings), "source_file", "left")
-        .selectExpr(
-            "source_file",
-            *aliased(source_type=literal(report.source_type), verdict=verdict),
-            *(f"coalesce({count}, 0) AS {count}" for count in ("data_rows", "short_rows", "bad_amounts")),
-            "first_bad.source_line AS first_bad_line",
-            "first_bad.field_name AS first_bad_field",
-        )
+    return names.join(inspected.groupBy("source_file").agg(*findings), "source_file", "left").selectExpr(
+        "source_file",
+        *aliased(source_type=literal(report.source_type), verdict=verdict),
+        *(f"coalesce({count}, 0) AS {count}" for count in ("data_rows", "short_rows", "bad_amounts")),
+        "first_bad.source_line AS first_bad_line",
+        "first_bad.field_name AS first_bad_field",
     )

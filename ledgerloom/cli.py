@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.audits.files import validate_report_files
 from ledgerloom.operators.cleaning import BadAmountError
-from ledgerloom.plans import analyses, incremental, ingest, publish, rules, workflows
+from ledgerloom.plans import analyses, incremental, ingest, inquiries, publish, rules, workflows
 from ledgerloom.session import build_session
 from ledgerloom.sources.formats import PAYMENTS, SETTLEMENTS, ReportFormats
-from ledgerloom.sources.reports import scan_reports
 from ledgerloom.sources.rule_files import RuleFileError
 from ledgerloom.sources.store import MissingTableError, Store
 from ledgerloom.sources.tables import LAYOUT_SCHEMA, PATCH_SCHEMA
@@ -22,6 +21,7 @@ FILE_VERDICTS = "file_verdicts"
 
 _PATH_OPTIONS = {
     "store": "folder of the stored tables; created if absent",
+    "earlier-store": "folder of the stored tables to compare with",
     "payment-rules": "CSV file of payment rules",
     "settlement-rules": "CSV file of settlement rules",
     "payments": "payments report file, or folder of them",
@@ -53,7 +53,7 @@ def _load_rules(spark: SparkSession, options: argparse.Namespace) -> None:
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish a verdict on each report file, without loading any."""
     verdicts = validate_report_files(spark, options.payments, options.settlements, _formats(options))
-    _log_counts(publish.export_table(FILE_VERDICTS, verdicts, options.output).read(FILE_VERDICTS), "verdict")
+    _log_counts(publish.export_tables(spark, {FILE_VERDICTS: verdicts}, options.output).read(FILE_VERDICTS), "verdict")
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -64,9 +64,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add report files to the stored tables."""
-    formats = _formats(options)
-    payments = scan_reports(spark, options.payments, formats.payments)
-    settlements = scan_reports(spark, options.settlements, formats.settlements)
+    payments, settlements = ingest.stage_report_files(spark, options.payments, options.settlements, _formats(options))
     changed = incremental.merge_delivery(Store(spark, options.store), payments, settlements, options.strict)
     _log_counts(changed, "merge_action")
 
@@ -102,7 +100,26 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish one analysis of the stored tables."""
     layout = _read_table(spark, options.layout, LAYOUT_SCHEMA) if options.layout else None
     findings = analyses.analyse(Store(spark, options.store), options.name, layout)
-    publish.export_table(options.name, findings, options.output)
+    publish.export_tables(spark, {options.name: findings}, options.output)
+
+
+def _trace(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the source rows behind the statement, or behind some of its lines or keys."""
+    layout = _read_table(spark, options.layout, LAYOUT_SCHEMA)
+    traced = inquiries.trace(Store(spark, options.store), layout, options.line, options.key, _formats(options))
+    publish.export_tables(spark, traced._asdict(), options.output)
+
+
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish what changed since an earlier store, and why."""
+    stores = Store(spark, options.earlier_store), Store(spark, options.store)
+    comparison = inquiries.compare_stored_runs(*stores, _read_table(spark, options.layout, LAYOUT_SCHEMA))
+    publish.export_tables(spark, comparison._asdict(), options.output)
+
+
+def _close(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the open items of every month's close."""
+    _log_counts(inquiries.close_months(Store(spark, options.store)), "movement")
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -149,7 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     ]
     for loader in loaders:
         loader.add_argument("--lenient", dest="strict", action="store_false", help="set rows with bad amounts aside")
-    for reader in [*loaders, add("validate", _validate, *reports, "output")]:
+    tracer = add("trace", _trace, "store", "layout", "output")
+    tracer.add_argument("--line", action="append", default=[], type=int, help="number of a statement line")
+    tracer.add_argument("--key", action="append", default=[], help="a record_ref")
+    for reader in [*loaders, tracer, add("validate", _validate, *reports, "output")]:
         for option in ("--payment-header", "--settlement-header"):
             reader.add_argument(option, action="append", default=[], metavar="COLUMN=NAME", help="name in the files")
     add("load-rules", _load_rules, "store", *rule_files)
@@ -157,6 +177,8 @@ def _parser() -> argparse.ArgumentParser:
     add("reclassify", _reclassify, "store")
     add("retract", _retract, "store")
     add("report", _report, "store", "layout", "output")
+    add("compare", _compare, "earlier-store", "store", "layout", "output")
+    add("close", _close, "store")
     add("dump", _dump, "store", "output")
     add("compact", _compact, "store").add_argument("tables", nargs="*", metavar="TABLE")
     analysis = add("analyse", _analyse, "store", "output")

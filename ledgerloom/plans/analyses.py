@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.audits import changes, feeds, open_items, routing, rules, variances
+from ledgerloom.audits import changes, feeds, open_items, periods, routing, rules, variances
 from ledgerloom.learning import buckets, crosswalk, reroutes
 from ledgerloom.matching import clusters, scoring, second_pass, splits
 from ledgerloom.operators import listing, reconcile, statement
@@ -35,6 +35,7 @@ _INPUTS = {
     open_items.open_item_aging: [LEDGER],
     open_items.order_reconciliation: [LEDGER],
     open_items.statement_variance_bridge: [LEDGER, _LAYOUT],
+    periods.settlement_rollforward: [LEDGER],
     second_pass.second_pass_matching: [LEDGER],
     splits.split_amount_matching: [LEDGER],
     scoring.score_leftover_matches: [LEDGER],

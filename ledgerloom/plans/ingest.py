@@ -8,7 +8,7 @@ the row is set aside and listed in the table of bad amounts.
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.classify import classify
 from ledgerloom.operators.cleaning import bad_amounts, file_counts, report_bad_amounts, row_census
@@ -23,6 +23,7 @@ from ledgerloom.plans.tables import (
     LEDGER_RULES,
     RESULTS,
     RULES,
+    WITHDRAWN_FILES,
 )
 from ledgerloom.scale.checkpoints import checkpoint
 from ledgerloom.scale.tasks import run_together
@@ -50,20 +51,30 @@ class RunCounts:
 def ingest_report_files(
     store: Store, payments_path: str, settlements_path: str, strict: bool = True, formats: ReportFormats = FORMATS
 ) -> RunCounts:
-    """``build_ledger`` from raw files. Each path is one report file or a folder of them."""
-    payments = scan_reports(store.spark, payments_path, formats.payments)
-    settlements = scan_reports(store.spark, settlements_path, formats.settlements)
+    """``build_ledger`` from raw files, which are parsed once. Each path is one report file or a folder of them."""
+    payments, settlements = stage_report_files(store.spark, payments_path, settlements_path, formats)
     build_ledger(store, payments, settlements, strict)
     counts = run_counts(store)
     logger.info("ingested %s", counts)
     return counts
 
 
+def stage_report_files(
+    spark: SparkSession, payments_path: str, settlements_path: str, formats: ReportFormats = FORMATS
+) -> list[DataFrame]:
+    """The staged payment and settlement rows of raw files, stored so that further passes need not parse them."""
+    return run_together(
+        spark,
+        lambda: checkpoint(scan_reports(spark, payments_path, formats.payments)),
+        lambda: checkpoint(scan_reports(spark, settlements_path, formats.settlements)),
+    )
+
+
 def build_ledger(store: Store, payments: DataFrame, settlements: DataFrame, strict: bool = True) -> None:
     """Replace ledger, bucket totals, ambiguity log and results from staged rows, under the stored rules."""
     with store.change() as change:
         change.copy(RULES, LEDGER_RULES)
-        change.drop(LEDGER, FILES, BAD_AMOUNTS)
+        change.drop(LEDGER, FILES, BAD_AMOUNTS, WITHDRAWN_FILES)
         _replace_derived_tables(change, append_rows(change, payments, settlements, strict))
 
 
@@ -116,7 +127,7 @@ def _replace_derived_tables(change: Change, ledger: DataFrame) -> None:
     """Each reads only its few columns of the written ledger; only the results shuffle in proportion to it."""
     run_together(
         change.store.spark,
-        lambda: change.replace(RESULTS, reconcile(ledger)),
+        lambda: change.replace(RESULTS, reconcile(ledger).sortWithinPartitions("record_ref")),
         lambda: change.replace(BUCKET_TOTALS, bucket_totals(ledger)),
         lambda: change.replace(AMBIGUITY_LOG, ambiguity_log(ledger, change.read(LEDGER_RULES))),
     )

@@ -1,12 +1,12 @@
 """Publishing CSV output from the stored tables: the report, and a dump for auditors.
 
-An output folder is itself a store, so all its datasets come from one run, and publishing again replaces
-them together. ``Snapshot.folders`` tells where the current CSV files are.
+Each dataset lands in ``<output_dir>/<name>``, in place of any earlier one.
 """
 
-import logging
+from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.audits.evidence import DEFAULT_SAMPLE_RATE, audit_sample
 from ledgerloom.model import LEDGER_COLUMNS
@@ -14,9 +14,8 @@ from ledgerloom.operators.listing import consolidated_listing, in_report_order
 from ledgerloom.operators.statement import summary_statement
 from ledgerloom.plans.tables import AMBIGUITY_LOG, BUCKET_TOTALS, LEDGER, LEDGER_RULES, RESULTS, RULES
 from ledgerloom.scale.tasks import run_together
-from ledgerloom.sources.store import CSV, Snapshot, Store
-
-logger = logging.getLogger(__name__)
+from ledgerloom.sources.published import Publication
+from ledgerloom.sources.store import Store
 
 STATEMENT = "summary_statement"
 LISTING = "consolidated_listing"
@@ -24,53 +23,37 @@ LEDGER_SAMPLE = "ledger_sample"
 DIFFERING_KEYS = "differing_keys"
 
 
-def export_report(store: Store, layout: DataFrame, output_dir: str) -> Snapshot:
+def export_report(store: Store, layout: DataFrame, output_dir: str) -> Publication:
     """Publish the statement in line order and the listing in report order, and return the published report.
 
     The listing is written by many tasks; read in the order of their names, its files are in report order.
     """
-    tables, report = store.snapshot(), Store(store.spark, output_dir, CSV)
-    with report.change() as change:
-
-        def write_statement() -> None:
-            statement = summary_statement(tables.read(BUCKET_TOTALS), layout)
-            change.replace(STATEMENT, statement.repartition(1).sortWithinPartitions("line_no"))
-
-        def write_listing() -> None:
-            listing = in_report_order(consolidated_listing(tables.read(LEDGER)))
-            change.replace(LISTING, listing, options={"quoteAll": "true"})
-
-        run_together(store.spark, write_listing, write_statement)
-    return _announced(report)
-
-
-def export_audit_dump(store: Store, output_dir: str, sample_rate: float = DEFAULT_SAMPLE_RATE) -> Snapshot:
+    tables, report = store.snapshot(), Publication(store.spark, output_dir)
+    statement = summary_statement(tables.read(BUCKET_TOTALS), layout)
+    with report.new_edition() as write:
+        run_together(
+            store.spark,
+            lambda: write(LISTING, in_report_order(consolidated_listing(tables.read(LEDGER))), quoteAll="true"),
+            lambda: write(STATEMENT, statement.repartition(1).sortWithinPartitions("line_no")),
+        )
+    return report
+
+
+def export_audit_dump(store: Store, output_dir: str, sample_rate: float = DEFAULT_SAMPLE_RATE) -> Publication:
     """Publish rules, totals, ambiguity log and results in full, and an ``audit_sample`` of the ledger."""
-    tables, dump = store.snapshot(), Store(store.spark, output_dir, CSV)
-    with dump.change() as change:
-
-        def write_sample() -> None:
-            sample = audit_sample(tables.read(LEDGER), tables.read(RESULTS), sample_rate)
-            change.replace(LEDGER_SAMPLE, sample.selectExpr("reason", *LEDGER_COLUMNS, "raw_payload"))
-
-        def write_whole_tables() -> None:
-            change.replace(RULES, tables.read(LEDGER_RULES))
-            for name in (BUCKET_TOTALS, AMBIGUITY_LOG, RESULTS):
-                change.replace(name, tables.read(name))
-
-        run_together(store.spark, write_sample, write_whole_tables)
-    return _announced(dump)
-
-
-def export_table(name: str, rows: DataFrame, output_dir: str) -> Snapshot:
-    """Publish any table, beside those that the folder already has under other names."""
-    output = Store(rows.sparkSession, output_dir, CSV)
-    output.replace(name, rows)
-    return _announced(output)
-
-
-def _announced(output: Store) -> Snapshot:
-    published = output.snapshot()
-    for name in sorted(published.tables):
-        logger.info("published %s to %s", name, ", ".join(published.folders(name)))
-    return published
+    tables = store.snapshot()
+    sample = audit_sample(tables.read(LEDGER), tables.read(RESULTS), sample_rate)
+    datasets = {
+        LEDGER_SAMPLE: sample.selectExpr("reason", *LEDGER_COLUMNS, "raw_payload"),
+        RULES: tables.read(LEDGER_RULES),
+        **{name: tables.read(name) for name in (BUCKET_TOTALS, AMBIGUITY_LOG, RESULTS)},
+    }
+    return export_tables(store.spark, datasets, output_dir)
+
+
+def export_tables(spark: SparkSession, datasets: Mapping[str, DataFrame], output_dir: str) -> Publication:
+    """Publish any tables, beside those that the folder already has under other names."""
+    output = Publication(spark, output_dir)
+    with output.new_edition() as write:
+        run_together(spark, *(partial(write, name, rows) for name, rows in datasets.items()))
+    return output

@@ -7,7 +7,11 @@ LEDGER_RULES = "ledger_rules"
 LEDGER = "ledger"
 FILES = "files"
 BAD_AMOUNTS = "bad_amounts"
+# The files that were retracted. A merge passes over them if they are offered again.
+WITHDRAWN_FILES = "withdrawn_files"
 
 BUCKET_TOTALS = "bucket_totals"
 AMBIGUITY_LOG = "ambiguity_log"
 RESULTS = "results"
+
+MONTH_CLOSES = "month_closes"

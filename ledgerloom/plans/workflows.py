@@ -6,7 +6,8 @@ from ledgerloom.plans.ingest import ingest_report_files, reclassify
 from ledgerloom.plans.publish import export_report
 from ledgerloom.plans.rules import load_rule_files, patch_stored_rules
 from ledgerloom.sources.formats import FORMATS, ReportFormats
-from ledgerloom.sources.store import Snapshot, Store
+from ledgerloom.sources.published import Publication
+from ledgerloom.sources.store import Store
 
 
 def run_full_reconciliation(
@@ -20,7 +21,7 @@ def run_full_reconciliation(
     output_dir: str,
     strict: bool = True,
     formats: ReportFormats = FORMATS,
-) -> Snapshot:
+) -> Publication:
     """Load the rule files, ingest the report files and publish the report, which is returned.
 
     The store may be empty. Every stage replaces what it wrote before, so after a stop just run it again.
@@ -32,7 +33,7 @@ def run_full_reconciliation(
 
 def patch_and_reclassify(
     store: Store, patches: DataFrame, layout: DataFrame, before_dir: str, after_dir: str
-) -> tuple[Snapshot, Snapshot]:
+) -> tuple[Publication, Publication]:
     """Fix the stored rules and reclassify all stored data. Returns the reports from before and after."""
     before = export_report(store, layout, before_dir)
     patch_stored_rules(store, patches)

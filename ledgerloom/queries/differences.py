@@ -4,10 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.audits import evidence, open_items, variances
+from ledgerloom.audits import evidence, open_items, periods, variances
 from ledgerloom.learning import delays
 from ledgerloom.matching import clusters, scoring, second_pass, splits
-from ledgerloom.plans.publish import DIFFERING_KEYS, export_table
+from ledgerloom.operators.classify import classify
+from ledgerloom.operators.components import unified_components
+from ledgerloom.plans.publish import DIFFERING_KEYS, export_tables
 from ledgerloom.queries.inputs import Inputs
 from ledgerloom.scale.checkpoints import checkpoint
 
@@ -18,7 +20,8 @@ def amount_tie_out(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Whether the reconciled keys agree in amount. Those that do not are published as CSV to ``output_dir``."""
     inputs = Inputs(spark, data_dir)
     results = checkpoint(inputs.results)
-    export_table(DIFFERING_KEYS, variances.differing_keys(results), output_dir or inputs.new_folder("tie-out"))
+    exceptions = {DIFFERING_KEYS: variances.differing_keys(results)}
+    export_tables(spark, exceptions, output_dir or inputs.new_folder("tie-out"))
     return variances.amount_tie_out(results)
 
 
@@ -128,3 +131,9 @@ def split_amount_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_leftover_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three likeliest partners of each one-sided key, with the fields in which they agree."""
     return scoring.score_leftover_matches(Inputs(spark, data_dir).ledger)
+
+
+def settlement_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's holdback and balance from one settlement to the next, with what does not follow on."""
+    inputs = Inputs(spark, data_dir)
+    return periods.settlement_rollforward(classify(unified_components(*inputs.current_rows), inputs.rules))

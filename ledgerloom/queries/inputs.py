@@ -4,13 +4,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.audits.repeats import superseded_files
+from ledgerloom.functions.sql import literal
+from ledgerloom.model import SOURCES
 from ledgerloom.operators.classify import classify
-from ledgerloom.operators.components import unified_components
+from ledgerloom.operators.components import payment_components, settlement_components, unified_components
 from ledgerloom.operators.patches import patch_rules
 from ledgerloom.operators.reconcile import reconcile
 from ledgerloom.plans.ingest import build_ledger
 from ledgerloom.plans.rules import store_rules
 from ledgerloom.scale.checkpoints import scratch_folder
+from ledgerloom.scale.joins import Lookup
 from ledgerloom.sources.files import unpack_archive
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import StagedTables
@@ -30,9 +34,28 @@ class Inputs(StagedTables):
         return classify(self.components, self.rules)
 
     @cached_property
-    def patched_ledger(self) -> DataFrame:
-        """The ledger under the rules as the patches leave them."""
-        return classify(self.components, patch_rules(self.rules, self.patches))
+    def payment_ledger(self) -> DataFrame:
+        """The payment side of the ledger, for which the other report's tables need not exist."""
+        return classify(payment_components(self.payments), self.payment_rules)
+
+    @cached_property
+    def settlement_ledger(self) -> DataFrame:
+        """The settlement side of the ledger, for which the other report's tables need not exist."""
+        return classify(settlement_components(self.settlements), self.settlement_rules)
+
+    @cached_property
+    def patched_rules(self) -> DataFrame:
+        """The rules as the patches leave them."""
+        return patch_rules(self.rules, self.patches)
+
+    @cached_property
+    def current_rows(self) -> list[DataFrame]:
+        """The payment rows and the settlement rows, without those of files that were resent."""
+        current = []
+        for source, rows in zip(SOURCES, (self.payments, self.settlements), strict=True):
+            resent = superseded_files(rows.selectExpr(f"{literal(source)} AS source_type", "source_file"))
+            current.append(Lookup(resent, ["source_file"]).join(rows, "left_anti", spread_by=["source_line"]))
+        return current
 
     @cached_property
     def results(self) -> DataFrame:

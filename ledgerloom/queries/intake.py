@@ -24,7 +24,8 @@ def scan_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each raw file, with the line and field at which a strict run would fail."""
-    return files.validate_report_files(spark, *Inputs(spark, data_dir).report_folders())
+    inputs = Inputs(spark, data_dir)
+    return files.validate_report_files(spark, *inputs.report_folders(), delivered=inputs.report_files)
 
 
 def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def row_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
 def control_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each settlement's declared total against its lines and its statement."""
     inputs = Inputs(spark, data_dir)
-    return feeds.control_total(inputs.settlements, inputs.ledger, inputs.layout)
+    return feeds.control_total(inputs.settlements, inputs.settlement_ledger, inputs.layout)
 
 
 def implied_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.audits.evidence import compare_runs
 from ledgerloom.functions.sql import timestamp_literal
 from ledgerloom.model import COMPONENT_ID, LEDGER_COLUMNS
-from ledgerloom.plans import incremental, ingest, publish, rules, workflows
+from ledgerloom.plans import incremental, ingest, inquiries, publish, rules, workflows
 from ledgerloom.plans.tables import BUCKET_TOTALS, LEDGER, RESULTS, RULES
 from ledgerloom.queries.inputs import Inputs
 from ledgerloom.scale.tasks import run_together
@@ -97,6 +97,42 @@ def retract_superseded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.retract_superseded_files(Inputs(spark, data_dir).store_with_ledger())
 
 
+def compare_stored_runs(
+    spark: SparkSession, data_dir: str, since: datetime = DEFAULT_DELIVERY_START, output_dir: str | None = None
+) -> DataFrame:
+    """How money came, went and moved once the rows received ``since``, the resends and the patches were applied.
+
+    The statement before and after and the results that differ are published as CSV to ``output_dir``.
+    """
+    inputs = Inputs(spark, data_dir)
+    before, after = inputs.store_with_rules(), inputs.empty_store()
+    rules.store_rules(after, inputs.patched_rules)
+    is_earlier = f"received_at < {timestamp_literal(since)}"
+    earlier = inputs.payments.where(is_earlier), inputs.settlements.where(is_earlier)
+    run_together(
+        spark,
+        lambda: ingest.build_ledger(before, *earlier, strict=False),
+        lambda: ingest.build_ledger(after, *inputs.current_rows, strict=False),
+    )
+    comparison = inquiries.compare_stored_runs(before, after, inputs.layout)
+    side_outputs = {"statement_diff": comparison.statement_diff, "result_diff": comparison.result_diff}
+    publish.export_tables(spark, side_outputs, output_dir or inputs.new_folder("comparison"))
+    return comparison.money_movements
+
+
+def trace_statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of a stored run's statement, followed down to its keys and source rows."""
+    inputs = Inputs(spark, data_dir)
+    return inquiries.trace(inputs.store_with_ledger(), inputs.layout).line_trace
+
+
+def month_end_open_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored close of each month: the keys that are new, carried, cleared or reopened at it."""
+    inputs = Inputs(spark, data_dir)
+    arrivals = inputs.payments.select("received_at").union(inputs.settlements.select("received_at"))
+    return inquiries.close_months(inputs.store_with_ledger(), arrivals)
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger rows of a published audit dump: all that lie behind a finding, and 0.7% of the others."""
     inputs = Inputs(spark, data_dir)

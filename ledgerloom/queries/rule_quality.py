@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.audits import changes, routing, rules
 from ledgerloom.learning import buckets, crosswalk, reroutes
-from ledgerloom.operators.reconcile import bucket_totals, reconcile
-from ledgerloom.operators.statement import summary_statement
+from ledgerloom.operators.reconcile import bucket_totals, compare_sides
 from ledgerloom.queries.inputs import Inputs
 from ledgerloom.sources.rule_files import read_rule_files
 
 
 def routing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payment type, whether all the money of the total column reaches a bucket."""
-    return routing.routing_coverage(Inputs(spark, data_dir).ledger)
+    return routing.routing_coverage(Inputs(spark, data_dir).payment_ledger)
 
 
 def unmatched_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def catch_all_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_counted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment rows whose total is routed as well as its parts."""
-    return routing.double_counted_totals(Inputs(spark, data_dir).ledger)
+    return routing.double_counted_totals(Inputs(spark, data_dir).payment_ledger)
 
 
 def layout_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +74,15 @@ def dead_rule_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 def statement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement before and after the rule patches."""
     inputs = Inputs(spark, data_dir)
-    before = summary_statement(bucket_totals(inputs.ledger), inputs.layout)
-    return changes.statement_diff(before, summary_statement(bucket_totals(inputs.patched_ledger), inputs.layout))
+    totals = bucket_totals(changes.before_and_after(inputs.ledger, inputs.patched_rules), by=["is_after"])
+    return changes.statement_diff(totals, inputs.layout)
 
 
 def result_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results that the rule patches add, remove or change."""
     inputs = Inputs(spark, data_dir)
-    return changes.result_diff(inputs.results, reconcile(inputs.patched_ledger))
+    both_runs = changes.before_and_after(inputs.ledger, inputs.patched_rules)
+    return changes.result_diff(compare_sides(both_runs, ["record_ref", "is_after"]))
 
 
 def patch_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,3 @@
-WITH raw_rows AS (
-    SELECT 'payment' AS source_type, source_file, source_line,
-           [*COLUMNS(* EXCLUDE (source_file, source_line, received_at))] AS cells
-    FROM payment_rows
-    UNION ALL
-    SELECT 'settlement', source_file, source_line, [*COLUMNS(* EXCLUDE (source_file, source_line, received_at))]
-    FROM settlement_rows
-)
 SELECT record_ref, source_type, source_file, source_line, component_ordinal, amount, matched_rule_id, summary_field,
-       raw_amount, array_to_string(list_transform(cells, lambda c: coalesce(c, '')), chr(9)) AS raw_row
+       raw_amount, raw_row
 FROM ledger JOIN mismatches USING (record_ref) JOIN raw_rows USING (source_type, source_file, source_line)

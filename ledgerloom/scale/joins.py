@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.functions.sql import identifier
+from ledgerloom.functions.sql import identifier, literal, literals
 from ledgerloom.scale.checkpoints import checkpoint, checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.ledgerloom.broadcastLimitBytes"
@@ -17,6 +17,7 @@ _HOT_KEYS = 1_000
 _MAX_SALTS = 1_024
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
+_MAX_PUSHED_VALUES = 1_000
 
 
 class Lookup:
@@ -53,6 +54,19 @@ class Lookup:
         copies = self.table.join(hot_keys, self.keys, "left").selectExpr("* EXCEPT (_salts)", f"{every_salt} AS _salt")
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
+    def matching(self, stored: DataFrame, clustered_by: str, spread_by: Sequence[str]) -> DataFrame:
+        """A semi join for a Parquet table that is laid out by a text key, so that most of it need not be read.
+
+        A filter on that key reaches the scan: the list of its values if they are few, and otherwise their range.
+        """
+        values = [row[0] for row in self.table.select(clustered_by).distinct().take(_MAX_PUSHED_VALUES + 1)]
+        if len(values) <= _MAX_PUSHED_VALUES:
+            condition = f"{clustered_by} IN ({literals(value for value in values if value is not None) or 'NULL'})"
+        else:
+            low, high = map(literal, self.table.selectExpr(f"min({clustered_by})", f"max({clustered_by})").first())
+            condition = f"{clustered_by} >= {low} AND {clustered_by} <= {high}"
+        return self.join(stored.where(condition), "left_semi", spread_by)
+
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """The most frequent keys and how many ways to split each. The sample only decides where rows go."""
         counts = rows.select(self.keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(self.keys).count()

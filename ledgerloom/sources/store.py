@@ -17,38 +17,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerloom.functions.sql import identifier
 from ledgerloom.sources.filesystem import Folder
 
-# A table is rewritten once its readers have to apply this many upserts and deletes.
-MAX_PENDING_REMOVALS = 32
-
-
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source with the options under which it gives back exactly what was written."""
-
-    name: str
-    write_options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
-
-
-_CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-_CSV_READING = {
-    **_CSV_DIALECT,
-    "multiLine": "true",
-    # Null is written as nothing and '' as "". Spark keeps them apart only if its null marker is not '' itself.
-    "nullValue": uuid.uuid4().hex,
-    # By default this is NUL, and the parser then drops that character from cells with a quote.
-    "charToEscapeQuoteEscaping": '"',
-}
-PARQUET = FileFormat("parquet")
-CSV = FileFormat("csv", _CSV_DIALECT, _CSV_READING)
+# Once a table has this many folders, the newest are merged.
+MAX_FOLDERS = 16
 
 
 class MissingTableError(LookupError):
@@ -70,14 +40,22 @@ class _Table:
     key: list[str] = field(default_factory=list)
     removals: list[str] = field(default_factory=list)
 
+    @property
+    def history(self) -> list[str]:
+        """All parts and removals, oldest first."""
+        return sorted({*self.parts, *self.removals})
+
+    def only(self, names: list[str]) -> "_Table":
+        """The table as far as these parts and removals make it up."""
+        return replace(self, parts=sorted({*self.parts} & {*names}), removals=sorted({*self.removals} & {*names}))
+
 
 class Store:
     """The tables under one root folder, which comes into being with the first change."""
 
-    def __init__(self, spark: SparkSession, root: str, file_format: FileFormat = PARQUET):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root).location
-        self.file_format = file_format
         self._manifests = Folder(spark, f"{self.root}/_manifests")
 
     def read(self, name: str) -> DataFrame:
@@ -147,7 +125,7 @@ class Snapshot:
     def folders(self, name: str) -> list[str]:
         """The folders that the table consists of."""
         table = self._table(name)
-        return [self._folder(table, part) for part in sorted({*table.parts, *table.removals})]
+        return [self._folder(table, part) for part in table.history]
 
     def _table(self, name: str) -> _Table:
         if name not in self.tables:
@@ -158,20 +136,19 @@ class Snapshot:
         schema = StructType.fromJson(table.schema)
         rows = self._scan(table, table.parts, schema.fields)
         if table.removals:
-            removed = self._scan(table, table.removals, [schema[column] for column in table.key])
+            removed = self._removed_keys(table)
             is_void = [rows[column] == removed[column] for column in table.key] + [rows["_part"] < removed["_part"]]
             rows = rows.join(removed, is_void, "left_anti")
         return rows.selectExpr(*map(identifier, schema.names))
 
+    def _removed_keys(self, table: _Table) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        return self._scan(table, table.removals, [schema[column] for column in table.key])
+
     def _scan(self, table: _Table, parts: list[str], fields: list[StructField]) -> DataFrame:
-        file_format = self.store.file_format
-        return self.store.spark.read.load(
-            [self._folder(table, part) for part in parts],
-            file_format.name,
-            StructType([*fields, StructField("_part", StringType())]),
-            basePath=f"{self.store.root}/{table.folder}",
-            **file_format.read_options,
-        )
+        reader = self.store.spark.read.schema(StructType([*fields, StructField("_part", StringType())]))
+        reader = reader.option("basePath", f"{self.store.root}/{table.folder}")
+        return reader.parquet(*(self._folder(table, part) for part in parts))
 
     def _folder(self, table: _Table, part: str) -> str:
         return f"{self.store.root}/{table.folder}/_part={part}"
@@ -187,6 +164,7 @@ class Change(Snapshot):
 
     def append(self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Add rows and return them as written. A new table keeps the given writer options for good."""
+        self._merge_newest(name)
         table = self.tables.get(name) or _Table(name, rows.schema.jsonValue(), dict(options or {}))
         part = self._write(table, rows.to(StructType.fromJson(table.schema).toNullable()))
         self.tables[name] = replace(table, parts=[*table.parts, part])
@@ -201,6 +179,7 @@ class Change(Snapshot):
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Take out the rows that agree with a row of ``keys`` in all its columns."""
+        self._merge_newest(name)
         self._remove(name, self._write(self._table(name), keys), keys.columns)
 
     def drop(self, *names: str) -> None:
@@ -229,14 +208,28 @@ class Change(Snapshot):
         if table.removals and table.key != list(key):
             raise ValueError(f"table {name!r} is keyed by {table.key}, not {list(key)}")
         self.tables[name] = replace(table, key=list(key), removals=[*table.removals, part])
-        if len(table.removals) >= MAX_PENDING_REMOVALS:
-            self.compact(name)
+
+    def _merge_newest(self, name: str) -> None:
+        """Keep the folders few. One is rewritten only along with at least as many newer bytes as it has itself."""
+        table = self.tables.get(name)
+        if table is None or len(history := table.history) < MAX_FOLDERS:
+            return
+        sizes = [Folder(self.store.spark, self._folder(table, part)).size() for part in history]
+        first = next((n for n in range(len(history) - 2) if sizes[n] <= sum(sizes[n + 1 :])), None)
+        if first is None:
+            return
+        older, newer = table.only(history[:first]), table.only(history[first:])
+        if older.parts and newer.removals:
+            voided = self._removed_keys(newer).drop("_part").distinct()
+            table = older = replace(older, removals=[*older.removals, self._write(table, voided)])
+        merged = [self._write(table, self._rows(newer))] if newer.parts else []
+        self.tables[name] = replace(older, parts=[*older.parts, *merged])
 
     def _write(self, table: _Table, rows: DataFrame) -> str:
         """Write a new folder, whose name sorts after those of all that the table has."""
-        file_format = self.store.file_format
-        part = f"{self.version + 1:08d}-{len(table.parts) + len(table.removals):08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(self._folder(table, part), file_format.name, **{**file_format.write_options, **table.options})
+        sequence = max((int(part.split("-")[1]) + 1 for part in table.history), default=0)
+        part = f"{self.version + 1:08d}-{sequence:08d}-{uuid.uuid4().hex[:12]}"
+        rows.write.options(**table.options).parquet(self._folder(table, part))
         return part
 
 

@@ -4,10 +4,8 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.model import PAYMENT, RULE_TEXT_COLUMNS, SETTLEMENT
-from ledgerloom.sources.filesystem import Folder
 from ledgerloom.sources.formats import PAYMENTS, SETTLEMENTS, ReportFormat
 
 PATCH_SCHEMA = """
@@ -21,10 +19,6 @@ LAYOUT_SCHEMA = """
 """
 _ARCHIVE_SCHEMA = "source_type string, source_file string, file_text string"
 
-_SPREAD_FROM_BYTES = 1024 * 1024
-_TASK_BYTES = 2 * 1024 * 1024
-_NEIGHBOURING_LINES = 1_024
-
 
 @dataclass(frozen=True)
 class StagedTables:
@@ -46,9 +40,17 @@ class StagedTables:
     @cached_property
     def rules(self) -> DataFrame:
         """``payment_rules`` and ``settlement_rules``, in their common shape."""
-        payment = self._rules(PAYMENT, exact_value="amount_field", wildcard_value="description")
-        settlement = self._rules(SETTLEMENT, exact_value="amount_type", wildcard_value="amount_description")
-        return payment.union(settlement)
+        return self.payment_rules.union(self.settlement_rules)
+
+    @cached_property
+    def payment_rules(self) -> DataFrame:
+        """The rules of the payments report alone."""
+        return self._rules(PAYMENT, exact_value="amount_field", wildcard_value="description")
+
+    @cached_property
+    def settlement_rules(self) -> DataFrame:
+        """The rules of the settlement report alone."""
+        return self._rules(SETTLEMENT, exact_value="amount_type", wildcard_value="amount_description")
 
     @cached_property
     def patches(self) -> DataFrame:
@@ -70,10 +72,6 @@ class StagedTables:
         """The next edition of the rules, as one raw CSV file per report."""
         return self._read("rule_files", _ARCHIVE_SCHEMA)
 
-    def rows_path(self, report: ReportFormat) -> str:
-        """The file or folder that holds a report's rows."""
-        return f"{self.folder}/{report.source_type}_rows.parquet"
-
     def _rules(self, source_type: str, **stored_as: str) -> DataFrame:
         stored = {name: stored_as.get(name, name) for name in RULE_TEXT_COLUMNS}
         schema = ", ".join(["rule_id bigint", "source_line bigint", *(f"{name} string" for name in stored.values())])
@@ -82,16 +80,7 @@ class StagedTables:
         return rules.selectExpr(f"'{source_type}' AS source_type", "rule_id", "source_line", *texts)
 
     def _report_rows(self, report: ReportFormat) -> DataFrame:
-        """A report's rows, spread over half of the cores if there is work for them but too few row groups.
-
-        Moving a row costs far less than the work on it. Neighbouring lines share keys, so they move together.
-        A large table has row groups enough and is never shuffled here.
-        """
-        rows = self.spark.read.schema(report.staged_schema).parquet(self.rows_path(report))
-        tasks = self.spark.sparkContext.defaultParallelism // 2
-        if _SPREAD_FROM_BYTES <= Folder(self.spark, self.rows_path(report)).size() < tasks * _TASK_BYTES:
-            return rows.repartition(tasks, "source_file", F.expr(f"source_line DIV {_NEIGHBOURING_LINES}"))
-        return rows
+        return self._read(f"{report.source_type}_rows", report.staged_schema)
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

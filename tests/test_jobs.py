@@ -2,7 +2,6 @@
 
 import csv
 import json
-from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -11,13 +10,14 @@ from ledgerloom import cli
 from ledgerloom.audits.repeats import superseded_files
 from ledgerloom.model import PAYMENT, PAYMENT_ONLY, RECONCILED, SETTLEMENT, SETTLEMENT_ONLY
 from ledgerloom.operators.cleaning import BadAmountError
-from ledgerloom.plans import ingest
+from ledgerloom.plans import incremental, ingest
 from ledgerloom.plans.incremental import merge_delivery, retract_superseded_files
 from ledgerloom.plans.publish import LISTING, STATEMENT, export_report
 from ledgerloom.plans.rules import PatchError, load_rule_files, patch_stored_rules, store_rules
 from ledgerloom.plans.tables import AMBIGUITY_LOG, BAD_AMOUNTS, BUCKET_TOTALS, LEDGER, RESULTS, RULES
+from ledgerloom.sources.published import ARCHIVE, Publication
 from ledgerloom.sources.rule_files import RuleFileError
-from ledgerloom.sources.store import CSV, Store
+from ledgerloom.sources.store import Store
 from tests import builders as build
 from tests.builders import bag, posting, rows_of, sale, write_files
 
@@ -38,9 +38,8 @@ def built(spark, root, payments, settlements):
 
 
 def published_rows(report, name):
-    (folder,) = report.folders(name)
     rows = []
-    for path in sorted(Path(folder.removeprefix("file:")).glob("*.csv")):
+    for path in sorted((report / name).rglob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             rows += csv.DictReader(file)
     return rows
@@ -104,10 +103,14 @@ def test_the_report_is_plain_csv_in_order_and_replaces_an_earlier_one(spark, tmp
     payments = build.payments(spark, sale("z", "1"), sale('b,"\n', "2"), sale("", "3"), sale("é", "4"))
     store = built(spark, tmp_path / "store", payments, build.settlements(spark, posting("z", "1"), posting("a", "5")))
     layout = build.layout(spark, {"line_no": 9, "net_buckets": ["goods"]}, {"line_no": 3})
-    Store(spark, str(tmp_path / "report"), CSV).replace(LISTING, spark.range(1))
+    report = tmp_path / "report"
+    earlier = built(spark, tmp_path / "earlier", build.payments(spark, sale("old", "7")), build.settlements(spark))
+    export_report(earlier, layout, str(report))
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
-    report = export_report(store, layout, str(tmp_path / "report"))
+    export_report(store, layout, str(report))
+    assert [row["record_ref"] for old in (report / ARCHIVE).iterdir() for row in published_rows(old, LISTING)] == ["old"]
+    assert spark.read.csv(str(report / STATEMENT), header=True).count() == 2
     lines = [(row["line_no"], row["difference"]) for row in published_rows(report, STATEMENT)]
     assert lines == [("3", "0.00"), ("9", "4.00")]
     assert [(row["listing_position"], row["record_ref"], row["status"]) for row in published_rows(report, LISTING)] == [
@@ -155,6 +158,28 @@ def test_a_retraction_equals_a_rebuild_without_the_file_and_happens_once(spark,
     assert store.snapshot().version == version
 
 
+def test_a_retracted_file_does_not_come_back_with_the_next_merge(spark, tmp_path):
+    payments = build.payments(spark, sale("A", "10"), sale("A", "10", source_file="pay_r2.csv"))
+    store = built(spark, tmp_path, payments, build.settlements(spark))
+    retract_superseded_files(store)
+    merge_delivery(store, payments, build.settlements(spark, posting("A", "9", source_file="pay.csv")))
+    assert rows_of(store.read(RESULTS), "payment_amount", "settlement_amount") == [("10.00", "9.00")]
+
+
+def test_a_retraction_reads_the_ledger_once_with_a_pushed_filter(spark, tmp_path, monkeypatch, setting):
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows.checkpoint()
+
+    payments = build.payments(spark, sale("A", "10"), sale("A", "10", source_file="pay_r2.csv"))
+    store, plans = built(spark, tmp_path, payments, build.settlements(spark)), []
+    setting("spark.sql.maxMetadataStringLength", 1_000)
+    monkeypatch.setattr(incremental, "checkpoint", recorded)
+    retract_superseded_files(store)
+    (scan,) = (line for plan in plans for line in plan.splitlines() if f"/{LEDGER}/" in line)
+    assert "EqualTo(source_file,pay.csv)" in scan and "raw_payload" not in scan
+
+
 def test_a_file_is_superseded_only_by_its_own_resend(spark):
     names = ["a.x.csv", "a.x_r2.csv", "a.x_r2_r2.csv", "b.x.csv", "b_r2.x.csv", "c", "c_r2", "d.csv"]
     files = [*((PAYMENT, name) for name in names), (SETTLEMENT, "d_r2.csv")]
@@ -174,10 +199,10 @@ def test_the_command_line_runs_from_files_to_a_report(spark, tmp_path):
     write_files(tmp_path, inputs)
     paths = [f"--{name.removesuffix('.jsonl')}={tmp_path / name}" for name in [*inputs, "store", "output"]]
     command = ["run", *paths, "--payment-header", "product_sales=goods"]
-    store, report = Store(spark, str(tmp_path / "store")), Store(spark, str(tmp_path / "output"), CSV)
+    store, report = Store(spark, str(tmp_path / "store")), Publication(spark, str(tmp_path / "output"))
 
     assert cli.main(command, spark) == 1
-    assert LEDGER not in store.snapshot() and STATEMENT not in report.snapshot()
+    assert LEDGER not in store.snapshot() and STATEMENT not in report
 
     assert cli.main([*command, "--lenient"], spark) == 0
     assert rows_of(report.read(STATEMENT)) == [(1, "Goods", None, False, "10.00", "9.50", "0.50")]

@@ -88,9 +88,10 @@ def test_a_query_returns_what_its_sql_does(outputs, folders, data, name):
     assert bag(found) == bag(expected)
 
 
-@pytest.mark.parametrize(("data", "name"), [case for case in CASES if case[1] in ROW_KEYS and case[0] != "messy"])
+@pytest.mark.parametrize(("data", "name"), [case for case in CASES if case[1] in ROW_KEYS])
 def test_a_query_without_sql_returns_distinct_rows(outputs, data, name):
-    assert set(bag(outputs[data, name].result().select(ROW_KEYS[name])).values()) == {1}
+    copies = set(bag(outputs[data, name].result().select(ROW_KEYS[name])).values())
+    assert copies == {1} or data == "messy" and not copies
 
 
 @pytest.mark.parametrize(("data", "name"), [("sample", "table_fingerprint")])

@@ -7,8 +7,9 @@ from decimal import Decimal
 import pytest
 
 from ledgerloom import cli
+from ledgerloom.plans.publish import export_tables
 from ledgerloom.sources import store as store_module
-from ledgerloom.sources.store import CSV, ConflictError, MissingTableError, Store
+from ledgerloom.sources.store import ConflictError, MissingTableError, Store
 from tests.builders import bag, frame, rows_of
 
 
@@ -35,8 +36,7 @@ def test_a_table_can_be_replaced_by_a_function_of_itself(spark, store, pairs):
     assert rows_of(before) == [("a", 1)]
 
 
-def test_upserts_and_deletes_apply_in_order_and_are_compacted(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_REMOVALS", 3)
+def test_upserts_and_deletes_apply_in_order(store, pairs):
     with store.change() as change:
         change.upsert("table", pairs(a=1, b=1, c=1), ["key"])
         change.upsert("table", pairs(a=2, d=2), ["key"])
@@ -46,10 +46,25 @@ def test_upserts_and_deletes_apply_in_order_and_are_compacted(store, pairs, monk
     assert rows_of(store.read("table")) == [("a", 2), ("b", 3), ("c", 1)]
     assert len(store.snapshot().folders("table")) == 4
 
-    with store.change() as change:
-        change.upsert("table", pairs(c=4), ["key"])
-    assert rows_of(store.read("table")) == [("a", 2), ("b", 3), ("c", 4)]
-    assert len(store.snapshot().folders("table")) == 1
+
+def test_small_changes_are_merged_among_themselves_and_leave_a_large_folder_alone(spark, store, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 5)
+    store.replace("table", spark.range(20_000).selectExpr("string(id) AS key", "0 AS value"))
+    large, expected = store.snapshot().folders("table")[0], {}
+    for step in range(1, 11):
+        key = str(step % 4)
+        with store.change() as change:
+            change.append("log", pairs(a=step))
+            if step % 3:
+                change.upsert("table", pairs(**{key: step}), ["key"])
+                expected[key] = step
+            else:
+                change.delete("table", pairs(**{key: 0}).select("key"))
+                expected.pop(key, None)
+    tables = store.snapshot()
+    assert tables.folders("table")[0] == large and max(len(tables.folders(name)) for name in ("table", "log")) <= 5
+    assert rows_of(tables.read("table").where("int(key) < 5")) == [*sorted(expected.items()), ("4", 0)]
+    assert rows_of(tables.read("log")) == [("a", step) for step in range(1, 11)]
 
 
 def test_overlapping_changes_conflict_only_on_the_same_table(store, pairs):
@@ -62,8 +77,7 @@ def test_overlapping_changes_conflict_only_on_the_same_table(store, pairs):
     assert (rows_of(store.read("first")), rows_of(store.read("second"))) == ([("a", 4)], [("a", 2)])
 
 
-def test_appended_columns_bind_by_name_and_a_dropped_table_stays_gone(spark, tmp_path, pairs):
-    store = Store(spark, str(tmp_path), CSV)
+def test_appended_columns_bind_by_name_and_a_dropped_table_stays_gone(store, pairs):
     with store.change() as change:
         change.append("table", pairs(a=1))
         change.append("table", pairs(b=2).select("value", "key"))
@@ -105,4 +119,4 @@ def test_csv_gives_back_exactly_what_was_written(spark, tmp_path):
     rows = [(text(), Decimal("-12345678901234567890.12"), date(1, 2, 3), None, text()) for _ in range(2000)]
     rows += [("", None, date(9999, 12, 31), datetime(2024, 1, 2, 3, 4, 5, 6), ""), (None,) * 5]
     table = frame(spark, "first string, amount decimal(28,2), day date, at timestamp_ntz, last string", rows)
-    assert bag(Store(spark, str(tmp_path), CSV).replace("table", table).toArrow()) == bag(table.toArrow())
+    assert bag(export_tables(spark, {"table": table}, str(tmp_path)).read("table").toArrow()) == bag(table.toArrow())

@@ -1,24 +1,22 @@
 """Streams across batches, stops and batches that come twice."""
 
-import shutil
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from ledgerloom.model import PAYMENT, PAYMENT_ONLY, RECONCILED, SETTLEMENT, SOURCES
-from ledgerloom.operators.reconcile import bucket_totals
+from ledgerloom.model import PAYMENT, PAYMENT_ONLY, RECONCILED, SETTLEMENT
 from ledgerloom.plans.ingest import build_ledger
 from ledgerloom.plans.rules import store_rules
 from ledgerloom.plans.tables import BAD_AMOUNTS, LEDGER, RESULTS
-from ledgerloom.queries import streams
-from ledgerloom.queries.inputs import Inputs
 from ledgerloom.sources.reports import WHOLE_FILE_LIMIT_SETTING
+from ledgerloom.sources.store import MAX_FOLDERS
 from ledgerloom.streaming.aggregates import LIVE_RESULTS, start_live_results
 from ledgerloom.streaming.files import start_file_ingest
 from ledgerloom.streaming.overdue import OPEN_KEYS, OVERDUE_KEYS, start_overdue_alerts
 from ledgerloom.streaming.replay import land
-from ledgerloom.streaming.runner import Landing
+from ledgerloom.streaming.runner import STATE_PARTITIONS_SETTING, Landing
 from tests import builders as build
 from tests.builders import ARRIVAL, posting, rows_of, sale, write_files
 
@@ -53,13 +51,18 @@ def test_a_key_reconciles_when_its_counterpart_lands(spark, store, landing):
     assert work_off() == [("A", "1.00", RECONCILED, day(90)["received_at"]), ("B", "5.00", PAYMENT_ONLY, None)]
 
 
-def test_tables_of_many_files_are_streamed_where_they_are(spark, sample_dir, tmp_path, monkeypatch):
-    sample = Inputs(spark, sample_dir)
-    for source, rows in zip(SOURCES, (sample.payments.repartition(3), sample.settlements.repartition(5)), strict=True):
-        rows.write.parquet(str(tmp_path / f"{source}_rows.parquet"))
-        shutil.copy(f"{sample_dir}/{source}_rules.parquet", tmp_path)
-    monkeypatch.delattr(streams, "replay")
-    assert rows_of(streams.running_bucket_totals(spark, str(tmp_path))) == rows_of(bucket_totals(sample.ledger))
+def test_forty_batches_with_a_restart_keep_few_folders_and_leave_the_session_alone(spark, store, landing, setting):
+    setting(STATE_PARTITIONS_SETTING, 1)
+    one_by_one, before = replace(landing, max_files_per_batch=1), spark.conf.getAll
+    for _ in range(2):
+        payments = build.payments(spark, *(sale(f"order {number % 4}", "1") for number in range(20))).coalesce(1)
+        payments.write.option("maxRecordsPerFile", 1).parquet(landing.payments_dir, mode="append")
+        stream = start_live_results(store, one_by_one, build.simple_rules(spark))
+        assert spark.conf.getAll == before
+        stream.awaitTermination()
+    tables = store.snapshot()
+    assert tables.batches[LIVE_RESULTS] == 39 and len(tables.folders(LIVE_RESULTS)) <= MAX_FOLDERS
+    assert rows_of(tables.read(LIVE_RESULTS), "payment_amount", "payment_row_count") == [("10.00", 10)] * 4
 
 
 def test_each_overdue_key_has_one_alert_with_the_money_up_to_its_deadline(spark, store, landing):
