@@ -20,13 +20,16 @@ from pyspark.sql import types as T
 
 from ledgerloom.functions.sql import aliased, identifier
 from ledgerloom.llm.arrays import portions
-from ledgerloom.llm.batches import MEBIBYTE, Batches, byte_lengths, list_array
+from ledgerloom.llm.batches import MEBIBYTE, Batches, byte_lengths, list_array, slices
 from ledgerloom.llm.piece_lattice import Transducer
 from ledgerloom.llm.piece_model import PieceTables, compile_model
 
 DEFAULT_MODEL_NAME = "piece_bpe_32k.model"
 
 _MAX_MODEL_BYTES = 16 * MEBIBYTE
+_SLICE_BYTES = 6 * MEBIBYTE
+_IDS_AT_ONCE = 100_000
+_VERIFIED_SCHEMA = "doc_id bigint, piece_ids array<int>, n_pieces bigint, decodes_exactly boolean"
 _ESCAPED_BYTE = re.compile(r"[\udc80-\udcff]")
 
 
@@ -45,8 +48,8 @@ class PieceCodec:
         tables = self._tables
 
         def start() -> Callable[[pa.Array], Iterator[pa.Array]]:
-            transducer = Transducer(PieceTables(**tables.value))
-            return lambda texts: (transducer.encode(texts[part]) for part in portions(byte_lengths(texts), 6 * MEBIBYTE))
+            encode = Transducer(PieceTables(**tables.value)).encode
+            return lambda texts: (encode(texts[part]) for part in portions(byte_lengths(texts), _SLICE_BYTES))
 
         return _with_mapped(rows, f"string({identifier(text)})", output, "array<int>", start)
 
@@ -61,9 +64,18 @@ class PieceCodec:
 
     def encode_and_verify(self, documents: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, ``piece_ids``, ``n_pieces``, and whether it ``decodes_exactly`` to its text."""
-        both_ways = self.decode(self.encode(documents.select("doc_id", "text")))
-        checks = aliased(n_pieces="bigint(coalesce(array_size(piece_ids), 0))", decodes_exactly="decoded <=> text")
-        return both_ways.selectExpr("doc_id", "piece_ids", *checks)
+        tables = self._tables
+
+        def there_and_back(batches: Batches) -> Iterator[pa.RecordBatch]:
+            transducer, decoder = (machine(PieceTables(**tables.value)) for machine in (Transducer, Decoder))
+            for batch in slices(batches, "text", _SLICE_BYTES):
+                ids = transducer.encode(batch["text"])
+                is_exact = pc.equal(pa.concat_arrays(decoder.decode(ids)), batch["text"]).fill_null(True)
+                columns = {"piece_ids": _null_like(ids, batch["text"]), "n_pieces": ids.value_lengths().cast("int64")}
+                yield pa.record_batch({"doc_id": batch["doc_id"], **columns, "decodes_exactly": is_exact})
+
+        texts = documents.selectExpr(*aliased(doc_id="bigint(doc_id)", text="string(text)"))
+        return texts.mapInArrow(there_and_back, _VERIFIED_SCHEMA)
 
 
 class Decoder:
@@ -82,7 +94,7 @@ class Decoder:
 
     def decode(self, lists: pa.Array) -> Iterator[pa.Array]:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
-        for part in portions(lengths, MEBIBYTE):
+        for part in portions(lengths, _IDS_AT_ONCE):
             ids = lists[part].flatten().fill_null(-1).to_numpy()
             ids = np.where((ids >= 0) & (ids < self._count), ids, self._unknown_id)
             ends = np.cumsum(lengths[part])
@@ -103,6 +115,10 @@ def _as_text(data: bytes) -> str:
         return _ESCAPED_BYTE.sub("�", data.decode(errors="surrogateescape"))
 
 
+def _null_like(values: pa.Array, source: pa.Array) -> pa.Array:
+    return pc.if_else(source.is_valid(), values, None) if source.null_count else values
+
+
 def _with_mapped(rows: DataFrame, source: str, output: str, data_type: str, start: Callable) -> DataFrame:
     """Add a column that a task-local function works out part by part, so that no task holds a whole batch of it."""
     others = rows.drop(output).columns
@@ -114,9 +130,7 @@ def _with_mapped(rows: DataFrame, source: str, output: str, data_type: str, star
             done = 0
             for values in convert(batch["source"]):
                 part, done = batch.slice(done, len(values)), done + len(values)
-                if part["source"].null_count:
-                    values = pc.if_else(part["source"].is_valid(), values, None)
-                yield part.append_column("result", values).drop_columns("source")
+                yield part.append_column("result", _null_like(values, part["source"])).drop_columns("source")
 
     schema = T.StructType([*inputs.schema[1:], T.StructField("result", T.DataType.fromDDL(data_type))])
     return inputs.mapInArrow(apply, schema).toDF(*others, output)
