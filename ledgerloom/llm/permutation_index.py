@@ -198,7 +198,9 @@ def _route(batches: Batches, pivots: Broadcast, pivot_shards: np.ndarray, visite
         yield batch.append_column("shards", pa.array(shards, pa.list_(pa.int64())))
 
 
-def _search_shard(queries: pa.Table, shard: pa.Table, pivots: np.ndarray, prefix: int, share: float, k: int) -> pa.Table:
+def _search_shard(
+    queries: pa.Table, shard: pa.Table, pivots: np.ndarray, prefix: int, share: float, k: int
+) -> pa.Table:
     """Each query's best ``k`` in one shard. Equal vectors are ranked as one, so copies cannot crowd others out."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(queries) and len(shard):

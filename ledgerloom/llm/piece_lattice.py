@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerloom.llm.arrays import GOLDEN, offsets_of, portions, ranges, runs
-from ledgerloom.llm.batches import SPACE, binary_array, byte_lengths, list_array, raw_bytes
+from ledgerloom.llm.arrays import GOLDEN, portions, ranges, runs
+from ledgerloom.llm.batches import binary_array, byte_lengths, list_array, raw_bytes
 from ledgerloom.llm.piece_model import SPACE_MARK, PieceTables
 
 _LATTICE_BYTES = 1 << 17
@@ -150,7 +150,8 @@ class Transducer:
         entries = self._memo.take(slots)
         if len(missing := np.flatnonzero(entries >> 1 != pairs)):
             new, inverse = np.unique(pairs[missing], return_inverse=True)
-            self._memo[slots[missing]] = entries[missing] = (new << 1 | self._stay_apart(*divmod(new, 1 << 31)))[inverse]
+            verdicts = new << 1 | self._stay_apart(*divmod(new, 1 << 31))
+            self._memo[slots[missing]] = entries[missing] = verdicts[inverse]
         return (entries & 1).astype(bool)
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

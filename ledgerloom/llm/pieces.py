@@ -112,7 +112,7 @@ def _as_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _ESCAPED_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        return _ESCAPED_BYTE.sub("\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))
 
 
 def _null_like(values: pa.Array, source: pa.Array) -> pa.Array:

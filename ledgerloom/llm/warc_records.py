@@ -108,4 +108,4 @@ def decoded(content: bytes, content_type: str) -> str:
         text = content.decode(declared[1] if declared else "utf-8", "replace")
     except (LookupError, UnicodeError):
         text = content.decode(errors="replace")
-    return text.removeprefix("﻿")
+    return text.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")

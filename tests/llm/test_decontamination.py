@@ -62,7 +62,8 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_are_judged(spark):
     rng = random.Random(2)
     item, other, filler = prose(rng, 30, syllables="ba ké li"), prose(rng, 30)[:64], prose(rng, 80_000)
     leaks = benchmark(spark, [(1, item), (1, item), (None, other), (2, None), (3, ""), (4, "too short")])
-    texts = [None, "", "too short", other[:32], other[32:], item.upper().replace(" ", "!! "), f"{filler} — {item}", other]
+    shouted = item.upper().replace(" ", "!! ")
+    texts = [None, "", "too short", other[:32], other[32:], shouted, f"{filler} — {item}", other]
     rows = documents(spark, [*enumerate(texts), (7, "clean under the same id"), (None, item)])
 
     found = [row for row in contamination(rows, leaks).collect() if row.contaminated]

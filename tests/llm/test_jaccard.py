@@ -47,7 +47,7 @@ def drifting_texts(rng, families, members):
 
 
 def test_set_sizes_follow_ascii_case_and_white_space_only():
-    texts = [None, "", " \t\n", "a", "A  b\x0bc", "a b c d e", "a " * 9, "É é É é É é", "a b c\x1cd e f g h"]
+    texts = [None, "", " \t\n", "a", "A  b\x0bc", "a b c d e", "a " * 9, "É é É é É é", "a\u00a0b c\x1cd e f g h"]
     rows, _ = shingles.shingle_sets(pa.array(texts), 5)
     assert Counter(rows.tolist()) == Counter({row: len(shingle_set(text)) for row, text in enumerate(texts)})
 

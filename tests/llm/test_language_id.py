@@ -46,7 +46,8 @@ def test_proportions_are_estimated_and_a_stray_word_adds_no_language(spark, mode
 
 
 def test_texts_without_letters_are_undetermined_and_foreign_ones_are_rejected(spark, model):
-    rows = documents(spark, [(1, None), (2, ""), (3, "12 ?! ²"), (4, "漢字 だけ の 文"), (5, "kaki"), (5, "kaki"), (None, "ло")])
+    rejected = [(1, None), (2, ""), (3, "12 ?! ²"), (4, "漢字 だけ の 文")]
+    rows = documents(spark, [*rejected, (5, "kaki"), (5, "kaki"), (None, "ло")])
     found = [(row.doc_id, row.lang_pred, row.score) for row in model.identify(rows).collect()]
     assert found[:3] == [(1, "und", 0), (2, "und", 0), (3, "und", 0)]
     assert found[3:] == [(4, "aa", 0), (5, "aa", 1), (5, "aa", 1), (None, "cc", 1)]

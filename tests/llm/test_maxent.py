@@ -49,8 +49,8 @@ def test_counts_are_exact_and_word_order_is_learned(spark, monkeypatch):
     shuffled = " ".join(rng.sample(texts[0].split(), 51))
     odd = [None, "", " \n", "Ünï CASE case </s>", "x" * 5_000, " ".join(rng.choices(phrases, k=15_000))]
     rows = [(-1, texts[0]), (-2, shuffled), (None, "no id"), *enumerate(texts[1:] + odd + odd), (0, texts[1])]
-    scored = maxent.score_documents(documents(spark, rows), F.col("doc_id") >= 0, steps=2, row_bits=8, frequent_words=60)
-    found = scored.collect()
+    small_model = {"steps": 2, "row_bits": 8, "frequent_words": 60}
+    found = maxent.score_documents(documents(spark, rows), F.col("doc_id") >= 0, **small_model).collect()
 
     counts = Counter(token for _, text in rows[3:] for token in tokens(text))
     by_id = {row.doc_id: row for row in found}

@@ -51,7 +51,8 @@ def test_clustered_vectors_need_few_of_many_shards(spark):
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
     copies = [(n, [1.0, 0.0]) for n in range(99, 20, -1)]
-    rows = vectors(spark, [*enumerate(odd), (None, [1.0, 0.0]), *copies, copies[-1], (10, [2.0**900, 0.0]), (11, [0.0, 1.0])])
+    huge, orthogonal = (10, [2.0**900, 0.0]), (11, [0.0, 1.0])
+    rows = vectors(spark, [*enumerate(odd), (None, [1.0, 0.0]), *copies, copies[-1], huge, orthogonal])
     found = PermutationIndex.build(rows, shard_size=30).search(rows.where("vec_id <= 21"), 2).collect()
     expected = [(10, 1, 21, 1), (10, 2, 22, 1), (11, 1, 10, 0), (11, 2, 21, 0), (21, 1, 10, 1), (21, 2, 22, 1)]
     assert sorted(map(tuple, found)) == expected

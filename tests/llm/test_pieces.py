@@ -16,7 +16,8 @@ from ledgerloom.llm.piece_model import compile_model
 from ledgerloom.llm.pieces import DEFAULT_MODEL_NAME, Decoder, PieceCodec
 from tests.llm.samples import documents, keeps_extra_columns
 
-ODD_TEXTS = ["", " ", "a", "  two  spaces ", "tab\tand\r\nline", "▁mark", "<s> <0x41>", "ﬁ ①　é", "🦩𠀋\0", " " * 41]
+ODD_TEXTS = ["", " ", "a", "  two  spaces ", "tab\tand\r\nline", "▁mark", "<s> <0x41>"]
+ODD_TEXTS += ["ﬁ ①\u3000e\u0301", "🦩𠀋\0", " " * 41]
 
 
 @pytest.fixture(scope="module")
@@ -42,8 +43,10 @@ def small_model(rng, model_type, fallback, normaliser, extra=()):
     chosen = texts[:4] + rng.sample(texts[4:20], 11) + rng.sample(texts[20:], 120)
     scores = [-rng.uniform(1, 9) if model_type == 1 else -float(rng.randrange(12)) for _ in chosen]
     pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *extra]
-    pieces += [(f"<0x{byte:02X}>", 0.0, 6) for byte in range(256 * fallback)] + [(*pair, 1) for pair in zip(chosen, scores)]
-    listed = b"".join(field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
+    pieces += [(f"<0x{byte:02X}>", 0.0, 6) for byte in range(256 * fallback)]
+    pieces += [(text, score, 1) for text, score in zip(chosen, scores)]
+    entries = (field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces)
+    listed = b"".join(field(1, entry) for entry in entries)
     return listed + field(2, field(3, model_type) + field(35, fallback)) + field(3, normaliser)
 
 
@@ -73,7 +76,7 @@ def test_each_kind_of_model_and_normaliser_agrees(model_type, fallback, prefix,
 def test_a_compiled_character_map_is_applied():
     rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_normalizer_spec()
     model = small_model(random.Random(2), 2, 1, rules + field(3, 1) + field(4, 1) + field(5, 1))
-    assert_agrees(model, [*ODD_TEXTS, "ＡＢ Abé ½ ㍿​"])
+    assert_agrees(model, [*ODD_TEXTS, "ＡＢ\u00a0Abe\u0301 ½ ㍿\u200b"])
 
 
 def test_a_model_with_user_defined_symbols_is_refused():

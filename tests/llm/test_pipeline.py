@@ -11,15 +11,17 @@ import corpus_pipeline
 from ledgerloom.llm.pieces import DEFAULT_MODEL_NAME
 from tests.llm.samples import keeps_extra_columns, prose, table
 
+COLUMNS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, monkeypatch):
     rng = random.Random(1)
     clean, original, passage, item = (prose(rng, count) for count in (20_000, 200, 60, 20))
     first, second = "1 " + prose(rng, 80) + ".", "2 " + prose(rng, 80) + "!"
-    texts = [clean, original, original + " more", first + passage, second + passage, f"{prose(rng, 50)} {item}", None, "", "42"]
-    rows = [(n, text, "xx" if n % 2 else None, None, text and len(text) or None) for n, text in enumerate(texts)]
-    types = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
-    documents = table(spark, [*rows, rows[1]], **types)
+    leak = f"{prose(rng, 50)} {item}"
+    texts = [clean, original, original + " more", first + passage, second + passage, leak, None, "", "42"]
+    rows = [(n, text, "xx" if n % 2 else None, None, len(text) if text else None) for n, text in enumerate(texts)]
+    documents = table(spark, [*rows, rows[1]], **COLUMNS)
     documents.write.parquet(str(tmp_path / "documents.parquet"))
     pq.write_table(pa.table({"item_id": [1], "text": [item]}), tmp_path / "benchmark.parquet")
 
@@ -40,5 +42,12 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, monk
     assert survivors == [[0, 1, 1, 2, 3, 4, 5], [0, 1, 3, 4, 5], [0, 1, 3, 4, 5], [0, 1, 3, 4]]
     assert keeps_extra_columns(inputs[-1]) and all(row.n_chars == len(row.text) for row in inputs[-1])
     library = sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_NAME))
-    assert {row.doc_id: library.decode(row.piece_ids) for row in encoded} == {0: clean, 1: original, 3: first, 4: second}
+    decoded = {row.doc_id: library.decode(row.piece_ids) for row in encoded}
+    assert decoded == {0: clean, 1: original, 3: first, 4: second}
     assert all(row.decodes_exactly for row in encoded)
+
+
+def test_an_empty_table_stays_empty_through_all_stages(spark, tmp_path):
+    table(spark, [], **COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, [], item_id=pa.int64(), text=pa.string()).write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

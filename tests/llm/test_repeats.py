@@ -31,8 +31,9 @@ def patchwork(rng, count, length):
 
 def test_every_byte_of_a_repeat_goes_and_no_other(spark):
     rng = random.Random(1)
-    exact, short, long = prose(rng, 60, syllables="a b c")[:200], prose(rng, 60, syllables="d e f")[:199], prose(rng, 25_000)
-    edges = [f"<{exact}>", f"({exact})", f"<{short}>", f"({short})", f"é{exact}é", f"©{exact}è", short[:99], short[99:]]
+    exact, short = prose(rng, 80, syllables="a b c")[:200], prose(rng, 80, syllables="d e f")[:199]
+    long, halves = prose(rng, 25_000), [f"<{short[:99]}", f"{short[99:]}>"]
+    edges = [f"<{exact}>", f"({exact})", f"<{short}>", f"({short})", f"é{exact}é", f"©{exact}è", *halves]
     periodic = ["a" * 200, "b" * 201, "x" + "cd" * 40_000 + "y", prose(rng, 12) * 9, prose(rng, 25) * 2]
     texts = [None, "", "tiny", "tiny", *edges, *periodic, long, long[65_300:65_700], *patchwork(rng, 40, 200)]
     rows = [*enumerate(texts), (len(texts) - 1, texts[-1]), (None, exact)]
@@ -45,7 +46,7 @@ def test_every_byte_of_a_repeat_goes_and_no_other(spark):
         for start, end in reversed(spans):
             del kept[start:end]
         expected[doc_id, size, tuple(spans), bytes(kept)] += 1
-    assert Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found) == expected
+    assert Counter((*row[:2], tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found) == expected
 
 
 def test_levels_merge_like_a_binary_counter_and_crowded_heads_stay_exact(spark, tmp_path):

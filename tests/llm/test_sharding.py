@@ -36,16 +36,19 @@ def test_the_curve_visits_every_cell_once_in_single_steps(axes, bits):
 
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     rows = [(16 * x + y, "", x**3, f"{y:02}", 0) for x in range(16) for y in range(16)]
-    written = sharding.write_shards(sharding.assign_shards(described(spark, rows), ["x", "y"], 16), str(tmp_path / "out"))
+    sharded = sharding.assign_shards(described(spark, rows), ["x", "y"], 16)
+    written = sharding.write_shards(sharded, str(tmp_path / "out"))
     bounds = sharding.shard_bounds(written, ["x", "y"])
-    for box, count, shards in [({"x": (0, 27)}, 64, 4), ({"y": ("05", "06")}, 32, 4), ({"x": (0, 1), "y": ("00", "01")}, 4, 1)]:
+    cases = [({"x": (0, 27)}, 64, 4), ({"y": ("05", "06")}, 32, 4), ({"x": (0, 1), "y": ("00", "01")}, 4, 1)]
+    for box, count, shards in cases:
         found = sharding.select_box(written, bounds, box).collect()
         assert (len(found), len({row.shard for row in found})) == (count, shards)
 
 
 def test_weights_are_balanced_whatever_the_rows(spark):
     rng = random.Random(1)
-    rows = [(n, "t" * rng.randrange(99), rng.choice([7, 7, None, n]), rng.choice(["hot", None, "é"]), 9) for n in range(400)]
+    names = ["hot", None, "é"]
+    rows = [(n, "t" * rng.randrange(99), rng.choice([7, 7, None, n]), rng.choice(names), 9) for n in range(400)]
     rows += [rows[0], rows[0], (None, None, None, None, None)]
     found = sharding.assign_shards(described(spark, rows), ["x", "y"], 5, weight="length(text)").collect()
     assert Counter(row[:4] for row in found) == Counter(row[:4] for row in rows) and keeps_extra_columns(found)

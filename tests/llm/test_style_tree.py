@@ -20,6 +20,7 @@ word<br>and a <a href="/x" title="a>b">link</a>.<button>Like</button><p>1 < 2 &#
 <div class="ad">Buy now</div><ul><li>first<li>second</ul><!-- <p>hidden</p> --></article>
 <section class="comments"><article><p>A reader writes</p></article></section></main>
 <aside>Related</aside><footer>Imprint</footer></form>"""
+DECLARED_TEXT = "Fish & chips\nOne bold word and a link.\n1 < 2 é\nfirst\nsecond"
 
 
 def pages(spark, rows):
@@ -43,7 +44,7 @@ def cases():
     copied, long = prose(rng, 50), [prose(rng, 20) for _ in range(10_000)]
     return {
         "template without hints": [plain_site(number) for number in range(12)],
-        "declared furniture": [("http://one.example.org", DECLARED, "Fish & chips\nOne bold word and a link.\n1 < 2 é\nfirst\nsecond")],
+        "declared furniture": [("http://one.example.org", DECLARED, DECLARED_TEXT)],
         "another host": [("http://other.example.org", f"<div>{motto}</div>", motto)],
         "copies": [("http://copy.example.org", f"<nav>{prose(rng, 4)}</nav><div>{copied}</div>", copied)] * 3,
         "no host": [(None, "<p>a</p>b", "a\nb"), ("not a url", "bare text", "bare text")],
@@ -78,7 +79,7 @@ def test_the_sample_pages_give_the_blocks_of_their_article_element(spark):
 
 
 def test_the_tree_holds_the_entropies_of_styles_and_texts(spark):
-    rows = [(n, "http://a.example.org", f"<div>same</div><main>{f'<p>{word}' * n}</main>") for n, word in [(1, "x"), (2, "y")]]
+    rows = [(1, "http://a.example.org", f"<div>same</div><main>{body}</main>") for body in ("<p>x", "<p>y<p>y")]
     nodes = site_style_tree(pages(spark, rows)).where("chars > 0").orderBy("styles").collect()
     assert [(node.pages, node.styles) for node in nodes] == [(2, 1), (2, 2)]
     entropies = [value for node in nodes for value in (node.style_entropy, node.text_entropy)]

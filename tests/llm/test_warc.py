@@ -12,6 +12,7 @@ from ledgerloom.llm.warc_records import Message, build_record, digest_matches, s
 from tests.llm.samples import table
 
 PAGE = '<title>Caf&eacute;</title><script>x</script><p>Grüße  aus <a href="/a?b&amp;c">Köln</a><p>Ende'
+FOLDED_HEADERS = "Content-Type: text/html\r\nVary: a\r\nVary: b,\r\n c"
 TEXT = "Grüße aus Köln\nEnde"
 
 
@@ -28,7 +29,7 @@ def chunked(data):
 
 # The last few are deliberately damaged for the test.
 RECORDS = [
-    response("plain", PAGE.encode(), "Content-Type: text/html\r\nVary: a\r\nVary: b,\r\n c", WARC_Payload_Digest=sha1_label(PAGE.encode())),
+    response("plain", PAGE.encode(), FOLDED_HEADERS, WARC_Payload_Digest=sha1_label(PAGE.encode())),
     response("latin", PAGE.encode("latin-1"), "content-type: TEXT/HTML; charset=ISO-8859-1"),
     response("packed", chunked(gzip.compress(PAGE.encode())), "Content-Encoding: gzip\r\nTransfer-Encoding: chunked"),
     response("nested", b"WARC/1.1\r\n\r\n" * 300_000, "Content-Type: text/plain"),
@@ -43,7 +44,8 @@ RECORDS = [
 
 @pytest.fixture(scope="module")
 def derived(spark):
-    return build_derivatives(table(spark, [(record,) for record in [*RECORDS, None, b"", b"\xff junk"]], record=pa.binary()))
+    rows = [(record,) for record in [*RECORDS, None, b"", b"\xff junk"]]
+    return build_derivatives(table(spark, rows, record=pa.binary()))
 
 
 def block_of(row):
