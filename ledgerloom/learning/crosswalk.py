@@ -93,11 +93,11 @@ def _solve(equations: pa.Table, penalty: float) -> pa.Table:
         rows: dict[str, dict[str, Decimal]] = defaultdict(lambda: defaultdict(Decimal))
         for entry in equations.to_pylist():
             product = sum(limb * _LIMB**place for place, limb in enumerate(entry["product"]))
-            rows[entry["kind"]][entry["term"]] = product.scaleb(-4) + Decimal(penalty) * (entry["kind"] == entry["term"])
+            rows[entry["kind"]][entry["term"]] = product / 100**2
 
         order = sorted(rows, key=lambda kind: (len(rows[kind]), kind))
         for kind in order:
-            pivot = rows[kind].pop(kind)
+            pivot = rows[kind].pop(kind) + Decimal(penalty)
             rows[kind] = {term: value / pivot for term, value in rows[kind].items()}
             for later in (rows[term] for term in rows[kind] if term in rows):
                 factor = later.pop(kind)

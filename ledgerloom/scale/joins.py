@@ -17,6 +17,8 @@ _HOT_KEYS = 1_000
 _MAX_SALTS = 1_024
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
+# A stream cannot be sampled ahead, so all its keys are split this many ways.
+_STREAM_SALTS = 16
 _MAX_PUSHED_VALUES = 1_000
 
 
@@ -44,7 +46,9 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         if rows.isStreaming:
-            return rows.join(self.table, self.keys, how)
+            salted = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {_STREAM_SALTS}) AS _salt")
+            copies = self.table.selectExpr("*", f"explode(sequence(0, {_STREAM_SALTS - 1})) AS _salt")
+            return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
         hot_keys = F.broadcast(self._hot_keys(rows))
         has_null_key = " OR ".join(f"{key} IS NULL" for key in self.keys)

@@ -60,7 +60,7 @@ class Publication:
 
     @contextmanager
     def new_edition(self) -> Iterator[Callable[..., None]]:
-        """Gives ``write(name, rows, **csv_options)``. What it writes is published if the block ends without an error."""
+        """Gives ``write(name, rows, **csv_options)``. All is published if the block ends without an error."""
         names = []
         with self._folder.working_subfolder("_draft") as draft:
 

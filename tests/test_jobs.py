@@ -109,7 +109,8 @@ def test_the_report_is_plain_csv_in_order_and_replaces_an_earlier_one(spark, tmp
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
     export_report(store, layout, str(report))
-    assert [row["record_ref"] for old in (report / ARCHIVE).iterdir() for row in published_rows(old, LISTING)] == ["old"]
+    (archived,) = (report / ARCHIVE).iterdir()
+    assert [row["record_ref"] for row in published_rows(archived, LISTING)] == ["old"]
     assert spark.read.csv(str(report / STATEMENT), header=True).count() == 2
     lines = [(row["line_no"], row["difference"]) for row in published_rows(report, STATEMENT)]
     assert lines == [("3", "0.00"), ("9", "4.00")]

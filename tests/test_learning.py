@@ -114,8 +114,8 @@ def test_proportional_kinds_get_their_exact_weights_at_any_magnitude(spark):
     for scale in (Decimal("0.1"), Decimal(10**6), Decimal(10**14)):
         prices = [number * scale * (-1) ** number for number in range(1, 41)]
         for price in prices:
-            key, family = f"{scale} {price}", {"exact_key": str(scale)}
-            rows += [settled(key, price, wildcard_key="A", **family), settled(key, price / 10, wildcard_key="T", **family)]
+            key, lines = f"{scale} {price}", {"A": price, "T": price / 10}
+            rows += [settled(key, amount, exact_key=str(scale), wildcard_key=kind) for kind, amount in lines.items()]
             rows.append(paid(key, price + price / 10, amount_field="product_sales"))
         squares = sum(Fraction(price) ** 2 for price in prices)
         weight = Fraction(11, 10) * squares / (Fraction(101, 100) * squares + Fraction(1, 100))

@@ -190,7 +190,7 @@ def test_ranked_partners_are_exactly_the_best_of_all_pairs(spark):
 
     def compared(key, other):
         levels = {field: agreement(field, key[field], other[field]) for field in scoring.FIELDS}
-        names = (",".join(field for field in levels if levels[field] == level) for level in (scoring.EQUAL, scoring.NEAR))
+        names = (",".join(name for name in levels if levels[name] == level) for level in (scoring.EQUAL, scoring.NEAR))
         return -sum(model.bits[field][level] for field, level in levels.items()), other["record_ref"], *names
 
     expected = []
