@@ -31,14 +31,14 @@ from ledgerloom.llm.frames import most_frequent, release_shuffles, stored, worki
 from ledgerloom.llm.softmax import OUTCOMES, FactoredSoftmax
 
 DEFAULT_STEPS = 4
-# Each template has 2 ** row_bits rows per choice: 16 MiB of weights by default, and twice that per further bit.
+# Each template has 2 ** row_bits rows per choice: 8 MiB of weights by default, and twice that per further bit.
 DEFAULT_ROW_BITS = 14
 # At most so many frequent words, of at most 64 bytes, are broadcast. The counts of all others are joined.
 DEFAULT_FREQUENT_WORDS = 600_000
 
 _MAX_WORD_BYTES = 64
 _END = "\n"
-_SHAPES = 256
+_SHAPES = 512
 _PRIOR_PRECISION = 4.0
 _TOKENS_PER_TASK = 5_000_000
 _BLOCKS = 64

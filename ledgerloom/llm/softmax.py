@@ -1,8 +1,8 @@
 """The class-factored softmax of the maximum-entropy language model, over sparse batches of hashed features.
 
-An *outcome* is a class and a member of that class. Each feature of a token's history selects one row of weights
-for the choice of class and, hashed together with the class, another for the choice within it. A token so costs
-``2 * FAN_OUT`` exponentials, although there are ``FAN_OUT ** 2`` outcomes.
+An *outcome* is reached by a few small choices: a class, classes within it, and at last a member. For each choice,
+every feature of the token's history is hashed together with the class reached so far and selects one row of weights.
+A token so costs ``LEVELS * FAN_OUT`` exponentials, although there are ``FAN_OUT ** LEVELS`` outcomes.
 """
 
 from collections.abc import Iterator
@@ -12,12 +12,13 @@ import numpy as np
 
 from ledgerloom.llm.arrays import mix, ranges
 
-FAN_OUT = 32
-OUTCOMES = FAN_OUT**2
+FAN_OUT = 8
+LEVELS = 4
+OUTCOMES = FAN_OUT**LEVELS
 # How far back the words of each feature lie: a bigram, a trigram and two skip-grams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
-_BATCH_TOKENS = 2_048
+_BATCH_TOKENS = 4_096
 _CLASS_STEP = 40_503
 _MIN_PROBABILITY = 1e-20
 # Features of one history are correlated, so each takes only part of its own Newton step.
@@ -26,7 +27,7 @@ _DAMPING = 0.5
 
 @dataclass(frozen=True)
 class FactoredSoftmax:
-    """``biases`` are the unigram features, of the classes and then within each; ``weights`` the hashed ones."""
+    """``biases`` are the unigram features, with a row per class from the root down; ``weights`` the hashed ones."""
 
     biases: np.ndarray
     weights: np.ndarray
@@ -34,10 +35,12 @@ class FactoredSoftmax:
     @classmethod
     def unigram(cls, masses: np.ndarray, rows: int) -> "FactoredSoftmax":
         """The model that gives each outcome its share of the masses, with so many rows per choice and template."""
-        by_class = np.maximum(masses / masses.sum(), _MIN_PROBABILITY).reshape(FAN_OUT, FAN_OUT)
-        classes = by_class.sum(axis=1)
-        biases = np.log(np.vstack([classes, by_class / classes[:, None]])).astype(np.float32)
-        return cls(biases, np.zeros((2, len(TEMPLATES), rows, FAN_OUT), np.float32))
+        members, biases = np.maximum(masses / masses.sum(), _MIN_PROBABILITY), []
+        for _ in range(LEVELS):
+            by_class = members.reshape(-1, FAN_OUT)
+            members = by_class.sum(axis=1)
+            biases.insert(0, np.log(by_class / members[:, None]))
+        return cls(np.vstack(biases, dtype=np.float32), np.zeros((LEVELS, len(TEMPLATES), rows, FAN_OUT), np.float32))
 
     def log10_probabilities(self, symbols: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For texts of the given lengths, how probable each token's outcome is after the symbols before it."""
@@ -49,12 +52,12 @@ class FactoredSoftmax:
     def add_counts(self, counts: np.ndarray, symbols: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray) -> None:
         """Add each weight's observed and expected count to ``counts[0]`` and ``[1]``; they differ by the gradient."""
         # Read as complex numbers, two neighbouring counts are added in one step of the scatter.
-        pairs = np.arange(FAN_OUT // 2)
+        pairs = np.arange(FAN_OUT // 2)[:, None]
         for _, level, rows, predicted, actual in self._choices(symbols, outcomes, lengths):
-            amounts = predicted.astype(np.float64).view(np.complex128).ravel()
+            amounts = predicted.astype(np.float64).view(np.complex128).T.ravel()
             for observed, expected, row in zip(counts[0, level], counts[1, level], rows, strict=True):
                 np.add.at(observed.ravel(), row * FAN_OUT + actual, 1.0)
-                np.add.at(expected.view(np.complex128).ravel(), ((row * len(pairs))[:, None] + pairs).ravel(), amounts)
+                np.add.at(expected.view(np.complex128).ravel(), (row * len(pairs) + pairs).ravel(), amounts)
 
     def updated(self, counts: np.ndarray, curvature: np.ndarray) -> "FactoredSoftmax":
         """One step along the gradient, scaled for each weight by the curvature of all the data seen so far."""
@@ -64,8 +67,9 @@ class FactoredSoftmax:
     def _choices(self, symbols: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         """Per batch and level: the tokens, the level, the feature rows, the predicted and the actual choices."""
         features, ones = _features(symbols, lengths), np.ones((FAN_OUT, 1), np.float32)
-        classes, members = np.divmod(outcomes.astype(np.int32), FAN_OUT)
-        for level, (parents, actual) in enumerate([(np.zeros_like(classes), classes), (classes + 1, members)]):
+        parents = np.zeros(len(symbols), np.int64)
+        for level in range(LEVELS):
+            actual = (np.arange(OUTCOMES) // FAN_OUT ** (LEVELS - 1 - level) % FAN_OUT)[outcomes]
             for first in range(0, len(symbols), _BATCH_TOKENS):
                 tokens = slice(first, first + _BATCH_TOKENS)
                 rows = (features[:, tokens] + parents[tokens] * _CLASS_STEP) & (self.weights.shape[2] - 1)
@@ -75,6 +79,7 @@ class FactoredSoftmax:
                 np.exp(scores, out=scores)
                 scores *= 1 / (scores @ ones)
                 yield tokens, level, rows, scores, actual[tokens]
+            parents = parents * FAN_OUT + 1 + actual
 
 
 def _features(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
