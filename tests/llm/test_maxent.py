@@ -41,7 +41,7 @@ def test_the_counts_differ_by_the_gradient_of_the_likelihood(softmax):
 
 
 def test_counts_are_exact_and_word_order_is_learned(spark, monkeypatch):
-    monkeypatch.setattr(maxent, "_TOKENS_PER_TASK", 10_000)
+    monkeypatch.setattr(maxent, "_MIN_TASK_TOKENS", 10_000)
     monkeypatch.setattr(maxent, "_FAN_IN", 2)
     rng = random.Random(3)
     phrases = [" ".join(words(rng, 4)) for _ in range(12)]
