@@ -42,6 +42,7 @@ _SHAPES = 512
 _PRIOR_PRECISION = 4.0
 _MIN_TASK_TOKENS = 500_000
 _MAX_TASK_TOKENS = 5_000_000
+_SYMBOL_SLICE_BYTES = MEBIBYTE // 8
 _BLOCKS = 64
 _FAN_IN = 64
 _ENCODED_SCHEMA = """
@@ -190,7 +191,7 @@ def _train(encoded: DataFrame, vocabulary: _Vocabulary, steps: int, row_bits: in
 def _gradient_blocks(batches: Batches, model: Broadcast, outcomes: Broadcast) -> Iterator[pa.RecordBatch]:
     softmax = FactoredSoftmax(**model.value)
     counts = np.zeros((2, *softmax.weights.shape))
-    for batch in slices(batches, "symbols", MEBIBYTE):
+    for batch in slices(batches, "symbols", _SYMBOL_SLICE_BYTES):
         softmax.add_counts(counts, *_decoded(batch, outcomes))
     for block, values in enumerate(counts.reshape(_BLOCKS, -1)):
         yield pa.record_batch({"block": [block], "counts": [values.astype(np.float32).tobytes()]})
@@ -214,7 +215,7 @@ def _tree_sum(blocks: DataFrame, parts: int) -> DataFrame:
 def _score(batches: Batches, model: Broadcast, outcomes: Broadcast, masses: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Per text, the part of its log probability that does not depend on the counts of its words."""
     softmax, log_masses = FactoredSoftmax(**model.value), np.log10(np.maximum(masses, 1))
-    for batch in slices(batches, "symbols", MEBIBYTE):
+    for batch in slices(batches, "symbols", _SYMBOL_SLICE_BYTES):
         symbols, actual, lengths = _decoded(batch, outcomes)
         terms = softmax.log10_probabilities(symbols, actual, lengths) - log_masses[actual]
         yield pa.record_batch({"row": batch["row"], "log_context": np.add.reduceat(terms, offsets_of(lengths)[:-1])})
