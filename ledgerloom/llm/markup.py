@@ -21,6 +21,7 @@ _MARKUP = re.compile(
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
+_ENDLESS_NUMBER = re.compile("&#[0-9]{1000,}+")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
 
@@ -35,6 +36,11 @@ def attributes(text: str) -> dict[str, str]:
     return {name: "".join(values) for name, *values in _ATTRIBUTE.findall(text.lower())}
 
 
+def unescape(text: str) -> str:
+    """The text with its entities decoded, also numeric ones with more digits than Python converts."""
+    return html.unescape(_ENDLESS_NUMBER.sub("&#0", text) if "&#" in text else text)
+
+
 def block_text(runs: list[str]) -> str:
     """Raw runs as one text, with entities decoded and each run of white space as one space."""
-    return " ".join("".join(map(html.unescape, runs)).split())
+    return " ".join("".join(map(unescape, runs)).split())

@@ -61,10 +61,11 @@ def shingled(texts: DataFrame, width: int, keep: Keep) -> DataFrame:
     """
     sampled = keep(_sample_counts(texts, width))
     sample_size = sampled.selectExpr("coalesce(sum(count), 0)").first()[0]
-    buckets = sample_size * _SAMPLE_STEP // _POSTINGS_PER_BUCKET + 1
+    context = texts.sparkSession.sparkContext
+    buckets = max(sample_size * _SAMPLE_STEP // _POSTINGS_PER_BUCKET, context.defaultParallelism)
     common = most_frequent(sampled.where(f"count >= {_MIN_SAMPLED}"), _MAX_COMMON).sort_by("hash")
     with_sentinel = np.append(common["hash"], np.iinfo(np.int64).max), np.append(common["count"], 0) * _SAMPLE_STEP
-    common = texts.sparkSession.sparkContext.broadcast(with_sentinel)
+    common = context.broadcast(with_sentinel)
 
     deal_out = partial(_deal_out, width=width, buckets=buckets, common=common)
     postings = texts.select("key", "text").mapInArrow(deal_out, f"{_PACKED_SCHEMA}, are_sizes boolean")

@@ -11,11 +11,11 @@ gives repeated derivatives, other columns are ignored, and no records give no ro
 """
 
 import gzip
-import html
 import io
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerloom.llm import warc_records as formats
 from ledgerloom.llm.batches import MEBIBYTE, Batches
-from ledgerloom.llm.markup import BLOCK_TAGS, block_text, tokens
+from ledgerloom.llm.markup import BLOCK_TAGS, block_text, tokens, unescape
 from ledgerloom.llm.warc_records import RECORD_END, Message
 
 # A compressed payload that would grow beyond this is reported instead of being unpacked.
@@ -43,15 +43,16 @@ _LINK = re.compile(r"""\s(?:href|src)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++))""
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``path``, ``record_number`` and ``record`` from plain or gzipped WARC files. A task holds one file, packed."""
+    """``path``, ``record_number`` and ``record`` from plain or gzipped WARC files. A task holds one file, packed.
+
+    A file whose compression is damaged gives the records before the damage, and then a null one.
+    """
     schema = to_arrow_schema(T.StructType.fromDDL(_ARCHIVE_SCHEMA))
 
     def records(batches: Batches) -> Iterator[dict]:
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-                unpacked = gzip.open(stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
-                for number, record in enumerate(formats.split_records(unpacked)):
+                for number, record in enumerate(_file_records(content.as_buffer())):
                     yield {"path": name, "record_number": number, "record": record}
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
@@ -76,11 +77,19 @@ def build_derivatives(records: DataFrame, max_inflated_bytes: int = DEFAULT_MAX_
     return records.selectExpr("binary(record) AS record").mapInArrow(derive, DERIVATIVE_SCHEMA)
 
 
+def _file_records(content: pa.Buffer) -> Iterator[bytes | None]:
+    stream = io.BufferedReader(pa.BufferReader(content))
+    try:
+        yield from formats.split_records(gzip.open(stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream)
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield None
+
+
 def _batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for row in rows:
         waiting.append(row)
-        size += 256 + len(row.get("record", b""))
+        size += 256 + len(row.get("record") or b"")
         if size >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(waiting, schema)
             waiting, size = [], 0
@@ -174,7 +183,7 @@ class _Response:
             if text:
                 runs.append(text)
             if attribute_text and (link := _LINK.search(attribute_text)):
-                links.append({"tag": name.lower(), "url": html.unescape(link[link.lastindex])})
+                links.append({"tag": name.lower(), "url": unescape(link[link.lastindex])})
             if name and runs and ((tag := name.lower()) in BLOCK_TAGS or tag == "br"):
                 blocks.append(block_text(runs))
                 runs = []

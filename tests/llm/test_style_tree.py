@@ -51,6 +51,7 @@ def cases():
         "no content": [("http://plain.example.org", None, ""), (None, "", ""), (None, "<script>never closed", "")],
         "huge": [
             ("http://long.example.org", "".join(f"<p>{block}" for block in long), "\n".join(long)),
+            ("http://digits.example.org", f"a&#{'9' * 9_000};b", "a\N{REPLACEMENT CHARACTER}b"),
             ("http://deep.example.org", "<div>x" * 5_000 + "<a <a " * 20_000, "\n".join("x" * 5_000)),
         ],
     }

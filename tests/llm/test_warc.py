@@ -84,8 +84,9 @@ def test_records_pass_through_files_unchanged(spark, derived, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, RECORDS[:5])))
     (tmp_path / "in" / "b.warc").write_bytes(b"".join(RECORDS[5:]))
+    (tmp_path / "in" / "c.warc.gz").write_bytes(gzip.compress(RECORDS[0])[:40])
     read = read_archives(spark, str(tmp_path / "in"))
-    assert [bytes(row.record) for row in sorted(read.collect())] == RECORDS
+    assert [row.record for row in sorted(read.collect())] == [*RECORDS, None]
 
     write_archives(build_derivatives(read), str(tmp_path / "out"))
     written = Counter(bytes(row.record) for row in read_archives(spark, str(tmp_path / "out")).collect())
