@@ -2,7 +2,7 @@
 
 Each dimension is quantised into cells of about equally many rows. The rows are sorted by the index of their cell on
 the curve, and that order is cut into runs of equal weight. Neighbours on the curve are neighbours in every
-dimension, so each run covers a small box.
+dimension, so each run covers a small box. The cuts are found on the metadata alone, and then each row moves once.
 
 Nulls come first in each dimension. Rows of one cell are ordered by ``doc_id`` and may be cut anywhere, so a very
 common value spreads over as many tasks and shards as it needs. Every row gets a place, also a repeated one, a null
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from ledgerloom.functions.sql import aliased, identifier, named
 from ledgerloom.llm.arrays import offsets_of
 from ledgerloom.llm.batches import Batches
-from ledgerloom.llm.frames import KeyedDocuments, release_shuffles, stored
+from ledgerloom.llm.frames import KeyedDocuments, stored
 
 DEFAULT_BITS = 8
 PLACEMENT = ("shard", "slot", "curve_index")
@@ -57,21 +57,29 @@ def assign_shards(
     """
     if shards < 1 or not dimensions or not 1 <= bits <= min(16, 62 // len(dimensions)):
         raise ValueError("need a shard and a dimension, with at most 16 bits each and 62 in all")
-    keyed, cuts = KeyedDocuments(documents), _cell_bounds(documents, dimensions, 1 << bits)
+    keyed, bounds = KeyedDocuments(documents), _cell_bounds(documents, dimensions, 1 << bits)
 
     def locate(*columns: pa.Array) -> pa.Array:
-        return pa.array(hilbert_index(np.stack([_cells(*pair) for pair in zip(columns, cuts, strict=True)]), bits))
+        return pa.array(hilbert_index(np.stack([_cells(*pair) for pair in zip(columns, bounds, strict=True)]), bits))
 
-    kept = ", ".join(identifier(name) for name in documents.columns if name.lower() not in PLACEMENT)
+    axes = list(map(identifier, dimensions))
     located = keyed.rows.select(
-        F.arrow_udf(locate, "bigint")(*map(identifier, dimensions)).alias("curve_index"),
-        *named(key=keyed.key, weight=f"greatest(bigint({weight}), 0)", row=f"struct({kept})"),
+        F.arrow_udf(locate, "bigint")(*axes).alias("curve_index"),
+        *named(key=keyed.key, weight=f"greatest(bigint({weight}), 0)"),
     )
-    ordered, total = _with_running_totals(located, ["curve_index", "key"])
-    middle = f"CAST(2 * before + weight AS decimal(28, 0)) * {shards} DIV {2 * max(total, 1)}"
-    placed = ordered.selectExpr("*", f"int(least({middle}, {shards - 1})) AS shard")
-    firsts = F.broadcast(placed.groupBy("shard").agg(*named(first="min(position)")))
-    return placed.join(firsts, "shard").selectExpr("row.*", "shard", "position - first AS slot", "curve_index")
+    runs = documents.sparkSession.sparkContext.broadcast(_cut_runs(located, shards))
+
+    def run_of(keys: pa.Array, *columns: pa.Array) -> pa.Array:
+        indexes = locate(*columns)
+        starts, places = (np.rec.fromarrays(pair) for pair in (runs.value.columns[:2], (indexes, keys)))
+        own = runs.value.take(np.searchsorted(starts, places, "right") - 1).combine_chunks().to_batches()[0]
+        return own.select(["shard", "first_slot"]).append_column("curve_index", indexes).to_struct_array()
+
+    run = F.arrow_udf(run_of, "shard int, first_slot bigint, curve_index bigint")(keyed.key, *axes)
+    kept = ", ".join(identifier(name) for name in documents.columns if name.lower() not in PLACEMENT)
+    routed = keyed.rows.select(*named(row=f"struct({kept})", key=keyed.key), run.alias("run"))
+    slot = "first_slot - 1 + row_number() OVER (PARTITION BY shard, first_slot ORDER BY curve_index, key) AS slot"
+    return routed.select("row", "key", "run.*").selectExpr("row.*", "shard", slot, "curve_index")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
@@ -98,6 +106,21 @@ def select_box(sharded: DataFrame, bounds: DataFrame, box: Mapping[str, tuple[An
     return sharded.where(wanted & every(column.between(low, high) for column, low, high in ranges))
 
 
+def _cut_runs(located: DataFrame, shards: int) -> pa.Table:
+    """In order, the first ``curve_index`` and ``key`` of every run, with its ``shard`` and ``first_slot``.
+
+    A run is what one shard has of one range of the sort, so there are no more runs than shards and ranges together.
+    """
+    order, ranges = ("curve_index", "key"), int(located.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered, total = _with_running_totals(located.repartitionByRange(ranges, *order).sortWithinPartitions(*order))
+    middle = f"CAST(2 * before + weight AS decimal(28, 0)) * {shards} DIV {2 * max(total, 1)}"
+    runs = ordered.groupBy("range", *named(shard=f"int(least({middle}, {shards - 1}))"))
+    firsts = runs.agg(*named(first="min(struct(curve_index, key, position))")).select("first.*", "shard")
+    table = firsts.toArrow().sort_by("position")
+    positions, numbers = table["position"].to_numpy(), table["shard"].to_numpy()
+    return table.append_column("first_slot", pa.array(positions - positions[np.searchsorted(numbers, numbers)]))
+
+
 def _cell_bounds(rows: DataFrame, dimensions: Sequence[str], cells: int) -> list[pa.Table]:
     """Per dimension, the lowest value and the number of each cell in use, from exact counts over all rows."""
     fields = [f"d{number}" for number in range(len(dimensions))]
@@ -105,7 +128,7 @@ def _cell_bounds(rows: DataFrame, dimensions: Sequence[str], cells: int) -> list
     values = values.selectExpr("*", f"explode(sequence(0, {len(fields) - 1})) AS axis")
     own = named(**{field: f"IF(axis = {axis}, {field}, NULL)" for axis, field in enumerate(fields)})
     counts = values.groupBy("axis", *own).agg(*named(weight="count(*)"))
-    ordered, total = _with_running_totals(counts, ["axis", *fields])
+    ordered, total = _with_running_totals(counts.orderBy("axis", *fields))
     per_axis = max(total // len(fields), 1)
     cell = f"(2 * (before - axis * {per_axis}L) + weight) * {cells} DIV {2 * per_axis}"
     lowest = ordered.groupBy("axis", *named(cell=cell)).agg(*named(**{field: f"min({field})" for field in fields}))
@@ -121,8 +144,8 @@ def _cells(values: pa.Array, bounds: pa.Table) -> np.ndarray:
     return cells
 
 
-def _with_running_totals(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """The rows with their ``position`` in the order and the ``weight`` that comes ``before`` them; and all weight.
+def _with_running_totals(ordered: DataFrame) -> tuple[DataFrame, int]:
+    """Sorted rows with their ``range``, ``position`` and the ``weight`` that comes ``before``; and all weight.
 
     Each range of a distributed sort sums its own rows, and a table of one row per range supplies the rest.
     """
@@ -134,12 +157,11 @@ def _with_running_totals(rows: DataFrame, order: Sequence[str]) -> tuple[DataFra
             yield batch.append_column("position", count + np.arange(len(batch))).append_column("before", sums[:-1])
             count, weight = count + len(batch), sums[-1]
 
-    schema = T.StructType([*rows.schema, *T.StructType.fromDDL("position bigint, before bigint")])
-    ranges = stored(rows.orderBy(*order).mapInArrow(accumulate, schema).withColumn("range", F.spark_partition_id()))
-    release_shuffles(rows.sparkSession)
+    schema = T.StructType([*ordered.schema, *T.StructType.fromDDL("position bigint, before bigint")])
+    ranges = stored(ordered.mapInArrow(accumulate, schema).withColumn("range", F.spark_partition_id()))
     sizes = ranges.groupBy("range").agg(*named(count="count(*)", weight="sum(weight)")).toArrow().sort_by("range")
     counts, weights = offsets_of(sizes["count"].to_numpy()), offsets_of(sizes["weight"].to_numpy())
     offsets = pa.table({"range": sizes["range"], "earlier_rows": counts[:-1], "earlier_weight": weights[:-1]})
-    shifted = ranges.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "range")
+    shifted = ranges.join(F.broadcast(ordered.sparkSession.createDataFrame(offsets)), "range")
     totals = aliased(position="earlier_rows + position", before="earlier_weight + before")
-    return shifted.selectExpr(*rows.columns, *totals), int(weights[-1])
+    return shifted.selectExpr(*ordered.columns, "range", *totals), int(weights[-1])
