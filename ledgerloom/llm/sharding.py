@@ -83,7 +83,7 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
-    """Write each shard, in slot order, to its own subfolder of a new folder; returns the written table."""
+    """Write each shard to its own subfolder of a new folder, every file in slot order; returns the written table."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder, compression="zstd")
     return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
 
