@@ -37,15 +37,15 @@ def sampled_date_agreement(
 
     Think of every pair as arriving at a random, exponentially distributed time; the sample is the earliest
     ones. An order's first arrival depends only on its number of pairs, so Spark can pick out the at most
-    ``sample_size`` orders that take part, and only their rows are numbered and fetched.
+    ``sample_size`` orders that take part, and only their rows are parsed and numbered.
     """
-    moments = _moments(payments, settlements)
-    sizes = named(payment_rows=f"count_if(clock = '{CANDIDATES[0]}')", settlement_rows=f"count_if(clock = '{_POSTED}')")
+    orders = payments.selectExpr("order_id", "true AS is_payment").union(settlements.selectExpr("order_id", "false"))
+    sizes = named(payment_rows="count_if(is_payment)", settlement_rows="count_if(NOT is_payment)")
     uniform = f"(shiftrightunsigned(xxhash64(order_id, {seed}), 12) + 0.5D) / {2**52}"
     earliest_orders = (
-        moments.groupBy("order_id")
+        orders.groupBy("order_id")
         .agg(*sizes)
-        .where("payment_rows > 0 AND settlement_rows > 0")
+        .where("order_id != '' AND payment_rows > 0 AND settlement_rows > 0")
         .selectExpr("*", f"-ln({uniform}) / payment_rows / settlement_rows AS first_arrival")
         .orderBy("first_arrival", "order_id")
         .take(sample_size)
@@ -54,7 +54,7 @@ def sampled_date_agreement(
     wanted = pa.Table.from_pylist(list(_draw_pairs(earliest_orders, sample_size, seed)), schema)
     draws = F.broadcast(payments.sparkSession.createDataFrame(wanted))
 
-    involved = checkpoint(moments.join(draws, "order_id", "left_semi"))
+    involved = checkpoint(_moments(*(rows.join(draws, "order_id", "left_semi") for rows in (payments, settlements))))
     numbered = with_rank(involved, ["order_id", "clock"], ["source_file", "source_line"], "place")
     counts = _count_pairs(numbered.join(draws, ["order_id", "clock", "place"]), "draw")
     shares = (f"try_divide({name}, pair_count) AS {name}_share" for name in AGREEMENT_CLASSES)
