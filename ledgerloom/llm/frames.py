@@ -38,7 +38,10 @@ def working_tables(spark: SparkSession) -> Iterator[Keep]:
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Give back the disk of finished shuffles, which Spark does only once their plans are garbage collected."""
+    """Give back the disk of finished shuffles, which Spark does only once their plans are garbage collected.
+
+    Spark still holds the plan of the very latest query, so only the shuffles of earlier ones go.
+    """
     spark._jvm.System.gc()
 
 
