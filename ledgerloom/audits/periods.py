@@ -5,12 +5,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.audits.repeats import superseded_files
 from ledgerloom.functions.ledger import IS_RECONCILED, IS_SETTLEMENT, SIDE_COUNTS, status_of
 from ledgerloom.functions.money import as_total, or_zero, total
 from ledgerloom.functions.sql import aliased, literal, literals, named
+from ledgerloom.model import FILE_ID
 from ledgerloom.operators.reconcile import compare_sides
+from ledgerloom.scale.joins import Lookup
 
 ARRIVAL_MONTH = "trunc(CAST(received_at AS date), 'MONTH')"
+RELEASED_BUCKET = "holdback_opening"
+TAKEN_BUCKET = "holdback_closing"
 
 
 def month_end_open_items(ledger: DataFrame, months: Sequence[date]) -> DataFrame:
@@ -56,11 +61,12 @@ def month_end_open_items(ledger: DataFrame, months: Sequence[date]) -> DataFrame
 
 
 def settlement_rollforward(
-    ledger: DataFrame, released_bucket: str = "holdback_opening", taken_bucket: str = "holdback_closing"
+    ledger: DataFrame, files: DataFrame, released_bucket: str = RELEASED_BUCKET, taken_bucket: str = TAKEN_BUCKET
 ) -> DataFrame:
     """Per seller and settlement, whether it releases the holdback and pays out the balance of the one before.
 
     The seller is the text between the first two underscores of a file's name. A gap is null where a side is missing.
+    Those of the delivered ``files`` that were resent are left out.
     """
     is_payout = "amount_field = 'total' AND type_key = 'PAYOUT' AND startswith(wildcard_key, 'PAID_OUT')"
 
@@ -74,7 +80,8 @@ def settlement_rollforward(
         "paid_out": total("amount", where=is_payout),
     }
     seller = named(seller="regexp_extract(source_file, '^[^_]*_([^_]*)_')")
-    settlements = ledger.where("settlement_id IS NOT NULL").groupBy(*seller, "settlement_id")
+    current = Lookup(superseded_files(files), FILE_ID).join(ledger, "left_anti", spread_by=["source_line"])
+    settlements = current.where("settlement_id IS NOT NULL").groupBy(*seller, "settlement_id")
     before = "OVER (PARTITION BY seller ORDER BY first_date NULLS LAST, settlement_id)"
     gaps = aliased(
         holdback_gap=as_total(f"holdback_released + lag(holdback_taken) {before}"),

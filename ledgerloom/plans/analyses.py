@@ -6,7 +6,7 @@ from ledgerloom.audits import changes, feeds, open_items, periods, routing, rule
 from ledgerloom.learning import buckets, crosswalk, reroutes
 from ledgerloom.matching import clusters, scoring, second_pass, splits
 from ledgerloom.operators import listing, reconcile, statement
-from ledgerloom.plans.tables import BUCKET_TOTALS, LEDGER, LEDGER_RULES, RESULTS
+from ledgerloom.plans.tables import BUCKET_TOTALS, FILES, LEDGER, LEDGER_RULES, RESULTS
 from ledgerloom.sources.store import MissingTableError, Store
 
 _LAYOUT = "layout"
@@ -35,7 +35,7 @@ _INPUTS = {
     open_items.open_item_aging: [LEDGER],
     open_items.order_reconciliation: [LEDGER],
     open_items.statement_variance_bridge: [LEDGER, _LAYOUT],
-    periods.settlement_rollforward: [LEDGER],
+    periods.settlement_rollforward: [LEDGER, FILES],
     second_pass.second_pass_matching: [LEDGER],
     splits.split_amount_matching: [LEDGER],
     scoring.score_leftover_matches: [LEDGER],

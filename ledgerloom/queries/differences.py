@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.audits import evidence, open_items, periods, variances
 from ledgerloom.learning import delays
 from ledgerloom.matching import clusters, scoring, second_pass, splits
-from ledgerloom.operators.classify import classify
-from ledgerloom.operators.components import unified_components
 from ledgerloom.plans.publish import DIFFERING_KEYS, export_tables
 from ledgerloom.queries.inputs import Inputs
 from ledgerloom.scale.checkpoints import checkpoint
@@ -136,4 +134,4 @@ def score_leftover_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def settlement_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's holdback and balance from one settlement to the next, with what does not follow on."""
     inputs = Inputs(spark, data_dir)
-    return periods.settlement_rollforward(classify(unified_components(*inputs.current_rows), inputs.rules))
+    return periods.settlement_rollforward(inputs.ledger, inputs.files)

@@ -5,8 +5,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from ledgerloom.audits.repeats import superseded_files
+from ledgerloom.functions.ledger import IS_PAYMENT, IS_SETTLEMENT
 from ledgerloom.functions.sql import literal
-from ledgerloom.model import SOURCES
+from ledgerloom.model import PAYMENT, SETTLEMENT
 from ledgerloom.operators.classify import classify
 from ledgerloom.operators.components import payment_components, settlement_components, unified_components
 from ledgerloom.operators.patches import patch_rules
@@ -48,14 +49,19 @@ class Inputs(StagedTables):
         """The rules as the patches leave them."""
         return patch_rules(self.rules, self.patches)
 
+    @cached_property
+    def files(self) -> DataFrame:
+        """The ``source_type`` and ``source_file`` of every row."""
+        payments = self.payments.selectExpr(f"{literal(PAYMENT)} AS source_type", "source_file")
+        return payments.union(self.settlements.selectExpr(literal(SETTLEMENT), "source_file"))
+
     @cached_property
     def current_rows(self) -> list[DataFrame]:
         """The payment rows and the settlement rows, without those of files that were resent."""
-        current = []
-        for source, rows in zip(SOURCES, (self.payments, self.settlements), strict=True):
-            resent = superseded_files(rows.selectExpr(f"{literal(source)} AS source_type", "source_file"))
-            current.append(Lookup(resent, ["source_file"]).join(rows, "left_anti", spread_by=["source_line"]))
-        return current
+        return [
+            Lookup(superseded_files(self.files.where(side)), ["source_file"]).join(rows, "left_anti", ["source_line"])
+            for rows, side in ((self.payments, IS_PAYMENT), (self.settlements, IS_SETTLEMENT))
+        ]
 
     @cached_property
     def results(self) -> DataFrame:
