@@ -40,7 +40,6 @@ _MAX_WORD_BYTES = 64
 _END = "\n"
 _SHAPES = 512
 _PRIOR_PRECISION = 4.0
-_MIN_TASK_TOKENS = 500_000
 _MAX_TASK_TOKENS = 5_000_000
 _SYMBOL_SLICE_BYTES = MEBIBYTE // 8
 _BLOCKS = 64
@@ -171,9 +170,9 @@ def _train(encoded: DataFrame, vocabulary: _Vocabulary, steps: int, row_bits: in
     context = encoded.sparkSession.sparkContext
     model = FactoredSoftmax.unigram(vocabulary.masses, 1 << row_bits)
     curvature = np.full_like(model.weights, _PRIOR_PRECISION)
-    # Every task sends a whole gradient, so there are only as many as keep the cores busy and each task short.
+    # Tasks fill whole waves of the cores. But each sends a whole gradient, which takes a token per weight to pay off.
     step_tokens, cores = vocabulary.tokens // steps + 1, context.defaultParallelism
-    tasks = min(math.ceil(step_tokens / _MIN_TASK_TOKENS), cores * math.ceil(step_tokens / cores / _MAX_TASK_TOKENS))
+    tasks = min(math.ceil(step_tokens / model.weights.size), cores * math.ceil(step_tokens / cores / _MAX_TASK_TOKENS))
     for step in range(steps):
         shared = context.broadcast(vars(model))
         texts = encoded.where(f"step = {step}").select("symbols").coalesce(tasks)

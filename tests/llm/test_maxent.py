@@ -41,13 +41,12 @@ def test_the_counts_differ_by_the_gradient_of_the_likelihood(softmax):
 
 
 def test_counts_are_exact_and_word_order_is_learned(spark, monkeypatch):
-    monkeypatch.setattr(maxent, "_MIN_TASK_TOKENS", 10_000)
     monkeypatch.setattr(maxent, "_FAN_IN", 2)
     rng = random.Random(3)
     phrases = [" ".join(words(rng, 4)) for _ in range(12)]
     texts = [" ".join(rng.choices(phrases, k=12) + words(rng, 3)) for _ in range(150)]
     shuffled = " ".join(rng.sample(texts[0].split(), 51))
-    odd = [None, "", " \n", "Ünï CASE case </s>", "x" * 5_000, " ".join(rng.choices(phrases, k=15_000))]
+    odd = [None, "", " \n", "Ünï CASE case </s>", "x" * 5_000, " ".join(rng.choices(phrases, k=25_000))]
     rows = [(-1, texts[0]), (-2, shuffled), (None, "no id"), *enumerate(texts[1:] + odd + odd), (0, texts[1])]
     small_model = {"steps": 2, "row_bits": 8, "frequent_words": 60}
     found = maxent.score_documents(documents(spark, rows), F.col("doc_id") >= 0, **small_model).collect()
