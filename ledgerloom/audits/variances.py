@@ -103,15 +103,19 @@ def unrouted_gap_explainer(ledger: DataFrame) -> DataFrame:
     )
 
 
+def routed_amounts(ledger: DataFrame) -> DataFrame:
+    """Key, place, bucket and amount of the routed components: all that the results and ``unpaired_amounts`` need."""
+    return ledger.where(IS_ROUTED).selectExpr("record_ref", *COMPONENT_ID, "summary_field", "amount")
+
+
 def unpaired_amounts(ledger: DataFrame, results: DataFrame) -> DataFrame:
     """Within the ``differing_keys``, the routed components left after equal amounts cancel one to one.
 
     The side with more of an amount keeps its latest ones. They are found by position in one distributed sort,
     so a key may have any number of components.
     """
-    columns = ("record_ref", *COMPONENT_ID, "summary_field", "amount")
     differing = Lookup(differing_keys(results).select("record_ref"), ["record_ref"])
-    routed = ledger.where(IS_ROUTED).selectExpr(*columns)
+    routed = routed_amounts(ledger)
     components = checkpoint(differing.join(routed, "left_semi", spread_by=COMPONENT_ID))
 
     equal_amounts = ["record_ref", "amount"]
@@ -123,7 +127,7 @@ def unpaired_amounts(ledger: DataFrame, results: DataFrame) -> DataFrame:
     )
     paired = Lookup(positioned.groupBy(*equal_amounts).agg(*runs).where("pairs > 0"), equal_amounts)
     is_left = f"pairs IS NULL OR place - IF({IS_PAYMENT}, payments_start, settlements_start) >= pairs"
-    return paired.join(positioned, "left", spread_by=["place"]).where(is_left).selectExpr(*columns)
+    return paired.join(positioned, "left", spread_by=["place"]).where(is_left).selectExpr(*routed.columns)
 
 
 def top_variances_per_settlement(ledger: DataFrame, limit: int = 10) -> DataFrame:

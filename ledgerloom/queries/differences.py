@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.audits import evidence, open_items, periods, variances
 from ledgerloom.learning import delays
 from ledgerloom.matching import clusters, scoring, second_pass, splits
+from ledgerloom.operators.reconcile import reconcile
 from ledgerloom.plans.publish import DIFFERING_KEYS, export_tables
 from ledgerloom.queries.inputs import Inputs
 from ledgerloom.scale.checkpoints import checkpoint
@@ -31,8 +32,8 @@ def trace_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpaired_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inside the reconciled keys that differ, the amounts that have no equal on the other side."""
-    inputs = Inputs(spark, data_dir)
-    return variances.unpaired_amounts(inputs.ledger, inputs.results)
+    routed = checkpoint(variances.routed_amounts(Inputs(spark, data_dir).ledger))
+    return variances.unpaired_amounts(routed, reconcile(routed))
 
 
 def bucket_variance(spark: SparkSession, data_dir: str) -> DataFrame:
