@@ -2,11 +2,14 @@
 neural network language models", 2011; classes after Goodman, 2001).
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per text. The most
-frequent words are outcomes of the softmax themselves. Every other word shares an outcome with those of a similar
-spelling, and takes its add-one share of it; one more share stands for the unseen words of that spelling.
+frequent words are outcomes of a shared softmax. For any other word that softmax predicts a class of words with a
+similar spelling, and the class's own softmax then predicts the word from the same features of its history. Every
+training word is so an outcome of its own; one more outcome per class stands for its unseen words.
 
-Training makes one pass in a few steps. In each, tasks sum the gradient over their part of that step's texts, Spark
-adds the sums up as a tree, and the updated weights, whose size is fixed, are broadcast again.
+Training makes one pass in a few steps. In each, tasks sum the shared model's gradient over their part of that step's
+texts, Spark adds the sums up as a tree, and the updated weights are broadcast again. The model of a class depends on
+that class's tokens alone, so they are sent to one task, which takes the same steps and scores them; its words and
+weights are never broadcast. A larger training set has more classes, not larger ones.
 
 A null or empty text is just its end token. Texts count in full whatever their length, repeated rows count and are
 scored once each, a null training condition is false, and no documents give no rows. Without training texts every
@@ -15,7 +18,8 @@ token is unseen.
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,44 +27,62 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ledgerloom.functions.sql import aliased, named
-from ledgerloom.llm.arrays import mix, offsets_of, owners
+from ledgerloom.llm.arrays import mix, offsets_of, owners, runs
 from ledgerloom.llm.batches import MEBIBYTE, Batches, Words, binary_array, list_array, raw_bytes, slices, split_words
-from ledgerloom.llm.frames import most_frequent, release_shuffles, stored, working_tables
-from ledgerloom.llm.softmax import OUTCOMES, FactoredSoftmax
+from ledgerloom.llm.frames import Keep, most_frequent, release_shuffles, stored, working_tables
+from ledgerloom.llm.softmax import (
+    FAN_OUT,
+    HISTORY,
+    OUTCOMES,
+    PRIOR_PRECISION,
+    FactoredSoftmax,
+    ascend,
+    fit_and_score,
+    histories,
+    levels_for,
+)
 
 DEFAULT_STEPS = 4
-# Each template has 2 ** row_bits rows per choice: 8 MiB of weights by default, and twice that per further bit.
-DEFAULT_ROW_BITS = 14
 # At most so many frequent words, of at most 64 bytes, are broadcast. The counts of all others are joined.
 DEFAULT_FREQUENT_WORDS = 600_000
 
 _MAX_WORD_BYTES = 64
 _END = "\n"
 _SHAPES = 512
-_PRIOR_PRECISION = 4.0
+# A shape is split into classes of about so many training tokens at most.
+_CLASS_TOKENS = 120_000
+# The classes of a large corpus are worked off in waves, so that only one wave's tokens are shuffled at a time.
+_WAVE_TOKENS = 25_000_000
+_MAX_WAVES = 4
+_MIN_ROW_BITS = 14
 _MAX_TASK_TOKENS = 5_000_000
 _SYMBOL_SLICE_BYTES = MEBIBYTE // 8
-_BLOCKS = 64
+# A level's gradient is summed in so many blocks.
+_BLOCKS = 16
 _FAN_IN = 64
 _ENCODED_SCHEMA = """
-    doc_id bigint, training boolean, symbols binary, n_tokens bigint, n_known bigint, log_counts double,
-    rare array<string>
+    doc_id bigint, training boolean, symbols binary, outcomes binary, members binary, n_tokens bigint,
+    n_known bigint, log_counts double, rare array<string>
 """
+_MEMBER = np.dtype([("word", np.uint64), ("history", np.uint32, HISTORY), ("row", np.int64), ("step", np.int32)])
 
 
 def score_documents(
     documents: DataFrame,
     training: Column,
     steps: int = DEFAULT_STEPS,
-    row_bits: int = DEFAULT_ROW_BITS,
+    row_bits: int | None = None,
     frequent_words: int = DEFAULT_FREQUENT_WORDS,
 ) -> DataFrame:
     """Learn from the documents that meet the ``training`` condition, and score all.
 
     Per document: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, the
     log10 probabilities ``base_score`` (add-one unigrams) and ``score`` (the model), and the ``perplexity``.
+
+    The shared model has ``2 ** row_bits`` rows per template and level; by default the training tokens decide.
     """
     spark = documents.sparkSession
     texts = documents.select(
@@ -70,13 +92,16 @@ def score_documents(
         seen = texts.where("training").select("text").mapInArrow(_count_words, "word string, shape int, count bigint")
         counts = keep(seen.groupBy("word", "shape").agg(*named(count="sum(count)")))
         vocabulary = _Vocabulary(counts, frequent_words)
-        encoded = texts.mapInArrow(partial(_encode, frequent=vocabulary.frequent), _ENCODED_SCHEMA)
+        encode = partial(_encode, frequent=vocabulary.frequent, layout=vocabulary.layout)
+        encoded = texts.mapInArrow(encode, _ENCODED_SCHEMA)
         step = f"IF(training, pmod(xxhash64(doc_id, symbols), {steps}), NULL) AS step"
         encoded = keep(encoded.selectExpr("*", step, "monotonically_increasing_id() AS row"))
 
-        model = _train(encoded, vocabulary, steps, row_bits)
-        score = partial(_score, model=model, outcomes=vocabulary.outcomes, masses=vocabulary.masses)
-        in_context = encoded.select("row", "symbols").mapInArrow(score, "row bigint, log_context double")
+        in_classes = _score_members(encoded, vocabulary, keep)
+        model = _train(encoded, vocabulary, steps, _row_bits(vocabulary.tokens) if row_bits is None else row_bits)
+        score = partial(_score, model=model, layout=vocabulary.layout)
+        in_context = encoded.select("row", "symbols", "outcomes").mapInArrow(score, "row bigint, score double")
+        in_context = in_context.union(in_classes).groupBy("row").agg(*named(score="sum(score)"))
         rare = encoded.selectExpr("row", "explode(rare) AS word").join(counts, "word").groupBy("row")
         rare = rare.agg(*named(rare_known="count(*)", rare_log_counts="sum(log10(count + 1))"))
 
@@ -87,32 +112,64 @@ def score_documents(
             n_known="n_known + coalesce(rare_known, 0)",
             train_tokens=f"{vocabulary.tokens}L",
             base_score=f"{log_counts} - n_tokens * log10({vocabulary.tokens + vocabulary.words + 1})",
-            score=f"{log_counts} + log_context",
-            perplexity=f"pow(10, -({log_counts} + log_context) / n_tokens)",
+            score="score",
+            perplexity="pow(10, -score / n_tokens)",
         )
         return stored(encoded.join(in_context, "row").join(rare, "row", "left").selectExpr("doc_id", *columns))
 
 
+class _Layout(NamedTuple):
+    """The outcomes of the shared model: the classes of each shape from its ``firsts`` on, and then the ``words``."""
+
+    firsts: np.ndarray
+    words: pa.Array
+
+    @property
+    def classes(self) -> int:
+        return int(self.firsts[-1])
+
+    @property
+    def dtype(self) -> np.dtype:
+        return np.min_scalar_type(self.classes + len(self.words))
+
+    def outcomes(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        shapes = _shapes(words)
+        classes = self.firsts[shapes] + (hashes >> 32).astype(np.int64) % np.diff(self.firsts)[shapes]
+        ranks = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
+        return np.where(ranks < 0, classes, self.classes + ranks).astype(self.dtype)
+
+
 class _Vocabulary:
-    """What tasks need of the word counts. A token's *symbol* is its shape, or after the shapes its frequency rank."""
+    """What tasks need of the word counts, and the add-one ``masses`` of the shared model's outcomes."""
 
     def __init__(self, counts: DataFrame, frequent_words: int):
         shapes = counts.groupBy("shape").agg(*named(tokens="sum(count)", words="count(*)")).collect()
         self.tokens, self.words = sum(row.tokens for row in shapes), sum(row.words for row in shapes)
-        frequent = most_frequent(counts.where(f"octet_length(word) <= {_MAX_WORD_BYTES}"), frequent_words)
-        frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-
-        outcomes = np.concatenate([np.arange(_SHAPES), frequent["shape"].to_numpy()]).astype(np.int16)
-        own_masses = frequent["count"].to_numpy()[: OUTCOMES - _SHAPES] + 1
-        own = _SHAPES + np.arange(len(own_masses))
-        self.masses = (np.arange(OUTCOMES) < _SHAPES).astype(np.int64)
+        short = counts.where(f"octet_length(word) <= {_MAX_WORD_BYTES}")
+        by_rank = [("count", "descending"), ("word", "ascending")]
+        frequent = most_frequent(short, frequent_words).sort_by(by_rank)
+
+        # There is room for all classes, and for all words that would fill a class alone.
+        splits = self.tokens // _CLASS_TOKENS
+        size = max(OUTCOMES, FAN_OUT ** levels_for(_SHAPES + 2 * splits))
+        own = most_frequent(short, size - _SHAPES - splits).sort_by(by_rank)
+        in_classes = np.zeros(_SHAPES, np.int64)
         for row in shapes:
-            self.masses[row.shape] += row.tokens + row.words
-        np.subtract.at(self.masses, outcomes[own], own_masses)
-        self.masses[own], outcomes[own] = own_masses, own
+            in_classes[row.shape] = row.tokens
+        np.subtract.at(in_classes, own["shape"].to_numpy(), own["count"].to_numpy())
+        layout = _Layout(offsets_of(in_classes // _CLASS_TOKENS + 1), own["word"].combine_chunks())
 
         context = counts.sparkSession.sparkContext
-        self.frequent, self.outcomes = context.broadcast(frequent.drop_columns("shape")), context.broadcast(outcomes)
+        self.frequent, self.layout = context.broadcast(frequent.drop_columns("shape")), context.broadcast(layout)
+        masses = counts.mapInArrow(partial(_masses, layout=self.layout), "outcome bigint, mass double")
+        self.masses = (np.arange(size) < layout.classes).astype(np.float64)
+        for outcome, mass in masses.groupBy("outcome").sum("mass").collect():
+            self.masses[outcome] += mass
+
+
+def _row_bits(tokens: int) -> int:
+    """Most templates have a feature per word, so the rows grow as a vocabulary does: with the root of the tokens."""
+    return max(_MIN_ROW_BITS, tokens.bit_length() // 2 + 4)
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -129,14 +186,30 @@ def _shapes(words: pa.Array) -> np.ndarray:
     return (mix(spelling) % _SHAPES).astype(np.int32)
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(words))
+
+
 def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", 12 * MEBIBYTE):
         words, ids, _ = _tokens(batch["text"])
         yield pa.record_batch({"word": words, "shape": _shapes(words), "count": np.bincount(ids)})
 
 
-def _encode(batches: Batches, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Texts as symbols, with the count terms of their frequent words and a list of all other words."""
+def _masses(batches: Batches, layout: Broadcast) -> Iterator[pa.RecordBatch]:
+    masses = np.zeros(layout.value.classes + len(layout.value.words))
+    for batch in batches:
+        outcomes = layout.value.outcomes(batch["word"], _hashes(batch["word"]))
+        np.add.at(masses, outcomes, batch["count"].to_numpy() + 1.0)
+    yield pa.record_batch({"outcome": np.flatnonzero(masses), "mass": masses[masses > 0]})
+
+
+def _encode(batches: Batches, frequent: Broadcast, layout: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Texts as history symbols, shared outcomes and the hashes of the words that are members of a class.
+
+    With them go the count terms of their frequent words and a list of all other words.
+    """
     log_counts = np.concatenate([np.zeros(_SHAPES), np.log10(frequent.value["count"].to_numpy() + 1)])
     for batch in slices(batches, "text", 8 * MEBIBYTE):
         words, ids, lengths = _tokens(batch["text"])
@@ -146,12 +219,17 @@ def _encode(batches: Batches, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
         word_symbols[places.drop_null().to_numpy()] = _SHAPES + np.flatnonzero(places.is_valid())
         symbols, offsets = word_symbols[ids], offsets_of(lengths)
         is_rare = symbols < _SHAPES
+        hashes = _hashes(words)
+        outcomes = layout.value.outcomes(words, hashes)[ids]
+        members = np.flatnonzero(outcomes < layout.value.classes)
         rare_counts = np.bincount(owners(lengths)[is_rare], minlength=len(batch))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "training": batch["training"],
                 "symbols": binary_array(symbols, offsets),
+                "outcomes": binary_array(outcomes, offsets),
+                "members": binary_array(hashes[ids[members]], np.searchsorted(members, offsets)),
                 "n_tokens": np.diff(offsets),
                 "n_known": lengths - rare_counts,
                 "log_counts": np.add.reduceat(log_counts[symbols], offsets[:-1]),
@@ -160,39 +238,96 @@ def _encode(batches: Batches, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _decoded(batch: pa.RecordBatch, outcomes: Broadcast) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _decoded(batch: pa.RecordBatch, layout: Broadcast) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = raw_bytes(batch["symbols"])
     symbols = data.view(np.uint32)
-    return symbols, outcomes.value[symbols], np.diff(offsets) // symbols.itemsize
+    return symbols, raw_bytes(batch["outcomes"])[0].view(layout.value.dtype), np.diff(offsets) // symbols.itemsize
+
+
+def _score_members(encoded: DataFrame, vocabulary: _Vocabulary, keep: Keep) -> DataFrame:
+    """Terms that add up, per ``row``, to the log probability of its words within their classes."""
+    texts, terms = encoded.select("row", "step", "symbols", "outcomes", "members"), []
+    waves = min(vocabulary.tokens // _WAVE_TOKENS + 1, _MAX_WAVES)
+    for wave in range(waves):
+        deal = partial(_deal_members, layout=vocabulary.layout, wave=wave, waves=waves)
+        classes = texts.mapInArrow(deal, "outcome bigint, tokens binary").groupBy("outcome")
+        scored = classes.applyInArrow(_score_class, "row bigint, score double")
+        terms.append(keep(scored.groupBy("row").agg(*named(score="sum(score)"))))
+        # A further query makes Spark let go of this wave's plan.
+        terms[-1].isEmpty()
+        release_shuffles(encoded.sparkSession)
+    return reduce(DataFrame.union, terms)
+
+
+def _deal_members(batches: Batches, layout: Broadcast, wave: int, waves: int) -> Iterator[pa.RecordBatch]:
+    """The tokens of one wave's classes with their histories, packed by class."""
+    for batch in slices(batches, "symbols", 4 * MEBIBYTE):
+        symbols, outcomes, lengths = _decoded(batch, layout)
+        members = np.flatnonzero(outcomes < layout.value.classes)
+        chosen = np.flatnonzero(outcomes[members] % waves == wave)
+        chosen = chosen[np.argsort(outcomes[members[chosen]], kind="stable")]
+        places = members[chosen]
+        texts, tokens = owners(lengths)[places], np.empty(len(places), _MEMBER)
+        tokens["word"] = raw_bytes(batch["members"])[0].view(np.uint64)[chosen]
+        tokens["history"] = histories(symbols, lengths)[:, places].T
+        tokens["row"], tokens["step"] = batch["row"].to_numpy()[texts], batch["step"].fill_null(-1).to_numpy()[texts]
+        starts, sizes = runs(outcomes[places])
+        classes = outcomes[places[starts]].astype(np.int64)
+        yield pa.record_batch({"outcome": classes, "tokens": binary_array(tokens, offsets_of(sizes))})
+
+
+def _score_class(group: pa.Table) -> pa.Table:
+    """Learn which word of one class follows a history. Its outcomes are its training words by rank, then the unseen."""
+    tokens = raw_bytes(group["tokens"].combine_chunks())[0].view(_MEMBER)
+    tokens = tokens.take(np.lexsort((tokens["row"], tokens["step"])))
+    words, ids = np.unique(tokens["word"], return_inverse=True)
+    counts = np.bincount(ids[tokens["step"] >= 0], minlength=len(words))
+    by_rank, known = np.argsort(-counts, kind="stable"), np.count_nonzero(counts)
+    outcomes = np.minimum(np.argsort(by_rank), known)[ids]
+    terms = fit_and_score(np.append(counts[by_rank[:known]] + 1, 1), tokens["history"].T, outcomes, tokens["step"])
+    starts, _ = runs(tokens["row"])
+    return pa.table({"row": tokens["row"][starts], "score": np.add.reduceat(terms, starts)})
 
 
 def _train(encoded: DataFrame, vocabulary: _Vocabulary, steps: int, row_bits: int) -> Broadcast:
     context = encoded.sparkSession.sparkContext
     model = FactoredSoftmax.unigram(vocabulary.masses, 1 << row_bits)
-    curvature = np.full_like(model.weights, _PRIOR_PRECISION)
-    # Tasks fill whole waves of the cores. But each sends a whole gradient, which takes a token per weight to pay off.
+    levels = len(model.weights)
+    weights = model.weights.reshape(levels * _BLOCKS, -1)
+    curvature = np.full_like(weights, PRIOR_PRECISION)
+    # Each level has its own tasks. Each sends that level's whole gradient, which takes a token per weight to pay off.
     step_tokens, cores = vocabulary.tokens // steps + 1, context.defaultParallelism
-    tasks = min(math.ceil(step_tokens / model.weights.size), cores * math.ceil(step_tokens / cores / _MAX_TASK_TOKENS))
+    wanted = max(math.ceil(cores / levels), math.ceil(step_tokens / _MAX_TASK_TOKENS))
+    tasks = min(math.ceil(step_tokens / model.weights[0].size), wanted)
     for step in range(steps):
-        shared = context.broadcast(vars(model))
-        texts = encoded.where(f"step = {step}").select("symbols").coalesce(tasks)
-        gradient = partial(_gradient_blocks, model=shared, outcomes=vocabulary.outcomes)
-        counts = np.zeros((2, *model.weights.shape), np.float32)
-        for row in _tree_sum(texts.mapInArrow(gradient, "block bigint, counts binary"), tasks).collect():
-            counts.reshape(_BLOCKS, -1)[row.block] = np.frombuffer(row.counts, np.float32)
-        curvature += counts.mean(axis=0)
-        model = model.updated(counts, curvature)
-        shared.destroy()
+        shared = [context.broadcast((model.biases, tables)) for tables in model.weights]
+        texts = encoded.where(f"step = {step}").select("symbols", "outcomes").coalesce(tasks)
+        gradient = partial(_gradient_blocks, layout=vocabulary.layout, levels=levels)
+        by_level = [
+            texts.mapInArrow(partial(gradient, part=part, level=level), "block bigint, counts binary")
+            for level, part in enumerate(shared)
+        ]
+        sums = _tree_sum(reduce(DataFrame.union, by_level), levels * tasks)
+        for row in sums.coalesce(levels).toLocalIterator():
+            ascend(weights[row.block], curvature[row.block], *np.frombuffer(row.counts, np.float32).reshape(2, -1))
+        for part in shared:
+            part.destroy()
         release_shuffles(encoded.sparkSession)
     return context.broadcast(vars(model))
 
 
-def _gradient_blocks(batches: Batches, model: Broadcast, outcomes: Broadcast) -> Iterator[pa.RecordBatch]:
-    softmax = FactoredSoftmax(**model.value)
-    counts = np.zeros((2, *softmax.weights.shape))
+def _gradient_blocks(
+    batches: Batches, part: Broadcast, layout: Broadcast, level: int, levels: int
+) -> Iterator[pa.RecordBatch]:
+    """One level's gradient. The task is sent only that level's weights, and reads no others."""
+    # A reused worker still holds the buffers that its earlier tasks freed.
+    pa.default_memory_pool().release_unused()
+    biases, tables = part.value
+    softmax = FactoredSoftmax(biases, np.broadcast_to(tables, (levels, *tables.shape)))
+    counts = np.zeros((2, 1, *tables.shape))
     for batch in slices(batches, "symbols", _SYMBOL_SLICE_BYTES):
-        softmax.add_counts(counts, *_decoded(batch, outcomes))
-    for block, values in enumerate(counts.reshape(_BLOCKS, -1)):
+        softmax.add_counts(counts, *_decoded(batch, layout), first_level=level)
+    for block, values in enumerate(counts.reshape(2, _BLOCKS, -1).swapaxes(0, 1), level * _BLOCKS):
         yield pa.record_batch({"block": [block], "counts": [values.astype(np.float32).tobytes()]})
 
 
@@ -211,10 +346,10 @@ def _tree_sum(blocks: DataFrame, parts: int) -> DataFrame:
     return blocks
 
 
-def _score(batches: Batches, model: Broadcast, outcomes: Broadcast, masses: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Per text, the part of its log probability that does not depend on the counts of its words."""
-    softmax, log_masses = FactoredSoftmax(**model.value), np.log10(np.maximum(masses, 1))
+def _score(batches: Batches, model: Broadcast, layout: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Per text, the log probability of its outcomes under the shared model."""
+    softmax = FactoredSoftmax(**model.value)
     for batch in slices(batches, "symbols", _SYMBOL_SLICE_BYTES):
-        symbols, actual, lengths = _decoded(batch, outcomes)
-        terms = softmax.log10_probabilities(symbols, actual, lengths) - log_masses[actual]
-        yield pa.record_batch({"row": batch["row"], "log_context": np.add.reduceat(terms, offsets_of(lengths)[:-1])})
+        symbols, actual, lengths = _decoded(batch, layout)
+        terms = softmax.log10_probabilities(symbols, actual, lengths)
+        yield pa.record_batch({"row": batch["row"], "score": np.add.reduceat(terms, offsets_of(lengths)[:-1])})

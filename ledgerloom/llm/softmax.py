@@ -2,25 +2,31 @@
 
 An *outcome* is reached by a few small choices: a class, classes within it, and at last a member. For each choice,
 every feature of the token's history is hashed together with the class reached so far and selects one row of weights.
-A token so costs ``LEVELS * FAN_OUT`` exponentials, although there are ``FAN_OUT ** LEVELS`` outcomes.
+There are as many levels of choices as the outcomes need, and a token costs ``FAN_OUT`` exponentials for each.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
-from ledgerloom.llm.arrays import mix, ranges
+from ledgerloom.llm.arrays import mix, ranges, runs
 
 FAN_OUT = 8
-LEVELS = 4
-OUTCOMES = FAN_OUT**LEVELS
+# The outcomes of the model that all tasks share, unless the corpus calls for more.
+OUTCOMES = FAN_OUT**4
 # How far back the words of each feature lie: a bigram, a trigram and two skip-grams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
+HISTORY = max(map(max, TEMPLATES))
+PRIOR_PRECISION = 4.0
 
 _BATCH_TOKENS = 4_096
 _CLASS_STEP = 40_503
 _MIN_PROBABILITY = 1e-20
+_MIN_ROWS = 1_024
+# A row of weights as one value, which NumPy moves faster.
+_ROW = np.dtype((np.void, 4 * FAN_OUT))
 # Features of one history are correlated, so each takes only part of its own Newton step.
 _DAMPING = 0.5
 
@@ -35,58 +41,137 @@ class FactoredSoftmax:
     @classmethod
     def unigram(cls, masses: np.ndarray, rows: int) -> "FactoredSoftmax":
         """The model that gives each outcome its share of the masses, with so many rows per choice and template."""
-        members, biases = np.maximum(masses / masses.sum(), _MIN_PROBABILITY), []
-        for _ in range(LEVELS):
-            by_class = members.reshape(-1, FAN_OUT)
-            members = by_class.sum(axis=1)
-            biases.insert(0, np.log(by_class / members[:, None]))
-        return cls(np.vstack(biases, dtype=np.float32), np.zeros((LEVELS, len(TEMPLATES), rows, FAN_OUT), np.float32))
+        shape = (levels_for(len(masses)), len(TEMPLATES), rows, FAN_OUT)
+        return cls(_unigram_biases(masses), np.zeros(shape, np.float32))
 
     def log10_probabilities(self, symbols: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For texts of the given lengths, how probable each token's outcome is after the symbols before it."""
-        probabilities = np.ones(len(symbols))
-        for tokens, _, _, predicted, actual in self._choices(symbols, outcomes, lengths):
-            probabilities[tokens] *= predicted[np.arange(len(actual)), actual]
+        features, probabilities = _features(histories(symbols, lengths)), np.ones(len(symbols))
+        for level in range(len(self.weights)):
+            for tokens, _, predicted, actual in self._choices(level, features, outcomes):
+                probabilities[tokens] *= predicted[np.arange(len(actual)), actual]
         return np.log10(probabilities)
 
-    def add_counts(self, counts: np.ndarray, symbols: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray) -> None:
-        """Add each weight's observed and expected count to ``counts[0]`` and ``[1]``; they differ by the gradient."""
-        # Read as complex numbers, two neighbouring counts are added in one step of the scatter.
-        pairs = np.arange(FAN_OUT // 2)[:, None]
-        for _, level, rows, predicted, actual in self._choices(symbols, outcomes, lengths):
-            amounts = predicted.astype(np.float64).view(np.complex128).T.ravel()
-            for observed, expected, row in zip(counts[0, level], counts[1, level], rows, strict=True):
-                np.add.at(observed.ravel(), row * FAN_OUT + actual, 1.0)
-                np.add.at(expected.view(np.complex128).ravel(), (row * len(pairs) + pairs).ravel(), amounts)
-
-    def updated(self, counts: np.ndarray, curvature: np.ndarray) -> "FactoredSoftmax":
-        """One step along the gradient, scaled for each weight by the curvature of all the data seen so far."""
-        step = _DAMPING * (counts[0] - counts[1]) / curvature
-        return FactoredSoftmax(self.biases, self.weights + step.astype(np.float32))
-
-    def _choices(self, symbols: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """Per batch and level: the tokens, the level, the feature rows, the predicted and the actual choices."""
-        features, ones = _features(symbols, lengths), np.ones((FAN_OUT, 1), np.float32)
-        parents = np.zeros(len(symbols), np.int64)
-        for level in range(LEVELS):
-            actual = (np.arange(OUTCOMES) // FAN_OUT ** (LEVELS - 1 - level) % FAN_OUT)[outcomes]
-            for first in range(0, len(symbols), _BATCH_TOKENS):
-                tokens = slice(first, first + _BATCH_TOKENS)
-                rows = (features[:, tokens] + parents[tokens] * _CLASS_STEP) & (self.weights.shape[2] - 1)
-                scores = self.biases.take(parents[tokens], axis=0)
-                for table, row in zip(self.weights[level], rows, strict=True):
-                    scores += table.take(row, axis=0)
-                np.exp(scores, out=scores)
-                scores *= 1 / (scores @ ones)
-                yield tokens, level, rows, scores, actual[tokens]
-            parents = parents * FAN_OUT + 1 + actual
-
-
-def _features(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The hash of each template at each token. What lies before the start of a text is a symbol of its own."""
+    def add_counts(
+        self, counts: np.ndarray, symbols: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray, first_level: int = 0
+    ) -> None:
+        """Add each weight's observed and expected count to ``counts[0]`` and ``[1]``; they differ by the gradient.
+
+        Levels share no weights, so ``counts`` may cover just some of them, from ``first_level`` on.
+        """
+        features = _features(histories(symbols, lengths))
+        for level, (observed, expected) in enumerate(zip(*counts, strict=True), first_level):
+            for _, rows, predicted, actual in self._choices(level, features, outcomes):
+                _scatter(observed, expected, rows, predicted, actual)
+
+    def _choices(self, level: int, features: np.ndarray, outcomes: np.ndarray) -> Iterator[tuple]:
+        """Per batch: the tokens, their feature rows, and the predicted and the actual choices at that level."""
+        parents, actual = _branches(outcomes, level, len(self.weights))
+        for first in range(0, len(outcomes), _BATCH_TOKENS):
+            tokens = slice(first, first + _BATCH_TOKENS)
+            rows = _rows(features[:, tokens], parents[tokens], self.weights.shape[2])
+            yield tokens, rows, _predict(self.biases, self.weights[level], parents[tokens], rows), actual[tokens]
+
+
+def levels_for(outcomes: int) -> int:
+    """How many choices it takes to tell so many outcomes apart."""
+    return next(levels for levels in count() if FAN_OUT**levels >= outcomes)
+
+
+def histories(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The symbols before each token, a row per distance. What lies before the start of a text is one of its own."""
     places = ranges(0, lengths)
-    hashes = np.zeros((len(TEMPLATES), len(symbols)), np.uint64)
+    return np.stack([np.roll(symbols + 1, distance) * (places >= distance) for distance in range(1, HISTORY + 1)])
+
+
+def ascend(weights: np.ndarray, curvature: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
+    """One step along the gradient, in place, scaled for each weight by the curvature of all the data seen so far."""
+    curvature += (observed + expected) / 2
+    weights += _DAMPING * (observed - expected) / curvature
+
+
+def fit_and_score(masses: np.ndarray, history: np.ndarray, outcomes: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Train a model within one task, and give the log10 probability of each token's outcome under it.
+
+    Tokens are in the order of the ``steps`` that learn from them; those with a negative one are only scored.
+    Each template and level has at least a row per training token, and one level is in memory at a time.
+    """
+    batches = [slice(start, start + size) for start, size in zip(*runs(steps), strict=True) if steps[start] >= 0]
+    size = max(_MIN_ROWS, 1 << int(np.count_nonzero(steps >= 0)).bit_length())
+    levels, biases, features = levels_for(len(masses)), _unigram_biases(masses), _features(history)
+    probabilities = np.ones(len(outcomes))
+    weights, curvature = np.empty((2, len(TEMPLATES), size, FAN_OUT), np.float32)
+    for level in range(levels):
+        weights[:], curvature[:] = 0, PRIOR_PRECISION
+        parents, actual = _branches(outcomes, level, levels)
+        rows = _rows(features, parents, size)
+        for batch in batches:
+            predicted = _predict(biases, weights, parents[batch], rows[:, batch])
+            _ascend_rows(weights, curvature, rows[:, batch], predicted, actual[batch])
+        probabilities *= _predict(biases, weights, parents, rows)[np.arange(len(actual)), actual]
+    return np.log10(probabilities)
+
+
+def _ascend_rows(
+    weights: np.ndarray, curvature: np.ndarray, rows: np.ndarray, predicted: np.ndarray, actual: np.ndarray
+) -> None:
+    """A step that touches only the rows in use. The counts of a row are gathered at one of its tokens."""
+    tokens, token_of_row = np.arange(len(actual)), np.empty(weights.shape[1], np.int32)
+    for table, curvatures, row in zip(weights, curvature, rows, strict=True):
+        token_of_row[row] = tokens
+        places, counts = token_of_row.take(row), np.zeros((2, 1, len(actual), FAN_OUT), np.float32)
+        _scatter(*counts, places[None].astype(np.intp), predicted, actual)
+        used = table.take(row, axis=0), curvatures.take(row, axis=0)
+        ascend(*used, *counts[:, 0].take(places, axis=1))
+        for whole, part in zip((table, curvatures), used, strict=True):
+            whole.view(_ROW).put(row, part.view(_ROW))
+
+
+def _unigram_biases(masses: np.ndarray) -> np.ndarray:
+    shares = np.pad(masses / masses.sum(), (0, FAN_OUT ** levels_for(len(masses)) - len(masses)))
+    members, biases = np.maximum(shares, _MIN_PROBABILITY), [np.empty((0, FAN_OUT))]
+    while len(members) > 1:
+        by_class = members.reshape(-1, FAN_OUT)
+        members = by_class.sum(axis=1)
+        biases.insert(0, np.log(by_class / members[:, None]))
+    return np.vstack(biases, dtype=np.float32)
+
+
+def _branches(outcomes: np.ndarray, level: int, levels: int) -> tuple[np.ndarray, np.ndarray]:
+    """The class that each outcome is in at a level, numbered from the root down, and its choice there."""
+    reached = outcomes.astype(np.int64) // FAN_OUT ** (levels - 1 - level)
+    classes = reached // FAN_OUT
+    return classes + (FAN_OUT**level - 1) // (FAN_OUT - 1), reached - classes * FAN_OUT
+
+
+def _rows(features: np.ndarray, parents: np.ndarray, size: int) -> np.ndarray:
+    return (features + parents * _CLASS_STEP) & (size - 1)
+
+
+def _predict(biases: np.ndarray, tables: np.ndarray, parents: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    scores = biases.take(parents, axis=0)
+    for table, row in zip(tables, rows, strict=True):
+        scores += table.take(row, axis=0)
+    np.exp(scores, out=scores)
+    scores *= 1 / (scores @ np.ones((FAN_OUT, 1), np.float32))
+    return scores
+
+
+def _scatter(
+    observed: np.ndarray, expected: np.ndarray, rows: np.ndarray, predicted: np.ndarray, actual: np.ndarray
+) -> None:
+    # Read as complex numbers, two neighbouring counts are added in one step of the scatter.
+    pairs, pair = np.arange(FAN_OUT // 2)[:, None], np.result_type(expected, np.complex64)
+    amounts = predicted.astype(expected.dtype, copy=False).view(pair).T.ravel()
+    for seen, awaited, row in zip(observed, expected, rows, strict=True):
+        np.add.at(seen.ravel(), row * FAN_OUT + actual, seen.dtype.type(1))
+        np.add.at(awaited.view(pair).ravel(), (row * len(pairs) + pairs).ravel(), amounts)
+
+
+def _features(history: np.ndarray) -> np.ndarray:
+    """The hash of each template at each token."""
+    hashes = np.zeros((len(TEMPLATES), history.shape[1]), np.uint64)
     for template, distances in enumerate(TEMPLATES):
         for distance in distances:
-            hashes[template] = mix(hashes[template] + np.roll(symbols + 1, distance) * (places >= distance))
+            hashes[template] = mix(hashes[template] + history[distance - 1])
     return (hashes >> 32).view(np.int64)

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,35 @@ def test_counts_are_exact_and_word_order_is_learned(spark, monkeypatch):
     assert by_id[-1].score - 20 > by_id[-1].base_score > by_id[-2].score
 
 
+def test_context_picks_among_infrequent_words_of_one_spelling(spark):
+    common = " ".join(f"w{number}" for number in range(OUTCOMES))
+    texts = [common] * 21 + ["red abxz", "blue abyz"] * 20
+    rows = [(-1, "red abxz"), (-2, "red abyz"), *enumerate(texts)]
+    found = maxent.score_documents(documents(spark, rows), F.col("doc_id") >= 0, steps=1)
+    unseen, seen = found.where("held_out").orderBy("doc_id").collect()
+    assert seen.base_score == pytest.approx(unseen.base_score) and seen.score > unseen.score + 0.5
+
+
+def test_the_words_of_a_large_class_add_up_to_one_after_a_history():
+    rng, known, trained = np.random.default_rng(4), 5_000, 20_000
+    members = np.zeros(trained + known + 1, maxent._MEMBER)
+    members["word"] = np.concatenate([np.arange(trained) % known, np.arange(known + 1)])
+    members["history"][:trained], members["step"][:trained] = members["word"][:trained, None], rng.choice(4, trained)
+    members["history"][trained:], members["step"][trained:], members["row"][trained:] = 7, -1, np.arange(known + 1) + 1
+    scores = maxent._score_class(pa.table({"tokens": [members.tobytes()]}))["score"].to_numpy()[: known + 1]
+    assert (10**scores).sum() == pytest.approx(1, abs=1e-5) and scores.argmax() == 7
+
+
+def test_the_shared_model_grows_with_the_corpus(spark):
+    rows = [(f"ab{number}z", 100_000) for number in range(40_000)]
+    shape = int(maxent._shapes(pa.array(["abz"]))[0])
+    counts = spark.createDataFrame(rows, "word string, count bigint").withColumn("shape", F.lit(shape))
+    vocabulary = maxent._Vocabulary(counts, frequent_words=0)
+    layout = vocabulary.layout.value
+    assert len(layout.words) == len(rows) and vocabulary.masses.sum() == vocabulary.tokens + len(rows) + layout.classes
+    assert maxent._row_bits(10**6) < maxent._row_bits(10**8) < maxent._row_bits(10**10)
+
+
 def test_without_training_texts_every_token_is_unseen(spark):
     (row,) = maxent.score_documents(documents(spark, [(1, "a b")]), F.lit(False), steps=1, row_bits=4).collect()
     assert row[:6] == (1, True, 3, 0, 0, 0.0) and -math.inf < row.score < 0
