@@ -4,7 +4,8 @@ neural network language models", 2011; classes after Goodman, 2001).
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per text. The most
 frequent words are outcomes of a shared softmax. For any other word that softmax predicts a class of words with a
 similar spelling, and the class's own softmax then predicts the word from the same features of its history. Every
-training word is so an outcome of its own; one more outcome per class stands for its unseen words.
+training word is so an outcome of its own; one more outcome per class stands for its unseen words. In a history,
+every word is a hash of itself, however rare or long it is.
 
 Training makes one pass in a few steps. In each, tasks sum the shared model's gradient over their part of that step's
 texts, Spark adds the sums up as a tree, and the updated weights are broadcast again. The model of a class depends on
@@ -146,13 +147,12 @@ class _Vocabulary:
         shapes = counts.groupBy("shape").agg(*named(tokens="sum(count)", words="count(*)")).collect()
         self.tokens, self.words = sum(row.tokens for row in shapes), sum(row.words for row in shapes)
         short = counts.where(f"octet_length(word) <= {_MAX_WORD_BYTES}")
-        by_rank = [("count", "descending"), ("word", "ascending")]
-        frequent = most_frequent(short, frequent_words).sort_by(by_rank)
+        frequent = most_frequent(short, frequent_words)
 
         # There is room for all classes, and for all words that would fill a class alone.
         splits = self.tokens // _CLASS_TOKENS
         size = max(OUTCOMES, FAN_OUT ** levels_for(_SHAPES + 2 * splits))
-        own = most_frequent(short, size - _SHAPES - splits).sort_by(by_rank)
+        own = most_frequent(short, size - _SHAPES - splits).sort_by([("count", "descending"), ("word", "ascending")])
         in_classes = np.zeros(_SHAPES, np.int64)
         for row in shapes:
             in_classes[row.shape] = row.tokens
@@ -210,16 +210,15 @@ def _encode(batches: Batches, frequent: Broadcast, layout: Broadcast) -> Iterato
 
     With them go the count terms of their frequent words and a list of all other words.
     """
-    log_counts = np.concatenate([np.zeros(_SHAPES), np.log10(frequent.value["count"].to_numpy() + 1)])
+    log_counts = np.concatenate([[0], np.log10(frequent.value["count"].to_numpy() + 1)])
     for batch in slices(batches, "text", 8 * MEBIBYTE):
         words, ids, lengths = _tokens(batch["text"])
         # The slice has fewer distinct words than the vocabulary, so it is the side to build a hash table of.
         places = pc.index_in(frequent.value["word"], value_set=words)
-        word_symbols = _shapes(words).astype(np.uint32)
-        word_symbols[places.drop_null().to_numpy()] = _SHAPES + np.flatnonzero(places.is_valid())
-        symbols, offsets = word_symbols[ids], offsets_of(lengths)
-        is_rare = symbols < _SHAPES
-        hashes = _hashes(words)
+        word_entries = np.zeros(len(words), np.int32)
+        word_entries[places.drop_null().to_numpy()] = 1 + np.flatnonzero(places.is_valid())
+        entries, offsets, hashes = word_entries[ids], offsets_of(lengths), _hashes(words)
+        is_rare = entries == 0
         outcomes = layout.value.outcomes(words, hashes)[ids]
         members = np.flatnonzero(outcomes < layout.value.classes)
         rare_counts = np.bincount(owners(lengths)[is_rare], minlength=len(batch))
@@ -227,12 +226,12 @@ def _encode(batches: Batches, frequent: Broadcast, layout: Broadcast) -> Iterato
             {
                 "doc_id": batch["doc_id"],
                 "training": batch["training"],
-                "symbols": binary_array(symbols, offsets),
+                "symbols": binary_array(hashes.astype(np.uint32)[ids], offsets),
                 "outcomes": binary_array(outcomes, offsets),
                 "members": binary_array(hashes[ids[members]], np.searchsorted(members, offsets)),
                 "n_tokens": np.diff(offsets),
                 "n_known": lengths - rare_counts,
-                "log_counts": np.add.reduceat(log_counts[symbols], offsets[:-1]),
+                "log_counts": np.add.reduceat(log_counts[entries], offsets[:-1]),
                 "rare": list_array(words.take(ids[is_rare]), rare_counts),
             }
         )

@@ -93,6 +93,16 @@ def test_the_shared_model_grows_with_the_corpus(spark):
     assert maxent._row_bits(10**6) < maxent._row_bits(10**8) < maxent._row_bits(10**10)
 
 
+def test_scores_do_not_depend_on_how_many_counts_are_broadcast(spark):
+    first, second = (f"ab{letter * 70}z" for letter in "xy")
+    rows = [(-1, f"{first} red"), (-2, f"{second} red"), *enumerate([f"{first} red", f"{second} blue"] * 20)]
+    corpus, scores = documents(spark, rows), []
+    for limit in (0, 100):
+        found = maxent.score_documents(corpus, F.col("doc_id") >= 0, steps=1, frequent_words=limit)
+        scores.append(dict(found.select("doc_id", "score").collect()))
+    assert scores[0] == pytest.approx(scores[1]) and scores[0][-1] > scores[0][-2] + 0.3
+
+
 def test_without_training_texts_every_token_is_unseen(spark):
     (row,) = maxent.score_documents(documents(spark, [(1, "a b")]), F.lit(False), steps=1, row_bits=4).collect()
     assert row[:6] == (1, True, 3, 0, 0, 0.0) and -math.inf < row.score < 0
