@@ -2,14 +2,15 @@
 and Myers, "Efficient q-gram filters for finding all epsilon-matches over a given length", 2006).
 
 Texts are compared in lower case, with one space for each run of anything but letters and digits. The *passages* of
-an item are its stretches of ``passage`` characters, one every quarter of that and one at its end, or the whole
-item if it is shorter. A document is contaminated if it holds a passage within that passage's edit budget.
+an item are its stretches of ``passage`` characters at every offset, or the whole item if it is shorter. A document
+is contaminated if it holds a passage within that passage's edit budget. An item under ``min_chars`` must occur
+exactly, as whole words.
 
 By the q-gram lemma, such a match shares at least ``length + 1 - q * (edits + 1)`` q-grams with the passage, all on
 ``edits + 1`` neighbouring diagonals. Shared q-grams are counted in overlapping bands of diagonals, and only the
 bands that reach the bound are aligned. The filter loses no match.
 
-Null and empty documents are clean. Null items and those under ``min_chars`` match nothing; repeated items count
+Null and empty documents are clean. Items without a letter or digit match nothing; repeated items count
 once, and a null ``item_id`` is reported as such. Matches never cross documents, texts count in full whatever their
 length, each repeated row is judged on its own, and an empty benchmark leaves all documents clean.
 """
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import named
 from ledgerloom.llm.arrays import offsets_of, owners, portions, ranges, runs
-from ledgerloom.llm.batches import MEBIBYTE, Batches, fold_characters, slices
+from ledgerloom.llm.batches import MEBIBYTE, SPACE, Batches, fold_characters, slices
 from ledgerloom.llm.frames import KeyedDocuments
 from ledgerloom.scale.ordering import with_position
 
@@ -58,7 +59,7 @@ class Matching:
 
     @property
     def stride(self) -> int:
-        """The distance between the starts of two passages."""
+        """So many neighbouring passages are ruled out at once by the part that they have in common."""
         return max(1, self.passage // 4)
 
     def budget(self, length: int) -> int:
@@ -112,7 +113,7 @@ def _cut_sections(batches: Batches, matching: Matching) -> Iterator[pa.RecordBat
         folded = fold_characters(batch["text"], "LMN", gap=1).points.tobytes().decode("utf-32-le")
         rows, sections = [], []
         for row, text in enumerate(map(str.strip, folded.split("\0")[1:-1])):
-            if len(text) >= matching.min_chars:
+            if text:
                 for start in range(0, max(len(text) - matching.passage, 1), step):
                     rows.append(row)
                     sections.append(text[start : start + step + matching.passage])
@@ -121,17 +122,42 @@ def _cut_sections(batches: Batches, matching: Matching) -> Iterator[pa.RecordBat
 
 
 def _scan(batches: Batches, block: Broadcast, matching: Matching) -> Iterator[pa.RecordBatch]:
-    item_ids, sections = zip(*block.value, strict=True)
-    item_ids, index = pa.array(item_ids, pa.int64()), _QGramIndex(sections, matching)
+    gap, indexes = matching.budget(matching.passage) + 1, []
+    for kind, is_short in ((partial(_QGramIndex, matching=matching), False), (_PhraseIndex, True)):
+        if entries := [entry for entry in block.value if (len(entry[1]) < matching.min_chars) == is_short]:
+            item_ids, sections = zip(*entries, strict=True)
+            indexes.append((pa.array(item_ids, pa.int64()), kind(sections)))
     for batch in slices(batches, "text", _SLICE_BYTES):
-        text = fold_characters(batch["text"], "LMN", gap=index.max_edits + 1)
-        for section, diagonal in index.promising_bands(text.points):
-            section, length, end, edits = index.verify(text.points, section, diagonal)
-            if len(section):
-                rows = np.searchsorted(text.starts, end - 1, "right") - 1
-                start = np.maximum(end - length, text.starts[rows] + index.max_edits + 1)
-                span = {"start": text.places[start], "end": text.places[end - 1] + 1, "edits": edits}
-                yield pa.record_batch({"key": batch["key"].take(rows), "item_id": item_ids.take(section), **span})
+        text = fold_characters(batch["text"], "LMN", gap)
+        for item_ids, index in indexes:
+            for section, length, end, edits in index.matches(text.points):
+                if len(section):
+                    rows = np.searchsorted(text.starts, end - 1, "right") - 1
+                    start = np.maximum(end - length, text.starts[rows] + gap)
+                    span = {"start": text.places[start], "end": text.places[end - 1] + 1, "edits": edits}
+                    yield pa.record_batch({"key": batch["key"].take(rows), "item_id": item_ids.take(section), **span})
+
+
+class _PhraseIndex:
+    """Short items, sorted within each length, for exact matches from the start of a word to the end of one."""
+
+    def __init__(self, phrases: tuple[str, ...]):
+        self._by_length = {}
+        for length in set(map(len, phrases)):
+            numbers = sorted((n for n, phrase in enumerate(phrases) if len(phrase) == length), key=phrases.__getitem__)
+            self._by_length[length] = np.array([phrases[number] for number in numbers]), np.array(numbers)
+
+    def matches(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        """The phrase, length, end and edits (none) of all matches, one length at a time."""
+        between = text <= SPACE
+        word_starts = np.flatnonzero(between[:-1] & ~between[1:]) + 1
+        for length, (phrases, numbers) in self._by_length.items():
+            starts = word_starts[between.take(word_starts + length, mode="clip")]
+            windows = text.take(starts[:, None] + np.arange(length), mode="clip").view(phrases.dtype).ravel()
+            firsts = np.searchsorted(phrases, windows)
+            counts = np.searchsorted(phrases, windows, "right") - firsts
+            found, ends = numbers[ranges(firsts, counts)], np.repeat(starts + length, counts)
+            yield np.stack([found, np.full_like(ends, length), ends, np.zeros_like(ends)])
 
 
 class _QGramIndex:
@@ -158,6 +184,11 @@ class _QGramIndex:
         self._firsts = offsets_of(np.bincount(slots, minlength=1 << self._slot_bits)).astype(np.int32)
         self._occupied = np.diff(self._firsts) > 0
 
+    def matches(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        """The section, length, end and edits of all passages that match, some at a time."""
+        for sections, diagonals in self.promising_bands(text):
+            yield from self.verify(text, sections, diagonals)
+
     def promising_bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The section and lowest diagonal of the bands that hold enough shared q-grams, some at a time."""
         slots = self._slots(text)
@@ -179,32 +210,50 @@ class _QGramIndex:
                 some = bands[first : first + _BANDS_AT_ONCE]
                 yield some >> 32, (some & 0xFFFFFFFF) - self._reach
 
-    def verify(self, text: np.ndarray, sections: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Align each band with its section's passages. Gives section, length, end and edits of those that match."""
+    def verify(self, text: np.ndarray, sections: np.ndarray, diagonals: np.ndarray) -> Iterator[np.ndarray]:
+        """Align each band with all its section's passages. Gives section, length, end and edits of those that match.
+
+        A stride of neighbouring passages has a *core* in common, which takes no more edits than any of them. So
+        the cores are aligned first, and then the passages around those that stay within the budget.
+        """
         stride, spare = self._matching.stride, (self._lengths - self._passages)[sections]
         counts = (spare + stride - 1) // stride + 1
-        bands = owners(counts)
-        sections, offsets = sections[bands], np.minimum(ranges(0, counts) * stride, spare[bands])
-        in_section, in_text = self._starts[sections] + offsets, diagonals[bands] + offsets - self.max_edits
-
+        bands, cores = owners(counts), ranges(0, counts) * stride
+        core_lengths = self._passages[sections] - (stride - 1) * (spare > 0)
+        close, _, _ = self._align(text, sections[bands], diagonals[bands], cores, core_lengths[bands])
+        for first in range(0, len(close), _BANDS_AT_ONCE):
+            some = close[first : first + _BANDS_AT_ONCE]
+            lowest = np.maximum(cores[some] - stride + 1, 0)
+            counts = np.minimum(cores[some], spare[bands[some]]) - lowest + 1
+            band = np.repeat(bands[some], counts)
+            lengths = self._passages[sections[band]]
+            found, ends, edits = self._align(text, sections[band], diagonals[band], ranges(lowest, counts), lengths)
+            yield np.stack([sections[band[found]], lengths[found], ends, edits])
+
+    def _align(
+        self, text: np.ndarray, sections: np.ndarray, diagonals: np.ndarray, offsets: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """Which of the given stretches of sections lie in their band within the budget, with end and edits."""
+        in_section, in_text = self._starts[sections] + offsets, diagonals + offsets - self.max_edits
         lanes = np.arange((2 << self._strip_bits) + 2 * self.max_edits, dtype=np.int32)[:, None]
         costs = np.zeros((len(lanes), len(sections)), np.int32)
+        alive, budgets = np.arange(len(sections)), self._budgets[sections]
         matches, length = [], 0
-        while len(sections):
+        while len(alive):
             differs = text.take(in_text + length + lanes, mode="clip") != self._points[in_section + length]
             aligned = costs + differs
             np.minimum(aligned[:-1], costs[1:] + 1, out=aligned[:-1])
             costs = np.minimum.accumulate(aligned - lanes) + lanes
             length += 1
             edits = costs.min(axis=0)
-            within, complete = edits <= self._budgets[sections], self._passages[sections] == length
+            within, complete = edits <= budgets[alive], lengths[alive] == length
             if (found := within & complete).any():
                 ends = in_text[found] + length + costs[:, found].argmin(axis=0)
-                matches.append(np.stack([sections[found], np.full(len(ends), length), ends, edits[found]]))
+                matches.append(np.stack([alive[found], ends, edits[found]]))
             if not (going := within & ~complete).all():
-                sections, in_section, in_text = sections[going], in_section[going], in_text[going]
+                alive, in_section, in_text = alive[going], in_section[going], in_text[going]
                 costs = costs.compress(going, axis=1)
-        return np.concatenate([np.empty((4, 0), np.int64), *matches], axis=1)
+        return np.concatenate([np.empty((3, 0), np.int64), *matches], axis=1)
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(len(points) - self._matching.q + 1, 0), np.uint32)

@@ -47,7 +47,7 @@ def test_the_filter_loses_no_match_and_adds_none(spark, monkeypatch):
     expected = set()
     for item_id, item in enumerate(items):
         length = min(len(item), matching.passage)
-        starts = {*range(0, len(item) - length, matching.stride), len(item) - length}
+        starts = range(len(item) - length + 1)
         for doc_id, text in enumerate(texts):
             edits = min(fewest_edits(item[start : start + length], text) for start in starts)
             if edits <= matching.budget(length):
@@ -68,10 +68,26 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_are_judged(spark):
 
     found = [row for row in contamination(rows, leaks).collect() if row.contaminated]
     matches = {row.doc_id: list(map(tuple, row.matches)) for row in found}
-    assert matches.keys() == {5, 6, 7, None} and matches[7][0][0] is None
+    assert matches.keys() == {2, 5, 6, 7, None} and matches[7][0][0] is None
     assert matches[6] == [(1, len(filler) + 3, len(texts[6]), 0)]
     kept = drop_contaminated(rows, leaks).collect()
-    assert sorted(row.doc_id for row in kept) == [0, 1, 2, 3, 4, 7] and keeps_extra_columns(kept)
+    assert sorted(row.doc_id for row in kept) == [0, 1, 3, 4, 7] and keeps_extra_columns(kept)
+
+
+def test_a_verbatim_part_is_found_at_every_offset(spark):
+    item = "".join(random.Random(4).choices("abcdefghijklmnop", k=300))
+    parts = [item[start : start + size] for size in (57, 58, 64) for start in range(len(item) - size + 1)]
+    found = contamination(documents(spark, list(enumerate(parts))), benchmark(spark, [(1, item)])).collect()
+    expected = {doc_id: 64 - len(part) for doc_id, part in enumerate(parts) if len(part) >= 58}
+    assert {row.doc_id: match.edits for row in found for match in row.matches} == expected
+
+
+def test_short_items_match_exactly_as_whole_words(spark):
+    leaks = benchmark(spark, [(1, "Red fox?"), (2, "red fox"), (3, "é"), (4, "?!"), (5, "old hen")])
+    texts = ["A RED, fox!", "bred fox", "red foxes", "red fix", "red", "fox", "?!", "café", "old hen é"]
+    found = contamination(documents(spark, list(enumerate(texts))), leaks).where("contaminated").collect()
+    matches = {row.doc_id: list(map(tuple, row.matches)) for row in found}
+    assert matches == {0: [(1, 2, 10, 0), (2, 2, 10, 0)], 8: [(3, 8, 9, 0), (5, 0, 7, 0)]}
 
 
 def test_empty_tables(spark):
