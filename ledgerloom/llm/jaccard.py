@@ -45,6 +45,22 @@ def near_duplicate_groups(
     return groups.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
+def near_duplicate_links(
+    documents: DataFrame, width: int = DEFAULT_WIDTH, percent: int = DEFAULT_PERCENT
+) -> DataFrame:
+    """The columns of ``near_duplicate_groups``, and ``n_links``: how many other rows each one links with.
+
+    This takes the whole join, whose work is quadratic in the different sets of a group of near copies.
+    """
+    with working_tables(documents.sparkSession) as keep:
+        join = _FragmentJoin(KeyedDocuments(documents), width, percent, keep)
+        links = keep(join.all_links().select("a", "b"))
+        counts = keep(_link_counts(links, join.copies))
+        release_shuffles(documents.sparkSession)
+        counted = _components(join, links, keep).join(counts, "key", "left")
+        return stored(counted.selectExpr("* EXCEPT (key, first_key, n_links)", "coalesce(n_links, 0) AS n_links"))
+
+
 def drop_near_duplicates(documents: DataFrame, width: int = DEFAULT_WIDTH, percent: int = DEFAULT_PERCENT) -> DataFrame:
     """The documents with one row left of each component: the one with the smallest id."""
     keyed = KeyedDocuments(documents)
@@ -60,7 +76,7 @@ def similar_pairs(documents: DataFrame, width: int = DEFAULT_WIDTH, percent: int
     keyed = KeyedDocuments(documents)
     with working_tables(documents.sparkSession) as keep:
         join = _FragmentJoin(keyed, width, percent, keep)
-        links = stored(join.links(join.pairs_across(join.prefixes.selectExpr("*", "key AS label"))))
+        links = stored(join.all_links())
         copies = stored(join.copies)
 
     def with_ids(pairs: DataFrame) -> DataFrame:
@@ -79,21 +95,32 @@ def _groups(keyed: KeyedDocuments, width: int, percent: int) -> DataFrame:
         starred = join.prefixes.join(connected_components(stars).withColumnRenamed("node", "key"), "key", "left")
         labelled = keep(starred.selectExpr("* EXCEPT (label)", "coalesce(label, key) AS label"))
         bridges = keep(join.links(join.pairs_across(labelled)).select("a", "b"))
-
-        labels = connected_components(stars.union(bridges).union(join.copies)).withColumnRenamed("node", "key")
-        members = keep(join.sizes.join(labels, "key", "left"))
-        summary = named(first_key="min(key)", first_id="min(doc_id)", members="count(*)")
-        components = Lookup(members.where("label IS NOT NULL").groupBy("label").agg(*summary), ["label"])
-        return stored(
-            components.join(members, "left", spread_by=["key"]).selectExpr(
-                "key",
-                "first_key",
-                "doc_id",
-                "size AS n_shingles",
-                "coalesce(first_id, doc_id) AS component_id",
-                "coalesce(members, 1) AS component_size",
-            )
-        )
+        return stored(_components(join, stars.union(bridges), keep))
+
+
+def _components(join: "_FragmentJoin", links: DataFrame, keep: Keep) -> DataFrame:
+    labels = connected_components(links.union(join.copies)).withColumnRenamed("node", "key")
+    members = keep(join.sizes.join(labels, "key", "left"))
+    summary = named(first_key="min(key)", first_id="min(doc_id)", members="count(*)")
+    components = Lookup(members.where("label IS NOT NULL").groupBy("label").agg(*summary), ["label"])
+    return components.join(members, "left", spread_by=["key"]).selectExpr(
+        "key",
+        "first_key",
+        "doc_id",
+        "size AS n_shingles",
+        "coalesce(first_id, doc_id) AS component_id",
+        "coalesce(members, 1) AS component_size",
+    )
+
+
+def _link_counts(links: DataFrame, copies: DataFrame) -> DataFrame:
+    """A row links with the other rows of its own set, and with all rows of each set that its own links with."""
+    further = Lookup(copies.groupBy("a").agg(*named(n_links="count(*)")), ["a"])
+    ends = further.join(links.union(links.select("b", "a")), "left", spread_by=["b"])
+    terms = ends.selectExpr("b AS a", "1 + coalesce(n_links, 0) AS n_links").union(further.table)
+    by_set = Lookup(terms.groupBy("a").agg(*named(n_links="sum(n_links)")), ["a"])
+    of_copies = by_set.join(copies, "inner", spread_by=["b"]).selectExpr("b AS key", "n_links")
+    return of_copies.union(by_set.table)
 
 
 class _FragmentJoin:
@@ -144,6 +171,10 @@ class _FragmentJoin:
         joined = probes.join(indexed, ["token", "label_a"])
         return self._promising(joined.where("size_a < size OR size_a = size AND a < key"))
 
+    def all_links(self) -> DataFrame:
+        """Every link between two different sets, once."""
+        return self.links(self.pairs_across(self.prefixes.selectExpr("*", "key AS label")))
+
     def links(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum the parts, and keep the pairs that link."""
         one_side = self._segments.join(pairs.withColumnRenamed("a", "key"), "inner", spread_by=["b"])

@@ -7,7 +7,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from ledgerloom.llm import jaccard, shingles
+from ledgerloom.llm import jaccard, queries, shingles
 from tests.llm.samples import documents, keeps_extra_columns, prose, words
 
 
@@ -77,6 +77,16 @@ def test_all_links_between_different_sets_are_listed(spark):
     assert dict(copies.collect()) == {i: sets.index(own) for i, own in enumerate(sets) if i not in firsts}
 
 
+def test_links_are_counted_inside_groups_and_with_all_copies(spark, tmp_path):
+    texts = drifting_texts(random.Random(4), 4, 15)
+    rows = [*enumerate(texts + texts[::3] + texts[:4] + [None, "", "", "alone"]), (0, texts[0]), (None, texts[1])]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    sets = [shingle_set(text) for _, text in rows]
+    counts = [sum(is_link(own, other) for other in sets) - bool(own) for own in sets]
+    found = queries.near_duplicates(spark, str(tmp_path)).collect()
+    assert Counter(map(tuple, found)) == Counter((*row, count) for row, count in zip(components(rows), counts))
+
+
 def test_the_first_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose(random.Random(3), 60)
     rows = [(7, text), (3, text + " more"), (3, text + " more"), (5, None), (6, None), (8, "different")]
