@@ -5,6 +5,7 @@ content node however many of them it has.
 """
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -35,8 +36,7 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"tr", "td", "th"},
 }
-# Deeper elements count as part of their ancestor, and later siblings of one kind as one node. No text is lost.
-_MAX_DEPTH = 128
+# Later siblings of one kind count as one node. No text is lost.
 _MAX_ORDINAL = 8
 _WORD = re.compile("[a-z]+")
 _DIGITS = b"0123456789"
@@ -82,6 +82,7 @@ class Outline:
         self.elements = [Element(digest(site), -1)]
         self.blocks: list[tuple[int, str]] = []
         self._open_tags, self._open_elements = ["body"], [0]
+        self._open_counts: dict[str, int] = defaultdict(int)
         self._runs: list[str] = []
         self._link_chars, self._in_link, self._inline_furniture = 0, False, 0
         for text, slash, name, attribute_text in tokens(page):
@@ -105,20 +106,18 @@ class Outline:
             return
         if closing:
             self._in_link &= not is_block
-            if name in self._open_tags:
+            if self._open_counts[name]:
                 while self._close() != name:
                     pass
         elif is_block or name != "a" and not attribute_text.endswith("/"):
             self._open(name, is_block, _kind(name, attribute_text))
 
     def _open(self, name: str, is_block: bool, kind: _Kind) -> None:
-        if not (is_block or kind.furniture or name in self._open_tags):
+        if not (is_block or kind.furniture or self._open_counts[name]):
             return
         ended = _IMPLIED_ENDS.get(name, ())
         while is_block and ((last := self._open_tags[-1]) == "p" or last in ended):
             self._close()
-        if len(self._open_tags) > _MAX_DEPTH:
-            return
         index = self._open_elements[-1]
         parent = self.elements[index]
         if not is_block:
@@ -135,11 +134,13 @@ class Outline:
             self.elements.append(Element(path, index, kind.named, furniture, in_article, name in ("h1", "main")))
             index = len(self.elements) - 1
         self._open_tags.append(name)
+        self._open_counts[name] += 1
         self._open_elements.append(index)
 
     def _close(self) -> str:
         self._open_elements.pop()
         name = self._open_tags.pop()
+        self._open_counts[name] -= 1
         self._inline_furniture -= name not in BLOCK_TAGS
         return name
 

@@ -87,5 +87,13 @@ def test_the_tree_holds_the_entropies_of_styles_and_texts(spark):
     assert entropies == pytest.approx([0, 0.693, 0.693, 0], abs=1e-3)
 
 
+def test_furniture_is_left_out_at_any_depth(spark):
+    article, down, up = prose(random.Random(2), 40), "<div>" * 300, "</div>" * 300
+    boxes = f'{down}<nav>Menu</nav><p>{article}<button>Like</button></p><div class="ad">Buy now</div>'
+    thread = f'<div><p>{article}</p><div class="comments">{down}First reply{up}Last reply</div></div>'
+    found = extract_main_text(pages(spark, [(1, None, boxes), (2, None, thread)])).collect()
+    assert [row.text for row in found] == [article, article]
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
