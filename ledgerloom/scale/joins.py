@@ -49,14 +49,7 @@ class Lookup:
             salted = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {_STREAM_SALTS}) AS _salt")
             copies = self.table.selectExpr("*", f"explode(sequence(0, {_STREAM_SALTS - 1})) AS _salt")
             return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
-
-        hot_keys = F.broadcast(self._hot_keys(rows))
-        has_null_key = " OR ".join(f"{key} IS NULL" for key in self.keys)
-        salt = f"pmod(hash({', '.join(spread_by)}), IF({has_null_key}, {_MAX_SALTS}, coalesce(_salts, 1)))"
-        every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
-        salted = rows.join(hot_keys, self.keys, "left").selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
-        copies = self.table.join(hot_keys, self.keys, "left").selectExpr("* EXCEPT (_salts)", f"{every_salt} AS _salt")
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.table, self.keys, how, spread_by)
 
     def matching(self, stored: DataFrame, clustered_by: str, spread_by: Sequence[str]) -> DataFrame:
         """A semi join for a Parquet table that is laid out by a text key, so that most of it need not be read.
@@ -71,11 +64,23 @@ class Lookup:
             condition = f"{clustered_by} >= {low} AND {clustered_by} <= {high}"
         return self.join(stored.where(condition), "left_semi", spread_by)
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The most frequent keys and how many ways to split each. The sample only decides where rows go."""
-        counts = rows.select(self.keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(self.keys).count()
-        hottest = counts.where(f"count >= {_MIN_SAMPLED_ROWS}").orderBy(F.desc("count")).limit(_HOT_KEYS)
-        return checkpoint(hottest.selectExpr(*self.keys, f"int(least(count, {_MAX_SALTS})) AS _salts"))
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+    """The shuffle join of a ``Lookup``, for a table that is known to grow with the rows. They are read twice."""
+    hot_keys = F.broadcast(_hot_keys(rows, keys))
+    has_null_key = " OR ".join(f"{key} IS NULL" for key in keys)
+    salt = f"pmod(hash({', '.join(spread_by)}), IF({has_null_key}, {_MAX_SALTS}, coalesce(_salts, 1)))"
+    every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
+    salted = rows.join(hot_keys, keys, "left").selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
+    copies = table.join(hot_keys, keys, "left").selectExpr("* EXCEPT (_salts)", f"{every_salt} AS _salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The most frequent keys and how many ways to split each. The sample only decides where rows go."""
+    counts = rows.select(keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(keys).count()
+    hottest = counts.where(f"count >= {_MIN_SAMPLED_ROWS}").orderBy(F.desc("count")).limit(_HOT_KEYS)
+    return checkpoint(hottest.selectExpr(*keys, f"int(least(count, {_MAX_SALTS})) AS _salts"))
 
 
 def _size_in_memory(table: DataFrame) -> str:
