@@ -8,7 +8,6 @@ last piece wins. Texts count in full whatever their length, each row is treated
 rows. The result column replaces one of the same name, and all others pass through.
 """
 
-import os
 import re
 from collections.abc import Callable, Iterator
 
@@ -16,17 +15,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from ledgerloom.functions.sql import aliased, identifier
 from ledgerloom.llm.arrays import portions
 from ledgerloom.llm.batches import MEBIBYTE, Batches, byte_lengths, list_array, slices
+from ledgerloom.llm.codecs import null_like, read_tokenizer, with_mapped
 from ledgerloom.llm.piece_lattice import Transducer
 from ledgerloom.llm.piece_model import PieceTables, compile_model
 
 DEFAULT_MODEL_NAME = "piece_bpe_32k.model"
 
-_MAX_MODEL_BYTES = 16 * MEBIBYTE
 _SLICE_BYTES = 6 * MEBIBYTE
 _IDS_AT_ONCE = 100_000
 _VERIFIED_SCHEMA = "doc_id bigint, piece_ids array<int>, n_pieces bigint, decodes_exactly boolean"
@@ -34,14 +32,11 @@ _ESCAPED_BYTE = re.compile(r"[\udc80-\udcff]")
 
 
 class PieceCodec:
-    """The model in a file that Spark can read; by default the one in the folder ``TOKENIZER_DIR``."""
+    """The model in a file that the driver can reach; by default the one in the folder ``TOKENIZER_DIR``."""
 
     def __init__(self, spark: SparkSession, model_path: str | None = None):
-        path = model_path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL_NAME}"
-        model = spark.read.format("binaryFile").load(path).where(f"length <= {_MAX_MODEL_BYTES}").first()
-        if model is None:
-            raise ValueError(f"{path} is empty or too large for a SentencePiece model")
-        self._tables = spark.sparkContext.broadcast(vars(compile_model(bytes(model.content))))
+        model = compile_model(read_tokenizer(spark, model_path, DEFAULT_MODEL_NAME))
+        self._tables = spark.sparkContext.broadcast(vars(model))
 
     def encode(self, rows: DataFrame, text: str = "text", output: str = "piece_ids") -> DataFrame:
         """The rows with the ids of each text, without marks for its beginning or end."""
@@ -51,7 +46,7 @@ class PieceCodec:
             encode = Transducer(PieceTables(**tables.value)).encode
             return lambda texts: (encode(texts[part]) for part in portions(byte_lengths(texts), _SLICE_BYTES))
 
-        return _with_mapped(rows, f"string({identifier(text)})", output, "array<int>", start)
+        return with_mapped(rows, f"string({identifier(text)})", output, "array<int>", start)
 
     def decode(self, rows: DataFrame, ids: str = "piece_ids", output: str = "decoded") -> DataFrame:
         """The rows with the text of each list of ids.
@@ -60,7 +55,7 @@ class PieceCodec:
         fallback byte that is no part of a character gives U+FFFD. A space mark in the original returns as a space.
         """
         tables, source = self._tables, identifier(ids)
-        return _with_mapped(rows, source, output, "string", lambda: Decoder(PieceTables(**tables.value)).decode)
+        return with_mapped(rows, source, output, "string", lambda: Decoder(PieceTables(**tables.value)).decode)
 
     def encode_and_verify(self, documents: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, ``piece_ids``, ``n_pieces``, and whether it ``decodes_exactly`` to its text."""
@@ -71,7 +66,7 @@ class PieceCodec:
             for batch in slices(batches, "text", _SLICE_BYTES):
                 ids = transducer.encode(batch["text"])
                 is_exact = pc.equal(pa.concat_arrays(decoder.decode(ids)), batch["text"]).fill_null(True)
-                columns = {"piece_ids": _null_like(ids, batch["text"]), "n_pieces": ids.value_lengths().cast("int64")}
+                columns = {"piece_ids": null_like(ids, batch["text"]), "n_pieces": ids.value_lengths().cast("int64")}
                 yield pa.record_batch({"doc_id": batch["doc_id"], **columns, "decodes_exactly": is_exact})
 
         texts = documents.selectExpr(*aliased(doc_id="bigint(doc_id)", text="string(text)"))
@@ -113,24 +108,3 @@ def _as_text(data: bytes) -> str:
         return data.decode()
     except UnicodeDecodeError:
         return _ESCAPED_BYTE.sub("\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))
-
-
-def _null_like(values: pa.Array, source: pa.Array) -> pa.Array:
-    return pc.if_else(source.is_valid(), values, None) if source.null_count else values
-
-
-def _with_mapped(rows: DataFrame, source: str, output: str, data_type: str, start: Callable) -> DataFrame:
-    """Add a column that a task-local function works out part by part, so that no task holds a whole batch of it."""
-    others = rows.drop(output).columns
-    inputs = rows.selectExpr(f"{source} AS source", *(f"{identifier(name)} AS c{n}" for n, name in enumerate(others)))
-
-    def apply(batches: Batches) -> Iterator[pa.RecordBatch]:
-        convert = start()
-        for batch in batches:
-            done = 0
-            for values in convert(batch["source"]):
-                part, done = batch.slice(done, len(values)), done + len(values)
-                yield part.append_column("result", _null_like(values, part["source"])).drop_columns("source")
-
-    schema = T.StructType([*inputs.schema[1:], T.StructField("result", T.DataType.fromDDL(data_type))])
-    return inputs.mapInArrow(apply, schema).toDF(*others, output)
