@@ -19,7 +19,7 @@ from ledgerloom.functions.sql import aliased, named
 from ledgerloom.llm.frames import Keep, KeyedDocuments, release_shuffles, stored, working_tables
 from ledgerloom.llm.shingles import shingled
 from ledgerloom.scale.graphs import connected_components
-from ledgerloom.scale.joins import Lookup
+from ledgerloom.scale.joins import Lookup, salted_join
 
 DEFAULT_WIDTH = 5
 DEFAULT_PERCENT = 80
@@ -127,7 +127,7 @@ class _FragmentJoin:
     """The distinct sets that share enough to link with anything, as prefixes and as segments.
 
     A prefix row has a ``token``, the set's ``key`` and ``size``, and the ``rest`` of the set from that token on.
-    In a pair, ``a`` is the side whose prefix is looked up.
+    In a pair, ``a`` is the side whose prefix is looked up. The prefixes with a very common token are salted.
     """
 
     def __init__(self, keyed: KeyedDocuments, width: int, percent: int, keep: Keep):
@@ -157,7 +157,7 @@ class _FragmentJoin:
         centre = "min(struct(size - rest AS before, key, size))"
         centres = self._indexed(self.prefixes).groupBy("token").agg(*named(centre=centre))
         columns = ("token", "centre.key AS a", "centre.size AS size_a", "centre.size - centre.before AS rest_a")
-        joined = self.prefixes.join(self._keep(centres.selectExpr(*columns)), "token")
+        joined = salted_join(self.prefixes, self._keep(centres.selectExpr(*columns)), ["token"], "inner", ["key"])
         return self._promising(joined.where("a != key"))
 
     def pairs_across(self, prefixes: DataFrame) -> DataFrame:
@@ -167,8 +167,8 @@ class _FragmentJoin:
         bounds = named(size_a="min(size_a)", rest_a="max(rest_a)")
         groups = self._keep(indexed.groupBy("token", "label_a").agg(*bounds))
         reachable = f"label != label_a AND size_a <= size AND {self._suffices('least(rest, rest_a)', 'size + size_a')}"
-        probes = prefixes.join(groups, "token").where(reachable).drop("size_a", "rest_a")
-        joined = probes.join(indexed, ["token", "label_a"])
+        probes = salted_join(prefixes, groups, ["token"], "inner", ["key"]).where(reachable).drop("size_a", "rest_a")
+        joined = salted_join(indexed, self._keep(probes), ["token", "label_a"], "inner", ["a"])
         return self._promising(joined.where("size_a < size OR size_a = size AND a < key"))
 
     def all_links(self) -> DataFrame:

@@ -79,8 +79,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, at a Jaccard similarity of 0.8 or more on five-word shingles."""
-    return jaccard.near_duplicate_links(read_table(spark, data_dir, "documents"))
+    """Each document's group, linked by a Jaccard similarity of 0.8 or more on five-word shingles."""
+    return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

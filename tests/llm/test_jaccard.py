@@ -52,7 +52,7 @@ def test_set_sizes_follow_ascii_case_and_white_space_only():
     assert Counter(rows.tolist()) == Counter({row: len(shingle_set(text)) for row, text in enumerate(texts)})
 
 
-def test_groups_are_those_of_all_pairs(spark, monkeypatch):
+def test_groups_are_those_of_all_pairs(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(shingles, "_SAMPLE_STEP", 2)
     monkeypatch.setattr(shingles, "_POSTINGS_PER_BUCKET", 20_000)
     rng = random.Random(1)
@@ -63,10 +63,19 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch):
     texts = at_threshold + odd + sharing + drifting_texts(rng, 8, 25)
     rows = list(zip(rng.sample(range(-50, 900), len(texts)), texts))
     rows += [rows[0], (rows[1][0], "another text under the same id"), (None, texts[-1]), (None, "no id at all")]
-    found = jaccard.near_duplicate_groups(documents(spark, rows)).collect()
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.near_duplicates(spark, str(tmp_path)).collect()
     assert Counter(map(tuple, found)) == Counter(components(rows))
 
 
+def test_thousands_of_near_copies_with_the_same_prefix_form_one_group(spark):
+    rng = random.Random(5)
+    shared = prose(rng, 120)
+    rows = [(number, f"{shared} variant{number}" if number % 7 else prose(rng, 30)) for number in range(1, 4_000)]
+    found = jaccard.near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id").collect()
+    assert dict(found) == {number: 1 if number % 7 else number for number, _ in rows}
+
+
 def test_all_links_between_different_sets_are_listed(spark):
     texts = drifting_texts(random.Random(2), 4, 15)
     sets = [shingle_set(text, 3) for text in texts]
@@ -77,13 +86,12 @@ def test_all_links_between_different_sets_are_listed(spark):
     assert dict(copies.collect()) == {i: sets.index(own) for i, own in enumerate(sets) if i not in firsts}
 
 
-def test_links_are_counted_inside_groups_and_with_all_copies(spark, tmp_path):
+def test_links_are_counted_inside_groups_and_with_all_copies(spark):
     texts = drifting_texts(random.Random(4), 4, 15)
     rows = [*enumerate(texts + texts[::3] + texts[:4] + [None, "", "", "alone"]), (0, texts[0]), (None, texts[1])]
-    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     sets = [shingle_set(text) for _, text in rows]
     counts = [sum(is_link(own, other) for other in sets) - bool(own) for own in sets]
-    found = queries.near_duplicates(spark, str(tmp_path)).collect()
+    found = jaccard.near_duplicate_links(documents(spark, rows)).collect()
     assert Counter(map(tuple, found)) == Counter((*row, count) for row, count in zip(components(rows), counts))
 
 
