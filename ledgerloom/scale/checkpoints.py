@@ -4,6 +4,8 @@ Everything goes to the shared folder that the cluster names in ``spark.checkpoin
 """
 
 import tempfile
+import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, folder: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Write the rows to the shared folder, partitioned ``by`` any columns, and read them back without their lineage.
+
+    Unlike a checkpoint, the table is compressed and a later step reads only the columns it needs.
+    """
+    spark = rows.sparkSession
+    path = f"{folder or scratch_folder(spark, 'table')}/{uuid.uuid4().hex}"
+    rows.write.parquet(path, partitionBy=list(by), compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """``checkpoint`` the rows, and work out aggregates over what was stored.
 

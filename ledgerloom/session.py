@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Report files are many and small; at the default of 4 MB per file, a task would get only a few dozen.
     "spark.sql.files.openCostInBytes": "256k",
+    # A task that keeps a file open per partition need not sort the ledger, payloads and all, to write it.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run compiles more stages than the default cache of 100 holds, and many of them recur.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -24,3 +26,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Leave ``master`` out under spark-submit; ``settings`` take precedence."""
     builder = SparkSession.builder.appName("ledgerloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_copy(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session for one job or stream, whose settings then touch no other."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session

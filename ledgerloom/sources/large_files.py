@@ -1,48 +1,65 @@
 """Reading the records of a very large file with many tasks, although quoted cells may span lines.
 
-A task that starts in the middle of a file cannot know whether it starts inside a quoted cell. So it follows its
-block both ways, and the block is reduced to where it ends and how many records it starts in either case. Chaining
-that small table tells each block the truth. Only the lines of records that span several are shuffled.
+A task that starts in the middle of a file cannot know whether it starts inside a quoted cell. So a first scan follows
+each block both ways, and keeps of it only where it ends and how many records it starts in either case. Chaining that
+small table tells each block the truth. A second scan then numbers the records, cuts them into cells and stores those
+as compressed Parquet, the only copy that is made. Only the lines of records that span several are shuffled, and Python
+sees three flags per line, never its text.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.sql import aliased, literal, named, struct
-from ledgerloom.scale.checkpoints import checkpoint
+from ledgerloom.functions.sql import aliased, evaluated_once, literal, named, struct
+from ledgerloom.scale.checkpoints import stored
 from ledgerloom.scale.joins import Lookup
 from ledgerloom.scale.tasks import ship_with_tasks
+from ledgerloom.session import session_copy
 from ledgerloom.sources.delimited import Dialect
 from ledgerloom.sources.files import COMPRESSED_NAME, RECEIVED_AT, file_name
 
 ship_with_tasks(__name__)
 
-# Spark's ``text`` source over the same files, split at the given character.
-SplitText = Callable[[str], DataFrame]
-
 _BLOCK = ("source_file", "block")
+_CASES = ("if_closed", "if_open")
 _COURSE = "struct<starts_open: boolean, ends_open: boolean, records: bigint>"
+_QUOTE = literal('"')
+_MIN_BLOCKS_SETTING = "spark.sql.files.minPartitionNum"
+
 
+def cut_into_cells(spark: SparkSession, paths: list[str], dialect: Dialect, condition: str = "true") -> DataFrame:
+    """The files whose ``_metadata`` meet the condition, as one row per record.
+
+    It has ``source_file``, ``received_at``, ``source_line``, ``cells``, and for searching the ``first_cell``.
+    """
+    # By default the size of a block follows the number of cores, which may change between the two scans.
+    min_blocks = spark.conf.get(_MIN_BLOCKS_SETTING, None) or str(spark.sparkContext.defaultParallelism)
+    session = session_copy(spark, {_MIN_BLOCKS_SETTING: min_blocks})
+    by_line, by_cell = (session.read.text(paths, lineSep=end).where(condition) for end in ("\n", dialect.separator))
+    lines = _followed_both_ways(by_line, dialect)
+    blocks = Lookup(_block_starts(lines, _unpacked_sizes(by_cell)), _BLOCK)
 
-def records_from_lines(split_text: SplitText, dialect: Dialect) -> DataFrame:
-    """The files as ``source_file``, ``received_at``, ``source_line`` and ``record``."""
-    lines = checkpoint(_followed_both_ways(split_text("\n"), dialect))
-    blocks = Lookup(_block_starts(lines, _unpacked_sizes(split_text(dialect.separator))), _BLOCK)
     facts = aliased(course="IF(block_starts_open, if_open, if_closed)", is_cut_off="position <=> unterminated")
     known = blocks.join(lines, "inner", spread_by=["position"]).selectExpr("*", *facts)
     text = rf"IF(is_cut_off, value, concat({_line('value')}, IF(course.ends_open, '\n', '')))"
     number = r"earlier + course.records + int(is_cut_off AND value = '\r' AND NOT course.starts_open)"
-    numbered = known.selectExpr("*", *aliased(text=text, source_line=number))
+    is_part = "course.starts_open OR course.ends_open"
+    numbered = known.selectExpr("*", *aliased(text=text, source_line=number)).where(f"{is_part} OR text != ''")
 
     file_and_line = ("source_file", "received_at", "source_line")
-    is_part = "course.starts_open OR course.ends_open"
-    joined = numbered.where(is_part).groupBy(*file_and_line)
-    joined = joined.agg(*named(record="array_join(array_sort(collect_list(struct(block, position, text))).text, '')"))
-    return numbered.where(f"NOT ({is_part}) AND text != ''").selectExpr(*file_and_line, "text AS record").union(joined)
+    cells = evaluated_once(f"IF({is_part}, NULL, {dialect.cells('text')})")
+    part = f"IF({is_part}, {struct('block', 'position', 'text')}, NULL)"
+    cut = numbered.selectExpr(*file_and_line, *aliased(cells=cells, part=part))
+    staged = stored(cut.selectExpr("*", "cells[0] AS first_cell"))
+
+    parts = staged.where("part.text IS NOT NULL").groupBy(*file_and_line)
+    joined = parts.agg(*named(record="array_join(array_sort(collect_list(part)).text, '')"))
+    joined = joined.selectExpr(*file_and_line, f"{evaluated_once(dialect.cells('record'))} AS cells")
+    return staged.where("first_cell IS NOT NULL").drop("part").union(joined.selectExpr("*", "cells[0]"))
 
 
 def _line(value: str) -> str:
@@ -51,36 +68,39 @@ def _line(value: str) -> str:
 
 def _followed_both_ways(text_source: DataFrame, dialect: Dialect) -> DataFrame:
     """Each line with its ``position``, and its course ``if_closed`` and ``if_open`` at the start of the block."""
-    origin = aliased(source_file=file_name(), received_at=RECEIVED_AT, block="_metadata.file_block_start")
-    located = text_source.selectExpr(*origin, "_metadata.file_size", "value")
     line = _line("value")
     flags = aliased(
+        block_id="xxhash64(_metadata.file_path, _metadata.file_block_start)",
         is_filled=f"{line} != ''",
-        opens=dialect.ends_inside_quotes(line),
-        stays_open=dialect.ends_inside_quotes(f"""concat('"', {line})"""),
+        opens=f"contains(value, {_QUOTE}) AND {dialect.ends_inside_quotes(line)}",
+        stays_open=f"NOT contains(value, {_QUOTE}) OR {dialect.ends_inside_quotes(f'concat({_QUOTE}, {line})')}",
     )
-    added = StructType.fromDDL(f"position bigint, if_closed {_COURSE}, if_open {_COURSE}")
-    return located.selectExpr("*", *flags).mapInArrow(_follow_blocks, StructType([*located.schema, *added]))
+    courses = ", ".join(f"{case}: {_COURSE}" for case in _CASES)
+    # Its result depends on the lines before, so Spark must neither filter below it nor work it out twice.
+    follow = F.arrow_udf(_follow_blocks, f"struct<position: bigint, {courses}>").asNondeterministic()
+    origin = aliased(source_file=file_name(), received_at=RECEIVED_AT, block="_metadata.file_block_start")
+    located = text_source.selectExpr(*origin, "_metadata.file_size", "value", f"{struct(*flags)} AS flags")
+    return located.withColumn("followed", follow("flags")).selectExpr("* EXCEPT (flags, followed)", "followed.*")
 
 
-def _follow_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _follow_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """A task reads its blocks one after another and each in order, so running values need no sort."""
     current, position, reached = None, 0, {}
-    for batch in batches:
-        files = batch["source_file"].dictionary_encode().indices.to_numpy()
-        changes = (1 + np.flatnonzero(np.diff(files) | np.diff(batch["block"].to_numpy()))).tolist()
+    for flags in batches:
+        batch, followed = pa.RecordBatch.from_struct_array(flags), []
+        changes = (1 + np.flatnonzero(np.diff(batch["block_id"].to_numpy()))).tolist()
         for start, end in zip([0, *changes], [*changes, len(batch)], strict=True):
             lines = batch[start:end]
-            if (block := [lines[name][0] for name in _BLOCK]) != current:
+            if (block := lines["block_id"][0].as_py()) != current:
                 current, position, reached = block, 0, {"if_closed": (False, 0), "if_open": (True, 0)}
-            followed = lines.drop_columns(["is_filled", "opens", "stays_open"])
-            followed = followed.append_column("position", position + np.arange(len(lines)))
+            columns = {"position": position + np.arange(len(lines))}
             for case, (is_open, records) in reached.items():
                 course = _course(lines, is_open, records)
                 reached[case] = course["ends_open"][-1], course["records"][-1]
-                followed = followed.append_column(case, pa.record_batch(course).to_struct_array())
+                columns[case] = pa.record_batch(course).to_struct_array()
             position += len(lines)
-            yield followed
+            followed.append(pa.record_batch(columns).to_struct_array())
+        yield pa.concat_arrays(followed)
 
 
 def _course(lines: pa.RecordBatch, is_open: bool, records: int) -> dict[str, np.ndarray]:
@@ -108,9 +128,12 @@ def _block_starts(lines: DataFrame, unpacked_sizes: DataFrame) -> DataFrame:
     The text source does not tell whether the last line had a line feed. Counted with one, the lines add up to
     a byte too many if it had none; a byte order mark, which the source drops, accounts for three.
     """
-    last = f"max_by({struct('position', 'if_closed', 'if_open')}, position)"
-    ends = named(last=last, file_size="max(file_size)", line_bytes="sum(octet_length(value) + 1)")
-    blocks = lines.groupBy(*_BLOCK).agg(*ends).select("*", "last.*").join(unpacked_sizes, "source_file", "left")
+    lasts = {
+        case: struct(*aliased(ends_open=f"max_by({case}.ends_open, position)", records=f"max({case}.records)"))
+        for case in _CASES
+    }
+    sizes = named(position="max(position)", file_size="max(file_size)", line_bytes="sum(octet_length(value) + 1)")
+    blocks = lines.groupBy(*_BLOCK).agg(*named(**lasts), *sizes).join(unpacked_sizes, "source_file", "left")
 
     so_far = "OVER (PARTITION BY source_file ORDER BY block)"
     fixed = "IF(if_closed.ends_open = if_open.ends_open, int(if_open.ends_open) + flips, NULL)"

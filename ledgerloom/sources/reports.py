@@ -8,35 +8,39 @@ A file with a header but no records has a single row whose ``cells`` are null.
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.sql import aliased, evaluated_once, literal, literals, named
+from ledgerloom.scale.checkpoints import stored
 from ledgerloom.scale.joins import Lookup
 from ledgerloom.sources.delimited import Dialect
 from ledgerloom.sources.files import COMPRESSED_NAME, file_texts
 from ledgerloom.sources.formats import ReportFormat
-from ledgerloom.sources.large_files import SplitText, records_from_lines
+from ledgerloom.sources.large_files import cut_into_cells
 
 WHOLE_FILE_LIMIT_SETTING = "spark.ledgerloom.wholeFileLimitBytes"
 DEFAULT_WHOLE_FILE_LIMIT = 16 * 1024 * 1024
 
+_RECORD_COLUMNS = ("source_file", "source_line", "received_at", "header", "places", "has_repeated_names")
+
 
 def scan_reports(spark: SparkSession, path: str, report: ReportFormat) -> DataFrame:
     """The ``staged_rows`` of the report file, or folder of report files, at the path."""
     return staged_rows(read_records(spark, path, report), report)
 
 
+def stage_reports(spark: SparkSession, path: str, report: ReportFormat) -> DataFrame:
+    """``scan_reports`` for several passes: every file is cut up, and written to the shared folder, just once."""
+    small, large = _records_by_size(spark, path, report)
+    rows = stored(staged_rows(small, report))
+    return rows if large is None else rows.unionByName(staged_rows(large, report))
+
+
 def read_records(spark: SparkSession, path: str, report: ReportFormat) -> DataFrame:
     """The records of all files at the path; a file's modification time is its ``received_at``.
 
     A file up to ``spark.ledgerloom.wholeFileLimitBytes`` is cut up by one task, with no shuffle.
     Larger ones, and compressed ones, whose true size is unknown, are read line by line.
     """
-    is_small = is_read_whole(spark, size="_metadata.file_size", path="_metadata.file_path")
-    small = spark.read.format("binaryFile").load(path).where(is_small)
-    records = records_of_texts(file_texts(small), report)
-
-    def large(separator: str) -> DataFrame:
-        return spark.read.text(path, lineSep=separator).where(f"NOT {is_small}")
-
-    return records if large("\n").isEmpty() else records.unionByName(records_of_lines(large, report))
+    small, large = _records_by_size(spark, path, report)
+    return small if large is None else small.unionByName(large)
 
 
 def is_read_whole(spark: SparkSession, size: str, path: str) -> str:
@@ -53,22 +57,25 @@ def records_of_texts(files: DataFrame, report: ReportFormat) -> DataFrame:
         files.selectExpr("source_file", "received_at", f"{evaluated_once(dialect.records('file_text'))} AS records")
         .selectExpr("*", f"{evaluated_once(header_line)} AS header_line")
         .where("header_line > 0")
-        .selectExpr("*", "element_at(records, header_line) AS header_record")
+        .selectExpr("*", f"{dialect.cells('element_at(records, header_line)')} AS header")
     )
     after_header = "posexplode_outer(slice(records, header_line + 1, size(records))) AS (offset, record)"
-    exploded = _with_header(records, report).selectExpr("* EXCEPT (records)", after_header)
-    return _with_cells(exploded.selectExpr("*", "bigint(header_line + offset + 1) AS source_line"), report)
+    exploded = _with_places(records, report).selectExpr("* EXCEPT (records)", after_header)
+    numbered = exploded.selectExpr("*", "bigint(header_line + offset + 1) AS source_line")
+    return numbered.selectExpr(*_RECORD_COLUMNS, f"{evaluated_once(dialect.cells('record'))} AS cells")
 
 
-def records_of_lines(split_text: SplitText, report: ReportFormat) -> DataFrame:
+def records_of_large_files(
+    spark: SparkSession, paths: list[str], report: ReportFormat, condition: str = "true"
+) -> DataFrame:
     """The records of files of any size, exactly as if each were read whole."""
-    records = records_from_lines(split_text, Dialect(report.separator))
-    first = named(header_line="min(source_line)", header_record="min_by(record, source_line)")
-    headers = records.where(_may_be_header("record", report)).groupBy("source_file").agg(*first)
-    joined = Lookup(_with_header(headers, report), ["source_file"]).join(records, "inner", spread_by=["source_line"])
+    records = cut_into_cells(spark, paths, Dialect(report.separator), condition)
+    may_be_header = f"first_cell = {_marker(report)}" if report.has_preamble else "source_line = 1"
+    first = named(header_line="min(source_line)", header="min_by(cells, source_line)")
+    headers = records.where(may_be_header).groupBy("source_file").agg(*first)
+    joined = Lookup(_with_places(headers, report), ["source_file"]).join(records, "inner", spread_by=["source_line"])
     from_header = joined.where("source_line >= header_line")
-    blanked = from_header.selectExpr("* EXCEPT (record)", "IF(source_line > header_line, record, NULL) AS record")
-    return _with_cells(blanked, report)
+    return from_header.selectExpr(*_RECORD_COLUMNS, "IF(source_line > header_line, cells, NULL) AS cells")
 
 
 def staged_rows(records: DataFrame, report: ReportFormat) -> DataFrame:
@@ -98,26 +105,33 @@ def is_kept(report: ReportFormat) -> str:
     return "(cells IS NOT NULL)" if report.keeps_short_rows else "(array_size(cells) >= size(header))"
 
 
+def _records_by_size(spark: SparkSession, path: str, report: ReportFormat) -> tuple[DataFrame, DataFrame | None]:
+    """The records of the files that are read whole, and of the others if there are any."""
+    is_small = is_read_whole(spark, size="_metadata.file_size", path="_metadata.file_path")
+    files = spark.read.format("binaryFile").load(path)
+    small = records_of_texts(file_texts(files.where(is_small)), report)
+    if files.where(f"NOT {is_small}").isEmpty():
+        return small, None
+    return small, records_of_large_files(spark, [path], report, f"NOT {is_small}")
+
+
+def _marker(report: ReportFormat) -> str:
+    """The first cell of the header that follows a preamble."""
+    return literal(report.headers[report.columns[0]])
+
+
 def _may_be_header(record: str, report: ReportFormat) -> str:
     if not report.has_preamble:
         return "true"
-    marker = literal(report.headers[report.columns[0]])
+    marker = _marker(report)
     return f"IF(contains({record}, {marker}), {Dialect(report.separator).cells(record)}[0] = {marker}, false)"
 
 
-def _with_header(files: DataFrame, report: ReportFormat) -> DataFrame:
-    """Work out once per file where its columns stand. A missing column gets a null place."""
+def _with_places(files: DataFrame, report: ReportFormat) -> DataFrame:
+    """Work out once per file where its ``header`` has each column. A missing column gets a null place."""
     last_place = "size(header) - nullif(int(array_position(reverse(header), name)), 0)"
-    header = Dialect(report.separator).cells("header_record")
-    return files.selectExpr("* EXCEPT (header_record)", f"{header} AS header").selectExpr(
+    return files.selectExpr(
         "*",
         f"transform(array({literals(report.headers.values())}), name -> {last_place}) AS places",
         "size(array_distinct(header)) < size(header) AS has_repeated_names",
     )
-
-
-def _with_cells(records: DataFrame, report: ReportFormat) -> DataFrame:
-    cells = evaluated_once(Dialect(report.separator).cells("record"))
-    return records.selectExpr(
-        "source_file", "source_line", "received_at", "header", "places", "has_repeated_names", f"{cells} AS cells"
-    )

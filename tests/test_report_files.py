@@ -5,18 +5,24 @@ import gzip
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.audits.files import validate_report_files
 from ledgerloom.model import PAYMENT, SETTLEMENT
+from ledgerloom.plans.ingest import ingest_report_files
+from ledgerloom.plans.rules import store_rules
+from ledgerloom.scale.checkpoints import shared_folder
+from ledgerloom.scale.joins import Lookup
+from ledgerloom.sources import large_files
 from ledgerloom.sources.delimited import Dialect
 from ledgerloom.sources.files import file_texts, list_files, unpack_archive
 from ledgerloom.sources.formats import PAYMENTS, SETTLEMENTS
-from ledgerloom.sources.large_files import records_from_lines
+from ledgerloom.sources.large_files import cut_into_cells
 from ledgerloom.sources.reports import WHOLE_FILE_LIMIT_SETTING, scan_reports
 from ledgerloom.sources.rule_files import RuleFileError, read_rule_file
 from tests import builders as build
-from tests.builders import rows_of, write_files
+from tests.builders import bag, rows_of, write_files
 from tests.messy_data import AWKWARD_FILE_NAMES, BYTE_ORDER_MARK, FILE_NAMES
 
 
@@ -74,9 +80,7 @@ def test_a_file_read_in_blocks_gives_the_same_records_however_it_ends(spark, tmp
     setting("spark.sql.files.maxPartitionBytes", 150)
     setting("spark.sql.files.openCostInBytes", 1)
 
-    records = records_from_lines(lambda separator: spark.read.text(str(tmp_path), lineSep=separator), dialect)
-    records = records.selectExpr("source_file", "source_line", dialect.cells("record"))
-    assert rows_of(records) == [
+    assert rows_of(cut_into_cells(spark, [str(tmp_path)], dialect), "source_file", "source_line", "cells") == [
         (name, line, cells) for name, text in texts.items() for line, cells in enumerate(parse_by_hand(text), 1)
     ]
 
@@ -101,7 +105,49 @@ def test_payment_columns_bind_per_file_after_the_preamble(spark, tmp_path, setti
     ]
 
 
-def test_short_settlement_rows_are_kept(spark, tmp_path):
+def test_ingesting_a_large_file_stores_one_compressed_copy_of_it(spark, store, tmp_path, setting):
+    def line(number):
+        title = f'"Mug ""{number}"",\r\nblue"' if number % 97 == 0 else f"A plain title for the item number {number}"
+        return f"x,Sale,order {number},{title},{number}.50\r\n"
+
+    def shared_files():
+        return {path: path.stat().st_size for path in shared.rglob("*") if path.is_file()}
+
+    text = "A preamble\ndate/time,type,order ID,description,product sales\n" + "".join(map(line, range(40_000)))
+    payments, settlements = write_files(tmp_path / "p", {"p.csv": text}), write_files(tmp_path / "s", {})
+    whole = bag(scan_reports(spark, payments, PAYMENTS).drop("payload").toArrow())
+    store_rules(store, build.simple_rules(spark))
+    setting(WHOLE_FILE_LIMIT_SETTING, 100_000)
+    setting("spark.sql.files.maxPartitionBytes", 300_000)
+
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = shared_files()
+    counts = ingest_report_files(store, payments, settlements)
+    written = {path: size for path, size in shared_files().items() if path not in before}
+    assert sum(pq.read_metadata(path).num_rows for path in written if path.suffix == ".parquet") == text.count("\n")
+    assert sum(written.values()) < len(text) / 3
+    assert counts.sources[PAYMENT]["component_count"] == 40_000
+    assert bag(scan_reports(spark, payments, PAYMENTS).drop("payload").toArrow()) == whole
+
+
+def test_the_blocks_stay_the_same_if_the_cluster_changes_between_the_scans(spark, tmp_path, setting, monkeypatch):
+    def summarise_then_grow(*arguments):
+        blocks = Lookup(*arguments)
+        for session in {spark, blocks.table.sparkSession}:
+            session.conf.set("spark.sql.leafNodeDefaultParallelism", 7)
+        return blocks
+
+    setting("spark.sql.files.openCostInBytes", 1)
+    setting("spark.sql.leafNodeDefaultParallelism", 2)
+    monkeypatch.setattr(large_files, "Lookup", summarise_then_grow)
+    text = random_text(random.Random(6), 2_000)
+    records = cut_into_cells(spark, [write_files(tmp_path, {"a.csv": text})], Dialect(","))
+    assert rows_of(records, "source_line", "cells") == list(enumerate(parse_by_hand(text), 1))
+
+
+@pytest.mark.parametrize("whole_file_limit", [10_000, 0])
+def test_short_settlement_rows_are_kept(spark, tmp_path, setting, whole_file_limit):
+    setting(WHOLE_FILE_LIMIT_SETTING, whole_file_limit)
     folder = write_files(tmp_path, {"s.txt": "sku\tamount\tsku\nA\t1\tB\nA\t\n\t\t\n"})
     assert rows_of(scan_reports(spark, folder, SETTLEMENTS), "source_line", "amount", "sku", "payload") == [
         (2, "1", "B", {"sku": "B", "amount": "1"}),
