@@ -9,11 +9,13 @@ from ledgerloom.functions.sql import aliased, literal, literals, named, struct
 from ledgerloom.functions.text import canonical_key, is_blank, is_wildcard, or_empty
 from ledgerloom.functions.times import with_posted_date, with_utc_time
 from ledgerloom.model import FILE_ID, PAYMENT, ROW_ID, SETTLEMENT
-from ledgerloom.operators.components import money_cells
+from ledgerloom.operators.components import money_cells, raw_payload
 from ledgerloom.sources.formats import PAYMENTS, SETTLEMENTS, ReportFormat
 
 logger = logging.getLogger(__name__)
 
+BAD_AMOUNT_COLUMNS = (*ROW_ID, "component_ordinal", "field_name", "raw_amount")
+
 # Per report, its own names for the exact and the wildcard value that rules match on.
 _MATCH_COLUMNS = {PAYMENT: ("amount_field", "description"), SETTLEMENT: ("amount_type", "amount_description")}
 
@@ -96,26 +98,36 @@ def bad_cells(report: ReportFormat) -> str:
     return f"IF({all_readable(report.money_columns)}, NULL, {unreadable})"
 
 
-def row_census(payments: DataFrame, settlements: DataFrame) -> DataFrame:
-    """One pass that serves both ``file_counts`` and ``bad_amounts``: a row per file, and one per rejected row."""
+def row_census(payments: DataFrame, settlements: DataFrame, keeps_rows: bool = False) -> DataFrame:
+    """One pass that serves both ``file_counts`` and ``bad_amounts``: a row per file and day, and one per rejected row.
+
+    If it ``keeps_rows``, each rejected row is ``set_aside`` whole: when it was received, its cells and its payload.
+    """
 
     def inspected(rows: DataFrame, report: ReportFormat) -> DataFrame:
-        columns = aliased(source_type=literal(report.source_type), bad_cells=bad_cells(report))
-        return rows.selectExpr("source_file", "source_line", *columns)
+        row = aliased(cells=f"array({', '.join(report.columns)})", raw_payload=raw_payload(rows, report))
+        rejection = aliased(bad_cells=bad_cells(report), set_aside=struct("received_at", *(row if keeps_rows else ())))
+        columns = aliased(
+            source_type=literal(report.source_type),
+            day="CAST(received_at AS date)",
+            rejected=f"IF({all_readable(report.money_columns)}, NULL, {struct('source_line', *rejection)})",
+        )
+        return rows.selectExpr("source_file", *columns)
 
     rows = inspected(payments, PAYMENTS).union(inspected(settlements, SETTLEMENTS))
-    rejected_line = named(source_line="IF(bad_cells IS NULL, NULL, source_line)")
-    return rows.groupBy(*FILE_ID, *rejected_line, "bad_cells").agg(*named(row_count="count(*)"))
+    counted = rows.groupBy(*FILE_ID, "day", "rejected").agg(*named(row_count="count(*)"))
+    return counted.selectExpr("* EXCEPT (rejected)", "rejected.*")
 
 
-def file_counts(census: DataFrame) -> DataFrame:
-    """Per file, how many rows it has and how many of them are set aside for a bad amount."""
-    return census.groupBy(*FILE_ID).agg(*named(source_rows="sum(row_count)", rejected_rows="count(bad_cells)"))
+def file_counts(census: DataFrame, **by: str) -> DataFrame:
+    """Per file and any further expressions, how many rows it has and how many are set aside for a bad amount."""
+    counts = named(source_rows="sum(row_count)", rejected_rows="count(bad_cells)")
+    return census.groupBy(*FILE_ID, *named(**by)).agg(*counts)
 
 
-def bad_amounts(census: DataFrame) -> DataFrame:
-    """Every unreadable money cell, with file, line, field and text."""
-    return census.selectExpr(*ROW_ID, "inline(bad_cells)")
+def bad_amounts(census: DataFrame, *more: str) -> DataFrame:
+    """Every unreadable money cell, with file, line, field and text, and any ``more`` of the census."""
+    return census.selectExpr(*ROW_ID, "inline(bad_cells)", *more)
 
 
 def report_bad_amounts(bad: DataFrame, strict: bool) -> None:

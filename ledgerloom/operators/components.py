@@ -78,6 +78,13 @@ def money_cells(report: ReportFormat) -> str:
     return f"array({', '.join(cells)})"
 
 
+def raw_payload(rows: DataFrame, report: ReportFormat) -> str:
+    """A staged row as a JSON object. Rows read from files have a ``payload`` of all cells, others only known ones."""
+    known_cells = ", ".join(f"{literal(header)}, {name}" for name, header in report.headers.items())
+    payload = "payload" if "payload" in rows.columns else f"named_struct({known_cells})"
+    return f"to_json({payload}, map('ignoreNullFields', 'true'))"
+
+
 def payload_field(header_name: str) -> str:
     """The verbatim cell under a header in a component's source row; null if the row has none."""
     return f"try_element_at({PAYLOAD}, {literal(header_name)})"
@@ -86,18 +93,13 @@ def payload_field(header_name: str) -> str:
 def _typed_rows(
     rows: DataFrame, report: ReportFormat, with_date: Callable[[DataFrame], DataFrame], **derived: str
 ) -> DataFrame:
-    """All the work that is done once per row rather than once per amount.
-
-    Rows read from files have a ``payload`` of all their cells; staged rows have only the known ones.
-    """
-    known_cells = ", ".join(f"{literal(header)}, {name}" for name, header in report.headers.items())
-    payload = "payload" if "payload" in rows.columns else f"named_struct({known_cells})"
+    """All the work that is done once per row rather than once per amount."""
     columns = aliased(
         source_type=literal(report.source_type),
         **{name: empty_to_null(name) if name in report.headers else _NO_TEXT for name in _ATTRIBUTES},
         type_key=canonical_key("transaction_type"),
         **derived,
-        raw_payload=f"to_json({payload}, map('ignoreNullFields', 'true'))",
+        raw_payload=raw_payload(rows, report),
     )
     # Unlike a filter, a generator starts a new method in the generated code. In one method with the scan,
     # the row's work would outgrow the 8 KB up to which the JVM compiles it.

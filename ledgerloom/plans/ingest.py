@@ -14,6 +14,7 @@ from ledgerloom.operators.classify import classify
 from ledgerloom.operators.cleaning import bad_amounts, file_counts, report_bad_amounts, row_census
 from ledgerloom.operators.components import unified_components
 from ledgerloom.operators.reconcile import ambiguity_log, bucket_totals, ingest_stats, reconcile, status_counts
+from ledgerloom.plans.partitions import by_key_bucket, by_period, ledger_arrangement
 from ledgerloom.plans.tables import (
     AMBIGUITY_LOG,
     BAD_AMOUNTS,
@@ -21,6 +22,7 @@ from ledgerloom.plans.tables import (
     FILES,
     LEDGER,
     LEDGER_RULES,
+    REPAIRS,
     RESULTS,
     RULES,
     WITHDRAWN_FILES,
@@ -28,17 +30,11 @@ from ledgerloom.plans.tables import (
 from ledgerloom.scale.checkpoints import checkpoint
 from ledgerloom.scale.tasks import run_together
 from ledgerloom.sources.formats import FORMATS, ReportFormats
-from ledgerloom.sources.reports import scan_reports
+from ledgerloom.sources.reports import stage_reports
 from ledgerloom.sources.store import Change, Store
 
 logger = logging.getLogger(__name__)
 
-# A payload repeats only on neighbouring rows, which compression handles at less cost than a dictionary.
-_LEDGER_OPTIONS = {
-    "parquet.enable.dictionary#raw_payload": "false",
-    "parquet.column.statistics.enabled#raw_payload": "false",
-}
-
 
 @dataclass(frozen=True)
 class RunCounts:
@@ -65,8 +61,8 @@ def stage_report_files(
     """The staged payment and settlement rows of raw files, stored so that further passes need not parse them."""
     return run_together(
         spark,
-        lambda: checkpoint(scan_reports(spark, payments_path, formats.payments)),
-        lambda: checkpoint(scan_reports(spark, settlements_path, formats.settlements)),
+        lambda: stage_reports(spark, payments_path, formats.payments),
+        lambda: stage_reports(spark, settlements_path, formats.settlements),
     )
 
 
@@ -74,7 +70,7 @@ def build_ledger(store: Store, payments: DataFrame, settlements: DataFrame, stri
     """Replace ledger, bucket totals, ambiguity log and results from staged rows, under the stored rules."""
     with store.change() as change:
         change.copy(RULES, LEDGER_RULES)
-        change.drop(LEDGER, FILES, BAD_AMOUNTS, WITHDRAWN_FILES)
+        change.drop(LEDGER, FILES, BAD_AMOUNTS, REPAIRS, WITHDRAWN_FILES)
         _replace_derived_tables(change, append_rows(change, payments, settlements, strict))
 
 
@@ -83,7 +79,7 @@ def reclassify(store: Store) -> None:
     with store.change() as change:
         change.copy(RULES, LEDGER_RULES)
         ledger = classify(change.read(LEDGER), change.read(LEDGER_RULES))
-        _replace_derived_tables(change, change.replace(LEDGER, ledger, _LEDGER_OPTIONS))
+        _replace_derived_tables(change, change.replace(LEDGER, ledger, ledger_arrangement(store.spark)))
 
 
 def append_rows(change: Change, payments: DataFrame, settlements: DataFrame, strict: bool) -> DataFrame:
@@ -91,7 +87,7 @@ def append_rows(change: Change, payments: DataFrame, settlements: DataFrame, str
 
     def add_components() -> DataFrame:
         ledger = classify(unified_components(payments, settlements), change.read(LEDGER_RULES))
-        return change.append(LEDGER, ledger, _LEDGER_OPTIONS)
+        return change.append(LEDGER, ledger, ledger_arrangement(change.store.spark))
 
     def register() -> None:
         _register_rows(change, payments, settlements, strict)
@@ -117,17 +113,20 @@ def run_counts(store: Store) -> RunCounts:
 
 def _register_rows(change: Change, payments: DataFrame, settlements: DataFrame, strict: bool) -> None:
     """Record the rows' files and bad amounts. Bad amounts are also logged, or in a strict run raised."""
-    census = checkpoint(row_census(payments, settlements))
+    spark, census = change.store.spark, checkpoint(row_census(payments, settlements, keeps_rows=True))
     report_bad_amounts(bad_amounts(census), strict)
-    change.append(BAD_AMOUNTS, bad_amounts(census))
-    change.append(FILES, file_counts(census))
+    run_together(
+        spark,
+        lambda: change.append(BAD_AMOUNTS, bad_amounts(census, "set_aside.*"), by_period(spark, "received_at")),
+        lambda: change.append(FILES, file_counts(census, received_at="day")),
+    )
 
 
 def _replace_derived_tables(change: Change, ledger: DataFrame) -> None:
     """Each reads only its few columns of the written ledger; only the results shuffle in proportion to it."""
     run_together(
         change.store.spark,
-        lambda: change.replace(RESULTS, reconcile(ledger).sortWithinPartitions("record_ref")),
+        lambda: change.replace(RESULTS, reconcile(ledger), by_key_bucket(change.store.spark)),
         lambda: change.replace(BUCKET_TOTALS, bucket_totals(ledger)),
         lambda: change.replace(AMBIGUITY_LOG, ambiguity_log(ledger, change.read(LEDGER_RULES))),
     )

@@ -6,7 +6,9 @@ LEDGER_RULES = "ledger_rules"
 
 LEDGER = "ledger"
 FILES = "files"
+# The unreadable money cells, each with the row that it keeps out of the ledger, and those that have been corrected.
 BAD_AMOUNTS = "bad_amounts"
+REPAIRS = "repairs"
 # The files that were retracted. A merge passes over them if they are offered again.
 WITHDRAWN_FILES = "withdrawn_files"
 

@@ -32,6 +32,10 @@ class Folder:
         """The bytes in all files at or below the path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def entries(self) -> list[str]:
+        """The names of the files and folders directly inside."""
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+
     def glob(self, pattern: str) -> list[str]:
         """The locations of the entries that match a pattern relative to the folder."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._as_path(self._path, pattern))]

@@ -1,24 +1,26 @@
-"""A folder of tables that change together or not at all.
+"""A folder of partitioned Parquet tables that change together or not at all.
 
-Spark writes every change to a new subfolder, and a small numbered manifest, written last, lists the
-subfolders that make up each table. A job that stops midway therefore leaves the tables as they were, and
-a job may read the table it replaces. Nothing is ever overwritten or deleted.
+Spark writes every change to new folders, ``<table>/_version=<v>/_partition=<p>``. A small numbered manifest, written
+last, points at the folders that make up each partition now. A job that stops midway therefore leaves the tables as
+they were, and a job may read the partitions it replaces. Nothing is ever overwritten or deleted, and reading a table
+is a plain scan of its folders.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from ledgerloom.functions.sql import identifier
+from ledgerloom.functions.sql import identifier, literals
+from ledgerloom.scale.checkpoints import checkpoint
 from ledgerloom.sources.filesystem import Folder
 
-# Once a table has this many folders, the newest are merged.
-MAX_FOLDERS = 16
+# The one partition of a table that is not partitioned.
+_WHOLE = "all"
 
 
 class MissingTableError(LookupError):
@@ -30,24 +32,25 @@ class ConflictError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class _Table:
-    """A manifest entry. The ``removals`` hold values of ``key`` that are void in all earlier ``parts``."""
+class Arrangement:
+    """How a table is written, fixed when it is made.
 
-    folder: str
-    schema: dict
+    ``partition`` is an expression that gives each row a name fit for a folder. With an ``order``, rows are shuffled
+    into few files per partition and sorted in each. ``options`` go to the Parquet writer.
+    """
+
+    partition: str | None = None
+    order: list[str] = field(default_factory=list)
     options: dict[str, str] = field(default_factory=dict)
-    parts: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    removals: list[str] = field(default_factory=list)
 
-    @property
-    def history(self) -> list[str]:
-        """All parts and removals, oldest first."""
-        return sorted({*self.parts, *self.removals})
 
-    def only(self, names: list[str]) -> "_Table":
-        """The table as far as these parts and removals make it up."""
-        return replace(self, parts=sorted({*self.parts} & {*names}), removals=sorted({*self.removals} & {*names}))
+@dataclass(frozen=True, kw_only=True)
+class _Table(Arrangement):
+    """A manifest entry, with the ``versions`` whose folders hold each partition's rows."""
+
+    folder: str
+    schema: dict
+    versions: dict[str, list[str]] = field(default_factory=dict)
 
 
 class Store:
@@ -81,7 +84,7 @@ class Store:
         """The folders of earlier versions and failed changes. They may be removed while no job uses the store."""
         latest = self.snapshot()
         used = {folder for name in latest.tables for folder in latest.folders(name)}
-        return sorted(set(Folder(self.spark, self.root).glob("*/_part=*")) - used)
+        return sorted(set(Folder(self.spark, self.root).glob("*/_version=*/_partition=*")) - used)
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
@@ -118,69 +121,80 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows."""
-        return self._rows(self._table(name))
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions. The folders of the others are not even listed."""
+        return self._scan(self._table(name), self.folders(name, partitions), partitions)
+
+    def partitions(self, name: str, rows: DataFrame | None = None) -> list[str]:
+        """The partitions that the table has, or those in which the given rows belong."""
+        table = self._table(name)
+        if rows is None or table.partition is None:
+            return sorted(table.versions)
+        return sorted(rows.selectExpr(f"collect_set({table.partition})").first()[0])
 
-    def folders(self, name: str) -> list[str]:
-        """The folders that the table consists of."""
+    def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that the table, or some partitions of it, consist of."""
         table = self._table(name)
-        return [self._folder(table, part) for part in table.history]
+        wanted = sorted(table.versions if partitions is None else table.versions.keys() & partitions)
+        return [self._folder(table, version, each) for each in wanted for version in table.versions[each]]
 
     def _table(self, name: str) -> _Table:
         if name not in self.tables:
             raise MissingTableError(f"{self.store.root} has no table {name!r}")
         return self.tables[name]
 
-    def _rows(self, table: _Table) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        rows = self._scan(table, table.parts, schema.fields)
-        if table.removals:
-            removed = self._removed_keys(table)
-            is_void = [rows[column] == removed[column] for column in table.key] + [rows["_part"] < removed["_part"]]
-            rows = rows.join(removed, is_void, "left_anti")
-        return rows.selectExpr(*map(identifier, schema.names))
+    def _scan(self, table: _Table, folders: list[str], partitions: Collection[str] | None = None) -> DataFrame:
+        spark, schema = self.store.spark, StructType.fromJson(table.schema)
+        if not folders:
+            nulls = (f"CAST(NULL AS {column.dataType.simpleString()})" for column in schema)
+            return spark.sql(f"SELECT {', '.join(nulls)} WHERE false").toDF(*schema.names)
+        reader = spark.read.schema(StructType(list(schema)).add("_version", "string").add("_partition", "string"))
+        rows = reader.option("basePath", f"{self.store.root}/{table.folder}").parquet(*folders)
+        # The folders are chosen already. The filter shows that choice in the plan.
+        chosen = rows.where(f"_partition IN ({literals(partitions)})") if partitions else rows
+        return chosen.selectExpr(*map(identifier, schema.names))
 
-    def _removed_keys(self, table: _Table) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        return self._scan(table, table.removals, [schema[column] for column in table.key])
-
-    def _scan(self, table: _Table, parts: list[str], fields: list[StructField]) -> DataFrame:
-        reader = self.store.spark.read.schema(StructType([*fields, StructField("_part", StringType())]))
-        reader = reader.option("basePath", f"{self.store.root}/{table.folder}")
-        return reader.parquet(*(self._folder(table, part) for part in parts))
-
-    def _folder(self, table: _Table, part: str) -> str:
-        return f"{self.store.root}/{table.folder}/_part={part}"
+    def _folder(self, table: _Table, version: str, partition: str | None = None) -> str:
+        folder = f"{self.store.root}/{table.folder}/_version={version}"
+        return folder if partition is None else f"{folder}/_partition={partition}"
 
 
 class Change(Snapshot):
     """A snapshot that takes writes and sees them at once. Different threads may write different tables."""
 
-    def replace(self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, arrangement: Arrangement | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as written."""
         self.drop(name)
-        return self.append(name, rows, options=options)
-
-    def append(self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
-        """Add rows and return them as written. A new table keeps the given writer options for good."""
-        self._merge_newest(name)
-        table = self.tables.get(name) or _Table(name, rows.schema.jsonValue(), dict(options or {}))
-        part = self._write(table, rows.to(StructType.fromJson(table.schema).toNullable()))
-        self.tables[name] = replace(table, parts=[*table.parts, part])
-        return self._rows(replace(table, parts=[part], removals=[]))
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add rows in place of those with the same key. The cost depends on them, not on the table."""
-        is_new = name not in self.tables
-        self.append(name, rows)
-        if not is_new:
-            self._remove(name, self.tables[name].parts[-1], key)
-
-    def delete(self, name: str, keys: DataFrame) -> None:
-        """Take out the rows that agree with a row of ``keys`` in all its columns."""
-        self._merge_newest(name)
-        self._remove(name, self._write(self._table(name), keys), keys.columns)
+        return self.append(name, rows, arrangement)
+
+    def append(self, name: str, rows: DataFrame, arrangement: Arrangement | None = None) -> DataFrame:
+        """Add rows and return them as written. The arrangement counts only if the table is new."""
+        arranged = asdict(arrangement or Arrangement())
+        table = self.tables.get(name) or _Table(**arranged, folder=name, schema=rows.schema.jsonValue())
+        version = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        written = self._write(table, version, rows.to(StructType.fromJson(table.schema).toNullable()))
+        extended = {partition: [*table.versions.get(partition, []), version] for partition in written}
+        self.tables[name] = replace(table, versions=table.versions | extended)
+        return self._scan(table, [self._folder(table, version, partition) for partition in written])
+
+    def rewrite(self, name: str, partitions: Collection[str], rows: DataFrame) -> None:
+        """Put the rows in place of all that these partitions hold. The other partitions keep their folders."""
+        table = self._table(name)
+        others = {partition: table.versions[partition] for partition in table.versions.keys() - partitions}
+        self.tables[name] = replace(table, versions=others)
+        if partitions:
+            self.append(name, rows)
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], arrangement: Arrangement | None = None) -> None:
+        """Add rows in place of those with the same key, which must decide their partition. Null keys are equal."""
+        if not (name in self and self.partitions(name)):
+            self.append(name, rows, arrangement)
+            return
+        rows = checkpoint(rows)
+        touched = self.partitions(name, rows)
+        held = self.read(name, touched)
+        others = held.join(rows, [held[column].eqNullSafe(rows[column]) for column in key], "left_anti")
+        self.rewrite(name, touched, others.unionByName(rows))
 
     def drop(self, *names: str) -> None:
         """Forget the tables, if there are such. Their files stay."""
@@ -191,11 +205,6 @@ class Change(Snapshot):
         """Give ``target`` the present content of ``source``, without moving data."""
         self.tables[target] = self._table(source)
 
-    def compact(self, name: str) -> None:
-        """Rewrite the table as one folder."""
-        table = self._table(name)
-        self.replace(name, self._rows(table), table.options)
-
     def claim_batch(self, stream: str, batch_id: int) -> bool:
         """Record that this change applies a stream's batch; false if an earlier one already did."""
         if self.batches.get(stream, -1) >= batch_id:
@@ -203,34 +212,17 @@ class Change(Snapshot):
         self.batches[stream] = batch_id
         return True
 
-    def _remove(self, name: str, part: str, key: Sequence[str]) -> None:
-        table = self.tables[name]
-        if table.removals and table.key != list(key):
-            raise ValueError(f"table {name!r} is keyed by {table.key}, not {list(key)}")
-        self.tables[name] = replace(table, key=list(key), removals=[*table.removals, part])
-
-    def _merge_newest(self, name: str) -> None:
-        """Keep the folders few. One is rewritten only along with at least as many newer bytes as it has itself."""
-        table = self.tables.get(name)
-        if table is None or len(history := table.history) < MAX_FOLDERS:
-            return
-        sizes = [Folder(self.store.spark, self._folder(table, part)).size() for part in history]
-        first = next((n for n in range(len(history) - 2) if sizes[n] <= sum(sizes[n + 1 :])), None)
-        if first is None:
-            return
-        older, newer = table.only(history[:first]), table.only(history[first:])
-        if older.parts and newer.removals:
-            voided = self._removed_keys(newer).drop("_part").distinct()
-            table = older = replace(older, removals=[*older.removals, self._write(table, voided)])
-        merged = [self._write(table, self._rows(newer))] if newer.parts else []
-        self.tables[name] = replace(older, parts=[*older.parts, *merged])
-
-    def _write(self, table: _Table, rows: DataFrame) -> str:
-        """Write a new folder, whose name sorts after those of all that the table has."""
-        sequence = max((int(part.split("-")[1]) + 1 for part in table.history), default=0)
-        part = f"{self.version + 1:08d}-{sequence:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.options(**table.options).parquet(self._folder(table, part))
-        return part
+    def _write(self, table: _Table, version: str, rows: DataFrame) -> list[str]:
+        """Write a new version's folders, and return the partitions that got one."""
+        if table.partition is None:
+            rows.write.options(**table.options).parquet(self._folder(table, version, _WHOLE))
+            return [_WHOLE]
+        rows = rows.selectExpr("*", f"{table.partition} AS _partition")
+        if table.order:
+            rows = rows.hint("rebalance", "_partition").sortWithinPartitions("_partition", *table.order)
+        rows.write.options(**table.options).partitionBy("_partition").parquet(self._folder(table, version))
+        folders = Folder(self.store.spark, self._folder(table, version)).entries()
+        return [name.removeprefix("_partition=") for name in folders if name.startswith("_partition=")]
 
 
 def _manifest_name(version: int) -> str:

@@ -1,6 +1,7 @@
 """Totals, results and rule alerts that stay current while staged rows arrive.
 
-Each is a streaming aggregation of the ledger whose changed rows are upserted into one table of the store.
+Each is a streaming aggregation of the ledger that keeps one table of the store. Changed rows are upserted, which
+rewrites only their partitions; the running totals are so few that every batch replaces them all.
 There is no watermark, because money is never too late to count. Rows with a bad amount are set aside.
 The rules are read when a stream starts and must stay the same across restarts; for other rules, use a new store.
 """
@@ -16,8 +17,10 @@ from ledgerloom.functions.sql import named
 from ledgerloom.model import RESULT_COLUMNS
 from ledgerloom.operators.components import dated
 from ledgerloom.operators.reconcile import BUCKET_ID, bucket_totals, compare_sides
-from ledgerloom.sources.store import Store
-from ledgerloom.streaming.runner import Landing, keyed_state_session, start_stream, stream_session
+from ledgerloom.plans.partitions import by_key_bucket, by_period
+from ledgerloom.session import session_copy
+from ledgerloom.sources.store import Arrangement, Change, Store
+from ledgerloom.streaming.runner import Landing, keyed_state_session, start_stream
 
 RUNNING_BUCKET_TOTALS = "running_bucket_totals"
 DAILY_BUCKET_TOTALS = "daily_bucket_totals"
@@ -32,8 +35,12 @@ _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 def start_running_bucket_totals(store: Store, landing: Landing, rules: DataFrame) -> StreamingQuery:
     """Keep ``RUNNING_BUCKET_TOTALS`` equal to the ``bucket_totals`` of all rows so far."""
-    totals = bucket_totals(_small_state_ledger(store, landing, rules))
-    return _keep_current(store, RUNNING_BUCKET_TOTALS, totals, BUCKET_ID, landing)
+
+    def replace(change: Change, totals: DataFrame) -> None:
+        change.replace(RUNNING_BUCKET_TOTALS, totals)
+
+    running = bucket_totals(_small_state_ledger(store, landing, rules))
+    return start_stream(store, RUNNING_BUCKET_TOTALS, running, replace, landing.interval, output_mode="complete")
 
 
 def start_daily_bucket_totals(
@@ -47,7 +54,8 @@ def start_daily_bucket_totals(
         late_count=f"count_if({is_late})",
         late_amount=total("amount", where=is_late),
     )
-    return _keep_current(store, DAILY_BUCKET_TOTALS, totals, ["txn_date", *BUCKET_ID], landing)
+    key, arrangement = ["txn_date", *BUCKET_ID], by_period(store.spark, "txn_date")
+    return _keep_current(store, DAILY_BUCKET_TOTALS, totals, key, landing, arrangement)
 
 
 def start_live_results(store: Store, landing: Landing, rules: DataFrame) -> StreamingQuery:
@@ -63,7 +71,7 @@ def start_live_results(store: Store, landing: Landing, rules: DataFrame) -> Stre
         "least(first_payment, first_settlement) AS opened_at",
         f"IF({IS_RECONCILED}, greatest(first_payment, first_settlement), NULL) AS reconciled_at",
     )
-    return _keep_current(store, LIVE_RESULTS, results, ["record_ref"], landing)
+    return _keep_current(store, LIVE_RESULTS, results, ["record_ref"], landing, by_key_bucket(store.spark))
 
 
 def start_rule_alerts(store: Store, landing: Landing, rules: DataFrame) -> StreamingQuery:
@@ -86,8 +94,13 @@ def start_rule_alerts(store: Store, landing: Landing, rules: DataFrame) -> Strea
 
 
 def _small_state_ledger(store: Store, landing: Landing, rules: DataFrame) -> DataFrame:
-    return landing.ledger(stream_session(store.spark, _SMALL_STATE), rules)
+    return landing.ledger(session_copy(store.spark, _SMALL_STATE), rules)
 
 
-def _keep_current(store: Store, table: str, rows: DataFrame, key: Sequence[str], landing: Landing) -> StreamingQuery:
-    return start_stream(store, table, rows, lambda change, batch: change.upsert(table, batch, key), landing.interval)
+def _keep_current(
+    store: Store, table: str, rows: DataFrame, key: Sequence[str], landing: Landing, arranged: Arrangement | None = None
+) -> StreamingQuery:
+    def upsert(change: Change, batch: DataFrame) -> None:
+        change.upsert(table, batch, key, arranged)
+
+    return start_stream(store, table, rows, upsert, landing.interval)

@@ -1,6 +1,6 @@
 """What all streams share: landing folders as sources, and a store as an exactly-once sink."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ledgerloom.operators.classify import classify
 from ledgerloom.operators.components import unified_components
+from ledgerloom.session import session_copy
 from ledgerloom.sources.formats import PAYMENTS, SETTLEMENTS
 from ledgerloom.sources.store import Change, Store
 
@@ -48,16 +49,8 @@ class Landing:
         return classify(unified_components(*self.staged_rows(spark)), rules)
 
 
-def stream_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A copy of the session for one stream, whose settings then touch no other job."""
-    session = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
-    return session
-
-
 def keyed_state_session(spark: SparkSession) -> SparkSession:
-    """A ``stream_session`` for state with a row per key, which outgrows the heap and so is kept in RocksDB.
+    """A stream's own session, for state with a row per key, which outgrows the heap and so is kept in RocksDB.
 
     A stream's first start fixes ``spark.ledgerloom.statePartitions`` for good; by default there is one per core.
     """
@@ -68,13 +61,18 @@ def keyed_state_session(spark: SparkSession) -> SparkSession:
         "spark.sql.streaming.stateStore.providerClass": provider,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    return stream_session(spark, settings)
+    return session_copy(spark, settings)
 
 
 def start_stream(
-    store: Store, name: str, rows: DataFrame, apply_batch: Callable[[Change, DataFrame], object], interval: str | None
+    store: Store,
+    name: str,
+    rows: DataFrame,
+    apply_batch: Callable[[Change, DataFrame], object],
+    interval: str | None,
+    output_mode: str = "update",
 ) -> StreamingQuery:
-    """Apply each batch of new or updated rows to the store, exactly once.
+    """Apply each batch to the store, exactly once: its new or updated rows, or in 'complete' mode all.
 
     The batch's number is committed together with its writes. If the job stops after that commit but before
     Spark's own, the batch comes again and is not applied a second time. The stream's checkpoint lies inside
@@ -89,6 +87,6 @@ def start_stream(
                 # An aggregation's state advances only if its batch is computed.
                 batch.write.format("noop").mode("append").save()
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")

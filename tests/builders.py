@@ -118,7 +118,8 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
 
 def bag(table: pa.Table) -> Counter:
     """The rows without their order."""
-    return Counter(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows)
 
 
 def _staged(spark: SparkSession, report: ReportFormat, file_name: str, rows: Iterable[dict]) -> DataFrame:

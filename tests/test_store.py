@@ -8,10 +8,11 @@ import pytest
 
 from ledgerloom import cli
 from ledgerloom.plans.publish import export_tables
-from ledgerloom.sources import store as store_module
-from ledgerloom.sources.store import ConflictError, MissingTableError, Store
+from ledgerloom.sources.store import Arrangement, ConflictError, MissingTableError, Store
 from tests.builders import bag, frame, rows_of
 
+BY_INITIAL = Arrangement("coalesce(left(key, 1), 'none')", order=["key"])
+
 
 @pytest.fixture
 def pairs(spark):
@@ -36,35 +37,36 @@ def test_a_table_can_be_replaced_by_a_function_of_itself(spark, store, pairs):
     assert rows_of(before) == [("a", 1)]
 
 
-def test_upserts_and_deletes_apply_in_order(store, pairs):
+def test_upserts_and_rewrites_apply_in_order(store, pairs):
     with store.change() as change:
-        change.upsert("table", pairs(a=1, b=1, c=1), ["key"])
-        change.upsert("table", pairs(a=2, d=2), ["key"])
-        change.delete("table", pairs(b=0, d=0).select("key"))
+        change.upsert("table", pairs(a=1, b=1, c=1), ["key"], BY_INITIAL)
+        change.upsert("table", pairs(a=2, d=2, dd=2), ["key"])
+        change.rewrite("table", ["b", "d"], change.read("table", ["b", "d"]).where("length(key) > 1"))
     with store.change() as change:
         change.upsert("table", pairs(b=3), ["key"])
-    assert rows_of(store.read("table")) == [("a", 2), ("b", 3), ("c", 1)]
+    assert rows_of(store.read("table")) == [("a", 2), ("b", 3), ("c", 1), ("dd", 2)]
     assert len(store.snapshot().folders("table")) == 4
 
 
-def test_small_changes_are_merged_among_themselves_and_leave_a_large_folder_alone(spark, store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 5)
-    store.replace("table", spark.range(20_000).selectExpr("string(id) AS key", "0 AS value"))
-    large, expected = store.snapshot().folders("table")[0], {}
-    for step in range(1, 11):
-        key = str(step % 4)
+def test_an_upsert_leaves_other_partitions_alone_and_reading_needs_no_join(spark, store, pairs):
+    with store.change() as change:
+        change.replace("table", pairs(a=0, aa=0, b=0), BY_INITIAL)
+    untouched = store.snapshot().folders("table", ["b"])
+    for step in range(1, 4):
         with store.change() as change:
-            change.append("log", pairs(a=step))
-            if step % 3:
-                change.upsert("table", pairs(**{key: step}), ["key"])
-                expected[key] = step
-            else:
-                change.delete("table", pairs(**{key: 0}).select("key"))
-                expected.pop(key, None)
+            change.upsert("table", frame(spark, "key string, value int", [("a", step), (None, step)]), ["key"])
     tables = store.snapshot()
-    assert tables.folders("table")[0] == large and max(len(tables.folders(name)) for name in ("table", "log")) <= 5
-    assert rows_of(tables.read("table").where("int(key) < 5")) == [*sorted(expected.items()), ("4", 0)]
-    assert rows_of(tables.read("log")) == [("a", step) for step in range(1, 11)]
+    assert rows_of(tables.read("table")) == [(None, 3), ("a", 3), ("aa", 0), ("b", 0)]
+    assert tables.folders("table", ["b"]) == untouched and len(tables.folders("table")) == 3
+    assert "Join" not in tables.read("table")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_table_without_rows_keeps_its_columns(store, pairs):
+    with store.change() as change:
+        change.replace("table", pairs(a=1), BY_INITIAL)
+        change.rewrite("table", ["a"], pairs())
+        change.upsert("table", pairs(), ["key"])
+    assert (store.read("table").dtypes, rows_of(store.read("table"))) == (pairs().dtypes, [])
 
 
 def test_overlapping_changes_conflict_only_on_the_same_table(store, pairs):
@@ -93,7 +95,7 @@ def test_compacting_names_the_folders_that_are_no_longer_needed_and_keeps_them(s
         first_part = change.append("table", pairs(a=1))
         change.append("table", pairs(b=2))
         change.replace("other", pairs(c=3))
-    superseded = store.snapshot().folders("table")
+    superseded = sorted(store.snapshot().folders("table"))
 
     assert cli.main(["compact", "--store", store.root, "table"], spark) == 0
     assert capsys.readouterr().out.splitlines() == superseded
