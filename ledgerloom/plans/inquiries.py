@@ -1,19 +1,29 @@
-"""Questions to stored runs: what lies behind a figure, what changed between two runs, and what each month left open.
+"""Questions to stored runs: all that they hold on a key, an order or a settlement, what lies behind a figure, what
+changed between two runs, and what each month left open.
 
 None of them reads a report again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.audits import changes, evidence, periods
+from ledgerloom.functions.sql import aliased, literal, named, struct
+from ledgerloom.model import COMPONENT_ID, ROW_ID
+from ledgerloom.plans.partitions import results_of
 from ledgerloom.plans.tables import BUCKET_TOTALS, LEDGER, MONTH_CLOSES, RESULTS
+from ledgerloom.scale.joins import Lookup
+from ledgerloom.scale.tasks import run_together
 from ledgerloom.sources.formats import FORMATS, ReportFormats
 from ledgerloom.sources.store import Store
 
+LOOKUP_FIELDS = ("record_ref", "order_id", "settlement_id")
+
 
 class RunComparison(NamedTuple):
     """Where money came, went and moved; the statement before and after; and the results that differ."""
@@ -30,6 +40,46 @@ class Trace(NamedTuple):
     key_components: DataFrame
 
 
+def look_up(store: Store, inquiries: DataFrame, formats: ReportFormats = FORMATS) -> DataFrame:
+    """Per inquiry, every component with exactly that value, with its key's result and its row as delivered.
+
+    An inquiry is a ``lookup_value`` of a ``lookup_field``, one of the ``LOOKUP_FIELDS``; equal ones count once. The
+    values reach the Parquet reader, which skips the row groups whose dictionary or bloom filter lacks them.
+    """
+    tables = store.snapshot()
+    ledger = tables.read(LEDGER)
+
+    def answers(field: str) -> DataFrame:
+        values = inquiries.where(f"lookup_field = {literal(field)}").selectExpr(f"lookup_value AS {field}").distinct()
+        found = Lookup(values, [field]).matching(ledger, field, spread_by=ROW_ID)
+        return found.selectExpr(*aliased(lookup_field=literal(field), lookup_value=field), *ledger.columns)
+
+    found = reduce(DataFrame.union, run_together(store.spark, *(partial(answers, field) for field in LOOKUP_FIELDS)))
+    results = results_of(tables, Lookup(found.select("record_ref").distinct(), ["record_ref"]))
+    verdicts = results.selectExpr("record_ref", *aliased(key_status="status", key_difference="difference"))
+    judged = Lookup(verdicts, ["record_ref"]).join(evidence.with_raw_row(found, formats), "left", spread_by=ROW_ID)
+    details = ("record_ref", "amount", "summary_field", "key_status", "key_difference", "raw_row")
+    return judged.selectExpr("lookup_field", "lookup_value", *COMPONENT_ID, *details)
+
+
+def inquiries_on(
+    spark: SparkSession, keys: Iterable[str] = (), orders: Iterable[str] = (), settlements: Iterable[str] = ()
+) -> DataFrame:
+    """Keys, order ids and settlement ids as inquiries for ``look_up``."""
+    asked = zip(LOOKUP_FIELDS, (keys, orders, settlements), strict=True)
+    rows = [{"lookup_field": field, "lookup_value": value} for field, values in asked for value in values]
+    schema = pa.schema({"lookup_field": pa.string(), "lookup_value": pa.string()})
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
+def inquiries_on_largest_differences(listing: DataFrame) -> DataFrame:
+    """Per status, the key with an order that differs most (of equals the first), with that order and its settlement."""
+    largest = named(largest=f"min({struct('-abs(difference) AS rank', *LOOKUP_FIELDS)})")
+    values = ", ".join(f"{literal(field)}, largest.{field}" for field in LOOKUP_FIELDS)
+    keys = listing.where("order_id != ''").groupBy("status").agg(*largest)
+    return keys.selectExpr(f"stack({len(LOOKUP_FIELDS)}, {values}) AS (lookup_field, lookup_value)")
+
+
 def compare_stored_runs(before: Store, after: Store, layout: DataFrame) -> RunComparison:
     """Account for every difference between two stores, which may differ in their rows and in their rules."""
     runs = before.snapshot(), after.snapshot()
@@ -49,17 +99,13 @@ def trace(
 ) -> Trace:
     """Follow the statement to its source rows: all of it, or only the given ``lines`` and ``keys``."""
     tables = store.snapshot()
-    ledger, results = tables.read(LEDGER), tables.read(RESULTS)
-    is_named = F.col("record_ref").isin(list(keys))
-    if keys:
-        ledger, results = ledger.where(is_named), results.where(is_named)
+    ledger = tables.read(LEDGER)
+    named_keys = Lookup(inquiries_on(store.spark, set(keys)).selectExpr("lookup_value AS record_ref"), ["record_ref"])
+    of_keys = named_keys.matching(ledger, "record_ref", spread_by=ROW_ID)
+    shown = (of_keys, results_of(tables, named_keys)) if keys else (ledger, tables.read(RESULTS))
     if lines:
         layout = layout.where(F.col("line_no").isin(list(lines)))
-    named_keys = ledger.where(is_named).select("record_ref").distinct()
-    return Trace(
-        evidence.trace_statement_lines(ledger, results, layout, formats),
-        evidence.trace_to_source(ledger.where(is_named), named_keys, formats),
-    )
+    return Trace(evidence.trace_statement_lines(*shown, layout, formats), evidence.trace_to_source(of_keys, formats))
 
 
 def close_months(store: Store, arrivals: DataFrame | None = None) -> DataFrame:

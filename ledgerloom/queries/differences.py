@@ -5,12 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.audits import evidence, open_items, periods, variances
+from ledgerloom.functions.ledger import IS_MATCHED
 from ledgerloom.learning import delays
 from ledgerloom.matching import clusters, scoring, second_pass, splits
+from ledgerloom.model import ROW_ID
 from ledgerloom.operators.reconcile import reconcile
 from ledgerloom.plans.publish import DIFFERING_KEYS, export_tables
 from ledgerloom.queries.inputs import Inputs
 from ledgerloom.scale.checkpoints import checkpoint
+from ledgerloom.scale.joins import Lookup
 
 DEFAULT_TRAINING_END = datetime(2024, 3, 1)
 
@@ -27,7 +30,10 @@ def amount_tie_out(spark: SparkSession, data_dir: str, output_dir: str | None =
 def trace_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file, line and verbatim row of every amount behind the reconciled keys that differ."""
     inputs = Inputs(spark, data_dir)
-    return evidence.trace_to_source(inputs.ledger, variances.differing_keys(inputs.results))
+    narrow = checkpoint(inputs.ledger.where(IS_MATCHED).selectExpr(*evidence.TRACED_COLUMNS))
+    keys = Lookup(variances.differing_keys(reconcile(narrow)).select("record_ref"), ["record_ref"])
+    traced = keys.join(narrow, "left_semi", spread_by=ROW_ID)
+    return evidence.trace_to_staged_rows(traced, inputs.payments, inputs.settlements)
 
 
 def unpaired_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
