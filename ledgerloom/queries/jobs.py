@@ -5,11 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.audits.evidence import compare_runs
+from ledgerloom.audits.feeds import implied_amounts
 from ledgerloom.functions.sql import timestamp_literal
-from ledgerloom.model import COMPONENT_ID, LEDGER_COLUMNS
-from ledgerloom.plans import incremental, ingest, inquiries, publish, rules, workflows
+from ledgerloom.model import AMOUNT_TYPE, COMPONENT_ID, LEDGER_COLUMNS
+from ledgerloom.operators.listing import consolidated_listing
+from ledgerloom.plans import incremental, ingest, inquiries, publish, repairs, rules, workflows
 from ledgerloom.plans.tables import BUCKET_TOTALS, LEDGER, RESULTS, RULES
 from ledgerloom.queries.inputs import Inputs
+from ledgerloom.scale.checkpoints import checkpoint
 from ledgerloom.scale.tasks import run_together
 from ledgerloom.sources.store import Store
 
@@ -97,6 +100,21 @@ def retract_superseded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.retract_superseded_files(Inputs(spark, data_dir).store_with_ledger())
 
 
+def readmit_repaired_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The components that join a stored run once its bad amounts get the values that their checksums imply."""
+    inputs = Inputs(spark, data_dir)
+    implied = implied_amounts(inputs.payments, inputs.settlements)
+    corrections = implied.selectExpr("*", f"try_cast(implied_amount AS {AMOUNT_TYPE}) AS amount")
+    return repairs.readmit_repaired_rows(inputs.store_with_ledger(), corrections.dropna(subset="amount")).readmitted
+
+
+def lookup_stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that a stored run holds on the key with the largest difference per status, its order and its settlement."""
+    store = Inputs(spark, data_dir).store_with_ledger()
+    asked = checkpoint(inquiries.inquiries_on_largest_differences(consolidated_listing(store.read(LEDGER))))
+    return inquiries.look_up(store, asked)
+
+
 def compare_stored_runs(
     spark: SparkSession, data_dir: str, since: datetime = DEFAULT_DELIVERY_START, output_dir: str | None = None
 ) -> DataFrame:
