@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.audits.repeats import without_redeliveries
 from ledgerloom.model import COMPONENT_ID
-from ledgerloom.operators import listing, statement
+from ledgerloom.operators import listing, restatement, statement
 from ledgerloom.operators import reconcile as totals
 from ledgerloom.operators.classify import classify
 from ledgerloom.operators.cleaning import file_counts, row_census
 from ledgerloom.operators.components import unified_components
+from ledgerloom.plans.publish import export_tables
 from ledgerloom.plans.tables import AMBIGUITY_LOG, RESULTS
 from ledgerloom.queries.inputs import Inputs
 
@@ -64,6 +65,20 @@ def summary_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return statement.summary_statement(totals.bucket_totals(inputs.ledger), inputs.layout)
 
 
+def restate_pooled_taxes(
+    spark: SparkSession, data_dir: str, pools: restatement.Pools = restatement.TAX_POOLS, output_dir: str | None = None
+) -> DataFrame:
+    """The pooled tax columns, split over the buckets of the settlement lines behind them wherever both sides agree.
+
+    The statement before and after is published as CSV to ``output_dir``.
+    """
+    inputs = Inputs(spark, data_dir)
+    outputs = restatement.restate_pooled_columns(inputs.ledger, inputs.layout, pools)._asdict()
+    restated = outputs.pop("restated_pools")
+    export_tables(spark, outputs, output_dir or inputs.new_folder("restatement"))
+    return restated
+
+
 def statement_by_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """A complete statement for every settlement."""
     inputs = Inputs(spark, data_dir)
