@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.audits.files import validate_report_files
 from ledgerloom.operators.cleaning import BadAmountError
-from ledgerloom.plans import analyses, incremental, ingest, inquiries, publish, rules, workflows
+from ledgerloom.operators.restatement import TAX_POOLS, restate_pooled_columns
+from ledgerloom.plans import analyses, incremental, ingest, inquiries, partitions, publish, repairs, rules, workflows
+from ledgerloom.plans.tables import LEDGER
 from ledgerloom.session import build_session
 from ledgerloom.sources.formats import PAYMENTS, SETTLEMENTS, ReportFormats
 from ledgerloom.sources.rule_files import RuleFileError
@@ -18,6 +20,7 @@ from ledgerloom.sources.tables import LAYOUT_SCHEMA, PATCH_SCHEMA
 logger = logging.getLogger(__name__)
 
 FILE_VERDICTS = "file_verdicts"
+ANSWERS = "answers"
 
 _PATH_OPTIONS = {
     "store": "folder of the stored tables; created if absent",
@@ -27,6 +30,7 @@ _PATH_OPTIONS = {
     "payments": "payments report file, or folder of them",
     "settlements": "settlement report file, or folder of them",
     "patches": "rule patches, as Parquet or as JSON lines (*.jsonl)",
+    "corrections": "new values for bad amounts, as Parquet or as JSON lines (*.jsonl)",
     "layout": "statement layout, as Parquet or as JSON lines (*.jsonl)",
     "output": "folder to publish to",
 }
@@ -39,7 +43,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     try:
         options.command(spark or build_session(), options)
-    except (BadAmountError, MissingTableError, RuleFileError, rules.PatchError) as error:
+    except (BadAmountError, MissingTableError, RuleFileError, repairs.CorrectionError, rules.PatchError) as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -74,6 +78,13 @@ def _retract(spark: SparkSession, options: argparse.Namespace) -> None:
     _log_counts(incremental.retract_superseded_files(Store(spark, options.store)), "merge_action")
 
 
+def _readmit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Correct bad amounts, add the rows that were set aside for them, and publish what came in and what is left."""
+    corrections = _read_table(spark, options.corrections, repairs.CORRECTION_SCHEMA)
+    outcome = repairs.readmit_repaired_rows(Store(spark, options.store), corrections)
+    publish.export_tables(spark, outcome._asdict(), options.output)
+
+
 def _patch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Patch the stored rules; follow with reclassify or ingest."""
     patches = _read_table(spark, options.patches, PATCH_SCHEMA)
@@ -103,6 +114,21 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
     publish.export_tables(spark, {options.name: findings}, options.output)
 
 
+def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the statement before and after pooled payment columns take the buckets of their settlement lines."""
+    pools = {column: kinds.split(",") for column, kinds in (pool.split("=", 1) for pool in options.pool)}
+    layout = _read_table(spark, options.layout, LAYOUT_SCHEMA)
+    restatement = restate_pooled_columns(Store(spark, options.store).read(LEDGER), layout, pools or TAX_POOLS)
+    publish.export_tables(spark, restatement._asdict(), options.output)
+
+
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish all that the store holds on some keys, orders or settlements."""
+    asked = inquiries.inquiries_on(spark, options.key, options.order, options.settlement)
+    answers = inquiries.look_up(Store(spark, options.store), asked, _formats(options))
+    publish.export_tables(spark, {ANSWERS: answers}, options.output)
+
+
 def _trace(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the source rows behind the statement, or behind some of its lines or keys."""
     layout = _read_table(spark, options.layout, LAYOUT_SCHEMA)
@@ -123,15 +149,18 @@ def _close(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the given tables in one piece, and print the folders that no table needs any more."""
+    """Rewrite the scattered partitions of the given tables, and print the folders that no table needs any more."""
     store = Store(spark, options.store)
-    with store.change() as change:
-        for table in options.tables:
-            change.compact(table)
+    partitions.compact(store, *options.tables)
     for folder in store.unused_folders():
         print(folder)
 
 
+def _rearrange(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Partition the stored tables anew, under the present settings."""
+    partitions.rearrange(Store(spark, options.store))
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the rules, ingest the reports and publish the report."""
     workflows.run_full_reconciliation(
@@ -168,19 +197,27 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("--lenient", dest="strict", action="store_false", help="set rows with bad amounts aside")
     tracer = add("trace", _trace, "store", "layout", "output")
     tracer.add_argument("--line", action="append", default=[], type=int, help="number of a statement line")
-    tracer.add_argument("--key", action="append", default=[], help="a record_ref")
-    for reader in [*loaders, tracer, add("validate", _validate, *reports, "output")]:
+    finder = add("lookup", _lookup, "store", "output")
+    finder.add_argument("--order", action="append", default=[], help="an order id")
+    finder.add_argument("--settlement", action="append", default=[], help="a settlement id")
+    for inquiry in (tracer, finder):
+        inquiry.add_argument("--key", action="append", default=[], help="a record_ref")
+    for reader in [*loaders, tracer, finder, add("validate", _validate, *reports, "output")]:
         for option in ("--payment-header", "--settlement-header"):
             reader.add_argument(option, action="append", default=[], metavar="COLUMN=NAME", help="name in the files")
     add("load-rules", _load_rules, "store", *rule_files)
     add("patch", _patch, "store", "patches")
     add("reclassify", _reclassify, "store")
     add("retract", _retract, "store")
+    add("readmit", _readmit, "store", "corrections", "output")
+    restater = add("restate", _restate, "store", "layout", "output")
+    restater.add_argument("--pool", action="append", default=[], metavar="COLUMN=KIND,...", help="default: the taxes")
     add("report", _report, "store", "layout", "output")
     add("compare", _compare, "earlier-store", "store", "layout", "output")
     add("close", _close, "store")
     add("dump", _dump, "store", "output")
     add("compact", _compact, "store").add_argument("tables", nargs="*", metavar="TABLE")
+    add("rearrange", _rearrange, "store")
     analysis = add("analyse", _analyse, "store", "output")
     analysis.add_argument("name", choices=analyses.ANALYSES, metavar="NAME", help="one of: %(choices)s")
     analysis.add_argument("--layout", metavar="PATH", help=_PATH_OPTIONS["layout"])
