@@ -2,7 +2,8 @@
 
 A pattern splits each text into *pre-tokens*. A task merges the distinct ones of each slice of its rows in one
 ``rank_queue``, and spreads their ids over the occurrences. The ranks are broadcast, and both directions are narrow
-maps without a shuffle. There are no special tokens: their spellings are ordinary text.
+maps without a shuffle. There are no special tokens: their spellings are ordinary text. What counts as a letter follows
+the Unicode version of the ``regex`` package, so the very newest characters may split otherwise than in tiktoken.
 
 A null text has null ids and the reverse; an empty text has none. Of pairs of equal rank the leftmost merges first.
 Bytes of a text that are no UTF-8 count as U+FFFD. Texts and pre-tokens count in full whatever their length, each row
@@ -12,7 +13,6 @@ through.
 
 import base64
 from collections.abc import Iterator, Mapping
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.functions.sql import identifier
+from ledgerloom.functions.sql import aliased, identifier
 from ledgerloom.llm.arrays import offsets_of, portions, ranges
-from ledgerloom.llm.batches import MEBIBYTE, binary_array, byte_lengths, list_array, raw_bytes
+from ledgerloom.llm.batches import MEBIBYTE, Batches, binary_array, byte_lengths, list_array, raw_bytes
 from ledgerloom.llm.codecs import read_tokenizer, with_mapped
 from ledgerloom.llm.rank_queue import Merger
 
@@ -31,16 +31,17 @@ DEFAULT_RANKS_NAME = "byte_bpe_50k.tiktoken"
 DEFAULT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SLICE_BYTES = 8 * MEBIBYTE
-_SPLIT_BYTES = MEBIBYTE // 4
-_IDS_AT_ONCE = 1_000_000
+# So many bytes of pre-tokens share a queue, whose entries take about a hundred times that room.
+_MERGE_BYTES = MEBIBYTE // 4
+_IDS_AT_ONCE = 100_000
 
 
 class ByteBpe:
     """The ranks in a file of lines ``<token in base 64> <rank>``; by default those in the folder ``TOKENIZER_DIR``."""
 
     def __init__(self, spark: SparkSession, ranks_path: str | None = None, pattern: str = DEFAULT_PATTERN):
-        if regex.compile(pattern).groups:
-            raise ValueError("the split pattern must have no capturing groups")
+        if regex.compile(pattern).groups or regex.match(pattern, ""):
+            raise ValueError("the split pattern must have no capturing groups and no empty matches")
         self._pattern = pattern
         self._ranks = spark.sparkContext.broadcast(parse_ranks(read_tokenizer(spark, ranks_path, DEFAULT_RANKS_NAME)))
 
@@ -57,14 +58,25 @@ class ByteBpe:
         ranks = self._ranks
         return with_mapped(rows, identifier(ids), output, "binary", lambda: Decoder(ranks.value).decode)
 
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """Per document, from one pass: ``doc_id``, its ``packed_ids`` and the bytes that those have ``decoded`` to.
 
-def pack_ids(rows: DataFrame, ids: str = "token_ids", output: str = "packed_ids") -> DataFrame:
-    """The rows with their ids as little-endian unsigned 32-bit integers, the form in which trainers map them."""
+        The ids are little-endian unsigned 32-bit integers, as trainers map them. Here a null text counts as empty.
+        """
+        ranks, pattern = self._ranks, self._pattern
 
-    def pack(lists: pa.Array) -> Iterator[pa.Array]:
-        yield binary_array(lists.flatten().to_numpy().astype("<u4"), offsets_of(_lengths(lists)))
+        def there_and_back(batches: Batches) -> Iterator[pa.RecordBatch]:
+            encoder, decoder = Encoder(ranks.value, pattern), Decoder(ranks.value)
+            for batch in batches:
+                doc_ids = batch["doc_id"]
+                for ids in encoder.encode(batch["text"]):
+                    packed = binary_array(ids.flatten().to_numpy().astype("<u4"), offsets_of(_lengths(ids)))
+                    decoded = pa.concat_arrays(list(decoder.decode(ids)))
+                    yield pa.record_batch({"doc_id": doc_ids[: len(ids)], "packed_ids": packed, "decoded": decoded})
+                    doc_ids = doc_ids[len(ids) :]
 
-    return with_mapped(rows, identifier(ids), output, "binary", lambda: pack)
+        texts = documents.selectExpr(*aliased(doc_id="bigint(doc_id)", text="binary(string(text))"))
+        return texts.mapInArrow(there_and_back, "doc_id bigint, packed_ids binary, decoded binary")
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -85,23 +97,25 @@ class Encoder:
         self._merger, self._split = Merger(ranks), regex.compile(pattern).findall
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
-        """The lists of ids of binary texts, slice by slice."""
+        """The lists of ids of binary texts, some texts at a time."""
         for part in portions(byte_lengths(texts), _SLICE_BYTES):
-            split = pa.concat_arrays(list(self._pre_tokens(texts[part])))
-            pre_tokens = split.flatten().dictionary_encode()
-            ids, offsets = self._merger.encode(*raw_bytes(pre_tokens.dictionary))
-            used = pre_tokens.indices.to_numpy()
-            counts = np.diff(offsets)[used]
-            per_text = np.diff(offsets_of(counts)[offsets_of(_lengths(split))])
-            yield list_array(ids[ranges(offsets[used], counts)], per_text)
-
-    def _pre_tokens(self, texts: pa.Array) -> Iterator[pa.Array]:
-        """A few texts at a time, since Python's strings take ten times the room of Arrow's."""
-        for part in portions(byte_lengths(texts), _SPLIT_BYTES):
-            strings = (text.decode(errors="replace") for text in texts[part].fill_null(b"").to_pylist())
-            matches = [list(filter(None, self._split(string, concurrent=False))) for string in strings]
-            flat = pa.array(list(chain.from_iterable(matches)), pa.large_string())
-            yield list_array(flat, np.array(list(map(len, matches))))
+            distinct, used, firsts = self._pre_tokens(texts[part])
+            some = portions(byte_lengths(distinct), _MERGE_BYTES)
+            merged = [self._merger.encode(*raw_bytes(distinct[each])) for each in some or [slice(0)]]
+            ids, counts = map(np.concatenate, zip(*merged, strict=True))
+            offsets = offsets_of(counts)
+            for rows in portions(np.diff(firsts), _IDS_AT_ONCE):
+                bounds = firsts[rows.start : rows.stop + 1]
+                own = used[bounds[0] : bounds[-1]]
+                per_text = np.diff(offsets_of(counts[own])[bounds - bounds[0]])
+                yield list_array(ids[ranges(offsets[own], counts[own])], per_text)
+
+    def _pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct pre-tokens, an index into them per occurrence, and where each text's occurrences start."""
+        strings = ((text.as_py() or b"").decode(errors="replace") for text in texts)
+        matches = [pa.array(self._split(string, concurrent=False), pa.large_string()) for string in strings]
+        found = pa.concat_arrays(matches).dictionary_encode()
+        return found.dictionary, found.indices.to_numpy(), offsets_of(np.array(list(map(len, matches))))
 
 
 class Decoder:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import aliased
 from ledgerloom.llm import decontamination, jaccard, maxent, repeats, sharding, style_tree
-from ledgerloom.llm.byte_bpe import ByteBpe, pack_ids
+from ledgerloom.llm.byte_bpe import ByteBpe
 from ledgerloom.llm.language_id import LanguageMixture
 from ledgerloom.llm.permutation_index import PermutationIndex
 from ledgerloom.llm.pieces import PieceCodec
@@ -53,12 +53,9 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of byte-level BPE tokens of every document, with digests of their ids and of what those decode to."""
-    codec = ByteBpe(spark)
-    texts = read_table(spark, data_dir, "documents").selectExpr("doc_id", "coalesce(text, '') AS token_ids")
-    encoded = pack_ids(codec.encode(texts, text="token_ids"))
-    digests = aliased(ids_sha256="sha2(packed_ids, 256)", n_tokens="bigint(size(token_ids))")
-    decoded = codec.decode(encoded.selectExpr("doc_id", "token_ids AS decoded", *digests), ids="decoded")
-    return decoded.selectExpr("doc_id", "n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+    digests = aliased(ids_sha256="sha2(packed_ids, 256)", decoded_sha256="sha2(decoded, 256)")
+    encoded = ByteBpe(spark).round_trip(read_table(spark, data_dir, "documents"))
+    return encoded.selectExpr("doc_id", "length(packed_ids) DIV 4 AS n_tokens", *digests)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ class Merger:
                 self._of_two_bytes[token[0], token[1]] = rank
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the non-empty pre-tokens that lie back to back in ``data``, and the offsets that delimit those.
+        """The ids of the non-empty pre-tokens that lie back to back in ``data``, and how many each has.
 
         They share one queue, since no pair spans two of them. One that is a token as a whole is not merged.
         """
@@ -110,7 +110,7 @@ class Merger:
         preceding[offsets] = -1
         self._merge(text, *(column.data for column in (ids, pairs, following, preceding)))
         parts = np.flatnonzero(ids != NO_RANK)
-        return ids[parts], np.searchsorted(parts, offsets)
+        return ids[parts], np.diff(np.searchsorted(parts, offsets))
 
     def _merge(
         self, text: bytes, ids: memoryview, pairs: memoryview, following: memoryview, preceding: memoryview
