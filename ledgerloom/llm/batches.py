@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh64_intdigest
 
 from ledgerloom.llm.arrays import offsets_of, portions
 
@@ -74,6 +75,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(words.dictionary, words.indices.to_numpy(), lists.value_lengths().fill_null(0).to_numpy())
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(words))
+
+
 def fold_characters(texts: pa.Array, categories: str, gap: int) -> Characters:
     """The texts in lower case, with one space for each run of characters outside the Unicode ``categories``.
 

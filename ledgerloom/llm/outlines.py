@@ -13,7 +13,10 @@ from xxhash import xxh64_intdigest
 
 from ledgerloom.llm.markup import BLOCK_TAGS, VOID_TAGS, attributes, block_text, tokens
 
-# The elements, roles and words of class names by which pages declare their own furniture.
+# What an element may say about itself.
+NO_HINT, FURNITURE, ARTICLE, MAIN = range(4)
+
+# The elements, roles and last words of names by which pages declare their own furniture.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
@@ -23,8 +26,12 @@ _FURNITURE_WORDS = frozenset(
     cookies copyright disclaimer footer masthead menu modal nav navbar navigation newsletter notice pagination popup
     promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar""".split()
 )
-# A class that starts with one of these words describes the page, as in "has-sidebar".
-_QUALIFIERS = frozenset("category has no tag with without".split())
+# Words that end a name without saying what the element is, as in "comment-list".
+_FILLER_WORDS = frozenset(
+    """area bar block body bottom box buttons container inner item items left links list outer posts right section
+    slot thread top widget wrap wrapper""".split()
+)
+_LANDMARKS = {"article": ARTICLE, "main": MAIN}
 _PROSE_TAGS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li option p pre tbody".split())
 # Start tags that end the listed elements without an end tag.
 _IMPLIED_ENDS = {
@@ -36,29 +43,31 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"tr", "td", "th"},
 }
-# Later siblings of one kind count as one node. No text is lost.
-_MAX_ORDINAL = 8
 _WORD = re.compile("[a-z]+")
-_DIGITS = b"0123456789"
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 
 
 class _Kind(NamedTuple):
     label: str
     named: bool
-    furniture: bool
+    hint: int
     header: bool
 
 
 @dataclass(slots=True)
 class Element:
-    """A node of the page. ``path`` names its node of the site style tree; ``parent`` is an index into the page."""
+    """A node of the page. ``path`` names its node of the site style tree; ``parent`` is an index into the page.
+
+    It is ``named`` if it has a class or an id, and ``prose`` if it is a paragraph or heading, or holds the title.
+    """
 
     path: int
     parent: int
     named: bool = False
-    furniture: bool = False
-    in_article: bool = False
-    landmark: bool = False
+    prose: bool = False
+    hint: int = NO_HINT
+    in_landmark: bool = False
+    has_paragraphs: bool = False
     chars: int = 0
     link_chars: int = 0
     children: list[str] = field(default_factory=list)
@@ -70,17 +79,13 @@ def digest(text: str, seed: int = 0) -> int:
     return xxh64_intdigest(text.encode(), seed) >> 1
 
 
-def text_feature(text: str) -> int:
-    """A block's hash without its digits, so that dates and counters do not make a template look varied."""
-    return xxh64_intdigest(text.encode().translate(None, _DIGITS).strip(b" .,:%-") or text.encode()) >> 1
-
-
 class Outline:
     """The ``elements`` of a page, parents first, and its ``blocks`` in page order as element index and text."""
 
-    def __init__(self, site: str, page: str):
+    def __init__(self, site: str, page: str, hints: bool = True):
         self.elements = [Element(digest(site), -1)]
         self.blocks: list[tuple[int, str]] = []
+        self._hints = hints
         self._open_tags, self._open_elements = ["body"], [0]
         self._open_counts: dict[str, int] = defaultdict(int)
         self._runs: list[str] = []
@@ -92,7 +97,6 @@ class Outline:
             if name:
                 self._tag(name.lower(), bool(slash), attribute_text)
         self._end_block()
-        self._spare_wrappers()
 
     def _tag(self, name: str, closing: bool, attribute_text: str) -> None:
         is_block = name in BLOCK_TAGS
@@ -110,28 +114,29 @@ class Outline:
                 while self._close() != name:
                     pass
         elif is_block or name != "a" and not attribute_text.endswith("/"):
-            self._open(name, is_block, _kind(name, attribute_text))
+            kind = _kind(name, attribute_text)
+            self._open(name, is_block, kind if self._hints else kind._replace(hint=NO_HINT, header=False))
 
     def _open(self, name: str, is_block: bool, kind: _Kind) -> None:
-        if not (is_block or kind.furniture or self._open_counts[name]):
+        if not (is_block or kind.hint == FURNITURE or self._open_counts[name]):
             return
         ended = _IMPLIED_ENDS.get(name, ())
         while is_block and ((last := self._open_tags[-1]) == "p" or last in ended):
             self._close()
         index = self._open_elements[-1]
         parent = self.elements[index]
+        parent.prose |= name == "h1"
         if not is_block:
             self._inline_furniture += 1
-        elif name in _PROSE_TAGS and not (kind.named or kind.furniture):
+        elif name in _PROSE_TAGS and not (kind.named or kind.hint):
             parent.children.append(name)
-            parent.landmark |= name == "h1"
+            parent.has_paragraphs = True
         else:
             parent.children.append(kind.label)
-            ordinal = parent.ordinals[kind.label] = min(parent.ordinals.get(kind.label, 0) + 1, _MAX_ORDINAL)
-            furniture = kind.furniture or kind.header and not parent.in_article
-            in_article = parent.in_article or name in ("article", "main")
-            path = digest(kind.label, parent.path + ordinal)
-            self.elements.append(Element(path, index, kind.named, furniture, in_article, name in ("h1", "main")))
+            ordinal = parent.ordinals[kind.label] = parent.ordinals.get(kind.label, 0) + 1
+            hint = FURNITURE if kind.header and not parent.in_landmark else kind.hint
+            path, in_landmark = digest(kind.label, parent.path + ordinal), parent.in_landmark or name in _LANDMARKS
+            self.elements.append(Element(path, index, kind.named, name in _PROSE_TAGS, hint, in_landmark))
             index = len(self.elements) - 1
         self._open_tags.append(name)
         self._open_counts[name] += 1
@@ -152,28 +157,19 @@ class Outline:
             self.blocks.append((self._open_elements[-1], text))
         self._runs, self._link_chars = [], 0
 
-    def _spare_wrappers(self) -> None:
-        """What holds the main heading and most of the text is no furniture, like a form around the whole page."""
-        chars = [element.chars - element.link_chars for element in self.elements]
-        total, has_article = sum(chars), [element.in_article for element in self.elements]
-        for index, element in reversed(list(enumerate(self.elements))[1:]):
-            chars[element.parent] += chars[index]
-            has_article[element.parent] |= has_article[index]
-            self.elements[element.parent].landmark |= element.landmark
-        for index, element in enumerate(self.elements):
-            if element.landmark and 2 * chars[index] > total and has_article[index] == has_article[0]:
-                element.furniture = False
-
 
 def _kind(name: str, attribute_text: str) -> _Kind:
     """How an element presents itself. Digits in its names are left out, since they differ from page to page."""
+    hint = FURNITURE if name in _FURNITURE_TAGS else _LANDMARKS.get(name, NO_HINT)
     if not attribute_text:
-        return _Kind(name, False, name in _FURNITURE_TAGS, name == "header")
-    given = attributes(attribute_text)
+        return _Kind(name, False, hint, name == "header")
+    given = attributes(_CAMEL_HUMP.sub("-", attribute_text))
     names = [_WORD.findall(part) for part in f"{given.get('class', '')} {given.get('id', '')}".split()]
-    words = {word for parts in names if parts and parts[0] not in _QUALIFIERS for word in parts}
+    words = {word for parts in names for word in parts}
+    # The last word of a name says what the element is: a "cookie-notice" is furniture, but "related-work" is not.
+    heads = {next((word for word in reversed(parts) if word not in _FILLER_WORDS), "") for parts in names}
     hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
-    declared = name in _FURNITURE_TAGS or given.get("role") in _FURNITURE_ROLES
-    by_name = name in BLOCK_TAGS and name != "main" and not words.isdisjoint(_FURNITURE_WORDS)
-    header = name == "header" or "header" in words and words.isdisjoint(("article", "entry", "post", "story"))
-    return _Kind(".".join([name, *(names[0] if names else ())]), bool(words), hidden or declared or by_name, header)
+    if hidden or given.get("role") in _FURNITURE_ROLES or name in BLOCK_TAGS and heads & _FURNITURE_WORDS:
+        hint = FURNITURE
+    header = name == "header" or "header" in heads and words.isdisjoint(("article", "entry", "post", "story"))
+    return _Kind(".".join([name, *(names[0] if names else ())]), bool(words), hint, header)

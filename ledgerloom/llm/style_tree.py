@@ -2,22 +2,21 @@
 web pages for data mining", 2003).
 
 The DOMs of one host are merged by the path of each element. A node's *presentation importance* is the entropy of
-the sequences of children it has, and its *content importance* is one minus the entropy with which its blocks of
-text spread over the pages. A template looks and reads the same on every page, so both are low. The two combine
-from the leaves up, and each page loses the branches that are far less important than its main content.
-
-Entropy cannot see reader comments or rotating adverts, nor anything on a host with one page. So links, and
-elements that declare themselves furniture (``nav``, ``class="comments"``), have no importance either.
-
-The tree is a table with a row per node, built from sums, so a host may be any size. A null or empty page gives an
-empty text. A page without a host is a site of its own, and a site of copies keeps its article. Pages count in
-full whatever their length, every row gives one row, also with a null or repeated id, other columns are ignored,
-and no pages give no rows.
+the sequences of children it has, and its *content importance* is one minus the entropy with which its words spread
+over the pages. A template looks and reads the same on every page, so both are low. The two combine from the leaves
+up, weighted by the amount of text, and each page loses its branches of low ``importance``.
+
+The tree is a table with a row per node, built from sums, so a host may be any size. A null or empty page, or one of
+nothing but links, gives an empty text. A page without a host is a site of its own, and a site of copies keeps its
+article. Of equally important nodes the first is the core. Pages count in full whatever their length, every row gives
+one row, also with a null or repeated id, other columns are ignored, and no pages give no rows.
 """
 
-import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,123 +24,121 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerloom.functions.sql import aliased, literal, named
-from ledgerloom.llm.batches import MEBIBYTE, Batches, slices
-from ledgerloom.llm.frames import stored
-from ledgerloom.llm.outlines import Outline, digest, text_feature
+from ledgerloom.llm.arrays import owners, runs
+from ledgerloom.llm.batches import MEBIBYTE, Batches, list_array, slices, split_words, word_hashes
+from ledgerloom.llm.frames import stored, working_tables
+from ledgerloom.llm.importance import meaningful_nodes
+from ledgerloom.llm.outlines import Outline, digest
 from ledgerloom.scale.joins import Lookup
 
-# A branch is noise if its importance lies this far below that of the page's main content.
-DEFAULT_MARGIN = 0.4
+# A branch of fixed form outside the article stays only with at least this share of the core's importance.
+DEFAULT_MIN_IMPORTANCE = 0.4
 
-# With each further style of a node, its descendants count this much less against its own presentation.
-_ATTENUATION = 0.9
-_MAIN_TEXT_SHARE = 0.1
-_FREE_FORM = 0.5
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-_OUTLINE_SCHEMA = """
-    page_id bigint, url string, layout bigint,
+_SLICE_BYTES = 2 * MEBIBYTE
+_FIGURES_SCHEMA = """
+    layout bigint,
     nodes array<struct<
-        path: bigint, parent: int, named: boolean, furniture: boolean, in_article: boolean, has_text: boolean
+        path: bigint, parent: int, named: boolean, prose: boolean, hint: tinyint, has_paragraphs: boolean,
+        has_text: boolean
     >>,
     styles array<struct<path: bigint, style: bigint, chars: bigint, link_chars: bigint>>,
-    features array<struct<path: bigint, feature: bigint, chars: bigint>>,
-    blocks array<struct<node: int, text: string>>
+    texts array<struct<path: bigint, words: array<int>>>
 """
+_BLOCKS_SCHEMA = "page_id bigint, url string, layout bigint, blocks array<struct<node: int, text: string>>"
 
 
-def extract_main_text(pages: DataFrame, margin: float = DEFAULT_MARGIN) -> DataFrame:
-    """Per row of ``page_id``, ``url`` and ``html``: the first two, and the ``text`` with one block per line."""
-    outlines = _outlines(pages)
-    layouts = outlines.groupBy("layout").agg(*named(nodes="first(nodes)"))
-    nodes = layouts.selectExpr("layout", "posexplode(nodes) AS (place, node)").select("layout", "place", "node.*")
-    rated = Lookup(_merge(outlines), ["path"]).join(nodes, "inner", spread_by=["layout"])
-    branches = rated.groupBy("layout").agg(*named(nodes="sort_array(collect_list(struct(place, * EXCEPT (place))))"))
+def extract_main_text(
+    pages: DataFrame, min_importance: float = DEFAULT_MIN_IMPORTANCE, hints: bool = True
+) -> DataFrame:
+    """Per row of ``page_id``, ``url`` and ``html``: the first two, and the ``text`` with one block per line.
 
-    def decide(trees: pa.Array) -> pa.Array:
-        return pa.array([_meaningful_nodes(tree.as_py(), margin) for tree in trees], pa.list_(pa.bool_()))
+    Without ``hints`` the tree decides alone, whatever tags, roles and names say. The pages are parsed twice, for the
+    tree and for the text, which saves storing them in between. Each distinct layout is judged once.
+    """
 
-    verdicts = branches.select("layout", F.arrow_udf(decide, "array<boolean>")("nodes").alias("kept"))
-    judged = Lookup(verdicts, ["layout"]).join(outlines, "inner", spread_by=["page_id", "url"])
+    def decide(trees: pa.Array) -> pa.Array:
+        return pa.array([meaningful_nodes(tree.as_py(), min_importance) for tree in trees], pa.list_(pa.bool_()))
+
+    with working_tables(pages.sparkSession) as keep:
+        figures = keep(_parsed(pages, hints, _figures, _FIGURES_SCHEMA))
+        layouts = figures.groupBy("layout").agg(*named(nodes="first(nodes)"))
+        nodes = layouts.selectExpr("layout", "posexplode(nodes) AS (place, node)").select("layout", "place", "node.*")
+        rated = Lookup(_merge(figures), ["path"]).join(nodes, "inner", spread_by=["layout"])
+        trees = rated.groupBy("layout").agg(*named(nodes="sort_array(collect_list(struct(place, * EXCEPT (place))))"))
+        verdicts = trees.select("layout", F.arrow_udf(decide, "array<boolean>")("nodes").alias("kept"))
+        verdicts = Lookup(verdicts, ["layout"])
+    judged = verdicts.join(_parsed(pages, hints, _blocks, _BLOCKS_SCHEMA), "inner", spread_by=["page_id", "url"])
     return judged.selectExpr("page_id", "url", r"array_join(filter(blocks, b -> kept[b.node]).text, '\n') AS text")
 
 
 def site_style_tree(pages: DataFrame) -> DataFrame:
-    """The merged trees of all hosts: per node, its pages, styles and characters, and both entropies in nats."""
-    return _merge(_outlines(pages))
+    """The merged trees of all hosts.
 
+    Per node: its pages, styles and characters, both entropies in nats, and its ``presentation`` and ``content``
+    importance from 0 to 1. On a single page a node is wholly important.
+    """
+    return _merge(stored(_parsed(pages, True, _figures, _FIGURES_SCHEMA)))
 
-def _outlines(pages: DataFrame) -> DataFrame:
-    schema = to_arrow_schema(T.StructType.fromDDL(_OUTLINE_SCHEMA))
 
-    def parse(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "html", 2 * MEBIBYTE):
-            yield pa.RecordBatch.from_pylist([_outline_row(**page) for page in batch.to_pylist()], schema)
+def _parsed(pages: DataFrame, hints: bool, describe: Callable, schema: str) -> DataFrame:
+    def parse(batches: Batches, fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "html", _SLICE_BYTES):
+            sources = zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True)
+            outlines = [Outline(host or html, html, hints) for host, html in sources]
+            nodes = [_nodes(outline) for outline in outlines]
+            columns = {"page_id": batch["page_id"], "url": batch["url"], "nodes": nodes}
+            columns |= {"layout": [digest(repr(layout)) for layout in nodes], **describe(outlines)}
+            yield pa.record_batch([pa.array(columns[each.name], each.type) for each in fields], fields)
 
     host = f"regexp_extract(lower(url), {literal(_HOST)})"
     columns = aliased(page_id="bigint(page_id)", url="string(url)", host=host, html="coalesce(string(html), '')")
-    return stored(pages.selectExpr(*columns).mapInArrow(parse, _OUTLINE_SCHEMA))
-
-
-def _outline_row(page_id: int | None, url: str | None, host: str | None, html: str) -> dict:
-    outline = Outline(host or html, html)
-    elements = outline.elements
-    nodes = [(each.path, each.parent, each.named, each.furniture, each.in_article, each.chars > 0) for each in elements]
-    features = {(elements[node].path, text_feature(text)): len(text) for node, text in outline.blocks}
-    return {
-        "page_id": page_id,
-        "url": url,
-        "layout": digest(repr(nodes)),
-        "nodes": nodes,
-        "styles": [(each.path, digest(" ".join(each.children)), each.chars, each.link_chars) for each in elements],
-        "features": [(*key, chars) for key, chars in features.items()],
-        "blocks": outline.blocks,
-    }
-
-
-def _merge(outlines: DataFrame) -> DataFrame:
-    sizes = {"chars": "sum(chars)", "link_chars": "sum(link_chars)"}
-    styles = outlines.selectExpr("inline(styles)").groupBy("path", "style").agg(*named(n="count(*)", **sizes))
+    fields = to_arrow_schema(T.StructType.fromDDL(schema))
+    return pages.selectExpr(*columns).mapInArrow(partial(parse, fields=fields), schema)
+
+
+def _nodes(outline: Outline) -> list[tuple]:
+    return [
+        (each.path, each.parent, each.named, each.prose, each.hint, each.has_paragraphs, each.chars > 0)
+        for each in outline.elements
+    ]
+
+
+def _blocks(outlines: list[Outline]) -> dict[str, list]:
+    return {"blocks": [outline.blocks for outline in outlines]}
+
+
+def _figures(outlines: list[Outline]) -> dict[str, list | pa.Array]:
+    """What each page adds to the tree: per node its style and size, and the hashes of its distinct words."""
+    styles, paths, texts, text_counts = [], [], [], []
+    for outline in outlines:
+        elements, by_path = outline.elements, defaultdict(list)
+        styles.append([(each.path, digest(" ".join(each.children)), each.chars, each.link_chars) for each in elements])
+        for node, text in outline.blocks:
+            by_path[elements[node].path].append(text)
+        paths += by_path
+        texts += map(" ".join, by_path.values())
+        text_counts.append(len(by_path))
+    words = split_words(pa.array(texts, pa.string()))
+    uses = np.sort(owners(words.counts) << 32 | words.ids)
+    uses = uses[runs(uses)[0]]
+    hashes = word_hashes(words.distinct).astype(np.int32)[uses & 0xFFFFFFFF]
+    columns = [pa.array(paths, pa.int64()), list_array(hashes, np.bincount(uses >> 32, minlength=len(texts)))]
+    return {"styles": styles, "texts": list_array(pa.StructArray.from_arrays(columns, ["path", "words"]), text_counts)}
+
+
+def _merge(figures: DataFrame) -> DataFrame:
+    """A word on n of a node's pages has the entropy ln n. The node's text has the mean over all uses of its words."""
+    sums = {name: f"sum({name})" for name in ("text_pages", "chars", "link_chars")}
+    styles = figures.selectExpr("inline(styles)").selectExpr("*", "int(chars > 0) AS text_pages")
+    styles = styles.groupBy("path", "style").agg(*named(n="count(*)", **sums))
     presentation = named(pages="sum(n)", styles="count(*)", style_entropy="ln(sum(n)) - sum(n * ln(n)) / sum(n)")
-    features = outlines.selectExpr("inline(features)").groupBy("path", "feature")
-    features = features.agg(*named(n="count(*)", chars="sum(chars)"))
-    content = features.groupBy("path").agg(*named(text_entropy="sum(chars * ln(n)) / sum(chars)"))
-    return styles.groupBy("path").agg(*presentation, *named(**sizes)).join(content, "path", "left")
-
-
-def _meaningful_nodes(nodes: list[dict], margin: float) -> list[bool]:
-    """Whose own text stays, for the nodes of one page layout with their figures from the site's tree."""
-    full_entropy = math.log(max(nodes[0]["pages"], 2))
-    furniture: list[bool] = []
-    for node in nodes:
-        furniture.append(node["furniture"] or node["parent"] >= 0 and furniture[node["parent"]])
-    presentation = [min(node["style_entropy"] / full_entropy, 1) for node in nodes]
-    sizes, content = [0.0] * len(nodes), [0.0] * len(nodes)
-    for index, node in enumerate(nodes):
-        if node["has_text"] and not furniture[index]:
-            sizes[index] = node["chars"] / node["pages"]
-            content[index] = max(1 - node["text_entropy"] / full_entropy, 0) * (1 - node["link_chars"] / node["chars"])
-
-    main_size = _MAIN_TEXT_SHARE * max(sizes)
-    cut = max(value for value, size in zip(content, sizes, strict=True) if size >= main_size) - margin
-    holds_main = [size >= main_size and value >= cut for value, size in zip(content, sizes, strict=True)]
-
-    branch_sizes, weighted = list(sizes), [value * size for value, size in zip(content, sizes, strict=True)]
-    composite = [0.0] * len(nodes)
-    for index in range(len(nodes) - 1, 0, -1):
-        parent, inner_share = nodes[index]["parent"], _ATTENUATION ** (nodes[index]["styles"] - 1)
-        inner = weighted[index] / (branch_sizes[index] or 1)
-        composite[index] = max(inner, (1 - inner_share) * presentation[index] + inner_share * inner)
-        weighted[parent] += composite[index] * branch_sizes[index]
-        branch_sizes[parent] += branch_sizes[index]
-        holds_main[parent] |= holds_main[index]
-
-    # Inside main content that authors lay out freely, a plain list or table is theirs, not the template's.
-    standing, authored = [True], [False]
-    for index, node in enumerate(nodes[1:], 1):
-        parent = node["parent"]
-        is_free = presentation[parent] >= _FREE_FORM or nodes[parent]["in_article"]
-        in_prose = sizes[parent] >= main_size and content[parent] >= cut and is_free and parent > 0
-        authored.append(not node["named"] and (in_prose or authored[parent]))
-        matters = authored[index] or holds_main[index] or composite[index] >= cut
-        standing.append(standing[parent] and matters and not furniture[index])
-    return [standing[index] and (authored[index] or content[index] >= cut) for index in range(len(nodes))]
+    words = figures.selectExpr("inline(texts)").selectExpr("path", "explode(words) AS word")
+    words = words.groupBy("path", "word").agg(*named(n="count(*)"))
+    content = words.groupBy("path").agg(*named(text_entropy="sum(n * ln(n)) / sum(n)"))
+    importances = aliased(
+        presentation="IF(pages = 1, 1, style_entropy / ln(pages))",
+        content="IF(text_pages = 1, 1, 1 - text_entropy / ln(text_pages))",
+    )
+    nodes = styles.groupBy("path").agg(*presentation, *named(**sums))
+    return nodes.join(content, "path", "left").selectExpr("*", *importances)

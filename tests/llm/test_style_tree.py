@@ -1,10 +1,12 @@
 """Main-text extraction on made-up sites whose articles are known."""
 
 import html
+import math
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from xml.etree import ElementTree
 
 import pyarrow as pa
 import pytest
@@ -22,6 +24,22 @@ word<br>and a <a href="/x" title="a>b">link</a>.<button>Like</button><p>1 < 2 &#
 <aside>Related</aside><footer>Imprint</footer></form>"""
 DECLARED_TEXT = "Fish & chips\nOne bold word and a link.\n1 < 2 é\nfirst\nsecond"
 
+# Sites of twelve pages. Only the parts {title}, {story} and {more} belong to the article.
+SITES = {
+    "a wrapper with a telling name": '<div class="content-sidebar-wrap"><article>{title}{story}</article></div>',
+    "an article with a telling name": '<main><article class="post topic-social">{title}{story}</article></main>',
+    "a form around everything": "<form><div>{fixed}</div><div>{title}{story}</div></form>",
+    "a section with a telling name": '<article>{title}{story}<section id="related-work">{more}</section></article>',
+    "sections alone": "<div><section>{title}{story}</section><section>{more}</section></div><div>{fixed}</div>",
+    "many template siblings": "<div>{fixed}</div>" * 11 + "<div>{title}{story}</div>" + "<div>{fixed}</div>" * 3,
+    "comments after the article": '<article>{title}{story}</article><div id="commentList">{comments}</div>',
+    "comments without a name": "<div><article>{title}{story}</article><div>{comments}</div></div>",
+    "comments in the article": '<article>{title}{story}<div class="comments">{comments}</div></article>',
+    "boxes that vary": "<div>{sentence}</div><div>{title}{story}</div><div>{fixed} {sentence}</div>",
+    "a title apart": '<div class="top">{fixed}</div><div>{title}<div>{story}<div>Share this</div></div></div>',
+}
+OTHER_SITES = ["template without hints", "declared furniture", "another host", "one page", "copies", "no host", "huge"]
+
 
 def pages(spark, rows):
     return table(spark, rows, page_id=pa.int64(), url=pa.string(), html=pa.string())
@@ -41,11 +59,20 @@ def cases():
         page = f"<div>{motto}</div>{middle}<div>{imprint} visitor {number}</div>"
         return f"https://{'PLAIN' if number % 2 else 'plain'}.example.org:80/{number}", page, "\n".join(blocks)
 
+    def templated(host, template):
+        counts = {"title": 1, "story": rng.randint(3, 6), "more": rng.randint(1, 4), "comments": rng.randint(2, 9)}
+        blocks = {name: [prose(rng, 5 if name == "title" else 30) for _ in range(n)] for name, n in counts.items()}
+        parts = {name: "".join(f"<p>{block}</p>" for block in own) for name, own in blocks.items()}
+        text = "\n".join(block for name in re.findall("{(title|story|more)}", template) for block in blocks[name])
+        return f"http://{host}.example.org", template.format(**parts, fixed=motto, sentence=prose(rng, 12)), text
+
     copied, long = prose(rng, 50), [prose(rng, 20) for _ in range(10_000)]
     return {
         "template without hints": [plain_site(number) for number in range(12)],
+        **{kind: [templated(host, SITES[kind]) for _ in range(12)] for host, kind in enumerate(SITES)},
         "declared furniture": [("http://one.example.org", DECLARED, DECLARED_TEXT)],
         "another host": [("http://other.example.org", f"<div>{motto}</div>", motto)],
+        "one page": [(None, f"<div>{motto}</div><div><p>{copied}</div><div><p>PS</div><div>©</div>", f"{copied}\nPS")],
         "copies": [("http://copy.example.org", f"<nav>{prose(rng, 4)}</nav><div>{copied}</div>", copied)] * 3,
         "no host": [(None, "<p>a</p>b", "a\nb"), ("not a url", "bare text", "bare text")],
         "no content": [("http://plain.example.org", None, ""), (None, "", ""), (None, "<script>never closed", "")],
@@ -63,22 +90,56 @@ def extracted(spark, cases):
     return extract_main_text(pages(spark, rows)).collect()
 
 
-@pytest.mark.parametrize(
-    "kind", ["template without hints", "declared furniture", "another host", "copies", "no host", "no content", "huge"]
-)
+@pytest.mark.parametrize("kind", [*SITES, *OTHER_SITES, "no content"])
 def test_each_page_gives_its_article(cases, extracted, kind):
     found = Counter((row.url, row.text) for row in extracted if (row.page_id or 0) == list(cases).index(kind))
     assert found == Counter((url, text) for url, _, text in cases[kind])
 
 
+def article_of(page):
+    blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+
 def test_the_sample_pages_give_the_blocks_of_their_article_element(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     for row in queries.main_text(spark, folder).join(queries.read_table(spark, folder, "pages"), "page_id").collect():
-        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", row.html, re.DOTALL)[1])
-        assert row.text == "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+        assert row.text == article_of(row.html)
         assert row.n_chars == len(row.text)
 
 
+def test_the_tree_alone_finds_the_articles_of_the_sample_pages(spark):
+    sample = queries.read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "pages")
+    found = extract_main_text(sample, hints=False).join(sample, "page_id").collect()
+    assert [row.page_id for row in found if row.text != article_of(row.html)] == [] and len(found) == sample.count()
+
+
+def test_a_tree_in_memory_has_the_same_importances(spark, cases):
+    def merge(element, path):
+        styles[path][tuple(child.tag for child in element)] += 1
+        own = " ".join([element.text or "", *(child.text for child in element.findall("p"))])
+        texts[path] += [set(own.lower().split())] if own.strip() else []
+        for tag in ("div", "section"):
+            for ordinal, child in enumerate(element.findall(tag)):
+                merge(child, (*path, tag, ordinal))
+
+    def importances(path):
+        count, spread = styles[path].total(), Counter(word for words in texts[path] for word in words)
+        entropies = [math.log(spread[word], len(texts[path])) for words in texts[path] for word in words]
+        presentation = -sum(n / count * math.log(n / count, count) for n in styles[path].values())
+        return presentation, 1 - sum(entropies) / len(entropies) if entropies else None
+
+    def rounded(rows):
+        return Counter(tuple(value and round(value, 6) for value in row) for row in rows)
+
+    rows = [(1, url, page) for kind in ("sections alone", "boxes that vary") for url, page, _ in cases[kind]]
+    styles, texts = defaultdict(Counter), defaultdict(list)
+    for _, url, page in rows:
+        merge(ElementTree.fromstring(f"<body>{page}</body>"), (url,))
+    found = site_style_tree(pages(spark, rows)).select("presentation", "content").collect()
+    assert rounded(found) == rounded(map(importances, styles))
+
+
 def test_the_tree_holds_the_entropies_of_styles_and_texts(spark):
     rows = [(1, "http://a.example.org", f"<div>same</div><main>{body}</main>") for body in ("<p>x", "<p>y<p>y")]
     nodes = site_style_tree(pages(spark, rows)).where("chars > 0").orderBy("styles").collect()
