@@ -17,8 +17,10 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,23 +30,22 @@ from ledgerloom.llm.batches import MEBIBYTE, Batches
 from ledgerloom.llm.markup import BLOCK_TAGS, block_text, tokens, unescape
 from ledgerloom.llm.warc_records import RECORD_END, Message
 
-# A compressed payload that would grow beyond this is reported instead of being unpacked.
-DEFAULT_MAX_INFLATED_BYTES = 256 * MEBIBYTE
-
 DERIVATIVE_SCHEMA = """
     warc_type string, record_id string, refers_to string, target_uri string, warc_date string, block_digest string,
     source_block_digest string, source_payload_digest string, problem string, record binary
 """
 _ARCHIVE_SCHEMA = "path string, record_number bigint, record binary"
 _BATCH_BYTES = 4 * MEBIBYTE
+_WHOLE_FILE_BYTES = 128 * MEBIBYTE
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _TITLE = re.compile(r"<title\b[^<>]*+>([^<]*+)", re.IGNORECASE)
 _LINK = re.compile(r"""\s(?:href|src)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++))""", re.IGNORECASE)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``path``, ``record_number`` and ``record`` from plain or gzipped WARC files. A task holds one file, packed.
+    """``path``, ``record_number`` and ``record`` from plain or gzipped WARC files.
 
+    Spark hands a task a file of up to 128 MiB whole; a larger one the task streams, through PyArrow's file systems.
     A file whose compression is damaged gives the records before the damage, and then a null one.
     """
     schema = to_arrow_schema(T.StructType.fromDDL(_ARCHIVE_SCHEMA))
@@ -52,11 +53,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def records(batches: Batches) -> Iterator[dict]:
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for number, record in enumerate(_file_records(content.as_buffer())):
-                    yield {"path": name, "record_number": number, "record": record}
+                with _opened(name, content) as file:
+                    for number, record in enumerate(_file_records(file)):
+                        yield {"path": name, "record_number": number, "record": record}
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(lambda batches: _batched(records(batches), schema), _ARCHIVE_SCHEMA)
+    files = spark.read.format("binaryFile").load(path)
+    whole = files.where(f"length <= {_WHOLE_FILE_BYTES}").select("path", "content")
+    streamed = files.where(f"length > {_WHOLE_FILE_BYTES}").selectExpr("path", "binary(NULL)")
+    return whole.union(streamed).mapInArrow(lambda batches: _batched(records(batches), schema), _ARCHIVE_SCHEMA)
 
 
 def write_archives(records: DataFrame, folder: str, compression: str = "gzip") -> None:
@@ -66,8 +70,11 @@ def write_archives(records: DataFrame, folder: str, compression: str = "gzip") -
     writer.text(folder, compression=compression, lineSep=RECORD_END.decode())
 
 
-def build_derivatives(records: DataFrame, max_inflated_bytes: int = DEFAULT_MAX_INFLATED_BYTES) -> DataFrame:
-    """One row of ``DERIVATIVE_SCHEMA`` per derivative of the WARC records in the binary column ``record``."""
+def build_derivatives(records: DataFrame, max_inflated_bytes: int | None = None) -> DataFrame:
+    """One row of ``DERIVATIVE_SCHEMA`` per derivative of the WARC records in the binary column ``record``.
+
+    To guard against compression bombs, give a limit; a payload that inflates beyond it is reported, not converted.
+    """
     schema = to_arrow_schema(T.StructType.fromDDL(DERIVATIVE_SCHEMA))
 
     def derive(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -77,8 +84,15 @@ def build_derivatives(records: DataFrame, max_inflated_bytes: int = DEFAULT_MAX_
     return records.selectExpr("binary(record) AS record").mapInArrow(derive, DERIVATIVE_SCHEMA)
 
 
-def _file_records(content: pa.Buffer) -> Iterator[bytes | None]:
-    stream = io.BufferedReader(pa.BufferReader(content))
+def _opened(location: str, content: pa.BinaryScalar) -> pa.NativeFile:
+    if content.is_valid:
+        return pa.BufferReader(content.as_buffer())
+    filesystem, path = FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", location), safe="/:@"))
+    return filesystem.open_input_file(path)
+
+
+def _file_records(file: pa.NativeFile) -> Iterator[bytes | None]:
+    stream = io.BufferedReader(file)
     try:
         yield from formats.split_records(gzip.open(stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream)
     except (EOFError, gzip.BadGzipFile, zlib.error):
@@ -96,7 +110,7 @@ def _batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_pylist(waiting, schema)
 
 
-def _derivatives(record: bytes, max_inflated_bytes: int) -> Iterator[dict]:
+def _derivatives(record: bytes, max_inflated_bytes: int | None) -> Iterator[dict]:
     source = Message.parse(record)
     fields = source.by_name()
     length, kind = formats.declared_length(fields), fields.get("warc-type", "").lower()
@@ -116,14 +130,14 @@ def _derivatives(record: bytes, max_inflated_bytes: int) -> Iterator[dict]:
 class _Response:
     """A response record, read: its ``text`` if it has one, and the ``description`` for its metadata record."""
 
-    def __init__(self, source: Message, fields: dict[str, str], length: int, max_inflated_bytes: int):
+    def __init__(self, source: Message, fields: dict[str, str], length: int, max_inflated_bytes: int | None):
         block = source.body[:length]
         is_http = block.startswith(b"HTTP/")
         http = Message.parse(block) if is_http else Message("", [], block)
         headers = http.by_name() if is_http else fields
         is_chunked = "chunked" in headers.get("transfer-encoding", "").lower()
         payload = formats.unchunked(http.body) if is_chunked else http.body
-        content = formats.inflated(payload, headers.get("content-encoding", "").lower(), max_inflated_bytes)
+        content, damage = formats.inflated(payload, headers.get("content-encoding", "").lower(), max_inflated_bytes)
 
         block_digest, payload_digest = fields.get("warc-block-digest"), fields.get("warc-payload-digest")
         # Crawlers disagree on whether the payload digest covers the chunk framing.
@@ -132,7 +146,6 @@ class _Response:
             "truncated": len(block) < length,
             "wrong block digest": formats.digest_matches(block_digest, block) is False,
             "wrong payload digest": all(formats.digest_matches(payload_digest, each) is False for each in payloads),
-            "undecodable payload": content is None,
         }
         self._row = {
             "refers_to": fields["warc-record-id"],
@@ -140,7 +153,7 @@ class _Response:
             "warc_date": fields.get("warc-date"),
             "source_block_digest": block_digest or formats.sha1_label(block),
             "source_payload_digest": payload_digest or formats.sha1_label(payload),
-            "problem": next((name for name, applies in problems.items() if applies), None),
+            "problem": next((name for name, applies in problems.items() if applies), damage),
         }
         self.description = {
             **self._row,

@@ -5,6 +5,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 RECORD_END = b"\r\n\r\n"
@@ -14,6 +15,7 @@ _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,12})[ \t]*(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_PACKED_BYTES_AT_ONCE = 16_384
 
 
 class Message(NamedTuple):
@@ -86,19 +88,24 @@ def unchunked(body: bytes) -> bytes:
     return b"".join(chunks) if chunks else body
 
 
-def inflated(payload: bytes, encoding: str, max_bytes: int) -> bytes | None:
-    """The payload without its content encoding; None if that is unknown, damaged or gives more than the limit."""
+def inflated(payload: bytes, encoding: str, max_bytes: int | None = None) -> tuple[bytes | None, str | None]:
+    """The payload without its content encoding, as far as it goes, and the problem if that is not to its end.
+
+    There is no content if the encoding is unknown, if nothing of it can be read, or if it exceeds a given limit.
+    """
     if encoding in ("", "identity"):
-        return payload
+        return payload, None
     # A gzip or zlib header is detected by itself; some servers send "deflate" with no header at all.
     for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS) if encoding in ("gzip", "x-gzip", "deflate") else ():
-        inflater = zlib.decompressobj(window_bits)
-        try:
-            content = inflater.decompress(payload, max_bytes)
-        except zlib.error:
-            continue
-        return content if inflater.eof else None
-    return None
+        inflater, content = zlib.decompressobj(window_bits), bytearray()
+        with suppress(zlib.error):
+            for start in range(0, len(payload), _PACKED_BYTES_AT_ONCE):
+                content += inflater.decompress(payload[start : start + _PACKED_BYTES_AT_ONCE])
+                if max_bytes is not None and len(content) > max_bytes:
+                    return None, "payload over the limit"
+        if content or inflater.eof:
+            return bytes(content), None if inflater.eof else "incomplete payload"
+    return None, "undecodable payload"
 
 
 def decoded(content: bytes, content_type: str) -> str:

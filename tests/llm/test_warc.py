@@ -1,14 +1,18 @@
 """Derivatives of made-up archives, and their way through files."""
 
+import base64
+import email
 import gzip
+import hashlib
 import json
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 
+from ledgerloom.llm import warc
 from ledgerloom.llm.warc import build_derivatives, read_archives, write_archives
-from ledgerloom.llm.warc_records import Message, build_record, digest_matches, sha1_label
+from ledgerloom.llm.warc_records import Message, build_record, digest_matches, inflated, sha1_label
 from tests.llm.samples import table
 
 PAGE = '<title>Caf&eacute;</title><script>x</script><p>Grüße  aus <a href="/a?b&amp;c">Köln</a><p>Ende'
@@ -80,7 +84,9 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(derived):
     assert (described["title"], described["links"]) == ("Café", [{"tag": "a", "url": "/a?b&c"}])
 
 
-def test_records_pass_through_files_unchanged(spark, derived, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [10**8, 0])
+def test_records_pass_through_files_unchanged(spark, derived, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(warc, "_WHOLE_FILE_BYTES", whole_file_bytes)
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, RECORDS[:5])))
     (tmp_path / "in" / "b.warc").write_bytes(b"".join(RECORDS[5:]))
@@ -93,5 +99,34 @@ def test_records_pass_through_files_unchanged(spark, derived, tmp_path):
     assert written == Counter(bytes(row.record) for row in derived.collect() if row.record)
 
 
+def test_the_standard_library_reads_the_derivatives_alike(derived):
+    for row in derived.where("record IS NOT NULL").collect():
+        head, rest = bytes(row.record).removeprefix(b"WARC/1.1\r\n").split(b"\r\n\r\n", 1)
+        fields = email.message_from_bytes(head)
+        block, end = rest[: int(fields["Content-Length"])], rest[int(fields["Content-Length"]) :]
+        assert (fields["WARC-Type"], fields["WARC-Refers-To"], end) == (row.warc_type, row.refers_to, b"\r\n\r\n")
+        assert base64.b32decode(fields["WARC-Block-Digest"].removeprefix("sha1:")) == hashlib.sha1(block).digest()
+
+
+def test_a_packed_payload_is_converted_as_far_as_it_goes_and_limited_only_on_request(spark):
+    text, headers = " ".join(map(str, range(50_000))), "Content-Type: text/plain\r\nContent-Encoding: gzip"
+    packed = gzip.compress(text.encode())
+    sources = [response("whole", packed, headers), response("cut", packed, headers)[:-60_000]]
+    sources.append(response("short", packed[:900], headers))
+    records = table(spark, [(source,) for source in sources], record=pa.binary())
+    converted = {row.refers_to: row for row in build_derivatives(records).where("warc_type = 'conversion'").collect()}
+    problems = {name: row.problem for name, row in converted.items()}
+    assert problems == {"whole": None, "cut": "truncated", "short": "incomplete payload"}
+    assert all(block_of(row) and text.startswith(block_of(row).decode()) for row in converted.values())
+
+    limited = build_derivatives(records, max_inflated_bytes=len(text) - 1).where("refers_to = 'whole'")
+    assert limited.select("warc_type", "problem").collect() == [("metadata", "payload over the limit")]
+
+
+def test_a_payload_may_inflate_to_any_size():
+    content, problem = inflated(gzip.compress(bytes(2**28 + 1), 1), "gzip")
+    assert (len(content), problem) == (2**28 + 1, None)
+
+
 def test_no_records_give_no_rows(spark):
     assert build_derivatives(table(spark, [], record=pa.binary())).collect() == []
