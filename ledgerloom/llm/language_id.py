@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.sql import named
 from ledgerloom.llm.arrays import offsets_of, owners
 from ledgerloom.llm.batches import MEBIBYTE, SPACE, Batches, fold_characters, list_array, slices, split_words
+from ledgerloom.scale.checkpoints import checkpoint_and_measure
 
 UNDETERMINED = "und"
 # In nats. It is more than one word can contribute, so a lone name or loanword adds no language.
@@ -32,8 +33,11 @@ DEFAULT_MIN_SCORE = 0.5
 
 _ORDERS = 4
 _SLOT_BITS = 18
-# With more than 64 languages the slots are folded, so that a model never exceeds 64 MiB.
-_MAX_WEIGHTS = 1 << 24
+_SLOTS = 1 << _SLOT_BITS
+# The model is broadcast, at 8 bytes for each slot that a language has seen. A larger one is refused.
+_MAX_WEIGHTS = 1 << 26
+# A task passes its sums on when it holds those of so many languages.
+_LANGUAGES_AT_ONCE = 32
 _UNIFORM_SHARE = 0.05
 _MIN_WORD_LIKELIHOOD = 1e-6
 _EM_STEPS = 8
@@ -43,7 +47,7 @@ _RESULT_SCHEMA = "lang_pred string, score double, languages array<struct<lang: s
 
 @dataclass(frozen=True)
 class LanguageMixture:
-    """The learned ``languages``, and per n-gram slot each one's log odds against the uniform component."""
+    """The learned ``languages``, and of each the slots it has seen with their log odds against the uniform one."""
 
     languages: list[str]
     weights: Broadcast
@@ -52,16 +56,15 @@ class LanguageMixture:
     def fit(cls, documents: DataFrame) -> "LanguageMixture":
         """Count the n-grams of all rows that have a ``text`` and a ``lang``."""
         labelled = documents.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", "string(text) AS text")
-        label_count = max(1, labelled.select("lang").distinct().count())
-        bits = min(_SLOT_BITS, (_MAX_WEIGHTS // label_count).bit_length() - 1)
-        parts = labelled.mapInArrow(lambda batches: _count_ngrams(batches, bits), "lang string, slot bigint, n double")
+        parts = labelled.mapInArrow(_count_ngrams, "lang string, slot bigint, n double")
         counts = parts.groupBy("lang", "slot").agg(*named(n="sum(n)"))
-        profiles = counts.groupBy("lang").applyInArrow(lambda rows: _profile(rows, bits), "lang string, odds binary")
-        learned = sorted((row.lang, row.odds) for row in profiles.collect())
-        weights = np.zeros((len(learned), (1 << bits) + 1), np.float32)
-        for row, (_, odds) in zip(weights, learned, strict=True):
-            row[:-1] = np.frombuffer(odds, np.float32)
-        return cls([lang for lang, _ in learned], documents.sparkSession.sparkContext.broadcast(weights))
+        profiles = counts.groupBy("lang").applyInArrow(_profile, "lang string, slots binary, odds binary")
+        profiles, size = checkpoint_and_measure(profiles, weights="coalesce(sum(length(odds)), 0) DIV 4")
+        if size["weights"] > _MAX_WEIGHTS:
+            raise ValueError(f"a model of {size['weights']} weights is too large; is lang really a language?")
+        learned = sorted(profiles.collect())
+        weights = [(np.frombuffer(row.slots, np.int32), np.frombuffer(row.odds, np.float32)) for row in learned]
+        return cls([row.lang for row in learned], documents.sparkSession.sparkContext.broadcast(weights))
 
     def identify(self, documents: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
         """Per document: ``doc_id``, the main language ``lang_pred``, its share as ``score``, and all ``languages``."""
@@ -81,7 +84,7 @@ class LanguageMixture:
         return F.arrow_udf(judge, _RESULT_SCHEMA)(F.expr("string(text)"))
 
 
-def _ngram_slots(words: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _ngram_slots(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Per order and position the slot of the n-gram that starts there, and the first position of each word.
 
     N-grams hold letters, with a blank allowed at either end; any other gets the spare slot after the last.
@@ -97,28 +100,35 @@ def _ngram_slots(words: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
         any_letter |= np.roll(is_letter, -last)
         if last > 1:
             inner_letters &= np.roll(is_letter, 1 - last)
-        slots[last] = np.where(any_letter & inner_letters, hashes >> (32 - bits), 1 << bits)
+        slots[last] = np.where(any_letter & inner_letters, hashes >> (32 - _SLOT_BITS), _SLOTS)
     return slots, characters.starts
 
 
-def _count_ngrams(batches: Batches, bits: int) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(batches: Batches) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
+
+    def pass_on() -> Iterator[pa.RecordBatch]:
+        while totals:
+            lang, counts = totals.popitem()
+            seen = np.flatnonzero(counts[:-1])
+            yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "slot": seen, "n": counts[seen]})
+
     for batch in slices(batches, "text", 4 * MEBIBYTE):
         for lang in pc.unique(batch["lang"]).to_pylist():
             words = split_words(batch["text"].filter(pc.equal(batch["lang"], lang)))
-            slots, starts = _ngram_slots(words.distinct, bits)
+            slots, starts = _ngram_slots(words.distinct)
             if len(starts):
                 uses = np.repeat(np.bincount(words.ids).astype(float), np.diff(starts, append=slots.shape[1]))
-                totals[lang] = totals.get(lang, 0) + sum(np.bincount(row, uses, (1 << bits) + 1) for row in slots)
-    for lang, counts in totals.items():
-        seen = np.flatnonzero(counts[:-1])
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "slot": seen, "n": counts[seen]})
+                totals[lang] = totals.get(lang, 0) + sum(np.bincount(row, uses, _SLOTS + 1) for row in slots)
+            if len(totals) == _LANGUAGES_AT_ONCE:
+                yield from pass_on()
+    yield from pass_on()
 
 
-def _profile(counts: pa.Table, bits: int) -> pa.Table:
-    frequencies = np.bincount(counts["slot"].to_numpy(), counts["n"].to_numpy(), 1 << bits)
-    odds = np.log((1 - _UNIFORM_SHARE) * frequencies / frequencies.mean() + _UNIFORM_SHARE)
-    return pa.table({"lang": counts["lang"][:1], "odds": [odds.astype(np.float32).tobytes()]})
+def _profile(counts: pa.Table) -> pa.Table:
+    slots, frequencies = counts["slot"].to_numpy().astype(np.int32), counts["n"].to_numpy()
+    odds = np.log((1 - _UNIFORM_SHARE) * _SLOTS * frequencies / frequencies.sum() + _UNIFORM_SHARE)
+    return pa.table({"lang": counts["lang"][:1], "slots": [slots.tobytes()], "odds": [np.float32(odds).tobytes()]})
 
 
 @dataclass(frozen=True)
@@ -165,17 +175,20 @@ def _select_languages(evidence: _Evidence, penalty: float) -> np.ndarray:
     return shares
 
 
-def _judge(texts: pa.Array, languages: list[str], weights: np.ndarray, penalty: float) -> pa.Array:
+def _judge(texts: pa.Array, languages: list[str], weights: list[tuple], penalty: float) -> pa.Array:
     words = split_words(texts)
     has_letter = pc.match_substring_regex(words.distinct, r"\pL").to_numpy(zero_copy_only=False)
     entries, uses = np.unique((owners(words.counts) << 32 | words.ids)[has_letter[words.ids]], return_counts=True)
     shares = np.zeros((len(texts), len(languages) + 1))
     main = np.full(len(texts), len(languages))
     if len(entries) and languages:
-        slots, starts = _ngram_slots(words.distinct, weights.shape[1].bit_length() - 1)
+        slots, starts = _ngram_slots(words.distinct)
         slots = slots.astype(np.intp)
         odds = np.zeros((len(languages) + 1, len(starts)), np.float32)
-        for language, profile in enumerate(weights):
+        profile = np.zeros(_SLOTS + 1, np.float32)
+        for language, (seen, seen_odds) in enumerate(weights):
+            profile[:-1] = np.log(_UNIFORM_SHARE)
+            profile[seen] = seen_odds
             odds[language] = np.add.reduceat(profile.take(slots).mean(axis=0), starts)
         likelihoods = np.exp(np.maximum(odds - odds.max(axis=0), np.float32(np.log(_MIN_WORD_LIKELIHOOD))))
 

@@ -3,12 +3,13 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerloom.llm import queries
+from ledgerloom.llm import language_id, queries
 from ledgerloom.llm.language_id import LanguageMixture
-from tests.llm.samples import documents, keeps_extra_columns, prose, table
+from tests.llm.samples import documents, keeps_extra_columns, prose, table, words
 
 SYLLABLES = {"aa": "ka ki ku ta ti tu", "bb": "bro dre gri sto ßel", "cc": "ло ми на ре ту"}
 
@@ -60,6 +61,44 @@ def test_a_tie_goes_to_the_language_that_sorts_first(spark):
     assert twins.identify(documents(spark, [(1, "kaki")])).first().lang_pred == "yy"
 
 
+def test_a_language_s_model_does_not_depend_on_how_many_others_there_are(spark):
+    rng = random.Random(3)
+    rows = [(prose(rng, 30, syllables=" ".join(words(rng, 3))), f"lang {number:02}") for number in range(70)]
+    few, many = (LanguageMixture.fit(labelled(spark, rows[:count])) for count in (2, 70))
+    first, again = (dict(zip(*fitted.weights.value[0])) for fitted in (few, many))
+    found = many.identify(documents(spark, [(number, text) for number, (text, _) in enumerate(rows)]))
+    assert first == again and [row.lang_pred for row in sorted(found.collect())] == [lang for _, lang in rows]
+
+
+def test_the_proportions_are_those_of_plain_expectation_maximisation():
+    def maximise(likelihoods, uses, languages):
+        shares = dict.fromkeys(languages, 1 / len(languages))
+        for _ in range(8):
+            mixed = [sum(shares[n] * word[n] for n in languages) for word in likelihoods]
+            parts = zip(likelihoods, uses, mixed)
+            taken = np.sum([[used * shares[n] * word[n] / total for n in languages] for word, used, total in parts], 0)
+            shares = dict(zip(languages, taken / sum(uses)))
+        return shares, uses @ np.log([sum(shares[n] * word[n] for n in languages) for word in likelihoods])
+
+    def select(*document):
+        shares, best = max((maximise(*document, [n]) for n in range(4)), key=lambda fitted: fitted[1])
+        full, _ = maximise(*document, range(4))
+        for candidate in sorted(full.keys() - shares.keys(), key=full.get, reverse=True):
+            trial, likelihood = maximise(*document, [*shares, candidate])
+            if likelihood - best <= 16:
+                break
+            shares, best = trial, likelihood
+        return [shares.get(n, 0) for n in range(4)]
+
+    rng, lengths = np.random.default_rng(4), np.arange(1, 30)
+    likelihoods, uses = rng.random((4, lengths.sum())) ** 3, rng.integers(1, 5, lengths.sum())
+    found = language_id._select_languages(language_id._Evidence(likelihoods, uses, lengths), 16).T
+    cuts = np.cumsum(lengths)[:-1]
+    expected = list(map(select, np.split(likelihoods.T, cuts), np.split(uses, cuts)))
+    assert found == pytest.approx(np.array(expected), abs=1e-4)
+    assert set(np.count_nonzero(found, axis=1)) >= {1, 2, 3}
+
+
 def test_empty_tables(spark, model):
     assert model.identify(documents(spark, [])).collect() == []
     assert LanguageMixture.fit(labelled(spark, [])).identify(documents(spark, [(1, "kaki")])).first().lang_pred == "und"
