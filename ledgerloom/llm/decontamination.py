@@ -3,12 +3,13 @@ and Myers, "Efficient q-gram filters for finding all epsilon-matches over a give
 
 Texts are compared in lower case, with one space for each run of anything but letters and digits. The *passages* of
 an item are its stretches of ``passage`` characters at every offset, or the whole item if it is shorter. A document
-is contaminated if it holds a passage within that passage's edit budget. An item under ``min_chars`` must occur
-exactly, as whole words.
+is contaminated if it holds a passage within that passage's edit budget. An item that is too short for a single edit
+must occur as whole words.
 
 By the q-gram lemma, such a match shares at least ``length + 1 - q * (edits + 1)`` q-grams with the passage, all on
 ``edits + 1`` neighbouring diagonals. Shared q-grams are counted in overlapping bands of diagonals, and only the
-bands that reach the bound are aligned. The filter loses no match.
+bands that reach the bound are aligned. Items too short to have such a bound are indexed by shorter grams, so the filter
+loses no match.
 
 Null and empty documents are clean. Items without a letter or digit match nothing; repeated items count
 once, and a null ``item_id`` is reported as such. Matches never cross documents, texts count in full whatever their
@@ -21,6 +22,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
@@ -30,9 +32,11 @@ from ledgerloom.llm.batches import MEBIBYTE, SPACE, Batches, fold_characters, sl
 from ledgerloom.llm.frames import KeyedDocuments
 from ledgerloom.scale.ordering import with_position
 
-# Items are indexed in overlapping sections of four passages' length, and a block of sections is broadcast at a
-# time: about a million characters. A larger benchmark takes one pass over the documents per block.
-DEFAULT_BLOCK_SECTIONS = 4_096
+# Items are indexed in overlapping sections of four passages' length. One scan of the documents serves a broadcast block
+# of so many: at most 17 million characters, or some 40,000 questions. A larger benchmark takes a scan per block.
+DEFAULT_BLOCK_SECTIONS = 65_536
+# A shorter item, such as "The.", occurs in clean documents too. It is reported, but no document is dropped for it.
+DEFAULT_MIN_DROP_CHARS = 24
 
 _SECTION_PASSAGES = 4
 _SLICE_BYTES = MEBIBYTE // 4
@@ -49,12 +53,9 @@ class Matching:
     passage: int = 64
     error_rate: float = 0.1
     q: int = 8
-    min_chars: int = 24
 
     def __post_init__(self) -> None:
-        if not 1 <= self.q <= self.min_chars <= self.passage:
-            raise ValueError("q, min_chars and passage must be positive and in this order")
-        if not 0 <= int(self.error_rate * self.passage) <= self.budget(self.passage):
+        if self.q < 1 or self.error_rate < 0 or self.longest_gram(self.passage) < self.q:
             raise ValueError("at this error rate a match need not hold any q-gram; lower q")
 
     @property
@@ -63,8 +64,21 @@ class Matching:
         return max(1, self.passage // 4)
 
     def budget(self, length: int) -> int:
-        """The edits allowed in a passage. A short item gets no more than leave one of its q-grams intact."""
-        return min(int(self.error_rate * length), length // self.q - 1)
+        """The edits allowed in a passage."""
+        return int(self.error_rate * length)
+
+    def longest_gram(self, length: int) -> int:
+        """The largest q for which those edits leave one of its q-grams intact."""
+        return length // (self.budget(length) + 1)
+
+    def q_for(self, length: int) -> int:
+        """The q for a section: the usual one, one that suits all passages too short for it, or 0 without any edit."""
+        length = min(length, self.passage)
+        if not self.budget(length) and length < self.passage:
+            return 0
+        if self.longest_gram(length) >= self.q:
+            return self.q
+        return min(self.longest_gram(each) for each in range(1, self.passage) if self.budget(each))
 
 
 def contamination(
@@ -79,31 +93,35 @@ def contamination(
     the first passage found (to within its edits) to the ``end`` of the last.
     """
     keyed = KeyedDocuments(documents)
-    found = _passage_matches(keyed.texts, benchmark, matching, block_sections)
+    found = _passage_matches(keyed.texts, _sections(benchmark, matching), matching, block_sections)
     items = found.groupBy("key", "item_id").agg(*named(start="min(start)", end="max(end)", edits="min(edits)"))
     listed = items.groupBy("key").agg(*named(matches="sort_array(collect_list(struct(item_id, start, end, edits)))"))
     joined = keyed.texts.select("key", "doc_id").join(listed, "key", "left")
     return joined.selectExpr("doc_id", "matches IS NOT NULL AS contaminated", "coalesce(matches, array()) AS matches")
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The documents that hold no passage of the benchmark's rows (``item_id``, ``text``)."""
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), min_chars: int = DEFAULT_MIN_DROP_CHARS
+) -> DataFrame:
+    """The documents that hold no passage of the benchmark's rows (``item_id``, ``text``) of at least ``min_chars``."""
     keyed = KeyedDocuments(documents)
-    found = _passage_matches(keyed.texts, benchmark, matching, DEFAULT_BLOCK_SECTIONS)
+    sections = _sections(benchmark, matching).where(f"length(section) >= {min(min_chars, matching.passage)}")
+    found = _passage_matches(keyed.texts, sections, matching, DEFAULT_BLOCK_SECTIONS)
     return keyed.join(found.select("key").distinct(), "left_anti")
 
 
-def _passage_matches(texts: DataFrame, benchmark: DataFrame, matching: Matching, block_sections: int) -> DataFrame:
+def _sections(benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text")
-    sections = items.mapInArrow(partial(_cut_sections, matching=matching), "item_id bigint, section string")
-    numbered = with_position(sections.distinct(), ["item_id", "section"], "position")
-    passes = []
-    for first in range(1, numbered.count() + 1, block_sections):
-        rows = numbered.where(f"position >= {first} AND position < {first + block_sections}").collect()
-        block = texts.sparkSession.sparkContext.broadcast([(row.item_id, row.section) for row in rows])
-        scan = partial(_scan, block=block, matching=matching)
+    return items.mapInArrow(partial(_cut_sections, matching=matching), "item_id bigint, section string").distinct()
+
+
+def _passage_matches(texts: DataFrame, sections: DataFrame, matching: Matching, block_sections: int) -> DataFrame:
+    numbered, passes = with_position(sections, ["item_id", "section"], "position"), []
+    for first in range(1, max(numbered.count(), 1) + 1, block_sections):
+        block = numbered.where(f"position >= {first} AND position < {first + block_sections}").toArrow()
+        scan = partial(_scan, block=texts.sparkSession.sparkContext.broadcast(block), matching=matching)
         passes.append(texts.select("key", "text").mapInArrow(scan, _MATCH_SCHEMA))
-    return reduce(DataFrame.union, passes) if passes else texts.sparkSession.createDataFrame([], _MATCH_SCHEMA)
+    return reduce(DataFrame.union, passes)
 
 
 def _cut_sections(batches: Batches, matching: Matching) -> Iterator[pa.RecordBatch]:
@@ -123,10 +141,13 @@ def _cut_sections(batches: Batches, matching: Matching) -> Iterator[pa.RecordBat
 
 def _scan(batches: Batches, block: Broadcast, matching: Matching) -> Iterator[pa.RecordBatch]:
     gap, indexes = matching.budget(matching.passage) + 1, []
-    for kind, is_short in ((partial(_QGramIndex, matching=matching), False), (_PhraseIndex, True)):
-        if entries := [entry for entry in block.value if (len(entry[1]) < matching.min_chars) == is_short]:
-            item_ids, sections = zip(*entries, strict=True)
-            indexes.append((pa.array(item_ids, pa.int64()), kind(sections)))
+    lengths, places = np.unique(pc.utf8_length(block.value["section"]), return_inverse=True)
+    gram_sizes = np.array([matching.q_for(length) for length in lengths.tolist()])[places]
+    for q in np.unique(gram_sizes).tolist():
+        entries = block.value.filter(gram_sizes == q)
+        sections = entries["section"].to_pylist()
+        index = _QGramIndex(sections, matching, q) if q else _PhraseIndex(sections)
+        indexes.append((entries["item_id"].combine_chunks(), index))
     for batch in slices(batches, "text", _SLICE_BYTES):
         text = fold_characters(batch["text"], "LMN", gap)
         for item_ids, index in indexes:
@@ -141,7 +162,7 @@ def _scan(batches: Batches, block: Broadcast, matching: Matching) -> Iterator[pa
 class _PhraseIndex:
     """Short items, sorted within each length, for exact matches from the start of a word to the end of one."""
 
-    def __init__(self, phrases: tuple[str, ...]):
+    def __init__(self, phrases: list[str]):
         self._by_length = {}
         for length in set(map(len, phrases)):
             numbers = sorted((n for n, phrase in enumerate(phrases) if len(phrase) == length), key=phrases.__getitem__)
@@ -163,20 +184,20 @@ class _PhraseIndex:
 class _QGramIndex:
     """Where in a block of sections each q-gram occurs. Q-grams whose hashes collide only add to the counts."""
 
-    def __init__(self, sections: tuple[str, ...], matching: Matching):
-        self._matching = matching
+    def __init__(self, sections: list[str], matching: Matching, q: int):
+        self._matching, self._q = matching, q
         self._points = np.frombuffer("".join(sections).encode("utf-32-le"), np.uint32)
         self._lengths = np.array([len(section) for section in sections])
         self._starts = offsets_of(self._lengths)[:-1]
         self._passages = np.minimum(self._lengths, matching.passage)
         self._budgets = np.array([matching.budget(length) for length in self._passages.tolist()])
-        self._bounds = self._passages + 1 - matching.q * (self._budgets + 1)
+        self._bounds = self._passages + 1 - q * (self._budgets + 1)
         self.max_edits = matching.budget(matching.passage)
         # A band is two neighbouring strips of diagonals, and a strip is wider than a match can drift.
         self._strip_bits = self.max_edits.bit_length()
         self._reach = _SECTION_PASSAGES * matching.passage
 
-        grams = self._lengths - matching.q + 1
+        grams = self._lengths - q + 1
         self._slot_bits = min(23, int(grams.sum() * 16).bit_length())
         slots = self._slots(self._points)[ranges(self._starts, grams)]
         # Adding a place in the text to a posting gives its section above bit 32 and its shifted diagonal below.
@@ -256,8 +277,8 @@ class _QGramIndex:
         return np.concatenate([np.empty((3, 0), np.int64), *matches], axis=1)
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
-        hashes = np.zeros(max(len(points) - self._matching.q + 1, 0), np.uint32)
-        for step in range(self._matching.q):
+        hashes = np.zeros(max(len(points) - self._q + 1, 0), np.uint32)
+        for step in range(self._q):
             hashes += points[step : step + len(hashes)]
             hashes *= _MULTIPLIER
         return hashes >> (32 - self._slot_bits)

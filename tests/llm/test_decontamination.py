@@ -10,6 +10,7 @@ import pytest
 from ledgerloom.llm import decontamination
 from ledgerloom.llm.decontamination import Matching, contamination, drop_contaminated
 from tests.llm.samples import documents, keeps_extra_columns, prose, table
+from tests.plans import watched_scans
 
 
 def benchmark(spark, rows):
@@ -70,7 +71,7 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_are_judged(spark):
     matches = {row.doc_id: list(map(tuple, row.matches)) for row in found}
     assert matches.keys() == {2, 5, 6, 7, None} and matches[7][0][0] is None
     assert matches[6] == [(1, len(filler) + 3, len(texts[6]), 0)]
-    kept = drop_contaminated(rows, leaks).collect()
+    kept = drop_contaminated(rows, leaks, min_chars=1).collect()
     assert sorted(row.doc_id for row in kept) == [0, 1, 3, 4, 7] and keeps_extra_columns(kept)
 
 
@@ -90,6 +91,33 @@ def test_short_items_match_exactly_as_whole_words(spark):
     assert matches == {0: [(1, 2, 10, 0), (2, 2, 10, 0)], 8: [(3, 8, 9, 0), (5, 0, 7, 0)]}
 
 
+def test_short_items_get_all_the_edits_that_the_rate_allows(spark):
+    rng = random.Random(5)
+    items = ["".join(rng.choices("abcdefgh", k=size)) for size in (10, 15, 19, 20, 23, 24, 30, 31, 32)]
+    texts = [f"x{edited(rng, item, rng.randint(0, 4))}y" for item in items * 12]
+    edits = {(n, m): fewest_edits(item, text) for n, text in enumerate(texts) for m, item in enumerate(items)}
+    found = contamination(documents(spark, list(enumerate(texts))), benchmark(spark, list(enumerate(items)))).collect()
+    expected = {pair: count for pair, count in edits.items() if count <= len(items[pair[1]]) // 10}
+    assert {(row.doc_id, match.item_id): match.edits for row in found for match in row.matches} == expected
+    assert set(expected.values()) == {0, 1, 2, 3}
+
+
+def test_a_one_word_item_is_reported_but_drops_nothing(spark):
+    rows, leaks = documents(spark, [(1, "The cat sat on the mat")]), benchmark(spark, [(1, "The.")])
+    assert contamination(rows, leaks).first().contaminated and drop_contaminated(rows, leaks).count() == 1
+
+
+def test_twenty_thousand_items_take_one_scan_of_the_texts(spark, tmp_path):
+    rng = random.Random(6)
+    items = [rng.randbytes(150).hex() for _ in range(20_000)]
+    texts = [(1, items[0][9:99]), (2, prose(rng, 50)), (3, items[-1][-70:])]
+    documents(spark, texts).write.parquet(f"{tmp_path}/texts")
+    with watched_scans(spark) as scans:
+        found = contamination(spark.read.parquet(f"{tmp_path}/texts"), benchmark(spark, list(enumerate(items))))
+        assert sorted(found.select("doc_id", "matches.item_id").collect()) == [(1, [0]), (2, []), (3, [19_999])]
+    assert sum("text:string" in scan.description for scan in scans) == 1
+
+
 def test_empty_tables(spark):
     text = prose(random.Random(3), 20)
     assert contamination(documents(spark, []), benchmark(spark, [(1, text)])).collect() == []
