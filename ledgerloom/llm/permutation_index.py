@@ -3,20 +3,22 @@ search in metric spaces using inverted files", 2008).
 
 A vector is represented by its nearest pivots in order, and is posted with its place in that order in the inverted
 file of each. The index is sharded by the first pivot. A query visits the shards of its own nearest pivots, ranks
-their vectors by Spearman's footrule from the inverted files, and reranks the best by their exact cosine.
+their vectors by Spearman's footrule from the inverted files, and reranks the best by their exact cosine. A shard is
+shuffled once, however many queries there are: its task holds it while they stream past in blocks.
 
 How many pivots to visit and how much to rerank depends on how clustered the vectors are. Both are calibrated
 against brute force on the sample from which the pivots are drawn; every row is indexed.
 
-Rows take no part if the id is null, or if the vector is null, empty, zero, holds a null or non-finite component
-or has another length than most. Rows that repeat an id count once, with the greatest vector. Ties go to the
-smaller id, other columns are ignored, and no vectors give no rows.
+Rows take no part if the id is null, or if the vector is null, empty, zero or holds a null or non-finite component.
+Vectors of different lengths have no cosine, so each length has its own index. Rows that repeat an id count once, with
+the greatest vector. Ties go to the smaller id, other columns are ignored, and no vectors give no rows.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,14 @@ _BLOCK_QUERIES = 512
 _ROWS_AT_ONCE = 1_024
 
 
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``PermutationIndex.search`` for every length that the queries have, each in an index of that length."""
+    vectors, queries = (stored(_usable(rows)) for rows in (vectors, queries))
+    lengths = sorted(queries.selectExpr("collect_set(size(embedding))").first()[0]) or [0]
+    indexes = (PermutationIndex.build(vectors.where(f"size(embedding) = {length}")) for length in lengths)
+    return reduce(DataFrame.union, (index.search(queries, k) for index in indexes))
+
+
 @dataclass(frozen=True)
 class PermutationIndex:
     """The indexed ``entries``, the unit ``pivots`` with the first and last shard of each, and the calibration."""
@@ -65,7 +75,7 @@ class PermutationIndex:
         shard_size: int = DEFAULT_SHARD_SIZE,
         step_recall: float = DEFAULT_STEP_RECALL,
     ) -> "PermutationIndex":
-        """Index rows of ``vec_id`` and ``embedding`` by their ``prefix`` nearest of so many ``pivots``."""
+        """Index the rows (``vec_id``, ``embedding``) of the commonest length by their ``prefix`` nearest ``pivots``."""
         lengths = _well_formed(vectors).groupBy(*named(length="size(embedding)")).count()
         length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = _usable(vectors, length)
@@ -94,19 +104,13 @@ class PermutationIndex:
         """``query_id``, ``rank``, ``vec_id`` and cosine ``score`` of the ``k`` nearest found with another id."""
         usable = _usable(queries, self.pivots.value.shape[1])
         route = partial(_route, pivots=self.pivots, pivot_shards=self.pivot_shards, visited=self.visited_pivots)
-        visits = stored(usable.mapInArrow(route, "vec_id bigint, embedding array<double>, shards array<bigint>"))
+        visits = usable.mapInArrow(route, "vec_id bigint, embedding array<double>, shards array<bigint>")
         visits = visits.selectExpr("vec_id", "embedding", "explode(shards) AS shard")
-        blocks = visits.groupBy("shard").agg(*named(blocks=f"ceil(count(*) / {_BLOCK_QUERIES})"))
-        own_block, every_block = "pmod(xxhash64(vec_id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS block"
-        asking = visits.join(blocks, "shard").selectExpr("shard", own_block, "vec_id", "embedding")
-        serving = self.entries.join(blocks, "shard").selectExpr("shard", every_block, "* EXCEPT (shard, blocks)")
-
-        pivots, prefix, share = self.pivots, self.prefix, self.reranked_share
-        found = asking.groupBy("shard", "block").cogroup(serving.groupBy("shard", "block"))
-        found = found.applyInArrow(
-            lambda block, shard: _search_shard(block, shard, pivots.value, prefix, share, k),
-            "query_id bigint, vec_id bigint, score double",
-        )
+        both = self.entries.drop("first_pivot").unionByName(visits, allowMissingColumns=True)
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        by_shard = both.repartition(tasks, "shard").sortWithinPartitions("shard", F.isnull("permutation"))
+        search = partial(_search_shards, pivots=self.pivots, share=self.reranked_share, k=k)
+        found = by_shard.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
         return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
@@ -143,8 +147,8 @@ def _well_formed(vectors: DataFrame) -> DataFrame:
     return rows.where(f"vec_id IS NOT NULL AND {extent} > 0 AND {extent} < double('inf') AND {complete}")
 
 
-def _usable(vectors: DataFrame, length: int) -> DataFrame:
-    rows = _well_formed(vectors).where(f"size(embedding) = {length}")
+def _usable(vectors: DataFrame, length: int | None = None) -> DataFrame:
+    rows = _well_formed(vectors).where("true" if length is None else f"size(embedding) = {length}")
     return rows.groupBy("vec_id").agg(*named(embedding="max(embedding)"))
 
 
@@ -198,29 +202,48 @@ def _route(batches: Batches, pivots: Broadcast, pivot_shards: np.ndarray, visite
         yield batch.append_column("shards", pa.array(shards, pa.list_(pa.int64())))
 
 
-def _search_shard(
-    queries: pa.Table, shard: pa.Table, pivots: np.ndarray, prefix: int, share: float, k: int
-) -> pa.Table:
-    """Each query's best ``k`` in one shard. Equal vectors are ranked as one, so copies cannot crowd others out."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(queries) and len(shard):
-        shard = shard.sort_by("vec_id")
-        ids, vectors, asked = shard["vec_id"].to_numpy(), _matrix(shard), _matrix(queries)
+def _search_shards(batches: Batches, pivots: Broadcast, share: float, k: int) -> Iterator[pa.RecordBatch]:
+    """The rows come shard by shard: first its entries, then the queries that visit it, which have no permutation."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            turns = 2 * batch["shard"].to_numpy() + np.asarray(batch["permutation"].is_null())
+            for start, length in zip(*runs(turns), strict=True):
+                for first in range(start, start + length, _BLOCK_QUERIES):
+                    yield turns[start], batch[first : min(first + _BLOCK_QUERIES, start + length)]
+
+    held, shard = None, None
+    for turn, group in groupby(pieces(), key=lambda piece: piece[0]):
+        if turn % 2 == 0:
+            held, shard = turn, _Shard(pa.Table.from_batches(rows for _, rows in group))
+        elif turn - 1 == held:
+            yield from (shard.search(queries, pivots.value, share, k) for _, queries in group)
+
+
+class _Shard:
+    """One shard's vectors and inverted files. Equal vectors are ranked as one, so copies cannot crowd others out."""
+
+    def __init__(self, entries: pa.Table):
+        entries = entries.sort_by("vec_id")
+        vectors = _matrix(entries)
         _, firsts, kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), True, True)
-        members, sizes = np.argsort(kinds, kind="stable"), np.bincount(kinds)
-        starts, vectors = offsets_of(sizes), vectors[firsts]
-        norms = np.linalg.norm(vectors, axis=1)
-
-        permutations = raw_bytes(shard["permutation"].combine_chunks())[0].view(np.int32).reshape(-1, prefix)
-        asking = InvertedFiles(_nearest_pivots(asked, pivots, prefix))
-        distances = InvertedFiles(permutations[firsts]).footrule(asking)
-        last = min(max(math.ceil(share * len(vectors)), _MIN_RERANKED_PER_NEIGHBOUR * k), len(vectors) - 1)
+        self._ids, self._copies = entries["vec_id"].to_numpy()[np.argsort(kinds, kind="stable")], np.bincount(kinds)
+        self._starts, self._vectors = offsets_of(self._copies), vectors[firsts]
+        self._norms = np.linalg.norm(self._vectors, axis=1)
+        permutations = raw_bytes(entries["permutation"].combine_chunks())[0].view(np.int32).reshape(len(entries), -1)
+        self._files, self._prefix = InvertedFiles(permutations[firsts]), permutations.shape[1]
+
+    def search(self, queries: pa.RecordBatch, pivots: np.ndarray, share: float, k: int) -> pa.RecordBatch:
+        """Each query's best ``k``, from the given share of the vectors that the footrule ranks first."""
+        asked, count, found = _matrix(queries), len(self._vectors), []
+        distances = self._files.footrule(InvertedFiles(_nearest_pivots(asked, pivots, self._prefix)))
+        last = min(max(math.ceil(share * count), _MIN_RERANKED_PER_NEIGHBOUR * k), count - 1)
         for query_id, query, own in zip(queries["vec_id"].to_numpy(), asked, distances, strict=True):
             close = np.flatnonzero(own <= np.partition(own, last)[last])
-            cosines = (vectors[close] * query).sum(axis=1) / (norms[close] * np.linalg.norm(query))
-            copies = np.minimum(sizes[close], k + 1)
-            others, cosines = ids[members[ranges(starts[close], copies)]], cosines[owners(copies)]
+            cosines = (self._vectors[close] * query).sum(axis=1) / (self._norms[close] * np.linalg.norm(query))
+            copies = np.minimum(self._copies[close], k + 1)
+            others, cosines = self._ids[ranges(self._starts[close], copies)], cosines[owners(copies)]
             best = np.lexsort((others, -cosines))[: k + 1]
             best = best[others[best] != query_id][:k]
             found.append((np.full(len(best), query_id), others[best], cosines[best]))
-    return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["query_id", "vec_id", "score"])
+        return pa.record_batch(list(map(np.concatenate, zip(*found, strict=True))), ["query_id", "vec_id", "score"])

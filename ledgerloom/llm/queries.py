@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import aliased
-from ledgerloom.llm import decontamination, jaccard, maxent, repeats, sharding, style_tree
+from ledgerloom.llm import decontamination, jaccard, maxent, permutation_index, repeats, sharding, style_tree
 from ledgerloom.llm.byte_bpe import ByteBpe
 from ledgerloom.llm.language_id import LanguageMixture
-from ledgerloom.llm.permutation_index import PermutationIndex
 from ledgerloom.llm.pieces import PieceCodec
 from ledgerloom.scale.checkpoints import scratch_folder
 
@@ -83,7 +82,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five nearest by cosine among all the others."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return PermutationIndex.build(vectors).search(vectors.where(f"vec_id % {QUERY_EVERY} = 0"), NEIGHBOURS)
+    return permutation_index.nearest_neighbours(vectors, vectors.where(f"vec_id % {QUERY_EVERY} = 0"), NEIGHBOURS)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

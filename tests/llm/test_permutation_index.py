@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.permutation_index import InvertedFiles, PermutationIndex
+from ledgerloom.llm.permutation_index import InvertedFiles, PermutationIndex, nearest_neighbours
 from tests.llm.samples import table
 
 
@@ -58,6 +58,13 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_every_length_is_searched_among_its_own(spark):
+    rows = vectors(spark, list(enumerate([[1, 0], [1, 1], [1, 2], [1, 0, 0], [0, 0, 2], [5]])))
+    found = nearest_neighbours(rows, rows, 1).select("query_id", "vec_id").collect()
+    assert dict(found) == {0: 1, 1: 2, 2: 1, 3: 4, 4: 3}
+    assert nearest_neighbours(rows, vectors(spark, []), 1).collect() == []
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_a_small_table_gives_all_candidates(spark, count):
     rows = vectors(spark, [(n, [1.0, n]) for n in range(count)])
