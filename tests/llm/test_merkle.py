@@ -60,7 +60,7 @@ def test_every_leaf_root_and_proof_is_that_of_a_plain_tree(spark):
     rng = random.Random(1)
     sizes = {None: 3, "": 1, "Z": 2, "de": 256, "en": 1_030, "fr": 257, "é": 7}
     langs = [lang for lang, size in sizes.items() for _ in range(size)]
-    rows = [(id_, "web", lang, id_ % 9, prose(rng, 3)) for id_, lang in zip(rng.sample(range(-99, 9_999), 2_000), langs)]
+    rows = [(n, "web", lang, n % 9, prose(rng, 3)) for n, lang in zip(rng.sample(range(-99, 9_999), 2_000), langs)]
     odd = [(None, None, "en", None, None), (None, "", "en", 0, ""), (rows[9][0], "-", "de", -1, "😀" * 500_000)]
     check_manifest(spark, rows + odd + rows[-20:-10])
 

@@ -91,6 +91,9 @@ def test_tables_are_encoded_and_decoded_row_by_row(spark, published):
     assert [row.piece_ids for row in found] == [None, *(library.encode(text) for _, text in rows[1:])]
     assert [row.decoded for row in found] == [text for _, text in rows] and keeps_extra_columns(found)
 
+    verified = [tuple(row) for row in codec.encode_and_verify(documents(spark, rows)).collect()]
+    assert verified == [(row.doc_id, row.piece_ids, len(row.piece_ids or ()), True) for row in found]
+
     broken = [1, *library.encode("a"), library.piece_to_id("<0xC3>"), 2]
     ids = spark.createDataFrame([(broken,), ([None, -1, 10**6],)], "piece_ids array<int>")
     assert [row.decoded for row in codec.decode(ids).collect()] == [library.decode(broken), library.decode([0] * 3)]

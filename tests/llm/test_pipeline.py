@@ -5,16 +5,21 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 import sentencepiece
 
 import corpus_pipeline
 from ledgerloom.llm.pieces import DEFAULT_MODEL_NAME
+from ledgerloom.scale.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
 from tests.llm.samples import keeps_extra_columns, prose, table
 
 COLUMNS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 
 
-def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("broadcast_limit", [DEFAULT_BROADCAST_LIMIT, 0])
+def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, monkeypatch, setting, broadcast_limit):
+    setting(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit or -1)
     rng = random.Random(1)
     clean, original, passage, item = (prose(rng, count) for count in (20_000, 200, 60, 20))
     first, second = "1 " + prose(rng, 80) + ".", "2 " + prose(rng, 80) + "!"
@@ -47,6 +52,13 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, monk
     assert all(row.decodes_exactly for row in encoded)
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_a_later_stage_keeps_null_and_empty_texts(spark, sample_dir, name):
+    rows = table(spark, [(n, text, None, None, None) for n, text in enumerate([None, None, "", "", "word"])], **COLUMNS)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, rows, sample_dir).collect()
+    assert sorted(row.doc_id for row in kept) == [0, 1, 2, 3, 4]
+
+
 def test_an_empty_table_stays_empty_through_all_stages(spark, tmp_path):
     table(spark, [], **COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     table(spark, [], item_id=pa.int64(), text=pa.string()).write.parquet(str(tmp_path / "benchmark.parquet"))

@@ -45,6 +45,20 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
         assert (len(found), len({row.shard for row in found})) == (count, shards)
 
 
+def test_the_shards_are_equal_runs_of_the_textbook_curve(spark):
+    def curve(side):
+        """Four smaller curves, the first and the last mirrored along a diagonal."""
+        if side == 1:
+            return [(0, 0)]
+        half, inner = side // 2, curve(side // 2)
+        middle = [(x + shift, y + half) for shift in (0, half) for x, y in inner]
+        return [(y, x) for x, y in inner] + middle + [(side - 1 - y, half - 1 - x) for x, y in inner]
+
+    rows = [(100 * copy + 8 * x + y, "", x**3, f"{y:02}", 0) for x, y in curve(8) for copy in range(3)]
+    found = sharding.assign_shards(described(spark, sorted(rows)), ["x", "y"], 6, bits=3).collect()
+    assert {row.doc_id: (row.shard, row.slot) for row in found} == {row[0]: divmod(n, 32) for n, row in enumerate(rows)}
+
+
 def test_weights_are_balanced_whatever_the_rows(spark):
     rng = random.Random(1)
     names = ["hot", None, "é"]
