@@ -1,7 +1,6 @@
 """DataFrame helpers that the corpus operators share: stored intermediates, row keys and bounded frequent sets."""
 
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -10,39 +9,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import named
-from ledgerloom.scale.checkpoints import scratch_folder, shared_folder
+from ledgerloom.scale import checkpoints
 from ledgerloom.scale.joins import Lookup
 from ledgerloom.scale.ordering import with_position
 from ledgerloom.sources.filesystem import Folder
 
-Keep = Callable[[DataFrame], DataFrame]
+Keep = Callable[..., DataFrame]
 
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write the rows to the shared folder and read them back, which cuts their lineage reliably.
 
-    Unlike a checkpoint, the table is compressed and a later step reads only the columns it needs.
-    """
-    spark = rows.sparkSession
-    path = f"{folder or scratch_folder(spark, 'table')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+def stored(rows: DataFrame, folder: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Write the rows to the shared folder and read them back. The shuffles that made them are freed at once."""
+    with freeing_shuffles(rows.sparkSession):
+        return checkpoints.stored(rows, folder, by)
 
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Keep]:
     """Gives a function like ``stored`` whose tables are removed when the ``with`` block ends."""
-    with Folder(spark, shared_folder(spark)).working_subfolder("tables") as folder:
+    with Folder(spark, checkpoints.shared_folder(spark)).working_subfolder("tables") as folder:
         yield partial(stored, folder=folder)
-    release_shuffles(spark)
-
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Give back the disk of finished shuffles, which Spark does only once their plans are garbage collected.
 
-    Spark still holds the plan of the very latest query, so only the shuffles of earlier ones go.
-    """
-    spark._jvm.System.gc()
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark gives back the disk of a query's shuffles as soon as that query has ended."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
 
 
 def free_name(rows: DataFrame, name: str) -> str:

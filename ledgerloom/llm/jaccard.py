@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import aliased, named
-from ledgerloom.llm.frames import Keep, KeyedDocuments, release_shuffles, stored, working_tables
+from ledgerloom.llm.frames import Keep, KeyedDocuments, stored, working_tables
 from ledgerloom.llm.shingles import shingled
 from ledgerloom.scale.graphs import connected_components
 from ledgerloom.scale.joins import Lookup, salted_join
@@ -56,7 +56,6 @@ def near_duplicate_links(
         join = _FragmentJoin(KeyedDocuments(documents), width, percent, keep)
         links = keep(join.all_links().select("a", "b"))
         counts = keep(_link_counts(links, join.copies))
-        release_shuffles(documents.sparkSession)
         counted = _components(join, links, keep).join(counts, "key", "left")
         return stored(counted.selectExpr("* EXCEPT (key, first_key, n_links)", "coalesce(n_links, 0) AS n_links"))
 
@@ -144,7 +143,6 @@ class _FragmentJoin:
         wholly_shared = sets.where("digest IS NOT NULL").select("key", "digest")
         firsts = Lookup(wholly_shared.groupBy("digest").agg(*named(a="min(key)")), ["digest"])
         self.copies = keep(firsts.join(wholly_shared, "inner", ["key"]).where("key != a").selectExpr("a", "key AS b"))
-        release_shuffles(sets.sparkSession)
         sets = keep(sets.drop("digest").join(self.copies.selectExpr("b AS key"), "key", "left_anti"))
 
         prefix = f"slice(tokens, 1, int(size(tokens) - ({percent} * size + 99) DIV 100 + 1))"

@@ -1,16 +1,17 @@
 """Scoring texts with a hashed maximum-entropy language model (Mikolov et al., "Strategies for training large scale
 neural network language models", 2011; classes after Goodman, 2001).
 
-Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per text. The most
-frequent words are outcomes of a shared softmax. For any other word that softmax predicts a class of words with a
-similar spelling, and the class's own softmax then predicts the word from the same features of its history. Every
-training word is so an outcome of its own; one more outcome per class stands for its unseen words. In a history,
-every word is a hash of itself, however rare or long it is.
+Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per text. A word is known
+by a 64-bit hash, however rare or long it is. The most frequent words are outcomes of a shared softmax. For any other
+word that softmax predicts a class of words with a similar spelling, and the class's own softmax then predicts the word
+from the same features of its history. Every training word is so an outcome of its own; one more outcome per class
+stands for its unseen words.
 
 Training makes one pass in a few steps. In each, tasks sum the shared model's gradient over their part of that step's
-texts, Spark adds the sums up as a tree, and the updated weights are broadcast again. The model of a class depends on
-that class's tokens alone, so they are sent to one task, which takes the same steps and scores them; its words and
-weights are never broadcast. A larger training set has more classes, not larger ones.
+texts, Spark adds the sums up as a tree, and the updated weights, which have a fixed greatest size, are broadcast again.
+The model of a class depends on that class's tokens alone, so they are sent to one task, which counts them, takes the
+same steps and scores them; its words and weights go nowhere else. A larger training set has more classes, not larger
+ones, and a class with very many tokens to score is trained alike in several tasks that share them.
 
 A null or empty text is just its end token. Texts count in full whatever their length, repeated rows count and are
 scored once each, a null training condition is false, and no documents give no rows. Without training texts every
@@ -28,12 +29,11 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from ledgerloom.functions.sql import aliased, named
-from ledgerloom.llm.arrays import mix, offsets_of, owners, runs
-from ledgerloom.llm.batches import MEBIBYTE, Batches, Words, binary_array, list_array, raw_bytes, slices, split_words
-from ledgerloom.llm.frames import Keep, most_frequent, release_shuffles, stored, working_tables
+from ledgerloom.llm.arrays import mix, offsets_of, owners, ranges, runs
+from ledgerloom.llm.batches import MEBIBYTE, Batches, Words, binary_array, raw_bytes, slices, split_words, word_hashes
+from ledgerloom.llm.frames import most_frequent, stored, working_tables
 from ledgerloom.llm.softmax import (
     FAN_OUT,
     HISTORY,
@@ -47,36 +47,27 @@ from ledgerloom.llm.softmax import (
 )
 
 DEFAULT_STEPS = 4
-# At most so many frequent words, of at most 64 bytes, are broadcast. The counts of all others are joined.
-DEFAULT_FREQUENT_WORDS = 600_000
 
-_MAX_WORD_BYTES = 64
 _END = "\n"
 _SHAPES = 512
-# A shape is split into classes of about so many training tokens at most.
+# A task gets about so many training tokens of a class at most, and as many others.
 _CLASS_TOKENS = 120_000
-# The classes of a large corpus are worked off in waves, so that only one wave's tokens are shuffled at a time.
-_WAVE_TOKENS = 25_000_000
-_MAX_WAVES = 4
-_MIN_ROW_BITS = 14
-_MAX_TASK_TOKENS = 5_000_000
-_SYMBOL_SLICE_BYTES = MEBIBYTE // 8
+# The shared weights take 128 bytes per row and level, so at most 32 MiB per level.
+_MIN_ROW_BITS, _MAX_ROW_BITS = 14, 18
+_MAX_TASK_TOKENS = 8_000_000
+_OUTCOME_SLICE_BYTES = MEBIBYTE // 16
 # A level's gradient is summed in so many blocks.
 _BLOCKS = 16
 _FAN_IN = 64
-_ENCODED_SCHEMA = """
-    doc_id bigint, training boolean, symbols binary, outcomes binary, members binary, n_tokens bigint,
-    n_known bigint, log_counts double, rare array<string>
-"""
-_MEMBER = np.dtype([("word", np.uint64), ("history", np.uint32, HISTORY), ("row", np.int64), ("step", np.int32)])
+_ENCODED_SCHEMA = "doc_id bigint, step int, outcomes binary, members binary, n_tokens bigint"
+_TERMS_SCHEMA = "row bigint, score double, log_counts double, unseen bigint"
+# A token on its way to its class. The upper bits of its text's row go once with all tokens that share them.
+_MEMBER = np.dtype([("word", np.uint64), ("history", np.uint32, HISTORY), ("row", np.uint16)])
+_ROW_BITS = 16
 
 
 def score_documents(
-    documents: DataFrame,
-    training: Column,
-    steps: int = DEFAULT_STEPS,
-    row_bits: int | None = None,
-    frequent_words: int = DEFAULT_FREQUENT_WORDS,
+    documents: DataFrame, training: Column, steps: int = DEFAULT_STEPS, row_bits: int | None = None
 ) -> DataFrame:
     """Learn from the documents that meet the ``training`` condition, and score all.
 
@@ -85,45 +76,40 @@ def score_documents(
 
     The shared model has ``2 ** row_bits`` rows per template and level; by default the training tokens decide.
     """
-    spark = documents.sparkSession
-    texts = documents.select(
-        *named(doc_id="bigint(doc_id)", text="string(text)"), F.coalesce(training, F.lit(False)).alias("training")
-    )
-    with working_tables(spark) as keep:
-        seen = texts.where("training").select("text").mapInArrow(_count_words, "word string, shape int, count bigint")
-        counts = keep(seen.groupBy("word", "shape").agg(*named(count="sum(count)")))
-        vocabulary = _Vocabulary(counts, frequent_words)
-        encode = partial(_encode, frequent=vocabulary.frequent, layout=vocabulary.layout)
-        encoded = texts.mapInArrow(encode, _ENCODED_SCHEMA)
-        step = f"IF(training, pmod(xxhash64(doc_id, symbols), {steps}), NULL) AS step"
-        encoded = keep(encoded.selectExpr("*", step, "monotonically_increasing_id() AS row"))
-
-        in_classes = _score_members(encoded, vocabulary, keep)
-        model = _train(encoded, vocabulary, steps, _row_bits(vocabulary.tokens) if row_bits is None else row_bits)
-        score = partial(_score, model=model, layout=vocabulary.layout)
-        in_context = encoded.select("row", "symbols", "outcomes").mapInArrow(score, "row bigint, score double")
-        in_context = in_context.union(in_classes).groupBy("row").agg(*named(score="sum(score)"))
-        rare = encoded.selectExpr("row", "explode(rare) AS word").join(counts, "word").groupBy("row")
-        rare = rare.agg(*named(rare_known="count(*)", rare_log_counts="sum(log10(count + 1))"))
-
-        log_counts = "log_counts + coalesce(rare_log_counts, 0)"
+    step = F.when(training, F.expr(f"int(pmod(xxhash64(bigint(doc_id), string(text)), {steps}))"))
+    texts = documents.select(*named(doc_id="bigint(doc_id)", text="string(text)"), step.alias("step"))
+    with working_tables(documents.sparkSession) as keep:
+        seen = texts.drop("doc_id").mapInArrow(_count_words, "word bigint, shape int, count bigint, others bigint")
+        counts = keep(seen.groupBy("word", "shape").agg(*named(count="sum(count)", others="sum(others)")))
+        vocabulary = _Vocabulary(counts)
+        encoded = texts.mapInArrow(partial(_encode, layout=vocabulary.layout), _ENCODED_SCHEMA)
+        encoded = keep(encoded.selectExpr("*", "monotonically_increasing_id() AS row"), by=["step"])
+
+        in_classes = keep(_summed(_score_members(encoded, vocabulary)))
+        row_bits = _row_bits(vocabulary.tokens) if row_bits is None else row_bits
+        model = _train(encoded, vocabulary, steps, row_bits)
+        shared = encoded.mapInArrow(partial(_score, model=model, layout=vocabulary.layout), _TERMS_SCHEMA)
         columns = aliased(
-            held_out="NOT training",
+            held_out="step IS NULL",
             n_tokens="n_tokens",
-            n_known="n_known + coalesce(rare_known, 0)",
+            n_known="n_tokens - unseen",
             train_tokens=f"{vocabulary.tokens}L",
-            base_score=f"{log_counts} - n_tokens * log10({vocabulary.tokens + vocabulary.words + 1})",
+            base_score=f"log_counts - n_tokens * log10({vocabulary.tokens + vocabulary.words + 1})",
             score="score",
             perplexity="pow(10, -score / n_tokens)",
         )
-        return stored(encoded.join(in_context, "row").join(rare, "row", "left").selectExpr("doc_id", *columns))
+        return stored(encoded.join(_summed(shared.union(in_classes)), "row").selectExpr("doc_id", *columns))
 
 
 class _Layout(NamedTuple):
-    """The outcomes of the shared model: the classes of each shape from its ``firsts`` on, and then the ``words``."""
+    """The outcomes of the shared model: the classes of each shape from its ``firsts`` on, and then the ``words``.
+
+    It is broadcast as a plain tuple, which workers can read without this package.
+    """
 
     firsts: np.ndarray
-    words: pa.Array
+    words: np.ndarray
+    counts: np.ndarray
 
     @property
     def classes(self) -> int:
@@ -133,43 +119,42 @@ class _Layout(NamedTuple):
     def dtype(self) -> np.dtype:
         return np.min_scalar_type(self.classes + len(self.words))
 
-    def outcomes(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
-        shapes = _shapes(words)
-        classes = self.firsts[shapes] + (hashes >> 32).astype(np.int64) % np.diff(self.firsts)[shapes]
-        ranks = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
+    def outcomes(self, words: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+        classes = self.firsts[shapes] + (words >> 32).astype(np.int64) % np.diff(self.firsts)[shapes]
+        ranks = pc.index_in(words, value_set=pa.array(self.words)).fill_null(-1).to_numpy()
         return np.where(ranks < 0, classes, self.classes + ranks).astype(self.dtype)
 
 
 class _Vocabulary:
-    """What tasks need of the word counts, and the add-one ``masses`` of the shared model's outcomes."""
+    """The ``layout``, the add-one ``masses`` of its outcomes, and how many ``tasks`` share each class."""
 
-    def __init__(self, counts: DataFrame, frequent_words: int):
-        shapes = counts.groupBy("shape").agg(*named(tokens="sum(count)", words="count(*)")).collect()
+    def __init__(self, counts: DataFrame):
+        trained = counts.where("count > 0")
+        shapes = trained.groupBy("shape").agg(*named(tokens="sum(count)", words="count(*)")).collect()
         self.tokens, self.words = sum(row.tokens for row in shapes), sum(row.words for row in shapes)
-        short = counts.where(f"octet_length(word) <= {_MAX_WORD_BYTES}")
-        frequent = most_frequent(short, frequent_words)
 
         # There is room for all classes, and for all words that would fill a class alone.
         splits = self.tokens // _CLASS_TOKENS
         size = max(OUTCOMES, FAN_OUT ** levels_for(_SHAPES + 2 * splits))
-        own = most_frequent(short, size - _SHAPES - splits).sort_by([("count", "descending"), ("word", "ascending")])
+        own = most_frequent(trained, size - _SHAPES - splits).sort_by([("count", "descending"), ("word", "ascending")])
         in_classes = np.zeros(_SHAPES, np.int64)
         for row in shapes:
             in_classes[row.shape] = row.tokens
         np.subtract.at(in_classes, own["shape"].to_numpy(), own["count"].to_numpy())
-        layout = _Layout(offsets_of(in_classes // _CLASS_TOKENS + 1), own["word"].combine_chunks())
+        firsts = offsets_of(in_classes // _CLASS_TOKENS + 1)
+        layout = _Layout(firsts, own["word"].to_numpy().view(np.uint64), own["count"].to_numpy())
 
         context = counts.sparkSession.sparkContext
-        self.frequent, self.layout = context.broadcast(frequent.drop_columns("shape")), context.broadcast(layout)
-        masses = counts.mapInArrow(partial(_masses, layout=self.layout), "outcome bigint, mass double")
-        self.masses = (np.arange(size) < layout.classes).astype(np.float64)
-        for outcome, mass in masses.groupBy("outcome").sum("mass").collect():
-            self.masses[outcome] += mass
+        self.layout = context.broadcast(tuple(layout))
+        sums = counts.mapInArrow(partial(_masses, layout=self.layout), "outcome bigint, mass double, others double")
+        outcomes, masses, others = map(np.asarray, sums.groupBy("outcome").sum("mass", "others").toArrow().columns)
+        self.masses = np.bincount(outcomes, masses, size) + (np.arange(size) < layout.classes)
+        self.tasks = context.broadcast(np.bincount(outcomes, others, size).astype(np.int64) // _CLASS_TOKENS + 1)
 
 
 def _row_bits(tokens: int) -> int:
     """Most templates have a feature per word, so the rows grow as a vocabulary does: with the root of the tokens."""
-    return max(_MIN_ROW_BITS, tokens.bit_length() // 2 + 4)
+    return min(max(_MIN_ROW_BITS, tokens.bit_length() // 2 + 4), _MAX_ROW_BITS)
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -186,106 +171,99 @@ def _shapes(words: pa.Array) -> np.ndarray:
     return (mix(spelling) % _SHAPES).astype(np.int32)
 
 
-def _hashes(words: pa.Array) -> np.ndarray:
-    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(words))
-
-
 def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Each word's ``count`` in training texts, and in the ``others``."""
     for batch in slices(batches, "text", 12 * MEBIBYTE):
-        words, ids, _ = _tokens(batch["text"])
-        yield pa.record_batch({"word": words, "shape": _shapes(words), "count": np.bincount(ids)})
+        words, ids, lengths = _tokens(batch["text"])
+        others = np.bincount(ids[np.repeat(np.asarray(batch["step"].is_null()), lengths)], minlength=len(words))
+        counts = {"count": np.bincount(ids) - others, "others": others}
+        yield pa.record_batch({"word": word_hashes(words).view(np.int64), "shape": _shapes(words), **counts})
 
 
 def _masses(batches: Batches, layout: Broadcast) -> Iterator[pa.RecordBatch]:
-    masses = np.zeros(layout.value.classes + len(layout.value.words))
     for batch in batches:
-        outcomes = layout.value.outcomes(batch["word"], _hashes(batch["word"]))
-        np.add.at(masses, outcomes, batch["count"].to_numpy() + 1.0)
-    yield pa.record_batch({"outcome": np.flatnonzero(masses), "mass": masses[masses > 0]})
+        outcomes = _Layout(*layout.value).outcomes(batch["word"].to_numpy().view(np.uint64), batch["shape"].to_numpy())
+        counts, (distinct, places) = batch["count"].to_numpy(), np.unique(outcomes, return_inverse=True)
+        sums = {"mass": np.bincount(places, counts + (counts > 0)), "others": np.bincount(places, batch["others"])}
+        yield pa.record_batch({"outcome": distinct.astype(np.int64), **sums})
 
 
-def _encode(batches: Batches, frequent: Broadcast, layout: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Texts as history symbols, shared outcomes and the hashes of the words that are members of a class.
-
-    With them go the count terms of their frequent words and a list of all other words.
-    """
-    log_counts = np.concatenate([[0], np.log10(frequent.value["count"].to_numpy() + 1)])
-    for batch in slices(batches, "text", 8 * MEBIBYTE):
+def _encode(batches: Batches, layout: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Texts as their shared outcomes, and the hashes of those words that are members of a class."""
+    layout = _Layout(*layout.value)
+    for batch in slices(batches, "text", 4 * MEBIBYTE):
         words, ids, lengths = _tokens(batch["text"])
-        # The slice has fewer distinct words than the vocabulary, so it is the side to build a hash table of.
-        places = pc.index_in(frequent.value["word"], value_set=words)
-        word_entries = np.zeros(len(words), np.int32)
-        word_entries[places.drop_null().to_numpy()] = 1 + np.flatnonzero(places.is_valid())
-        entries, offsets, hashes = word_entries[ids], offsets_of(lengths), _hashes(words)
-        is_rare = entries == 0
-        outcomes = layout.value.outcomes(words, hashes)[ids]
-        members = np.flatnonzero(outcomes < layout.value.classes)
-        rare_counts = np.bincount(owners(lengths)[is_rare], minlength=len(batch))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "training": batch["training"],
-                "symbols": binary_array(hashes.astype(np.uint32)[ids], offsets),
-                "outcomes": binary_array(outcomes, offsets),
-                "members": binary_array(hashes[ids[members]], np.searchsorted(members, offsets)),
-                "n_tokens": np.diff(offsets),
-                "n_known": lengths - rare_counts,
-                "log_counts": np.add.reduceat(log_counts[entries], offsets[:-1]),
-                "rare": list_array(words.take(ids[is_rare]), rare_counts),
-            }
-        )
+        hashes, offsets = word_hashes(words), offsets_of(lengths)
+        outcomes = layout.outcomes(hashes, _shapes(words))[ids]
+        members = np.flatnonzero(outcomes < layout.classes)
+        packed = binary_array(outcomes, offsets), binary_array(hashes[ids[members]], np.searchsorted(members, offsets))
+        columns = {"outcomes": packed[0], "members": packed[1], "n_tokens": np.diff(offsets)}
+        yield pa.record_batch({"doc_id": batch["doc_id"], "step": batch["step"], **columns})
 
 
-def _decoded(batch: pa.RecordBatch, layout: Broadcast) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    data, offsets = raw_bytes(batch["symbols"])
-    symbols = data.view(np.uint32)
-    return symbols, raw_bytes(batch["outcomes"])[0].view(layout.value.dtype), np.diff(offsets) // symbols.itemsize
+def _decoded(batch: pa.RecordBatch, layout: _Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens' symbols for histories, which are the lower half of their hashes, their outcomes, and the lengths."""
+    data, offsets = raw_bytes(batch["outcomes"])
+    outcomes = data.view(layout.dtype)
+    symbols = np.pad(layout.words.astype(np.uint32), (layout.classes, 0)).take(outcomes)
+    symbols[np.flatnonzero(outcomes < layout.classes)] = raw_bytes(batch["members"])[0].view(np.uint64)
+    return symbols, outcomes, np.diff(offsets) // outcomes.itemsize
 
 
-def _score_members(encoded: DataFrame, vocabulary: _Vocabulary, keep: Keep) -> DataFrame:
-    """Terms that add up, per ``row``, to the log probability of its words within their classes."""
-    texts, terms = encoded.select("row", "step", "symbols", "outcomes", "members"), []
-    waves = min(vocabulary.tokens // _WAVE_TOKENS + 1, _MAX_WAVES)
-    for wave in range(waves):
-        deal = partial(_deal_members, layout=vocabulary.layout, wave=wave, waves=waves)
-        classes = texts.mapInArrow(deal, "outcome bigint, tokens binary").groupBy("outcome")
-        scored = classes.applyInArrow(_score_class, "row bigint, score double")
-        terms.append(keep(scored.groupBy("row").agg(*named(score="sum(score)"))))
-        # A further query makes Spark let go of this wave's plan.
-        terms[-1].isEmpty()
-        release_shuffles(encoded.sparkSession)
-    return reduce(DataFrame.union, terms)
+def _summed(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("row").agg(*named(**{name: f"sum({name})" for name in terms.columns[1:]}))
 
 
-def _deal_members(batches: Batches, layout: Broadcast, wave: int, waves: int) -> Iterator[pa.RecordBatch]:
-    """The tokens of one wave's classes with their histories, packed by class."""
-    for batch in slices(batches, "symbols", 4 * MEBIBYTE):
+def _score_members(encoded: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """Terms that add up, per ``row``, to the figures of its words within their classes."""
+    deal = partial(_deal_members, layout=vocabulary.layout, tasks=vocabulary.tasks)
+    parcels = encoded.mapInArrow(deal, "outcome bigint, task bigint, step int, first_row bigint, tokens binary")
+    return parcels.groupBy("outcome", "task").applyInArrow(_score_class, _TERMS_SCHEMA)
+
+
+def _deal_members(batches: Batches, layout: Broadcast, tasks: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Tokens with their histories, in parcels of one class and step. Training tokens go to every task of the class."""
+    layout = _Layout(*layout.value)
+    for batch in slices(batches, "members", 4 * MEBIBYTE):
         symbols, outcomes, lengths = _decoded(batch, layout)
-        members = np.flatnonzero(outcomes < layout.value.classes)
-        chosen = np.flatnonzero(outcomes[members] % waves == wave)
-        chosen = chosen[np.argsort(outcomes[members[chosen]], kind="stable")]
-        places = members[chosen]
-        texts, tokens = owners(lengths)[places], np.empty(len(places), _MEMBER)
-        tokens["word"] = raw_bytes(batch["members"])[0].view(np.uint64)[chosen]
-        tokens["history"] = histories(symbols, lengths)[:, places].T
-        tokens["row"], tokens["step"] = batch["row"].to_numpy()[texts], batch["step"].fill_null(-1).to_numpy()[texts]
-        starts, sizes = runs(outcomes[places])
-        classes = outcomes[places[starts]].astype(np.int64)
-        yield pa.record_batch({"outcome": classes, "tokens": binary_array(tokens, offsets_of(sizes))})
-
-
-def _score_class(group: pa.Table) -> pa.Table:
+        rows, steps = batch["row"].to_numpy(), batch["step"].fill_null(-1).to_numpy()
+        stretches = np.cumsum((np.diff(rows >> _ROW_BITS, prepend=0) | np.diff(steps, prepend=0)) != 0)
+        members = np.flatnonzero(outcomes < layout.classes)
+        texts, tokens = owners(lengths)[members], np.empty(len(members), _MEMBER)
+        tokens["word"], tokens["row"] = raw_bytes(batch["members"])[0].view(np.uint64), rows[texts]
+        tokens["history"] = histories(symbols, lengths).take(members, axis=1).T
+
+        order = np.argsort(outcomes[members], kind="stable")
+        classes, texts = outcomes[members][order].astype(np.int64), texts[order]
+        starts, sizes = runs(classes << 32 | stretches[texts])
+        classes, texts = classes[starts], texts[starts]
+        shared_by = tasks.value[classes]
+        copies = np.where(steps[texts] < 0, 1, shared_by)
+        targets = ranges(np.where(steps[texts] < 0, mix(rows[texts]).view(np.int64) % shared_by, 0), copies)
+        packed = binary_array(tokens.view(f"V{_MEMBER.itemsize}").take(order), offsets_of(sizes))
+        first_rows = rows[texts] >> _ROW_BITS << _ROW_BITS
+        parcels = pa.record_batch({"outcome": classes, "step": steps[texts], "first_row": first_rows, "tokens": packed})
+        yield parcels.take(owners(copies)).add_column(1, "task", targets)
+
+
+def _score_class(parcels: pa.Table) -> pa.Table:
     """Learn which word of one class follows a history. Its outcomes are its training words by rank, then the unseen."""
-    tokens = raw_bytes(group["tokens"].combine_chunks())[0].view(_MEMBER)
-    tokens = tokens.take(np.lexsort((tokens["row"], tokens["step"])))
+    parcels = parcels.sort_by([("step", "ascending"), ("first_row", "ascending")])
+    data, offsets = raw_bytes(parcels["tokens"].combine_chunks())
+    tokens, sizes = data.view(_MEMBER), np.diff(offsets) // _MEMBER.itemsize
+    steps, first_rows = (np.repeat(parcels[name].to_numpy(), sizes) for name in ("step", "first_row"))
     words, ids = np.unique(tokens["word"], return_inverse=True)
-    counts = np.bincount(ids[tokens["step"] >= 0], minlength=len(words))
+    counts = np.bincount(ids[steps >= 0], minlength=len(words))
     by_rank, known = np.argsort(-counts, kind="stable"), np.count_nonzero(counts)
     outcomes = np.minimum(np.argsort(by_rank), known)[ids]
-    terms = fit_and_score(np.append(counts[by_rank[:known]] + 1, 1), tokens["history"].T, outcomes, tokens["step"])
-    starts, _ = runs(tokens["row"])
-    return pa.table({"row": tokens["row"][starts], "score": np.add.reduceat(terms, starts)})
+    scores = fit_and_score(np.append(counts[by_rank[:known]] + 1, 1), tokens["history"].T, outcomes, steps)
+    terms = {"score": scores, "log_counts": np.log10(counts + 1)[ids], "unseen": np.int64(outcomes == known)}
+
+    # Every task of the class has all its training tokens, which come last, and only the first reports them.
+    own = slice(np.count_nonzero(steps < 0) if parcels["task"][0].as_py() else None)
+    rows = (first_rows + tokens["row"])[own]
+    starts, _ = runs(rows)
+    return pa.table({"row": rows[starts], **{name: np.add.reduceat(term[own], starts) for name, term in terms.items()}})
 
 
 def _train(encoded: DataFrame, vocabulary: _Vocabulary, steps: int, row_bits: int) -> Broadcast:
@@ -296,11 +274,11 @@ def _train(encoded: DataFrame, vocabulary: _Vocabulary, steps: int, row_bits: in
     curvature = np.full_like(weights, PRIOR_PRECISION)
     # Each level has its own tasks. Each sends that level's whole gradient, which takes a token per weight to pay off.
     step_tokens, cores = vocabulary.tokens // steps + 1, context.defaultParallelism
-    wanted = max(math.ceil(cores / levels), math.ceil(step_tokens / _MAX_TASK_TOKENS))
+    wanted = max(math.lcm(cores, levels) // levels, math.ceil(step_tokens / _MAX_TASK_TOKENS))
     tasks = min(math.ceil(step_tokens / model.weights[0].size), wanted)
     for step in range(steps):
         shared = [context.broadcast((model.biases, tables)) for tables in model.weights]
-        texts = encoded.where(f"step = {step}").select("symbols", "outcomes").coalesce(tasks)
+        texts = encoded.where(f"step = {step}").select("outcomes", "members").coalesce(tasks)
         gradient = partial(_gradient_blocks, layout=vocabulary.layout, levels=levels)
         by_level = [
             texts.mapInArrow(partial(gradient, part=part, level=level), "block bigint, counts binary")
@@ -311,7 +289,6 @@ def _train(encoded: DataFrame, vocabulary: _Vocabulary, steps: int, row_bits: in
             ascend(weights[row.block], curvature[row.block], *np.frombuffer(row.counts, np.float32).reshape(2, -1))
         for part in shared:
             part.destroy()
-        release_shuffles(encoded.sparkSession)
     return context.broadcast(vars(model))
 
 
@@ -323,11 +300,11 @@ def _gradient_blocks(
     pa.default_memory_pool().release_unused()
     biases, tables = part.value
     softmax = FactoredSoftmax(biases, np.broadcast_to(tables, (levels, *tables.shape)))
-    counts = np.zeros((2, 1, *tables.shape))
-    for batch in slices(batches, "symbols", _SYMBOL_SLICE_BYTES):
-        softmax.add_counts(counts, *_decoded(batch, layout), first_level=level)
+    counts = np.zeros((2, 1, *tables.shape), np.float32)
+    for batch in slices(batches, "outcomes", _OUTCOME_SLICE_BYTES):
+        softmax.add_counts(counts, *_decoded(batch, _Layout(*layout.value)), first_level=level)
     for block, values in enumerate(counts.reshape(2, _BLOCKS, -1).swapaxes(0, 1), level * _BLOCKS):
-        yield pa.record_batch({"block": [block], "counts": [values.astype(np.float32).tobytes()]})
+        yield pa.record_batch({"block": [block], "counts": [values.tobytes()]})
 
 
 def _tree_sum(blocks: DataFrame, parts: int) -> DataFrame:
@@ -346,9 +323,11 @@ def _tree_sum(blocks: DataFrame, parts: int) -> DataFrame:
 
 
 def _score(batches: Batches, model: Broadcast, layout: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Per text, the log probability of its outcomes under the shared model."""
-    softmax = FactoredSoftmax(**model.value)
-    for batch in slices(batches, "symbols", _SYMBOL_SLICE_BYTES):
+    """Per text, the log probability of its outcomes under the shared model, and the count terms of its own words."""
+    softmax, layout = FactoredSoftmax(**model.value), _Layout(*layout.value)
+    log_counts = np.pad(np.log10(layout.counts + 1), (layout.classes, 0))
+    for batch in slices(batches, "outcomes", _OUTCOME_SLICE_BYTES):
         symbols, actual, lengths = _decoded(batch, layout)
-        terms = softmax.log10_probabilities(symbols, actual, lengths)
-        yield pa.record_batch({"row": batch["row"], "score": np.add.reduceat(terms, offsets_of(lengths)[:-1])})
+        terms = {"score": softmax.log10_probabilities(symbols, actual, lengths), "log_counts": log_counts[actual]}
+        sums = {name: np.add.reduceat(term, offsets_of(lengths)[:-1]) for name, term in terms.items()}
+        yield pa.record_batch({"row": batch["row"], **sums, "unseen": np.zeros_like(lengths)})

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.sql import named
 from ledgerloom.llm.arrays import owners, runs
 from ledgerloom.llm.batches import MEBIBYTE, Batches, list_array, slices
-from ledgerloom.llm.frames import Keep, KeyedDocuments, free_name, release_shuffles, stored, working_tables
+from ledgerloom.llm.frames import Keep, KeyedDocuments, free_name, freeing_shuffles, stored, working_tables
 from ledgerloom.llm.suffix_arrays import Sampling, repeated_windows, with_contexts
 from ledgerloom.llm.suffix_index import SuffixIndex
 from ledgerloom.scale.checkpoints import shared_folder
@@ -65,12 +65,11 @@ def _index_and_find(texts: DataFrame, length: int, batches: int) -> DataFrame:
     """Like ``repeated_spans``, with an index that is given up as soon as all batches have been through it."""
     spark, sampling = texts.sparkSession, Sampling(length, min(length, Sampling.depth))
     with working_tables(spark) as keep:
-        with Folder(spark, shared_folder(spark)).working_subfolder("suffixes") as folder:
+        with Folder(spark, shared_folder(spark)).working_subfolder("suffixes") as folder, freeing_shuffles(spark):
             index = SuffixIndex(spark, folder, sampling)
             for batch in range(batches):
                 index.add(texts.where(f"pmod(xxhash64(key), {batches}) = {batch}"))
             matches = _flag_crowded(index.matches(), DEFAULT_MAX_GROUP, keep)
-        release_shuffles(spark)
         return _confirm(matches, texts, sampling)
 
 

@@ -5,13 +5,13 @@ every feature of the token's history is hashed together with the class reached s
 There are as many levels of choices as the outcomes need, and a token costs ``FAN_OUT`` exponentials for each.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
 
-from ledgerloom.llm.arrays import mix, ranges, runs
+from ledgerloom.llm.arrays import GOLDEN, ranges, runs
 
 FAN_OUT = 8
 # The outcomes of the model that all tasks share, unless the corpus calls for more.
@@ -25,8 +25,7 @@ _BATCH_TOKENS = 4_096
 _CLASS_STEP = 40_503
 _MIN_PROBABILITY = 1e-20
 _MIN_ROWS = 1_024
-# A row of weights as one value, which NumPy moves faster.
-_ROW = np.dtype((np.void, 4 * FAN_OUT))
+_ONE_HOT = np.eye(FAN_OUT, dtype=np.float32)
 # Features of one history are correlated, so each takes only part of its own Newton step.
 _DAMPING = 0.5
 
@@ -49,7 +48,7 @@ class FactoredSoftmax:
         features, probabilities = _features(histories(symbols, lengths)), np.ones(len(symbols))
         for level in range(len(self.weights)):
             for tokens, _, predicted, actual in self._choices(level, features, outcomes):
-                probabilities[tokens] *= predicted[np.arange(len(actual)), actual]
+                probabilities[tokens] *= predicted.take(FAN_OUT * np.arange(len(actual)) + actual)
         return np.log10(probabilities)
 
     def add_counts(
@@ -70,7 +69,8 @@ class FactoredSoftmax:
         for first in range(0, len(outcomes), _BATCH_TOKENS):
             tokens = slice(first, first + _BATCH_TOKENS)
             rows = _rows(features[:, tokens], parents[tokens], self.weights.shape[2])
-            yield tokens, rows, _predict(self.biases, self.weights[level], parents[tokens], rows), actual[tokens]
+            predicted = _predict(self.biases.take(parents[tokens], axis=0), self.weights[level], rows)
+            yield tokens, rows, predicted, actual[tokens]
 
 
 def levels_for(outcomes: int) -> int:
@@ -94,37 +94,41 @@ def fit_and_score(masses: np.ndarray, history: np.ndarray, outcomes: np.ndarray,
     """Train a model within one task, and give the log10 probability of each token's outcome under it.
 
     Tokens are in the order of the ``steps`` that learn from them; those with a negative one are only scored.
-    Each template and level has at least a row per training token, and one level is in memory at a time.
+    Each template and level has at least four rows per training token, and one level is in memory at a time.
+
+    Most rows are used by a single token. They are zero until its step and the same for all templates after it, so
+    they are kept with the token, and only the others in tables.
     """
     batches = [slice(start, start + size) for start, size in zip(*runs(steps), strict=True) if steps[start] >= 0]
-    size = max(_MIN_ROWS, 1 << int(np.count_nonzero(steps >= 0)).bit_length())
+    size = max(_MIN_ROWS, 4 << int(np.count_nonzero(steps >= 0)).bit_length())
     levels, biases, features = levels_for(len(masses)), _unigram_biases(masses), _features(history)
-    probabilities = np.ones(len(outcomes))
-    weights, curvature = np.empty((2, len(TEMPLATES), size, FAN_OUT), np.float32)
+    probabilities, token_of_row = np.ones(len(outcomes)), np.empty(size, np.int32)
     for level in range(levels):
-        weights[:], curvature[:] = 0, PRIOR_PRECISION
         parents, actual = _branches(outcomes, level, levels)
-        rows = _rows(features, parents, size)
+        rows = np.stack([_shared_rows(row, token_of_row) for row in _rows(features, parents, size)])
+        weights = [np.zeros((row.max() + 1, FAN_OUT), np.float32) for row in rows]
+        curvatures = [np.full_like(table, PRIOR_PRECISION) for table in weights]
+        scores, own_rows = biases.take(parents, axis=0), (rows == 0).sum(axis=0, dtype=np.float32)
         for batch in batches:
-            predicted = _predict(biases, weights, parents[batch], rows[:, batch])
-            _ascend_rows(weights, curvature, rows[:, batch], predicted, actual[batch])
-        probabilities *= _predict(biases, weights, parents, rows)[np.arange(len(actual)), actual]
+            predicted = _predict(scores[batch].copy(), weights, rows[:, batch])
+            for table, curvature, row in zip(weights, curvatures, rows[:, batch], strict=True):
+                tokens, counts = np.flatnonzero(row > 0), np.zeros((2, 1, *table.shape), np.float32)
+                _scatter(*counts, row[None, tokens], predicted.take(tokens, axis=0), actual[batch][tokens])
+                ascend(table, curvature, *counts[:, 0])
+            own = np.zeros_like(predicted)
+            ascend(own, np.full_like(own, PRIOR_PRECISION), _ONE_HOT.take(actual[batch], axis=0), predicted)
+            scores[batch] += own * own_rows[batch, None]
+        probabilities *= _predict(scores, weights, rows).take(FAN_OUT * np.arange(len(actual)) + actual)
     return np.log10(probabilities)
 
 
-def _ascend_rows(
-    weights: np.ndarray, curvature: np.ndarray, rows: np.ndarray, predicted: np.ndarray, actual: np.ndarray
-) -> None:
-    """A step that touches only the rows in use. The counts of a row are gathered at one of its tokens."""
-    tokens, token_of_row = np.arange(len(actual)), np.empty(weights.shape[1], np.int32)
-    for table, curvatures, row in zip(weights, curvature, rows, strict=True):
-        token_of_row[row] = tokens
-        places, counts = token_of_row.take(row), np.zeros((2, 1, len(actual), FAN_OUT), np.float32)
-        _scatter(*counts, places[None].astype(np.intp), predicted, actual)
-        used = table.take(row, axis=0), curvatures.take(row, axis=0)
-        ascend(*used, *counts[:, 0].take(places, axis=1))
-        for whole, part in zip((table, curvatures), used, strict=True):
-            whole.view(_ROW).put(row, part.view(_ROW))
+def _shared_rows(rows: np.ndarray, token_of_row: np.ndarray) -> np.ndarray:
+    """The rows that several tokens use numbered from 1, and all others as 0."""
+    tokens, is_shared = np.arange(len(rows), dtype=np.int32), np.zeros(len(rows), np.intp)
+    token_of_row[rows] = tokens
+    holders = token_of_row.take(rows).astype(np.intp)
+    is_shared[holders.compress(holders != tokens)] = 1
+    return (np.cumsum(is_shared) * is_shared).take(holders)
 
 
 def _unigram_biases(masses: np.ndarray) -> np.ndarray:
@@ -148,12 +152,12 @@ def _rows(features: np.ndarray, parents: np.ndarray, size: int) -> np.ndarray:
     return (features + parents * _CLASS_STEP) & (size - 1)
 
 
-def _predict(biases: np.ndarray, tables: np.ndarray, parents: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    scores = biases.take(parents, axis=0)
+def _predict(scores: np.ndarray, tables: Iterable[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """Turn the tokens' biases into the probabilities of their choices, in place."""
     for table, row in zip(tables, rows, strict=True):
         scores += table.take(row, axis=0)
     np.exp(scores, out=scores)
-    scores *= 1 / (scores @ np.ones((FAN_OUT, 1), np.float32))
+    scores /= scores @ np.ones((FAN_OUT, FAN_OUT), np.float32)
     return scores
 
 
@@ -169,9 +173,11 @@ def _scatter(
 
 
 def _features(history: np.ndarray) -> np.ndarray:
-    """The hash of each template at each token."""
+    """The hash of each template at each token. Symbols are hashes already, so a multiplication mixes them enough."""
     hashes = np.zeros((len(TEMPLATES), history.shape[1]), np.uint64)
-    for template, distances in enumerate(TEMPLATES):
+    for template, distances in zip(hashes, TEMPLATES, strict=True):
         for distance in distances:
-            hashes[template] = mix(hashes[template] + history[distance - 1])
-    return (hashes >> 32).view(np.int64)
+            template += history[distance - 1]
+            template *= GOLDEN
+    hashes >>= 32
+    return hashes.view(np.int64)

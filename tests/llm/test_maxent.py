@@ -2,7 +2,8 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import maxent
-from ledgerloom.llm.softmax import OUTCOMES, FactoredSoftmax
+from ledgerloom.llm.arrays import GOLDEN
+from ledgerloom.llm.batches import word_hashes
+from ledgerloom.llm.softmax import OUTCOMES, TEMPLATES, FactoredSoftmax, levels_for
 from tests.llm.samples import documents, words
 
 
@@ -49,7 +52,7 @@ def test_counts_are_exact_and_word_order_is_learned(spark, monkeypatch):
     shuffled = " ".join(rng.sample(texts[0].split(), 51))
     odd = [None, "", " \n", "Ünï CASE case </s>", "x" * 5_000, " ".join(rng.choices(phrases, k=25_000))]
     rows = [(-1, texts[0]), (-2, shuffled), (None, "no id"), *enumerate(texts[1:] + odd + odd), (0, texts[1])]
-    small_model = {"steps": 2, "row_bits": 8, "frequent_words": 60}
+    small_model = {"steps": 2, "row_bits": 8}
     found = maxent.score_documents(documents(spark, rows), F.col("doc_id") >= 0, **small_model).collect()
 
     counts = Counter(token for _, text in rows[3:] for token in tokens(text))
@@ -77,30 +80,90 @@ def test_the_words_of_a_large_class_add_up_to_one_after_a_history():
     rng, known, trained = np.random.default_rng(4), 5_000, 20_000
     members = np.zeros(trained + known + 1, maxent._MEMBER)
     members["word"] = np.concatenate([np.arange(trained) % known, np.arange(known + 1)])
-    members["history"][:trained], members["step"][:trained] = members["word"][:trained, None], rng.choice(4, trained)
-    members["history"][trained:], members["step"][trained:], members["row"][trained:] = 7, -1, np.arange(known + 1) + 1
-    scores = maxent._score_class(pa.table({"tokens": [members.tobytes()]}))["score"].to_numpy()[: known + 1]
+    members["history"][:trained] = members["word"][:trained, None]
+    members["history"][trained:], members["row"][trained:] = 7, np.arange(known + 1) + 1
+    steps = np.concatenate([rng.choice(4, trained), np.full(known + 1, -1)])
+    parcels = [{"task": 0, "step": n, "first_row": 0, "tokens": members[steps == n].tobytes()} for n in range(-1, 4)]
+    scores = maxent._score_class(pa.Table.from_pylist(parcels))["score"].to_numpy()[: known + 1]
     assert (10**scores).sum() == pytest.approx(1, abs=1e-5) and scores.argmax() == 7
 
 
 def test_the_shared_model_grows_with_the_corpus(spark):
-    rows = [(f"ab{number}z", 100_000) for number in range(40_000)]
-    shape = int(maxent._shapes(pa.array(["abz"]))[0])
-    counts = spark.createDataFrame(rows, "word string, count bigint").withColumn("shape", F.lit(shape))
-    vocabulary = maxent._Vocabulary(counts, frequent_words=0)
-    layout = vocabulary.layout.value
+    rows = [(number, 5, 100_000, 0) for number in range(40_000)]
+    vocabulary = maxent._Vocabulary(spark.createDataFrame(rows, "word bigint, shape int, count bigint, others bigint"))
+    layout = maxent._Layout(*vocabulary.layout.value)
     assert len(layout.words) == len(rows) and vocabulary.masses.sum() == vocabulary.tokens + len(rows) + layout.classes
     assert maxent._row_bits(10**6) < maxent._row_bits(10**8) < maxent._row_bits(10**10)
 
 
-def test_scores_do_not_depend_on_how_many_counts_are_broadcast(spark):
+def test_long_words_are_histories_of_their_own(spark):
     first, second = (f"ab{letter * 70}z" for letter in "xy")
     rows = [(-1, f"{first} red"), (-2, f"{second} red"), *enumerate([f"{first} red", f"{second} blue"] * 20)]
-    corpus, scores = documents(spark, rows), []
-    for limit in (0, 100):
-        found = maxent.score_documents(corpus, F.col("doc_id") >= 0, steps=1, frequent_words=limit)
-        scores.append(dict(found.select("doc_id", "score").collect()))
-    assert scores[0] == pytest.approx(scores[1]) and scores[0][-1] > scores[0][-2] + 0.3
+    found = maxent.score_documents(documents(spark, rows), F.col("doc_id") >= 0, steps=1)
+    scores = dict(found.select("doc_id", "score").collect())
+    assert scores[-1] > scores[-2] + 0.3
+
+
+def plain_scores(masses, events, steps, size):
+    """Train a factored softmax token by token, with weights in a dictionary. Events are (step, history, outcome)."""
+    levels = levels_for(len(masses))
+    weights, curvature = defaultdict(lambda: np.zeros(8)), defaultdict(lambda: np.full(8, 4.0))
+    shares = np.maximum(np.pad(masses / np.sum(masses), (0, 8**levels - len(masses))), 1e-20)
+    priors = [shares.reshape(8**level, 8, -1).sum(axis=2) for level in range(levels)]
+
+    def choices(history, outcome):
+        for level in range(levels):
+            parent, choice = divmod(outcome // 8 ** (levels - 1 - level), 8)
+            rows = []
+            for template in TEMPLATES:
+                feature = reduce(lambda total, back: (total + history[back - 1]) * int(GOLDEN) % 2**64, template, 0)
+                rows.append((level, template, ((feature >> 32) + (parent + 8**level // 7) * 40_503) % size))
+            odds = priors[level][parent] * np.exp(sum(weights[row] for row in rows))
+            yield rows, odds / odds.sum(), choice
+
+    for step in range(steps):
+        counts = defaultdict(lambda: np.zeros((2, 8)))
+        for rows, predicted, choice in (each for own, *event in events if own == step for each in choices(*event)):
+            for row in rows:
+                counts[row] += np.eye(8)[choice], predicted
+        for row, (observed, expected) in counts.items():
+            curvature[row] += (observed + expected) / 2
+            weights[row] += (observed - expected) / curvature[row] / 2
+    return [sum(math.log10(predicted[choice]) for _, predicted, choice in choices(*event)) for _, *event in events]
+
+
+def test_the_scores_are_those_of_a_plain_trainer_also_if_a_class_is_shared_by_tasks(spark, monkeypatch):
+    monkeypatch.setattr(maxent, "_SHAPES", 3)
+    monkeypatch.setattr(maxent, "OUTCOMES", 64)
+    monkeypatch.setattr(maxent, "_CLASS_TOKENS", 400)
+    made, make = [], maxent._Vocabulary
+    monkeypatch.setattr(maxent, "_Vocabulary", lambda counts: made.append(make(counts)) or made[0])
+    rng = random.Random(5)
+    known = words(rng, 400)
+    texts = [" ".join(rng.choices(known, [1 / rank for rank in range(9, 409)], k=40)) for _ in range(70)]
+    corpus = documents(spark, [*enumerate(texts, -10), (-11, "unseen " * 1_000)])
+    found = maxent.score_documents(corpus, F.col("doc_id") >= 0, steps=3, row_bits=9)
+
+    layout, events, classes = maxent._Layout(*made[0].layout.value), [], defaultdict(list)
+    assert made[0].tasks.value.max() > 2
+    for row in corpus.selectExpr("*", "IF(doc_id >= 0, pmod(xxhash64(doc_id, text), 3), -1) AS step").collect():
+        spelt = pa.array([*row.text.split(), "\n"])
+        hashes, history = word_hashes(spelt), (0, 0, 0)
+        for word, outcome in zip(hashes.tolist(), layout.outcomes(hashes, maxent._shapes(spelt)).tolist()):
+            events.append((row.doc_id, row.step, history, outcome))
+            classes[outcome] += [(row.doc_id, row.step, history, word)] * (outcome < layout.classes)
+            history = ((word + 1) % 2**32, *history[:2])
+    models, expected = [(made[0].masses, events, 2**9)], Counter()
+    for members in filter(None, classes.values()):
+        counts = Counter(word for _, step, _, word in members if step >= 0)
+        ranks = {word: rank for rank, word in enumerate(sorted(counts, key=lambda word: (-counts[word], word)))}
+        ranked = [(*member, ranks.get(word, len(ranks))) for *member, word in members]
+        size = max(1_024, 4 << counts.total().bit_length())
+        models.append(([counts[word] + 1 for word in ranks] + [1], ranked, size))
+    for masses, own, size in models:
+        for (doc_id, *_), score in zip(own, plain_scores(masses, [event[1:] for event in own], 3, size)):
+            expected[doc_id] += score
+    assert dict(found.select("doc_id", "score").collect()) == pytest.approx(expected, rel=1e-5)
 
 
 def test_without_training_texts_every_token_is_unseen(spark):
