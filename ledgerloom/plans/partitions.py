@@ -20,6 +20,8 @@ KEY_BUCKETS_SETTING = "spark.ledgerloom.keyBuckets"
 DEFAULT_KEY_BUCKETS = 2
 
 _PERIODS = ("year", "month", "week", "day")
+# A delivery within one period is still written by several tasks.
+_LANES_PER_PERIOD = 4
 _DATE_IN_KEY = r"(?:\A|\+)(20[0-9]{2}-[0-9]{2}-[0-9]{2})(?:\+|\z)"
 
 _LEDGER_OPTIONS = {
@@ -52,6 +54,16 @@ def by_key_bucket(spark: SparkSession) -> Arrangement:
     return Arrangement(f"concat({period}, '.', pmod(hash(record_ref), {buckets}))", order=["record_ref"])
 
 
+def gathered_by_period(tables: Snapshot, rows: DataFrame) -> DataFrame:
+    """Staged rows shuffled so that a task gets few delivery periods, and so writes few and large ledger files.
+
+    This moves a row before it becomes up to eleven components. Spark splits whatever is too large for one task.
+    """
+    period = (tables.tables.get(LEDGER) or ledger_arrangement(tables.store.spark)).partition
+    lane = f"struct({period}, pmod(hash(source_file), {_LANES_PER_PERIOD})) AS _lane"
+    return rows.selectExpr("*", lane).hint("rebalance", "_lane").drop("_lane")
+
+
 def results_of(tables: Snapshot, keys: Lookup) -> DataFrame:
     """The stored results of some keys (``record_ref``), read from their buckets alone."""
     in_buckets = tables.read(RESULTS, tables.partitions(RESULTS, keys.table))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -32,5 +33,10 @@ def session_copy(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """A copy of the session for one job or stream, whose settings then touch no other."""
     session = spark.newSession()
     for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        try:
+            session.conf.set(key, value)
+        except AnalysisException as error:
+            # A setting of the whole application holds for every session, however each of them spells it.
+            if error.getCondition() != "CANNOT_MODIFY_CONFIG":
+                raise
     return session

@@ -31,8 +31,10 @@ _QUOTE = literal('"')
 _MIN_BLOCKS_SETTING = "spark.sql.files.minPartitionNum"
 
 
-def cut_into_cells(spark: SparkSession, paths: list[str], dialect: Dialect, condition: str = "true") -> DataFrame:
-    """The files whose ``_metadata`` meet the condition, as one row per record.
+def cut_into_cells(
+    spark: SparkSession, paths: list[str], dialect: Dialect, condition: str = "true", folder: str | None = None
+) -> DataFrame:
+    """The files whose ``_metadata`` meet the condition as one row per record, stored in the given or a new folder.
 
     It has ``source_file``, ``received_at``, ``source_line``, ``cells``, and for searching the ``first_cell``.
     """
@@ -54,7 +56,7 @@ def cut_into_cells(spark: SparkSession, paths: list[str], dialect: Dialect, cond
     cells = evaluated_once(f"IF({is_part}, NULL, {dialect.cells('text')})")
     part = f"IF({is_part}, {struct('block', 'position', 'text')}, NULL)"
     cut = numbered.selectExpr(*file_and_line, *aliased(cells=cells, part=part))
-    staged = stored(cut.selectExpr("*", "cells[0] AS first_cell"))
+    staged = stored(cut.selectExpr("*", "cells[0] AS first_cell"), folder)
 
     parts = staged.where("part.text IS NOT NULL").groupBy(*file_and_line)
     joined = parts.agg(*named(record="array_join(array_sort(collect_list(part)).text, '')"))

@@ -66,10 +66,10 @@ def records_of_texts(files: DataFrame, report: ReportFormat) -> DataFrame:
 
 
 def records_of_large_files(
-    spark: SparkSession, paths: list[str], report: ReportFormat, condition: str = "true"
+    spark: SparkSession, paths: list[str], report: ReportFormat, condition: str = "true", folder: str | None = None
 ) -> DataFrame:
     """The records of files of any size, exactly as if each were read whole."""
-    records = cut_into_cells(spark, paths, Dialect(report.separator), condition)
+    records = cut_into_cells(spark, paths, Dialect(report.separator), condition, folder)
     may_be_header = f"first_cell = {_marker(report)}" if report.has_preamble else "source_line = 1"
     first = named(header_line="min(source_line)", header="min_by(cells, source_line)")
     headers = records.where(may_be_header).groupBy("source_file").agg(*first)
