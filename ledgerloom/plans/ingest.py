@@ -14,7 +14,7 @@ from ledgerloom.operators.classify import classify
 from ledgerloom.operators.cleaning import bad_amounts, file_counts, report_bad_amounts, row_census
 from ledgerloom.operators.components import unified_components
 from ledgerloom.operators.reconcile import ambiguity_log, bucket_totals, ingest_stats, reconcile, status_counts
-from ledgerloom.plans.partitions import by_key_bucket, by_period, gathered_by_period, ledger_arrangement
+from ledgerloom.plans.partitions import by_key_bucket, by_period, gathered_by_delivery, ledger_arrangement
 from ledgerloom.plans.tables import (
     AMBIGUITY_LOG,
     BAD_AMOUNTS,
@@ -86,7 +86,7 @@ def append_rows(change: Change, payments: DataFrame, settlements: DataFrame, str
     """Add staged rows to the ledger, the file register and the bad amounts. Returns their stored components."""
 
     def add_components() -> DataFrame:
-        components = unified_components(*(gathered_by_period(change, rows) for rows in (payments, settlements)))
+        components = unified_components(*(gathered_by_delivery(change, rows) for rows in (payments, settlements)))
         ledger = classify(components, change.read(LEDGER_RULES))
         return change.append(LEDGER, ledger, ledger_arrangement(change.store.spark))
 

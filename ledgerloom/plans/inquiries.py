@@ -43,8 +43,8 @@ class Trace(NamedTuple):
 def look_up(store: Store, inquiries: DataFrame, formats: ReportFormats = FORMATS) -> DataFrame:
     """Per inquiry, every component with exactly that value, with its key's result and its row as delivered.
 
-    An inquiry is a ``lookup_value`` of a ``lookup_field``, one of the ``LOOKUP_FIELDS``; equal ones count once. The
-    values reach the Parquet reader, which skips the row groups whose dictionary or bloom filter lacks them.
+    An inquiry is a ``lookup_value`` of a ``lookup_field``, one of the ``LOOKUP_FIELDS``; equal ones count once. Up to
+    a thousand values per field reach the Parquet reader, which skips the row groups that lack them.
     """
     tables = store.snapshot()
     ledger = tables.read(LEDGER)

@@ -1,8 +1,8 @@
 """How the stored tables are partitioned, so that a change or an inquiry touches little of them.
 
-The ledger is partitioned by *delivery period*, the period in which its rows were received. Results are partitioned by
-*key bucket*: the period of the date in the key, and a hash of the key within that. A hash alone would let every
-delivery touch every bucket, whereas a delivery's keys have recent dates. Undated keys have a period of their own.
+A partition is one *bucket* of one *period*. The ledger goes by delivery: the period in which a row was received, and a
+hash of its file. Results go by key: the period of the date in the key, and a hash of the key. A hash alone would let
+every delivery touch every bucket, whereas a delivery's keys have recent dates. Undated keys have a period of their own.
 
 Both settings are read when a table is made; ``rearrange`` applies new values to an existing store.
 """
@@ -16,11 +16,11 @@ from ledgerloom.sources.store import Arrangement, Snapshot, Store
 
 PERIOD_SETTING = "spark.ledgerloom.partitionPeriod"
 DEFAULT_PERIOD = "month"
-KEY_BUCKETS_SETTING = "spark.ledgerloom.keyBuckets"
-DEFAULT_KEY_BUCKETS = 2
+BUCKETS_SETTING = "spark.ledgerloom.bucketsPerPeriod"
+DEFAULT_BUCKETS = 2
 
 _PERIODS = ("year", "month", "week", "day")
-# A delivery within one period is still written by several tasks.
+# However few buckets a period has, several tasks write it.
 _LANES_PER_PERIOD = 4
 _DATE_IN_KEY = r"(?:\A|\+)(20[0-9]{2}-[0-9]{2}-[0-9]{2})(?:\+|\z)"
 
@@ -43,24 +43,23 @@ def by_period(spark: SparkSession, time: str) -> Arrangement:
 
 
 def ledger_arrangement(spark: SparkSession) -> Arrangement:
-    """Partitions by delivery period, with filters for looking up keys and orders."""
-    return Arrangement(by_period(spark, "received_at").partition, options=_LEDGER_OPTIONS)
+    """Partitions by delivery, with filters for looking up keys and orders."""
+    return Arrangement(_bucket_of(spark, "CAST(received_at AS date)", "source_file"), options=_LEDGER_OPTIONS)
 
 
 def by_key_bucket(spark: SparkSession) -> Arrangement:
-    """Partitions by key bucket, with each file in the order of its keys."""
-    buckets = int(spark.conf.get(KEY_BUCKETS_SETTING, str(DEFAULT_KEY_BUCKETS)))
-    period = _period_of(spark, f"try_cast(regexp_extract(record_ref, {literal(_DATE_IN_KEY)}) AS date)")
-    return Arrangement(f"concat({period}, '.', pmod(hash(record_ref), {buckets}))", order=["record_ref"])
+    """Partitions by key, with each file in the order of its keys."""
+    day = f"try_cast(regexp_extract(record_ref, {literal(_DATE_IN_KEY)}) AS date)"
+    return Arrangement(_bucket_of(spark, day, "record_ref"), order=["record_ref"])
 
 
-def gathered_by_period(tables: Snapshot, rows: DataFrame) -> DataFrame:
-    """Staged rows shuffled so that a task gets few delivery periods, and so writes few and large ledger files.
+def gathered_by_delivery(tables: Snapshot, rows: DataFrame) -> DataFrame:
+    """Staged rows shuffled so that a task gets few partitions of the ledger, and so writes few and large files.
 
     This moves a row before it becomes up to eleven components. Spark splits whatever is too large for one task.
     """
-    period = (tables.tables.get(LEDGER) or ledger_arrangement(tables.store.spark)).partition
-    lane = f"struct({period}, pmod(hash(source_file), {_LANES_PER_PERIOD})) AS _lane"
+    partition = (tables.tables.get(LEDGER) or ledger_arrangement(tables.store.spark)).partition
+    lane = f"struct({partition}, pmod(hash(source_file), {_LANES_PER_PERIOD})) AS _lane"
     return rows.selectExpr("*", lane).hint("rebalance", "_lane").drop("_lane")
 
 
@@ -87,6 +86,13 @@ def rearrange(store: Store) -> None:
         change.replace(RESULTS, change.read(RESULTS), by_key_bucket(spark))
 
 
+def _bucket_of(spark: SparkSession, day: str, hashed: str) -> str:
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    if buckets < 1:
+        raise ValueError(f"{BUCKETS_SETTING} must be positive")
+    return f"concat({_period_of(spark, day)}, '.', pmod(hash({hashed}), {buckets}))"
+
+
 def _period_of(spark: SparkSession, day: str) -> str:
     """The first day of the period, as text."""
     period = spark.conf.get(PERIOD_SETTING, DEFAULT_PERIOD)

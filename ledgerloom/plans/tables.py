@@ -5,7 +5,7 @@ RULES = "rules"
 LEDGER_RULES = "ledger_rules"
 
 LEDGER = "ledger"
-# Per file and day on which it was received, its numbers of rows. This tells in which periods the ledger has a file.
+# Per file and day on which it was received, its numbers of rows. This tells in which partitions the ledger has a file.
 FILES = "files"
 # The unreadable money cells, each with the row that it keeps out of the ledger, and those that have been corrected.
 BAD_AMOUNTS = "bad_amounts"

@@ -10,7 +10,7 @@ from ledgerloom.model import PAYMENT, RECONCILED, SETTLEMENT
 from ledgerloom.plans import inquiries
 from ledgerloom.plans.incremental import merge_delivery, retract_superseded_files
 from ledgerloom.plans.ingest import build_ledger
-from ledgerloom.plans.partitions import KEY_BUCKETS_SETTING, PERIOD_SETTING
+from ledgerloom.plans.partitions import BUCKETS_SETTING, PERIOD_SETTING
 from ledgerloom.plans.rules import store_rules
 from ledgerloom.plans.tables import LEDGER, RESULTS
 from ledgerloom.queries import differences
@@ -49,6 +49,10 @@ def quarter(spark, tmp_path):
     return built(spark, tmp_path / "store", build.payments(spark, *SALES), build.settlements(spark))
 
 
+def periods(partitions):
+    return sorted({name.partition(".")[0] for name in partitions})
+
+
 def changed_partitions(before, after, table):
     names = sorted({*before.partitions(table), *after.partitions(table)})
     return [name for name in names if before.folders(table, [name]) != after.folders(table, [name])]
@@ -62,7 +66,7 @@ def partitions_read(scans, table):
 
 def test_a_merge_reads_and_rewrites_only_the_bucket_of_its_key(spark, quarter):
     before = quarter.snapshot()
-    assert before.partitions(LEDGER) == ["2024-01-01", "2024-02-01", "2024-03-01"]
+    assert periods(before.partitions(LEDGER)) == ["2024-01-01", "2024-02-01", "2024-03-01"]
     assert len(before.partitions(RESULTS)) == 6
 
     with watched_scans(spark) as scans:
@@ -70,30 +74,31 @@ def test_a_merge_reads_and_rewrites_only_the_bucket_of_its_key(spark, quarter):
     after = quarter.snapshot()
     (bucket,) = changed_partitions(before, after, RESULTS)
     assert bucket.startswith("2024-02-01.") and partitions_read(scans, RESULTS) == {(bucket,)}
-    assert changed_partitions(before, after, LEDGER) == ["2024-04-01"]
+    assert periods(changed_partitions(before, after, LEDGER)) == ["2024-04-01"]
     assert all(re.search(r"\(1 paths\).*=2024-04-01", scan.description) for scan in scans_of(scans, LEDGER))
     assert rows_of(after.read(RESULTS).where("difference = 0"), "record_ref") == [("order 21+2024-02-05",)]
     assert after.read(RESULTS).count() == len(SALES)
 
 
-def test_a_file_that_is_offered_again_is_sought_in_its_own_period(spark, quarter):
+def test_a_file_that_is_offered_again_is_sought_in_its_own_partition(spark, quarter):
     again = build.payments(spark, *SALES).where("source_file = 'pay3.csv'")
     with watched_scans(spark) as scans:
         assert merge_delivery(quarter, again, build.settlements(spark)).isEmpty()
-    assert partitions_read(scans, LEDGER) == {("2024-03-01",)}
+    assert partitions_read(scans, LEDGER) == {(quarter.snapshot().partitions(LEDGER)[-1],)}
 
 
-def test_a_retraction_reads_and_rewrites_only_the_period_of_its_file(spark, tmp_path):
+def test_a_retraction_reads_and_rewrites_only_the_partitions_of_its_file(spark, tmp_path):
     others = sold("order 20", 2, "7", source_file="pay2_r2.csv"), sold("unreadable", 2, "?"), sold("unreadable", 3, "?")
-    payments, nothing = build.payments(spark, *SALES, *others), build.settlements(spark)
+    neighbours = (sold("neighbour", 2, source_file=f"neighbour{number}.csv") for number in range(8))
+    payments, nothing = build.payments(spark, *SALES, *others, *neighbours), build.settlements(spark)
     store = built(spark, tmp_path / "retracted", payments, nothing)
     before = store.snapshot()
     with watched_scans(spark) as scans:
         retract_superseded_files(store)
 
-    buckets = ["2024-02-01.0", "2024-02-01.1"]
-    assert (partitions_read(scans, LEDGER), partitions_read(scans, RESULTS)) == ({("2024-02-01",)}, {tuple(buckets)})
-    assert changed_partitions(before, store.snapshot(), LEDGER) == ["2024-02-01"]
+    buckets, (delivery,) = ["2024-02-01.0", "2024-02-01.1"], changed_partitions(before, store.snapshot(), LEDGER)
+    assert delivery in buckets and set(buckets) < set(before.partitions(LEDGER))
+    assert (partitions_read(scans, LEDGER), partitions_read(scans, RESULTS)) == ({(delivery,)}, {tuple(buckets)})
     assert changed_partitions(before, store.snapshot(), RESULTS) == buckets
     rebuilt = built(spark, tmp_path / "rebuilt", payments.where("source_file != 'pay2.csv'"), nothing)
     assert contents(store) == contents(rebuilt)
@@ -101,13 +106,13 @@ def test_a_retraction_reads_and_rewrites_only_the_period_of_its_file(spark, tmp_
 
 def test_a_store_keeps_its_partitioning_until_it_is_rearranged(spark, quarter, setting):
     setting(PERIOD_SETTING, "day")
-    setting(KEY_BUCKETS_SETTING, 1)
+    setting(BUCKETS_SETTING, 1)
     merge_delivery(quarter, build.payments(spark, sale("deferred", "1")), build.settlements(spark))
     merged = contents(quarter)
-    assert quarter.snapshot().partitions(LEDGER) == ["2024-01-01", "2024-02-01", "2024-03-01"]
+    assert periods(quarter.snapshot().partitions(LEDGER)) == ["2024-01-01", "2024-02-01", "2024-03-01"]
 
     assert cli.main(["rearrange", "--store", quarter.root], spark) == 0
-    assert quarter.snapshot().partitions(LEDGER) == ["2024-01-09", "2024-01-10", "2024-02-09", "2024-03-09"]
+    assert periods(quarter.snapshot().partitions(LEDGER)) == ["2024-01-09", "2024-01-10", "2024-02-09", "2024-03-09"]
     assert quarter.snapshot().partitions(RESULTS) == ["2024-01-05.0", "2024-02-05.0", "2024-03-05.0", "undated.0"]
     assert contents(quarter) == merged
 
