@@ -83,10 +83,10 @@ def subtrees(nodes: list[dict]) -> list[Branch]:
 def meaningful_nodes(nodes: list[dict], min_importance: float) -> list[bool]:
     """Whose own text stays, for the nodes of one page layout, parents first."""
     texts, branches = list(map(own_text, nodes)), subtrees(nodes)
-    weights = _hint_weights(nodes)
-    core = max(range(len(nodes)), key=lambda index: (texts[index].importance * weights[index], texts[index].chars))
-    if not texts[core].importance:
+    claims = [text.importance * weight for text, weight in zip(texts, _hint_weights(nodes), strict=True)]
+    if not any(claims):
         return [False] * len(nodes)
+    core = claims.index(max(claims))
     main, index = set(), core
     while index >= 0:
         main.add(index)
@@ -132,8 +132,18 @@ def _is_free(node: dict) -> bool:
 
 
 def _hint_weights(nodes: list[dict]) -> list[float]:
+    """So that an empty or tiny article is not replaced by an advert, two kinds of furniture cannot be the core.
+
+    One is a box of bare text. The other lies outside all landmarks, on a page that has one outside all furniture.
+    """
     furniture, in_landmark = [0] * (len(nodes) + 1), [False] * (len(nodes) + 1)
     for index, node in enumerate(nodes):
         furniture[index] = furniture[node["parent"]] + (node["hint"] == FURNITURE)
         in_landmark[index] = in_landmark[node["parent"]] or node["hint"] in (ARTICLE, MAIN)
-    return [_HINT_WEIGHT ** (bonus - malus) for bonus, malus in zip(in_landmark, furniture, strict=True)]
+    hints = list(zip(in_landmark[:-1], furniture[:-1], strict=True))
+    has_landmark, weights = (True, 0) in hints, []
+    for node, (bonus, malus) in zip(nodes, hints, strict=True):
+        is_box = node["hint"] == FURNITURE and not node["has_paragraphs"]
+        is_aside = has_landmark and malus and not bonus
+        weights.append(0.0 if is_box or is_aside else _HINT_WEIGHT ** (bonus - malus))
+    return weights

@@ -7,9 +7,9 @@ over the pages. A template looks and reads the same on every page, so both are l
 up, weighted by the amount of text, and each page loses its branches of low ``importance``.
 
 The tree is a table with a row per node, built from sums, so a host may be any size. A null or empty page, or one of
-nothing but links, gives an empty text. A page without a host is a site of its own, and a site of copies keeps its
-article. Of equally important nodes the first is the core. Pages count in full whatever their length, every row gives
-one row, also with a null or repeated id, other columns are ignored, and no pages give no rows.
+nothing but links and boxes of furniture, gives an empty text. A page without a host is a site of its own, and a site of
+copies keeps its article. Of equally important nodes the first is the core. Pages count in full whatever their length,
+every row gives one row, also with a null or repeated id, other columns are ignored, and no pages give no rows.
 """
 
 from collections import defaultdict

@@ -74,6 +74,12 @@ def cases():
         "another host": [("http://other.example.org", f"<div>{motto}</div>", motto)],
         "one page": [(None, f"<div>{motto}</div><div><p>{copied}</div><div><p>PS</div><div>©</div>", f"{copied}\nPS")],
         "copies": [("http://copy.example.org", f"<nav>{prose(rng, 4)}</nav><div>{copied}</div>", copied)] * 3,
+        "tiny or no article": [
+            (None, f'<div class="ad">{copied}</div><article>Hi</article><footer><p>{imprint}</footer>', "Hi"),
+            (None, f"<aside><p>{copied}</aside><article></article>", ""),
+            (None, f'<div class="ad">{copied}</div><footer>{imprint}</footer>', ""),
+            *(("http://twin.example.org", f"<aside><p>{ad}</aside><main>Same</main>", "Same") for ad in slogans),
+        ],
         "no host": [(None, "<p>a</p>b", "a\nb"), ("not a url", "bare text", "bare text")],
         "no content": [("http://plain.example.org", None, ""), (None, "", ""), (None, "<script>never closed", "")],
         "huge": [
@@ -90,7 +96,7 @@ def extracted(spark, cases):
     return extract_main_text(pages(spark, rows)).collect()
 
 
-@pytest.mark.parametrize("kind", [*SITES, *OTHER_SITES, "no content"])
+@pytest.mark.parametrize("kind", [*SITES, *OTHER_SITES, "no content", "tiny or no article"])
 def test_each_page_gives_its_article(cases, extracted, kind):
     found = Counter((row.url, row.text) for row in extracted if (row.page_id or 0) == list(cases).index(kind))
     assert found == Counter((url, text) for url, _, text in cases[kind])
