@@ -53,14 +53,9 @@ def readmit_repaired_rows(store: Store, corrections: DataFrame) -> Readmission:
     corrections = _checked(corrections)
     with store.change() as change:
         before = Snapshot(store, change.version, dict(change.tables), {})
-        repaired, found = checkpoint_and_measure(change.read(BAD_AMOUNTS).join(corrections, _CELL_ID), cells="count(*)")
-        rows = _record_repairs(change, repaired) if found["cells"] else _whole_rows(repaired, repaired)
-        components = classify(unified_components(*(_staged(rows, each) for each in FORMATS)), change.read(LEDGER_RULES))
-        if found["cells"]:
-            components = change.append(LEDGER, components)
-            run_together(
-                store.spark, lambda: adjust_derived_tables(change, components, sign=1), lambda: _uncount(change, rows)
-            )
+        repaired = checkpoint(change.read(BAD_AMOUNTS).join(corrections, _CELL_ID))
+        rows = _record_repairs(change, repaired)
+        components = _admit(change, rows)
     remaining = change.read(BAD_AMOUNTS).selectExpr(*BAD_AMOUNT_COLUMNS)
     report_bad_amounts(remaining, strict=False)
     passed_over = corrections.join(repaired, _CELL_ID, "left_anti")
@@ -79,23 +74,31 @@ def _checked(corrections: DataFrame) -> DataFrame:
 
 
 def _record_repairs(change: Change, repaired: DataFrame) -> DataFrame:
-    """Move the cells from the bad amounts to the repairs, and return the rows that have no bad cell left."""
-    touched = change.partitions(BAD_AMOUNTS, repaired)
-    still_bad = change.read(BAD_AMOUNTS, touched).join(repaired, _CELL_ID, "left_anti")
-    run_together(
-        change.store.spark,
-        lambda: change.rewrite(BAD_AMOUNTS, touched, still_bad),
-        lambda: change.append(REPAIRS, repaired.selectExpr(*_CELL_ID, "raw_amount", "amount", "received_at")),
-    )
+    """Move the cells from the bad amounts to the repairs.
+
+    Returns the rows that have no bad cell left, each with the ``corrected`` text of all its repaired fields.
+    """
+    repairs = repaired.selectExpr(*_CELL_ID, "raw_amount", "amount", "received_at")
+    if touched := change.partitions(BAD_AMOUNTS, repaired):
+        change.rewrite(BAD_AMOUNTS, touched, change.read(BAD_AMOUNTS, touched).join(repaired, _CELL_ID, "left_anti"))
+        change.append(REPAIRS, repairs)
+        repairs = change.read(REPAIRS)
     cleared = repaired.join(change.read(BAD_AMOUNTS, touched), list(ROW_ID), "left_anti")
-    return checkpoint(_whole_rows(cleared, change.read(REPAIRS)))
+    rows = cleared.selectExpr(*ROW_ID, "received_at", "cells", "raw_payload").distinct()
+    texts = named(corrected="map_from_entries(collect_set(struct(field_name, string(amount))))")
+    return checkpoint(rows.join(repairs.groupBy(*ROW_ID).agg(*texts), list(ROW_ID)))
 
 
-def _whole_rows(cells: DataFrame, repairs: DataFrame) -> DataFrame:
-    """The rows of some bad cells, each once, with the ``corrected`` text of all its repaired fields."""
-    rows = cells.selectExpr(*ROW_ID, "received_at", "cells", "raw_payload").distinct()
-    texts = named(corrected="map_from_entries(collect_set(struct(field_name, string(amount))))")
-    return rows.join(repairs.groupBy(*ROW_ID).agg(*texts), list(ROW_ID))
+def _admit(change: Change, rows: DataFrame) -> DataFrame:
+    """Add the rows' components to the ledger and its derived tables, and return them."""
+    components = classify(unified_components(*(_staged(rows, report) for report in FORMATS)), change.read(LEDGER_RULES))
+    if rows.isEmpty():
+        return components
+    added = change.append(LEDGER, components)
+    run_together(
+        change.store.spark, lambda: adjust_derived_tables(change, added, sign=1), lambda: _uncount(change, rows)
+    )
+    return added
 
 
 def _staged(rows: DataFrame, report: ReportFormat) -> DataFrame:
