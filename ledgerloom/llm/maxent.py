@@ -8,7 +8,9 @@ from the same features of its history. Every training word is so an outcome of i
 stands for its unseen words.
 
 Training makes one pass in a few steps. In each, tasks sum the shared model's gradient over their part of that step's
-texts, Spark adds the sums up as a tree, and the updated weights, which have a fixed greatest size, are broadcast again.
+texts, and Spark adds the sums up as a tree and applies them to a table of weight blocks. The new weights, which have
+a fixed greatest size, are broadcast one level at a time.
+
 The model of a class depends on that class's tokens alone, so they are sent to one task, which counts them, takes the
 same steps and scores them; its words and weights go nowhere else. A larger training set has more classes, not larger
 ones, and a class with very many tokens to score is trained alike in several tasks that share them.
@@ -33,17 +35,19 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.sql import aliased, named
 from ledgerloom.llm.arrays import mix, offsets_of, owners, ranges, runs
 from ledgerloom.llm.batches import MEBIBYTE, Batches, Words, binary_array, raw_bytes, slices, split_words, word_hashes
-from ledgerloom.llm.frames import most_frequent, stored, working_tables
+from ledgerloom.llm.frames import Keep, most_frequent, stored, working_tables
 from ledgerloom.llm.softmax import (
     FAN_OUT,
     HISTORY,
     OUTCOMES,
     PRIOR_PRECISION,
+    TEMPLATES,
     FactoredSoftmax,
     ascend,
     fit_and_score,
     histories,
     levels_for,
+    unigram_biases,
 )
 
 DEFAULT_STEPS = 4
@@ -61,9 +65,14 @@ _BLOCKS = 16
 _FAN_IN = 64
 _ENCODED_SCHEMA = "doc_id bigint, step int, outcomes binary, members binary, n_tokens bigint"
 _TERMS_SCHEMA = "row bigint, score double, log_counts double, unseen bigint"
-# A token on its way to its class. The upper bits of its text's row go once with all tokens that share them.
-_MEMBER = np.dtype([("word", np.uint64), ("history", np.uint32, HISTORY), ("row", np.uint16)])
+_GRADIENT_SCHEMA = "level bigint, block bigint, counts binary"
+_WEIGHTS_SCHEMA = "level bigint, block bigint, weights binary, curvature binary"
+# A token on its way to its class. The upper bits of its text's row go once with all tokens that share them, and of each
+# word of its history it takes so many bits as fit, which is more than a class's tables can tell apart.
+_MEMBER = np.dtype([("word", np.uint64), ("history", np.uint64), ("row", np.uint16)])
 _ROW_BITS = 16
+_SYMBOL_MASK = (1 << 64 // HISTORY) - 1
+_SYMBOL_SHIFTS = np.arange(HISTORY, dtype=np.uint64)[:, None] * (64 // HISTORY)
 
 
 def score_documents(
@@ -87,8 +96,9 @@ def score_documents(
 
         in_classes = keep(_summed(_score_members(encoded, vocabulary)))
         row_bits = _row_bits(vocabulary.tokens) if row_bits is None else row_bits
-        model = _train(encoded, vocabulary, steps, row_bits)
-        shared = encoded.mapInArrow(partial(_score, model=model, layout=vocabulary.layout), _TERMS_SCHEMA)
+        model = _train(encoded, vocabulary, steps, row_bits, keep)
+        score = partial(_score, layout=vocabulary.layout, biases=vocabulary.biases, model=model)
+        shared = encoded.mapInArrow(score, _TERMS_SCHEMA)
         columns = aliased(
             held_out="step IS NULL",
             n_tokens="n_tokens",
@@ -126,7 +136,7 @@ class _Layout(NamedTuple):
 
 
 class _Vocabulary:
-    """The ``layout``, the add-one ``masses`` of its outcomes, and how many ``tasks`` share each class."""
+    """The ``layout``, its outcomes' add-one ``masses`` and their ``biases``, and the ``tasks`` that share a class."""
 
     def __init__(self, counts: DataFrame):
         trained = counts.where("count > 0")
@@ -149,6 +159,7 @@ class _Vocabulary:
         sums = counts.mapInArrow(partial(_masses, layout=self.layout), "outcome bigint, mass double, others double")
         outcomes, masses, others = map(np.asarray, sums.groupBy("outcome").sum("mass", "others").toArrow().columns)
         self.masses = np.bincount(outcomes, masses, size) + (np.arange(size) < layout.classes)
+        self.biases = context.broadcast(unigram_biases(self.masses))
         self.tasks = context.broadcast(np.bincount(outcomes, others, size).astype(np.int64) // _CLASS_TOKENS + 1)
 
 
@@ -231,7 +242,8 @@ def _deal_members(batches: Batches, layout: Broadcast, tasks: Broadcast) -> Iter
         members = np.flatnonzero(outcomes < layout.classes)
         texts, tokens = owners(lengths)[members], np.empty(len(members), _MEMBER)
         tokens["word"], tokens["row"] = raw_bytes(batch["members"])[0].view(np.uint64), rows[texts]
-        tokens["history"] = histories(symbols, lengths).take(members, axis=1).T
+        history = histories(symbols, lengths).take(members, axis=1)
+        tokens["history"] = ((history & _SYMBOL_MASK) << _SYMBOL_SHIFTS).sum(axis=0)
 
         order = np.argsort(outcomes[members], kind="stable")
         classes, texts = outcomes[members][order].astype(np.int64), texts[order]
@@ -256,7 +268,8 @@ def _score_class(parcels: pa.Table) -> pa.Table:
     counts = np.bincount(ids[steps >= 0], minlength=len(words))
     by_rank, known = np.argsort(-counts, kind="stable"), np.count_nonzero(counts)
     outcomes = np.minimum(np.argsort(by_rank), known)[ids]
-    scores = fit_and_score(np.append(counts[by_rank[:known]] + 1, 1), tokens["history"].T, outcomes, steps)
+    history = tokens["history"] >> _SYMBOL_SHIFTS & _SYMBOL_MASK
+    scores = fit_and_score(np.append(counts[by_rank[:known]] + 1, 1), history, outcomes, steps)
     terms = {"score": scores, "log_counts": np.log10(counts + 1)[ids], "unseen": np.int64(outcomes == known)}
 
     # Every task of the class has all its training tokens, which come last, and only the first reports them.
@@ -266,65 +279,82 @@ def _score_class(parcels: pa.Table) -> pa.Table:
     return pa.table({"row": rows[starts], **{name: np.add.reduceat(term[own], starts) for name, term in terms.items()}})
 
 
-def _train(encoded: DataFrame, vocabulary: _Vocabulary, steps: int, row_bits: int) -> Broadcast:
-    context = encoded.sparkSession.sparkContext
-    model = FactoredSoftmax.unigram(vocabulary.masses, 1 << row_bits)
-    levels = len(model.weights)
-    weights = model.weights.reshape(levels * _BLOCKS, -1)
-    curvature = np.full_like(weights, PRIOR_PRECISION)
-    # Each level has its own tasks. Each sends that level's whole gradient, which takes a token per weight to pay off.
-    step_tokens, cores = vocabulary.tokens // steps + 1, context.defaultParallelism
-    wanted = max(math.lcm(cores, levels) // levels, math.ceil(step_tokens / _MAX_TASK_TOKENS))
-    tasks = min(math.ceil(step_tokens / model.weights[0].size), wanted)
+def _train(encoded: DataFrame, vocabulary: _Vocabulary, steps: int, row_bits: int, keep: Keep) -> list[Broadcast]:
+    """The shared model's weights, by level."""
+    context, levels = encoded.sparkSession.sparkContext, levels_for(len(vocabulary.masses))
+    shape = (len(TEMPLATES), 1 << row_bits, FAN_OUT)
+    # Each level has its own tasks. Each sends two counts per weight, which takes as many tokens to pay off.
+    step_tokens = vocabulary.tokens // steps
+    wanted = max(context.defaultParallelism // levels, step_tokens // _MAX_TASK_TOKENS) + 1
+    tasks = max(min(step_tokens // (2 * math.prod(shape)), wanted), 1)
+
+    def shared(blocks: DataFrame) -> Broadcast:
+        weights = blocks.select("block", "weights").toArrow().sort_by("block")["weights"]
+        return context.broadcast(np.frombuffer(b"".join(weights.to_pylist()), np.float32).reshape(shape))
+
+    model, blocks = [context.broadcast(np.zeros(shape, np.float32))] * levels, None
     for step in range(steps):
-        shared = [context.broadcast((model.biases, tables)) for tables in model.weights]
         texts = encoded.where(f"step = {step}").select("outcomes", "members").coalesce(tasks)
-        gradient = partial(_gradient_blocks, layout=vocabulary.layout, levels=levels)
+        gradient = partial(_gradient_blocks, layout=vocabulary.layout, biases=vocabulary.biases, levels=levels)
         by_level = [
-            texts.mapInArrow(partial(gradient, part=part, level=level), "block bigint, counts binary")
-            for level, part in enumerate(shared)
+            texts.mapInArrow(partial(gradient, weights=weights, level=level), _GRADIENT_SCHEMA)
+            for level, weights in enumerate(model)
         ]
         sums = _tree_sum(reduce(DataFrame.union, by_level), levels * tasks)
-        for row in sums.coalesce(levels).toLocalIterator():
-            ascend(weights[row.block], curvature[row.block], *np.frombuffer(row.counts, np.float32).reshape(2, -1))
-        for part in shared:
-            part.destroy()
-    return context.broadcast(vars(model))
+        both = sums if blocks is None else sums.unionByName(blocks, allowMissingColumns=True)
+        blocks = keep(both.groupBy("level", "block").applyInArrow(_updated, _WEIGHTS_SCHEMA), by=["level"])
+        for outdated in set(model):
+            outdated.destroy()
+        model = [shared(blocks.where(f"level = {level}")) for level in range(levels)]
+    return model
 
 
 def _gradient_blocks(
-    batches: Batches, part: Broadcast, layout: Broadcast, level: int, levels: int
+    batches: Batches, layout: Broadcast, biases: Broadcast, weights: Broadcast, level: int, levels: int
 ) -> Iterator[pa.RecordBatch]:
     """One level's gradient. The task is sent only that level's weights, and reads no others."""
     # A reused worker still holds the buffers that its earlier tasks freed.
     pa.default_memory_pool().release_unused()
-    biases, tables = part.value
-    softmax = FactoredSoftmax(biases, np.broadcast_to(tables, (levels, *tables.shape)))
-    counts = np.zeros((2, 1, *tables.shape), np.float32)
+    softmax = FactoredSoftmax(biases.value, [weights.value] * levels)
+    counts = np.zeros((2, 1, *weights.value.shape), np.float32)
     for batch in slices(batches, "outcomes", _OUTCOME_SLICE_BYTES):
         softmax.add_counts(counts, *_decoded(batch, _Layout(*layout.value)), first_level=level)
-    for block, values in enumerate(counts.reshape(2, _BLOCKS, -1).swapaxes(0, 1), level * _BLOCKS):
-        yield pa.record_batch({"block": [block], "counts": [values.tobytes()]})
+    for block, values in enumerate(counts.reshape(2, _BLOCKS, -1).swapaxes(0, 1)):
+        yield pa.record_batch({"level": [level], "block": [block], "counts": [values.tobytes()]})
 
 
-def _tree_sum(blocks: DataFrame, parts: int) -> DataFrame:
-    """The sum of each block over all tasks, in as many levels as keep every group small."""
+def _tree_sum(gradients: DataFrame, parts: int) -> DataFrame:
+    """Add up each block's gradients in small groups, until few enough are left for one task."""
 
     def add_up(group: pa.Table) -> pa.Table:
-        terms = raw_bytes(group["counts"].combine_chunks())[0].view(np.float32).reshape(len(group), -1)
-        return group.select(["block", "part"])[:1].append_column("counts", pa.array([terms.sum(axis=0).tobytes()]))
+        return group.drop_columns("counts")[:1].append_column("counts", pa.array([_sum(group["counts"]).tobytes()]))
 
-    blocks = blocks.selectExpr("*", "spark_partition_id() AS part")
-    while parts > 1:
+    gradients = gradients.selectExpr("bigint(spark_partition_id()) AS part", "*")
+    while parts > _FAN_IN:
         parts = math.ceil(parts / _FAN_IN)
-        groups = blocks.withColumn("part", F.expr(f"part DIV {_FAN_IN}")).groupBy("block", "part")
-        blocks = groups.applyInArrow(add_up, "block bigint, part bigint, counts binary")
-    return blocks
+        groups = gradients.withColumn("part", F.expr(f"part DIV {_FAN_IN}")).groupBy("level", "block", "part")
+        gradients = groups.applyInArrow(add_up, f"part bigint, {_GRADIENT_SCHEMA}")
+    return gradients
+
+
+def _updated(block: pa.Table) -> pa.Table:
+    """A block after the step along its gradients. Before the first step it has no row of weights."""
+    observed, expected = _sum(block["counts"]).reshape(2, -1)
+    weights, curvature = np.zeros_like(observed), np.full_like(observed, PRIOR_PRECISION)
+    if "weights" in block.column_names:
+        weights, curvature = _sum(block["weights"]), _sum(block["curvature"])
+    ascend(weights, curvature, observed, expected)
+    place = {name: block[name][:1] for name in ("level", "block")}
+    return pa.table({**place, "weights": [weights.tobytes()], "curvature": [curvature.tobytes()]})
+
+
+def _sum(vectors: pa.ChunkedArray) -> np.ndarray:
+    return sum(np.frombuffer(vector.as_buffer(), np.float32) for vector in vectors if vector.is_valid)
 
 
-def _score(batches: Batches, model: Broadcast, layout: Broadcast) -> Iterator[pa.RecordBatch]:
+def _score(batches: Batches, layout: Broadcast, biases: Broadcast, model: list[Broadcast]) -> Iterator[pa.RecordBatch]:
     """Per text, the log probability of its outcomes under the shared model, and the count terms of its own words."""
-    softmax, layout = FactoredSoftmax(**model.value), _Layout(*layout.value)
+    softmax, layout = FactoredSoftmax(biases.value, [level.value for level in model]), _Layout(*layout.value)
     log_counts = np.pad(np.log10(layout.counts + 1), (layout.classes, 0))
     for batch in slices(batches, "outcomes", _OUTCOME_SLICE_BYTES):
         symbols, actual, lengths = _decoded(batch, layout)

@@ -5,7 +5,7 @@ every feature of the token's history is hashed together with the class reached s
 There are as many levels of choices as the outcomes need, and a token costs ``FAN_OUT`` exponentials for each.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -32,16 +32,13 @@ _DAMPING = 0.5
 
 @dataclass(frozen=True)
 class FactoredSoftmax:
-    """``biases`` are the unigram features, with a row per class from the root down; ``weights`` the hashed ones."""
+    """``biases`` are the unigram features, with a row per class from the root down.
 
-    biases: np.ndarray
-    weights: np.ndarray
+    ``weights`` are the hashed ones: per level, a table of rows for each template.
+    """
 
-    @classmethod
-    def unigram(cls, masses: np.ndarray, rows: int) -> "FactoredSoftmax":
-        """The model that gives each outcome its share of the masses, with so many rows per choice and template."""
-        shape = (levels_for(len(masses)), len(TEMPLATES), rows, FAN_OUT)
-        return cls(_unigram_biases(masses), np.zeros(shape, np.float32))
+    biases: np.ndarray
+    weights: Sequence[np.ndarray]
 
     def log10_probabilities(self, symbols: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For texts of the given lengths, how probable each token's outcome is after the symbols before it."""
@@ -68,7 +65,7 @@ class FactoredSoftmax:
         parents, actual = _branches(outcomes, level, len(self.weights))
         for first in range(0, len(outcomes), _BATCH_TOKENS):
             tokens = slice(first, first + _BATCH_TOKENS)
-            rows = _rows(features[:, tokens], parents[tokens], self.weights.shape[2])
+            rows = _rows(features[:, tokens], parents[tokens], self.weights[level].shape[1])
             predicted = _predict(self.biases.take(parents[tokens], axis=0), self.weights[level], rows)
             yield tokens, rows, predicted, actual[tokens]
 
@@ -78,6 +75,17 @@ def levels_for(outcomes: int) -> int:
     return next(levels for levels in count() if FAN_OUT**levels >= outcomes)
 
 
+def unigram_biases(masses: np.ndarray) -> np.ndarray:
+    """The biases that give each outcome its share of the masses."""
+    shares = np.pad(masses / masses.sum(), (0, FAN_OUT ** levels_for(len(masses)) - len(masses)))
+    members, biases = np.maximum(shares, _MIN_PROBABILITY), [np.empty((0, FAN_OUT))]
+    while len(members) > 1:
+        by_class = members.reshape(-1, FAN_OUT)
+        members = by_class.sum(axis=1)
+        biases.insert(0, np.log(by_class / members[:, None]))
+    return np.vstack(biases, dtype=np.float32)
+
+
 def histories(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The symbols before each token, a row per distance. What lies before the start of a text is one of its own."""
     places = ranges(0, lengths)
@@ -101,7 +109,7 @@ def fit_and_score(masses: np.ndarray, history: np.ndarray, outcomes: np.ndarray,
     """
     batches = [slice(start, start + size) for start, size in zip(*runs(steps), strict=True) if steps[start] >= 0]
     size = max(_MIN_ROWS, 4 << int(np.count_nonzero(steps >= 0)).bit_length())
-    levels, biases, features = levels_for(len(masses)), _unigram_biases(masses), _features(history)
+    levels, biases, features = levels_for(len(masses)), unigram_biases(masses), _features(history)
     probabilities, token_of_row = np.ones(len(outcomes)), np.empty(size, np.int32)
     for level in range(levels):
         parents, actual = _branches(outcomes, level, levels)
@@ -131,16 +139,6 @@ def _shared_rows(rows: np.ndarray, token_of_row: np.ndarray) -> np.ndarray:
     return (np.cumsum(is_shared) * is_shared).take(holders)
 
 
-def _unigram_biases(masses: np.ndarray) -> np.ndarray:
-    shares = np.pad(masses / masses.sum(), (0, FAN_OUT ** levels_for(len(masses)) - len(masses)))
-    members, biases = np.maximum(shares, _MIN_PROBABILITY), [np.empty((0, FAN_OUT))]
-    while len(members) > 1:
-        by_class = members.reshape(-1, FAN_OUT)
-        members = by_class.sum(axis=1)
-        biases.insert(0, np.log(by_class / members[:, None]))
-    return np.vstack(biases, dtype=np.float32)
-
-
 def _branches(outcomes: np.ndarray, level: int, levels: int) -> tuple[np.ndarray, np.ndarray]:
     """The class that each outcome is in at a level, numbered from the root down, and its choice there."""
     reached = outcomes.astype(np.int64) // FAN_OUT ** (levels - 1 - level)

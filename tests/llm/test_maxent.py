@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import maxent
 from ledgerloom.llm.arrays import GOLDEN
 from ledgerloom.llm.batches import word_hashes
-from ledgerloom.llm.softmax import OUTCOMES, TEMPLATES, FactoredSoftmax, levels_for
+from ledgerloom.llm.softmax import OUTCOMES, TEMPLATES, FactoredSoftmax, levels_for, unigram_biases
 from tests.llm.samples import documents, words
 
 
@@ -24,8 +24,8 @@ def tokens(text):
 @pytest.fixture(scope="module")
 def softmax():
     rng = np.random.default_rng(1)
-    start = FactoredSoftmax.unigram(rng.integers(1, 50, OUTCOMES), rows=8)
-    return FactoredSoftmax(start.biases, rng.normal(0, 0.3, start.weights.shape).astype(np.float32))
+    biases, shape = unigram_biases(rng.integers(1, 50, OUTCOMES)), (levels_for(OUTCOMES), len(TEMPLATES), 8, 8)
+    return FactoredSoftmax(biases, rng.normal(0, 0.3, shape).astype(np.float32))
 
 
 def test_the_outcomes_after_one_history_add_up_to_one(softmax):
@@ -80,8 +80,9 @@ def test_the_words_of_a_large_class_add_up_to_one_after_a_history():
     rng, known, trained = np.random.default_rng(4), 5_000, 20_000
     members = np.zeros(trained + known + 1, maxent._MEMBER)
     members["word"] = np.concatenate([np.arange(trained) % known, np.arange(known + 1)])
-    members["history"][:trained] = members["word"][:trained, None]
+    members["history"][:trained] = members["word"][:trained]
     members["history"][trained:], members["row"][trained:] = 7, np.arange(known + 1) + 1
+    members["history"] *= 1 + 2**21 + 2**42
     steps = np.concatenate([rng.choice(4, trained), np.full(known + 1, -1)])
     parcels = [{"task": 0, "step": n, "first_row": 0, "tokens": members[steps == n].tobytes()} for n in range(-1, 4)]
     scores = maxent._score_class(pa.Table.from_pylist(parcels))["score"].to_numpy()[: known + 1]
@@ -151,10 +152,10 @@ def test_the_scores_are_those_of_a_plain_trainer_also_if_a_class_is_shared_by_ta
         hashes, history = word_hashes(spelt), (0, 0, 0)
         for word, outcome in zip(hashes.tolist(), layout.outcomes(hashes, maxent._shapes(spelt)).tolist()):
             events.append((row.doc_id, row.step, history, outcome))
-            classes[outcome] += [(row.doc_id, row.step, history, word)] * (outcome < layout.classes)
+            classes[outcome] += [(row.doc_id, row.step, np.array(history, object) % 2**21, word)]
             history = ((word + 1) % 2**32, *history[:2])
     models, expected = [(made[0].masses, events, 2**9)], Counter()
-    for members in filter(None, classes.values()):
+    for members in (members for outcome, members in classes.items() if outcome < layout.classes):
         counts = Counter(word for _, step, _, word in members if step >= 0)
         ranks = {word: rank for rank, word in enumerate(sorted(counts, key=lambda word: (-counts[word], word)))}
         ranked = [(*member, ranks.get(word, len(ranks))) for *member, word in members]
