@@ -1,10 +1,13 @@
 """NumPy idioms for hashing, and for many short sequences that lie back to back in one array."""
 
+import math
+
 import numpy as np
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_CACHE_LINE = 64
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -16,6 +19,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+def aligned_zeros(shape: tuple[int, ...]) -> np.ndarray:
+    """32-bit floats that start on a cache line, so that fetching a short row at random never takes two lines."""
+    spare = np.zeros(math.prod(shape) + _CACHE_LINE // 4, np.float32)
+    return spare[-spare.ctypes.data % _CACHE_LINE // 4 :][: math.prod(shape)].reshape(shape)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each sequence starts, and last where the final one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import aliased, named
-from ledgerloom.llm.arrays import mix, offsets_of, owners, ranges, runs
+from ledgerloom.llm.arrays import aligned_zeros, mix, offsets_of, owners, ranges, runs
 from ledgerloom.llm.batches import MEBIBYTE, Batches, Words, binary_array, raw_bytes, slices, split_words, word_hashes
 from ledgerloom.llm.frames import Keep, most_frequent, stored, working_tables
 from ledgerloom.llm.softmax import (
@@ -58,7 +58,7 @@ _SHAPES = 512
 _CLASS_TOKENS = 120_000
 # The shared weights take 128 bytes per row and level, so at most 32 MiB per level.
 _MIN_ROW_BITS, _MAX_ROW_BITS = 14, 18
-_MAX_TASK_TOKENS = 8_000_000
+_MAX_TASK_TOKENS = 16_000_000
 _OUTCOME_SLICE_BYTES = MEBIBYTE // 16
 # A level's gradient is summed in so many blocks.
 _BLOCKS = 16
@@ -315,8 +315,9 @@ def _gradient_blocks(
     """One level's gradient. The task is sent only that level's weights, and reads no others."""
     # A reused worker still holds the buffers that its earlier tasks freed.
     pa.default_memory_pool().release_unused()
-    softmax = FactoredSoftmax(biases.value, [weights.value] * levels)
-    counts = np.zeros((2, 1, *weights.value.shape), np.float32)
+    tables, counts = aligned_zeros(weights.value.shape), aligned_zeros((2, 1, *weights.value.shape))
+    tables[:] = weights.value
+    softmax = FactoredSoftmax(biases.value, [tables] * levels)
     for batch in slices(batches, "outcomes", _OUTCOME_SLICE_BYTES):
         softmax.add_counts(counts, *_decoded(batch, _Layout(*layout.value)), first_level=level)
     for block, values in enumerate(counts.reshape(2, _BLOCKS, -1).swapaxes(0, 1)):

@@ -153,7 +153,7 @@ def _rows(features: np.ndarray, parents: np.ndarray, size: int) -> np.ndarray:
 def _predict(scores: np.ndarray, tables: Iterable[np.ndarray], rows: np.ndarray) -> np.ndarray:
     """Turn the tokens' biases into the probabilities of their choices, in place."""
     for table, row in zip(tables, rows, strict=True):
-        scores += table.take(row, axis=0)
+        scores += table.take(row, axis=0, mode="clip")
     np.exp(scores, out=scores)
     scores /= scores @ np.ones((FAN_OUT, FAN_OUT), np.float32)
     return scores
@@ -163,11 +163,12 @@ def _scatter(
     observed: np.ndarray, expected: np.ndarray, rows: np.ndarray, predicted: np.ndarray, actual: np.ndarray
 ) -> None:
     # Read as complex numbers, two neighbouring counts are added in one step of the scatter.
-    pairs, pair = np.arange(FAN_OUT // 2)[:, None], np.result_type(expected, np.complex64)
-    amounts = predicted.astype(expected.dtype, copy=False).view(pair).T.ravel()
+    pair, ones = np.result_type(expected, np.complex64), np.ones(len(actual), observed.dtype)
+    amounts = np.ascontiguousarray(predicted.astype(expected.dtype, copy=False).view(pair).T)
     for seen, awaited, row in zip(observed, expected, rows, strict=True):
-        np.add.at(seen.ravel(), row * FAN_OUT + actual, seen.dtype.type(1))
-        np.add.at(awaited.view(pair).ravel(), (row * len(pairs) + pairs).ravel(), amounts)
+        np.add.at(seen.ravel(), row * FAN_OUT + actual, ones)
+        for column, amount in zip(awaited.view(pair).T, amounts, strict=True):
+            np.add.at(column, row, amount)
 
 
 def _features(history: np.ndarray) -> np.ndarray:
