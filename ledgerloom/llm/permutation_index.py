@@ -10,8 +10,8 @@ How many pivots to visit and how much to rerank depends on how clustered the vec
 against brute force on the sample from which the pivots are drawn; every row is indexed.
 
 Rows take no part if the id is null, or if the vector is null, empty, zero or holds a null or non-finite component.
-Vectors of different lengths have no cosine, so each length has its own index. Rows that repeat an id count once, with
-the greatest vector. Ties go to the smaller id, other columns are ignored, and no vectors give no rows.
+Vectors of different lengths have no cosine, so each length has its own index. In it, rows that repeat an id count once,
+with the greatest vector. Ties go to the smaller id, other columns are ignored, and no vectors give no rows.
 """
 
 import math
@@ -48,8 +48,7 @@ _ROWS_AT_ONCE = 1_024
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``PermutationIndex.search`` for every length that the queries have, each in an index of that length."""
-    vectors, queries = (stored(_usable(rows)) for rows in (vectors, queries))
-    lengths = sorted(queries.selectExpr("collect_set(size(embedding))").first()[0]) or [0]
+    lengths = sorted(_well_formed(queries).selectExpr("collect_set(size(embedding))").first()[0]) or [0]
     indexes = (PermutationIndex.build(vectors.where(f"size(embedding) = {length}")) for length in lengths)
     return reduce(DataFrame.union, (index.search(queries, k) for index in indexes))
 
@@ -147,8 +146,8 @@ def _well_formed(vectors: DataFrame) -> DataFrame:
     return rows.where(f"vec_id IS NOT NULL AND {extent} > 0 AND {extent} < double('inf') AND {complete}")
 
 
-def _usable(vectors: DataFrame, length: int | None = None) -> DataFrame:
-    rows = _well_formed(vectors).where("true" if length is None else f"size(embedding) = {length}")
+def _usable(vectors: DataFrame, length: int) -> DataFrame:
+    rows = _well_formed(vectors).where(f"size(embedding) = {length}")
     return rows.groupBy("vec_id").agg(*named(embedding="max(embedding)"))
 
 
