@@ -12,7 +12,7 @@ from ledgerloom.audits.files import validate_report_files
 from ledgerloom.model import PAYMENT, SETTLEMENT
 from ledgerloom.plans.ingest import ingest_report_files
 from ledgerloom.plans.rules import store_rules
-from ledgerloom.scale.checkpoints import shared_folder
+from ledgerloom.scale import checkpoints
 from ledgerloom.scale.joins import Lookup
 from ledgerloom.sources import large_files
 from ledgerloom.sources.delimited import Dialect
@@ -105,13 +105,13 @@ def test_payment_columns_bind_per_file_after_the_preamble(spark, tmp_path, setti
     ]
 
 
-def test_ingesting_a_large_file_stores_one_compressed_copy_of_it(spark, store, tmp_path, setting):
+def test_ingesting_a_large_file_stores_one_compressed_copy_of_it(spark, store, tmp_path, setting, monkeypatch):
     def line(number):
         title = f'"Mug ""{number}"",\r\nblue"' if number % 97 == 0 else f"A plain title for the item number {number}"
         return f"x,Sale,order {number},{title},{number}.50\r\n"
 
     def shared_files():
-        return {path: path.stat().st_size for path in shared.rglob("*") if path.is_file()}
+        return {path: path.stat().st_size for folder in shared for path in folder.rglob("*") if path.is_file()}
 
     text = "A preamble\ndate/time,type,order ID,description,product sales\n" + "".join(map(line, range(40_000)))
     payments, settlements = write_files(tmp_path / "p", {"p.csv": text}), write_files(tmp_path / "s", {})
@@ -120,7 +120,10 @@ def test_ingesting_a_large_file_stores_one_compressed_copy_of_it(spark, store, t
     setting(WHOLE_FILE_LIMIT_SETTING, 100_000)
     setting("spark.sql.files.maxPartitionBytes", 300_000)
 
-    shared = Path(shared_folder(spark).removeprefix("file:"))
+    checkpoints.shared_folder(spark)
+    # Other applications may use the same shared folder, so only this session's part of it is watched.
+    shared = tmp_path / "shared", Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    monkeypatch.setattr(checkpoints, "shared_folder", lambda session: str(shared[0]))
     before = shared_files()
     counts = ingest_report_files(store, payments, settlements)
     written = {path: size for path, size in shared_files().items() if path not in before}
