@@ -5,29 +5,37 @@ different. The two sides of the reconciled keys show how often true counterparts
 how often strangers are. A pair's *weight* adds up, in bits, the evidence of all fields.
 
 Values are *near* if they share a blocking key: amounts and dates a cell of one of two staggered grids, and order
-ids two of their thirds. So keys are grouped by every combination of values and blocking keys that the other side
-has too, and each group offers its first few keys. That yields exactly the best partners of every key with work in
-proportion to the number of keys, however many of them share a value.
+ids two of their thirds. So keys are grouped by combinations of values and blocking keys, and each group offers its
+first few keys to the other side. Groups are split field by field, and only while they hold more keys than they can
+offer. That yields exactly the best partners of every key with work in proportion to the number of keys, however many
+of them share a value.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.ledger import IS_RECONCILED, IS_ROUTED
 from ledgerloom.functions.sql import aliased, literal, named, struct
 from ledgerloom.model import SOURCES
 from ledgerloom.operators.listing import results_with_representatives
-from ledgerloom.scale.checkpoints import checkpoint
-from ledgerloom.scale.joins import Lookup
-from ledgerloom.scale.tasks import run_together
+from ledgerloom.scale.checkpoints import stored
+from ledgerloom.scale.joins import Lookup, hot_keys
+from ledgerloom.scale.ordering import with_position
+from ledgerloom.scale.tasks import run_together, shuffled_by
 
 DEFAULT_PARTNERS = 3
 
 _ATTRIBUTES = ("order_id", "sku", "settlement_id", "txn_date")
 FIELDS = ("amount", *_ATTRIBUTES)
 DIFFERENT, NEAR, EQUAL = range(3)
+# A *pattern* has the level of each field as a digit to base 3.
+_PATTERNS = 3 ** len(FIELDS)
+# Any order gives the same partners. With the most selective fields first, most groups end early.
+_SPLIT_ORDER = ("order_id", "sku", "settlement_id", "amount", "txn_date")
 
 # Values this close are always near, and those twice as far apart never.
 NEAR_CENTS = 5
@@ -49,7 +57,7 @@ class LinkageModel:
 
 def score_leftover_matches(ledger: DataFrame, partners: int = DEFAULT_PARTNERS) -> DataFrame:
     """For each one-sided key, its best ``partners`` among the other side's, under a model learnt from the ledger."""
-    keys = checkpoint(key_profiles(ledger))
+    keys = stored(key_profiles(ledger))
     return rank_partners(keys, fit_linkage_model(keys), partners)
 
 
@@ -98,30 +106,38 @@ def rank_partners(keys: DataFrame, model: LinkageModel, partners: int = DEFAULT_
     Ties go by key. A partner that its group does not offer has ``partners`` others before it there, all at
     least as heavy, so it would not have made the list.
     """
-    memberships = _group_memberships(keys.where(f"NOT {IS_RECONCILED}"))
-    place = "row_number() OVER (PARTITION BY shared, is_payment ORDER BY record_ref)"
-    offers = memberships.selectExpr("*", f"{place} AS place").where(f"place <= {partners}")
-    offers = offers.selectExpr("shared", "NOT is_payment AS is_payment", "record_ref AS partner_ref")
-    met = Lookup(offers, ["shared", "is_payment"]).join(memberships, "inner", spread_by=["record_ref"])
-
-    # Two keys meet in every group that asks for no more than they share, so the highest pattern is theirs.
-    pairs = met.groupBy("record_ref", "status", "partner_ref").agg(*named(pattern="max(pattern)"))
+    side = aliased(is_payment="payment IS NOT NULL", profile="coalesce(payment, settlement)")
+    leftovers = keys.where(f"NOT {IS_RECONCILED}").selectExpr("record_ref", "status", *side)
+    # A key is in many groups, so it goes there as a number that sorts like it.
+    numbered = with_position(leftovers, ["record_ref"], "key")
+    met = shuffled_by(_offers(numbered.select("key", "is_payment", "profile"), partners), "key")
+
+    # Two keys may meet in any group that asks for no more than they share, so the highest pattern is theirs.
+    pairs = (
+        met.selectExpr("key", "explode(offers) AS offer")
+        .groupBy("key", *named(partner=f"offer DIV {_PATTERNS}"))
+        .agg(*named(pattern=f"max(offer % {_PATTERNS})"))
+    )
     levels = {field: f"int(pattern DIV {3**place} % 3)" for place, field in enumerate(FIELDS)}
     bits = (f"array({', '.join(f'{value!r}D' for value in model.bits[field])})[{levels[field]}]" for field in FIELDS)
 
     def fields_at(level: int) -> str:
         return f"concat_ws(',', {', '.join(f'IF({levels[name]} = {level}, {literal(name)}, NULL)' for name in FIELDS)})"
 
-    ranked = pairs.selectExpr("*", f"round({' + '.join(bits)}, 6) AS match_weight").selectExpr(
+    rank = "row_number() OVER (PARTITION BY key ORDER BY match_weight DESC, partner) AS partner_rank"
+    ranked = pairs.selectExpr("*", f"round({' + '.join(bits)}, 6) AS match_weight").selectExpr("*", rank)
+    best = stored(ranked.where(f"partner_rank <= {partners}"))
+    names = Lookup(numbered.selectExpr("key AS partner", "record_ref AS partner_ref"), ["partner"])
+    described = names.join(best, "inner", spread_by=["key"]).join(numbered, "key")
+    return described.selectExpr(
         "record_ref",
         "status",
-        "row_number() OVER (PARTITION BY record_ref ORDER BY match_weight DESC, partner_ref) AS partner_rank",
+        "partner_rank",
         "partner_ref",
         "match_weight",
         f"1 / (1 + pow(2, {model.even_odds!r}D - match_weight)) AS match_probability",
         *aliased(agreeing_fields=fields_at(EQUAL), near_fields=fields_at(NEAR)),
     )
-    return ranked.where(f"partner_rank <= {partners}")
 
 
 def _variants(profile: str) -> list[tuple[int, int, str]]:
@@ -151,20 +167,68 @@ def _traits(sides: DataFrame) -> DataFrame:
     return sides.selectExpr("* EXCEPT (profile)", each).where("value IS NOT NULL")
 
 
-def _group_memberships(keys: DataFrame) -> DataFrame:
-    """One row per key and choice of at most one trait per field: spelt out as ``shared``, its levels as ``pattern``."""
-    owner = ["record_ref", "status", "is_payment"]
-    side = aliased(is_payment="payment IS NOT NULL", profile="coalesce(payment, settlement)")
-    traits = _traits(keys.selectExpr("record_ref", "status", *side))
-    on_both = traits.groupBy("variant", "value").agg(*named(is_shared="min(is_payment) != max(is_payment)"))
-    useful = Lookup(on_both.where("is_shared"), ["variant", "value"]).join(traits, "left", spread_by=["record_ref"])
-    spelt = "IF(is_shared, struct(variant, concat(variant, ':', length(value), ':', value)), NULL)"
-    rows = checkpoint(useful.groupBy(*owner).agg(*named(traits=f"map_from_entries(collect_list({spelt}))")))
-
-    rows = rows.selectExpr("*", "'' AS shared", "0 AS pattern")
-    for field in range(len(FIELDS)):
-        own = ((number, level) for number, (place, level, _) in enumerate(_variants("profile")) if place == field)
-        choices = [("''", DIFFERENT), *((f"traits[{number}]", level * 3**field) for number, level in own)]
-        options = (struct(f"shared || {text} AS shared", f"pattern + {digit} AS pattern") for text, digit in choices)
-        rows = rows.selectExpr(*owner, "traits", f"inline(array({', '.join(options)}))").where("shared IS NOT NULL")
-    return rows.drop("traits")
+def _offers(keys: DataFrame, partners: int) -> DataFrame:
+    """Per ``key`` and group in which it meets the other side, the ``offers``: each a partner followed by a pattern."""
+    pending = [FIELDS.index(field) for field in _SPLIT_ORDER]
+    met = _meet(keys.selectExpr("*", "'' AS shared", "0 AS pattern"), pending, partners)
+    while pending:
+        field, *pending = pending
+        met = met.union(_meet(_split(met.where("is_crowded"), field, pending), pending, partners))
+    return met.select("key", "offers")
+
+
+def _split(members: DataFrame, field: int, pending: Sequence[int]) -> DataFrame:
+    """Each member once per trait that it has in the field: spelt out in ``shared``, with its level in ``pattern``."""
+    options = (
+        struct(
+            f"concat(shared, '{variant}:', length({text}), ':', {text}) AS shared",
+            f"pattern + {level * 3**field} AS pattern",
+        )
+        for variant, (place, level, text) in enumerate(_variants("profile"))
+        if place == field
+    )
+    rest = (f"profile[{place}]" if place in pending else "string(NULL)" for place in range(len(FIELDS)))
+    split = members.selectExpr("key", "is_payment", "profile", f"inline(array({', '.join(options)}))")
+    return split.where("shared IS NOT NULL").selectExpr("* EXCEPT (profile)", f"array({', '.join(rest)}) AS profile")
+
+
+def _meet(members: DataFrame, pending: Sequence[int], partners: int) -> DataFrame:
+    """The members with their group's ``offers``, and with what it takes to split a group that ``is_crowded``.
+
+    No part of any other group could offer anything new, so there the ``pending`` fields are compared at once.
+    """
+    variants = list(zip(_variants("profile"), _variants("other.profile"), strict=True))
+
+    def digit(field: int) -> str:
+        cases = (f"WHEN {own[2]} = {other[2]} THEN {own[1] * 3**field}" for own, other in variants if own[0] == field)
+        return f"CASE {' '.join(cases)} ELSE {DIFFERENT} END"
+
+    offer = f"other.key * {_PATTERNS} + pattern + IF(is_crowded, 0, {' + '.join(map(digit, pending)) or 0})"
+    will_split = "is_crowded" if pending else "false"
+    columns = aliased(
+        offers=f"transform(others, other -> {offer})",
+        **{name: f"IF({will_split}, {name}, NULL)" for name in ("shared", "pattern", "profile")},
+    )
+    return stored(_with_others(members, partners).selectExpr("key", "is_payment", "is_crowded", *columns))
+
+
+def _with_others(members: DataFrame, partners: int) -> DataFrame:
+    """The members whose group has keys of the other side, with the first ``partners`` of those as ``others``.
+
+    A group ``is_crowded`` if either side has more than that. The largest groups stay where they are and get their first
+    keys by broadcast; the rest are shuffled once.
+    """
+    place = "row_number() OVER (PARTITION BY shared, is_payment ORDER BY key) AS place"
+    summary = {
+        "payments": f"collect_list(IF(is_payment AND place <= {partners}, struct(key, profile), NULL))",
+        "settlements": f"collect_list(IF(NOT is_payment AND place <= {partners}, struct(key, profile), NULL))",
+        "is_crowded": f"bool_or(place > {partners})",
+    }
+    hot = F.broadcast(hot_keys(members, ["shared"]))
+    large, small = (members.join(hot, "shared", how) for how in ("left_semi", "left_anti"))
+    leaders = large.selectExpr("*", place).where(f"place <= {partners + 1}")
+    large = large.join(F.broadcast(leaders.groupBy("shared").agg(*named(**summary))), "shared")
+    over_group = (f"{aggregate} OVER (PARTITION BY shared) AS {name}" for name, aggregate in summary.items())
+    small = shuffled_by(small, "shared").selectExpr("*", place).selectExpr("* EXCEPT (place)", *over_group)
+    met = small.unionByName(large).selectExpr("*", "IF(is_payment, settlements, payments) AS others")
+    return met.where("size(others) > 0")

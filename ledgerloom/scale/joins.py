@@ -67,16 +67,16 @@ class Lookup:
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
     """The shuffle join of a ``Lookup``, for a table that is known to grow with the rows. They are read twice."""
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
+    hot = F.broadcast(hot_keys(rows, keys))
     has_null_key = " OR ".join(f"{key} IS NULL" for key in keys)
     salt = f"pmod(hash({', '.join(spread_by)}), IF({has_null_key}, {_MAX_SALTS}, coalesce(_salts, 1)))"
     every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
-    salted = rows.join(hot_keys, keys, "left").selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
-    copies = table.join(hot_keys, keys, "left").selectExpr("* EXCEPT (_salts)", f"{every_salt} AS _salt")
+    salted = rows.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
+    copies = table.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", f"{every_salt} AS _salt")
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The most frequent keys and how many ways to split each. The sample only decides where rows go."""
     counts = rows.select(keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(keys).count()
     hottest = counts.where(f"count >= {_MIN_SAMPLED_ROWS}").orderBy(F.desc("count")).limit(_HOT_KEYS)

@@ -1,4 +1,4 @@
-"""Running independent Spark jobs side by side, and getting Python helpers to the executors."""
+"""Running Spark jobs side by side, dealing rows out to tasks, and getting Python helpers to the executors."""
 
 import sys
 from collections.abc import Callable
@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
@@ -16,6 +16,14 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
         return [job.result() for job in running]
 
 
+def shuffled_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows shuffled by key into all shuffle partitions, for rows that are far larger in memory than on disk.
+
+    Left to itself, Spark merges partitions by their compressed size, and the merged ones would spill.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions inside the tasks that call them, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,4 +1,4 @@
-"""Watching which plans Spark runs, and how many rows their scans let through."""
+"""Watching which plans Spark runs, and how many rows their scans and shuffles let through."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,10 +14,27 @@ class Scan(NamedTuple):
     rows: int
 
 
+class Step(NamedTuple):
+    """Any node of a plan, and the rows that it put out or shuffled."""
+
+    name: str
+    description: str
+    rows: int
+
+
 @contextmanager
 def watched_scans(spark: SparkSession) -> Iterator[list[Scan]]:
     """A list that, once the block has ended, holds the file scans of all queries that ran inside it."""
-    history, scans = spark._jsparkSession.sharedState().statusStore(), []
+    scans = []
+    with watched_steps(spark) as steps:
+        yield scans
+    scans += (Scan(step.description, step.rows) for step in steps if step.name.startswith("Scan parquet"))
+
+
+@contextmanager
+def watched_steps(spark: SparkSession) -> Iterator[list[Step]]:
+    """A list that, once the block has ended, holds the scans, sorts and shuffles of all queries that ran inside it."""
+    history, steps = spark._jsparkSession.sharedState().statusStore(), []
     as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
     def latest() -> int:
@@ -27,15 +44,21 @@ def watched_scans(spark: SparkSession) -> Iterator[list[Scan]]:
     spark.conf.set("spark.sql.maxMetadataStringLength", 2_000)
     first = latest() + 1
     try:
-        yield scans
+        yield steps
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     for execution in range(first, latest() + 1):
         values = {pair._1(): pair._2() for pair in as_list(history.executionMetrics(execution).toSeq())}
         for node in as_list(history.planGraph(execution).allNodes()):
-            if node.name().startswith("Scan parquet"):
-                (rows,) = (each for each in as_list(node.metrics()) if each.name() == "number of output rows")
-                scans.append(Scan(node.desc(), int(values.get(rows.accumulatorId(), "0").replace(",", ""))))
+            if (name := node.name()).startswith("Scan parquet") or name in ("Sort", "Exchange"):
+                metric = "shuffle records written" if name == "Exchange" else "number of output rows"
+                ids = (each.accumulatorId() for each in as_list(node.metrics()) if each.name() == metric)
+                steps.append(Step(name, node.desc(), sum(int(values.get(each, "0").replace(",", "")) for each in ids)))
+
+
+def shuffles(steps: list[Step]) -> list[Step]:
+    """The shuffles that moved any rows."""
+    return [step for step in steps if step.name == "Exchange" and step.rows]
 
 
 def scans_of(scans: list[Scan], table: str) -> list[Scan]:

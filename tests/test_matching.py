@@ -16,6 +16,7 @@ from ledgerloom.model import PAYMENT, SETTLEMENT, SOURCES
 from ledgerloom.scale.checkpoints import checkpoint
 from tests import builders as build
 from tests.builders import paid, rows_of, settled
+from tests.plans import shuffles, watched_steps
 
 DAY = date(2024, 3, 1)
 
@@ -204,6 +205,20 @@ def test_ranked_partners_are_exactly_the_best_of_all_pairs(spark):
     assert rows_of(found.drop("status")) == sorted(expected)
 
 
+def test_keys_that_agree_in_every_field_are_not_shuffled_for_every_combination_of_them(spark):
+    def item(n):
+        names = {name: f"{n:03}" * 3 for name in ("order_id", "sku", "settlement_id")}
+        return {"amount": n + 1, "txn_date": DAY + timedelta(10 * n), **names}
+
+    rows = [side(f"{side.__name__} {n}", **item(n)) for n in range(100) for side in (paid, settled)]
+    model = scoring.LinkageModel(dict.fromkeys(scoring.FIELDS, (-1.0, 1.0, 2.0)), even_odds=0.0)
+    with watched_steps(spark) as steps:
+        ranked = scoring.rank_partners(scoring.key_profiles(build.ledger(spark, *rows)), model).collect()
+    best = {row.record_ref: (row.partner_ref, row.match_weight) for row in ranked if row.partner_rank == 1}
+    assert len(ranked) == 3 * len(rows) and all(best[f"paid {n}"] == (f"settled {n}", 10) for n in range(100))
+    assert 0 < sum(step.rows for step in shuffles(steps)) < 60 * len(rows)
+
+
 def test_a_partner_that_is_slightly_off_in_three_fields_ranks_above_strangers(spark):
     generator, shared = random.Random(5), {"sku": "K", "settlement_id": "S"}
 
