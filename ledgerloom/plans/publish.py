@@ -1,6 +1,7 @@
 """Publishing CSV output from the stored tables: the report, and a dump for auditors.
 
-Each dataset lands in ``<output_dir>/<name>``, in place of any earlier one.
+Each dataset lands in ``<output_dir>/<name>``, in place of any earlier one. For a store with more results than
+``spark.ledgerloom.plainCsvLimitKeys``, the files of the listing are compressed with gzip.
 """
 
 from collections.abc import Mapping
@@ -15,13 +16,17 @@ from ledgerloom.operators.statement import summary_statement
 from ledgerloom.plans.tables import AMBIGUITY_LOG, BUCKET_TOTALS, LEDGER, LEDGER_RULES, RESULTS, RULES
 from ledgerloom.scale.tasks import run_together
 from ledgerloom.sources.published import Publication
-from ledgerloom.sources.store import Store
+from ledgerloom.sources.store import Snapshot, Store
 
 STATEMENT = "summary_statement"
 LISTING = "consolidated_listing"
 LEDGER_SAMPLE = "ledger_sample"
 DIFFERING_KEYS = "differing_keys"
 
+PLAIN_CSV_LIMIT_SETTING = "spark.ledgerloom.plainCsvLimitKeys"
+# The rows of a spreadsheet. A longer listing is read by programs, which take gzip as well.
+DEFAULT_PLAIN_CSV_LIMIT = 2**20
+
 
 def export_report(store: Store, layout: DataFrame, output_dir: str) -> Publication:
     """Publish the statement in line order and the listing in report order, and return the published report.
@@ -30,10 +35,11 @@ def export_report(store: Store, layout: DataFrame, output_dir: str) -> Publicati
     """
     tables, report = store.snapshot(), Publication(store.spark, output_dir)
     statement = summary_statement(tables.read(BUCKET_TOTALS), layout)
+    options = {"quoteAll": "true", "compression": _compression(tables)}
     with report.new_edition() as write:
         run_together(
             store.spark,
-            lambda: write(LISTING, in_report_order(consolidated_listing(tables.read(LEDGER))), quoteAll="true"),
+            lambda: write(LISTING, in_report_order(consolidated_listing(tables.read(LEDGER))), **options),
             lambda: write(STATEMENT, statement.repartition(1).sortWithinPartitions("line_no")),
         )
     return report
@@ -57,3 +63,9 @@ def export_tables(spark: SparkSession, datasets: Mapping[str, DataFrame], output
     with output.new_edition() as write:
         run_together(spark, *(partial(write, name, rows) for name, rows in datasets.items()))
     return output
+
+
+def _compression(tables: Snapshot) -> str:
+    """The codec for the store's longest CSV datasets."""
+    limit = int(tables.store.spark.conf.get(PLAIN_CSV_LIMIT_SETTING, str(DEFAULT_PLAIN_CSV_LIMIT)))
+    return "gzip" if tables.read(RESULTS).count() > limit else "none"

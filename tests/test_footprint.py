@@ -7,10 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerloom.model import PAYMENT
 from ledgerloom.plans import ingest
+from ledgerloom.plans.rules import store_rules
 from ledgerloom.plans.tables import LEDGER
 from tests import builders as build
-from tests.builders import sale
+from tests.builders import rows_of, sale
 from tests.plans import watched_steps
 from tests.test_jobs import built, contents
 
@@ -51,3 +53,10 @@ def test_a_second_ingest_writes_the_same_ledger_unsorted_and_compressed(spark, r
     with without_sorting_the_ledger(spark):
         ingest.build_ledger(run, payments, build.settlements(spark), strict=False)
     assert contents(run) == first and codecs(run, LEDGER) == {"ZSTD"}
+
+
+def test_reclassifying_does_not_sort_the_ledger(spark, run):
+    store_rules(run, build.rules(spark, build.rule(PAYMENT, "SALE", "product_sales", bucket="fixed")))
+    with without_sorting_the_ledger(spark):
+        ingest.reclassify(run)
+    assert rows_of(run.read(LEDGER), "amount", "summary_field") == [("10.00", "fixed"), ("11.00", "fixed")]
