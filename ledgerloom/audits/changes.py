@@ -16,7 +16,7 @@ from ledgerloom.functions.money import as_total, or_zero, total
 from ledgerloom.functions.sql import aliased, evaluated_once, literal, literals, named, struct
 from ledgerloom.functions.templates import PLACEHOLDER_COLUMNS, fill_fixed_template
 from ledgerloom.functions.text import or_empty
-from ledgerloom.model import COMPONENT_ID, ROW_ID, STATUSES
+from ledgerloom.model import COMPONENT_ID, FILE_ID, ROW_ID, STATUSES
 from ledgerloom.operators.classify import (
     FITS,
     KEY_VALUES,
@@ -33,6 +33,7 @@ from ledgerloom.operators.reconcile import compare_sides, with_verdict
 from ledgerloom.operators.statement import SLICE_AMOUNT, line_slices
 from ledgerloom.scale.checkpoints import checkpoint
 from ledgerloom.scale.joins import Lookup
+from ledgerloom.scale.tasks import shuffled_by
 
 ITEM_TEMPLATE = "txn_ref+sku+date"
 ITEM_TEMPLATE_CANDIDATES = (
@@ -43,6 +44,8 @@ ITEM_TEMPLATE_CANDIDATES = (
     "txn_ref+sku+settlement_id+date",
 )
 
+_STRETCH_LINES = 1_024
+
 
 def before_and_after(ledger: DataFrame, new_rules: DataFrame) -> DataFrame:
     """Each non-zero component twice, from one pass: with its key and bucket as they are, and ``is_after`` new rules."""
@@ -93,7 +96,9 @@ def money_movements(ledgers: DataFrame) -> DataFrame:
     """
     place = "struct(record_ref, summary_field)"
     places = named(b=f"max({place}) FILTER (WHERE NOT is_after)", a=f"max({place}) FILTER (WHERE is_after)")
-    components = ledgers.where("amount != 0").groupBy(*COMPONENT_ID, "amount").agg(*places)
+    # Neighbouring lines share their file and most keys. Kept together, they compress well and add up within a task.
+    stretches = ledgers.where("amount != 0").selectExpr("*", f"source_line DIV {_STRETCH_LINES} AS stretch")
+    components = shuffled_by(stretches, *FILE_ID, "stretch").groupBy(*COMPONENT_ID, "stretch", "amount").agg(*places)
     seen = components.selectExpr("source_type", "amount", "stack(2, false, b, a, true, a, b) AS (is_after, own, other)")
     sums = named(
         amount_before=total("amount", where="NOT is_after"),

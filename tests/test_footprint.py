@@ -7,13 +7,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerloom.audits import changes
 from ledgerloom.model import PAYMENT
 from ledgerloom.plans import ingest
 from ledgerloom.plans.rules import store_rules
 from ledgerloom.plans.tables import LEDGER
 from tests import builders as build
-from tests.builders import rows_of, sale
-from tests.plans import watched_steps
+from tests.builders import paid, rows_of, sale
+from tests.plans import shuffles, watched_steps
 from tests.test_jobs import built, contents
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -60,3 +61,12 @@ def test_reclassifying_does_not_sort_the_ledger(spark, run):
     with without_sorting_the_ledger(spark):
         ingest.reclassify(run)
     assert rows_of(run.read(LEDGER), "amount", "summary_field") == [("10.00", "fixed"), ("11.00", "fixed")]
+
+
+def test_a_comparison_adds_up_neighbouring_lines_before_it_shuffles_them_again(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    before, after = (build.ledger(spark, *[paid("A", 1, bucket)] * 100) for bucket in ("goods", "fees"))
+    with watched_steps(spark) as steps:
+        moved = rows_of(changes.money_movements(changes.side_by_side(before, after)), "moved_in", "moved_out")
+    assert moved == [("0.00", "100.00"), ("100.00", "0.00")]
+    assert sorted(step.rows for step in shuffles(steps)) == [2, 200]
