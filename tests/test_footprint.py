@@ -9,7 +9,7 @@ import pytest
 
 from ledgerloom.audits import changes
 from ledgerloom.model import PAYMENT
-from ledgerloom.plans import ingest
+from ledgerloom.plans import incremental, ingest
 from ledgerloom.plans.rules import store_rules
 from ledgerloom.plans.tables import LEDGER
 from tests import builders as build
@@ -70,3 +70,9 @@ def test_a_comparison_adds_up_neighbouring_lines_before_it_shuffles_them_again(s
         moved = rows_of(changes.money_movements(changes.side_by_side(before, after)), "moved_in", "moved_out")
     assert moved == [("0.00", "100.00"), ("100.00", "0.00")]
     assert sorted(step.rows for step in shuffles(steps)) == [2, 200]
+
+
+def test_a_retraction_does_not_sort_what_remains_of_the_ledger(spark, run):
+    with without_sorting_the_ledger(spark):
+        incremental.retract_superseded_files(run)
+    assert rows_of(run.read(LEDGER), "source_file", "amount") == [("pay_r2.csv", "11.00")]
