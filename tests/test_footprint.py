@@ -7,11 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerloom.audits import changes
-from ledgerloom.model import PAYMENT
+from ledgerloom.audits import changes, evidence
+from ledgerloom.model import PAYMENT, PAYMENT_ONLY
 from ledgerloom.plans import incremental, ingest
 from ledgerloom.plans.rules import store_rules
-from ledgerloom.plans.tables import LEDGER
+from ledgerloom.plans.tables import LEDGER, RESULTS
+from ledgerloom.scale.joins import BROADCAST_LIMIT_SETTING
 from tests import builders as build
 from tests.builders import paid, rows_of, sale
 from tests.plans import shuffles, watched_steps
@@ -49,6 +50,12 @@ def codecs(store, table):
     return {pq.read_metadata(file).row_group(0).column(0).compression for file in files}
 
 
+def many_sales(spark, count, order="string(id)"):
+    template = build.payments(spark, sale("", "10")).drop("source_line", "order_id")
+    lines = spark.range(count, numPartitions=4).selectExpr("id AS source_line", f"{order} AS order_id")
+    return lines.crossJoin(template.hint("broadcast"))
+
+
 def test_a_second_ingest_writes_the_same_ledger_unsorted_and_compressed(spark, run, payments):
     first = contents(run)
     with without_sorting_the_ledger(spark):
@@ -76,3 +83,15 @@ def test_a_retraction_does_not_sort_what_remains_of_the_ledger(spark, run):
     with without_sorting_the_ledger(spark):
         incremental.retract_superseded_files(run)
     assert rows_of(run.read(LEDGER), "source_file", "amount") == [("pay_r2.csv", "11.00")]
+
+
+def test_a_trace_shuffles_the_source_rows_once(spark, tmp_path, setting):
+    store = built(spark, tmp_path, many_sales(spark, 4_000, order="string(id % 2)"), build.settlements(spark))
+    layout = build.layout(spark, {"net_buckets": ["goods"]})
+    results = store.read(RESULTS).select("record_ref", "status").union(spark.range(100).selectExpr("'x' || id", "''"))
+    setting(BROADCAST_LIMIT_SETTING, 1_000)
+    with watched_steps(spark) as steps:
+        traced = evidence.trace_statement_lines(store.read(LEDGER), results, layout).collect()
+    assert sorted(row.source_line for row in traced) == list(range(4_000))
+    assert {(row.key_status, row.line_amount, "\t10\t" in row.raw_row) for row in traced} == {(PAYMENT_ONLY, 10, True)}
+    assert [step.rows for step in shuffles(steps) if step.rows > 1_000] == [4_000]
