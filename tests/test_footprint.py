@@ -14,7 +14,7 @@ from ledgerloom.plans.rules import store_rules
 from ledgerloom.plans.tables import LEDGER, RESULTS
 from ledgerloom.scale.joins import BROADCAST_LIMIT_SETTING
 from tests import builders as build
-from tests.builders import paid, rows_of, sale
+from tests.builders import paid, posting, rows_of, sale
 from tests.plans import shuffles, watched_steps
 from tests.test_jobs import built, contents
 
@@ -95,3 +95,9 @@ def test_a_trace_shuffles_the_source_rows_once(spark, tmp_path, setting):
     assert sorted(row.source_line for row in traced) == list(range(4_000))
     assert {(row.key_status, row.line_amount, "\t10\t" in row.raw_row) for row in traced} == {(PAYMENT_ONLY, 10, True)}
     assert [step.rows for step in shuffles(steps) if step.rows > 1_000] == [4_000]
+
+
+def test_a_merge_does_not_sort_the_new_components(spark, run):
+    with without_sorting_the_ledger(spark):
+        incremental.merge_delivery(run, build.payments(spark), build.settlements(spark, posting("A", "21")))
+    assert rows_of(run.read(RESULTS), "record_ref", "difference") == [("A", "0.00")]
