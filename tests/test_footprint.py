@@ -9,12 +9,12 @@ import pytest
 
 from ledgerloom.audits import changes, evidence
 from ledgerloom.model import PAYMENT, PAYMENT_ONLY
-from ledgerloom.plans import incremental, ingest
+from ledgerloom.plans import incremental, ingest, publish
 from ledgerloom.plans.rules import store_rules
 from ledgerloom.plans.tables import LEDGER, RESULTS
 from ledgerloom.scale.joins import BROADCAST_LIMIT_SETTING
 from tests import builders as build
-from tests.builders import paid, posting, rows_of, sale
+from tests.builders import bag, paid, posting, rows_of, sale
 from tests.plans import shuffles, watched_steps
 from tests.test_jobs import built, contents
 
@@ -101,3 +101,16 @@ def test_a_merge_does_not_sort_the_new_components(spark, run):
     with without_sorting_the_ledger(spark):
         incremental.merge_delivery(run, build.payments(spark), build.settlements(spark, posting("A", "21")))
     assert rows_of(run.read(RESULTS), "record_ref", "difference") == [("A", "0.00")]
+
+
+def test_an_audit_dump_of_a_large_store_shuffles_only_its_sample_and_compresses_it(spark, tmp_path, setting):
+    differing = build.settlements(spark, *(posting(str(order), "9") for order in range(20)))
+    store = built(spark, tmp_path / "store", many_sales(spark, 4_000), differing)
+    plain = publish.export_audit_dump(store, str(tmp_path / "plain")).read(publish.LEDGER_SAMPLE)
+    setting(BROADCAST_LIMIT_SETTING, 0)
+    setting("spark.ledgerloom.plainCsvLimitKeys", 3_999)
+    with watched_steps(spark) as steps:
+        packed = publish.export_audit_dump(store, str(tmp_path / "packed")).read(publish.LEDGER_SAMPLE)
+    assert bag(packed.toArrow()) == bag(plain.toArrow()) and packed.where("reason = 'finding'").count() == 40
+    assert max(step.rows for step in shuffles(steps)) < 200
+    assert [{Path(file).suffix for file in rows.inputFiles()} for rows in (plain, packed)] == [{".csv"}, {".gz"}]
