@@ -1,5 +1,7 @@
 """Jobs on a store sort, shuffle and write no more than they must, also in a session with Spark's own defaults."""
 
+import csv
+import gzip
 import re
 from contextlib import contextmanager
 from pathlib import Path
@@ -114,3 +116,15 @@ def test_an_audit_dump_of_a_large_store_shuffles_only_its_sample_and_compresses_
     assert bag(packed.toArrow()) == bag(plain.toArrow()) and packed.where("reason = 'finding'").count() == 40
     assert max(step.rows for step in shuffles(steps)) < 200
     assert [{Path(file).suffix for file in rows.inputFiles()} for rows in (plain, packed)] == [{".csv"}, {".gz"}]
+
+
+def test_a_very_long_listing_is_compressed_and_stays_in_order(spark, tmp_path, setting):
+    store = built(spark, tmp_path / "store", many_sales(spark, 10), build.settlements(spark))
+    setting("spark.ledgerloom.plainCsvLimitKeys", 9)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    report, listed = publish.export_report(store, build.layout(spark), str(tmp_path / "report")), []
+    for path in sorted((tmp_path / "report" / publish.LISTING).glob("*.csv.gz")):
+        with gzip.open(path, "rt", newline="", encoding="utf-8") as file:
+            listed += ((int(row["listing_position"]), row["record_ref"]) for row in csv.DictReader(file))
+    assert listed == [(order + 1, str(order)) for order in range(10)]
+    assert listed == rows_of(report.read(publish.LISTING), "listing_position", "record_ref")
