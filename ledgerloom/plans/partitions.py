@@ -9,7 +9,7 @@ Both settings are read when a table is made; ``rearrange`` applies new values to
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.functions.sql import literal
+from ledgerloom.functions.sql import literal, named
 from ledgerloom.plans.tables import BAD_AMOUNTS, LEDGER, RESULTS
 from ledgerloom.scale.joins import Lookup
 from ledgerloom.sources.store import Arrangement, Snapshot, Store
@@ -24,6 +24,7 @@ _PERIODS = ("year", "month", "week", "day")
 _LANES_PER_PERIOD = 4
 # A task buffers a row group for each file that it has open.
 _MAX_OPEN_FILES = 32
+_MIN_ROWS_PER_FILE = 4_000
 _DATE_IN_KEY = r"(?:\A|\+)(20[0-9]{2}-[0-9]{2}-[0-9]{2})(?:\+|\z)"
 
 _LEDGER_OPTIONS = {
@@ -69,8 +70,11 @@ def gathered_by_delivery(tables: Snapshot, rows: DataFrame) -> DataFrame:
     """Staged rows shuffled so that a task gets few partitions of the ledger, and so writes few and large files.
 
     This moves a row before it becomes up to eleven components. Spark splits whatever is too large for one task.
+    Rows that already lie well enough are not moved.
     """
     partition = (tables.tables.get(LEDGER) or ledger_arrangement(tables.store.spark)).partition
+    if _can_be_written_in_place(rows, partition):
+        return rows
     lane = f"struct({partition}, pmod(hash(source_file), {_LANES_PER_PERIOD})) AS _lane"
     return rows.selectExpr("*", lane).hint("rebalance", "_lane").drop("_lane")
 
@@ -98,6 +102,18 @@ def rearrange(store: Store) -> None:
         change.replace(RESULTS, change.read(RESULTS), by_key_bucket(spark))
 
 
+def _can_be_written_in_place(rows: DataFrame, partition: str) -> bool:
+    """Whether the rows' tasks fill half the cores, can keep all their files open, and would not write tiny ones."""
+    files = rows.select(*named(task="spark_partition_id()", folder=partition)).groupBy("task", "folder").count()
+    tasks = files.groupBy("task").agg(*named(file_count="count(*)", row_count="sum(count)"))
+    conditions = (
+        f"2 * count(*) >= {rows.sparkSession.sparkContext.defaultParallelism}",
+        f"max(file_count) < {_MAX_OPEN_FILES}",
+        f"sum(row_count) >= {_MIN_ROWS_PER_FILE} * sum(file_count)",
+    )
+    return all(tasks.selectExpr(*conditions).first())
+
+
 def _bucket_of(spark: SparkSession, day: str, hashed: str) -> str:
     buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
     if buckets < 1:

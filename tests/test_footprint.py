@@ -128,3 +128,11 @@ def test_a_very_long_listing_is_compressed_and_stays_in_order(spark, tmp_path, s
             listed += ((int(row["listing_position"]), row["record_ref"]) for row in csv.DictReader(file))
     assert listed == [(order + 1, str(order)) for order in range(10)]
     assert listed == rows_of(report.read(publish.LISTING), "listing_position", "record_ref")
+
+
+@pytest.mark.parametrize(("count", "moved", "files"), [(20_000, 0, 4), (400, 400, 1)])
+def test_staged_rows_are_shuffled_only_to_avoid_small_files(spark, tmp_path, count, moved, files):
+    with watched_steps(spark) as steps:
+        store = built(spark, tmp_path, many_sales(spark, count), build.settlements(spark))
+    assert sum(step.rows for step in shuffles(steps) if "_lane" in step.description) == moved
+    assert (store.read(LEDGER).count(), len(store.read(LEDGER).inputFiles())) == (count, files)
