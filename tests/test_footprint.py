@@ -12,6 +12,7 @@ import pytest
 from ledgerloom.audits import changes, evidence
 from ledgerloom.model import PAYMENT, PAYMENT_ONLY
 from ledgerloom.plans import incremental, ingest, publish
+from ledgerloom.plans.partitions import ledger_arrangement
 from ledgerloom.plans.rules import store_rules
 from ledgerloom.plans.tables import LEDGER, RESULTS
 from ledgerloom.scale.joins import BROADCAST_LIMIT_SETTING
@@ -136,3 +137,14 @@ def test_staged_rows_are_shuffled_only_to_avoid_small_files(spark, tmp_path, cou
         store = built(spark, tmp_path, many_sales(spark, count), build.settlements(spark))
     assert sum(step.rows for step in shuffles(steps) if "_lane" in step.description) == moved
     assert (store.read(LEDGER).count(), len(store.read(LEDGER).inputFiles())) == (count, files)
+
+
+def test_a_task_scans_a_bounded_part_of_the_ledger_whatever_the_session_allows(spark, store, setting):
+    rows = spark.range(40, numPartitions=40).selectExpr("'pay.csv' AS source_file", "DATE'2024-01-10' AS received_at")
+    with store.change() as change:
+        change.replace(LEDGER, rows, ledger_arrangement(spark))
+    setting("spark.sql.files.maxPartitionBytes", "1g")
+    setting("spark.sql.files.minPartitionNum", 1)
+    ledger = store.read(LEDGER)
+    assert ledger.sparkSession is spark and ledger.count() == 40
+    assert ledger.selectExpr("spark_partition_id()").distinct().count() == 3
