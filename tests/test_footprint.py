@@ -11,10 +11,10 @@ import pytest
 
 from ledgerloom.audits import changes, evidence
 from ledgerloom.model import PAYMENT, PAYMENT_ONLY
-from ledgerloom.plans import incremental, ingest, publish
+from ledgerloom.plans import incremental, ingest, inquiries, publish
 from ledgerloom.plans.partitions import ledger_arrangement
 from ledgerloom.plans.rules import store_rules
-from ledgerloom.plans.tables import LEDGER, RESULTS
+from ledgerloom.plans.tables import LEDGER, MONTH_CLOSES, RESULTS
 from ledgerloom.scale.joins import BROADCAST_LIMIT_SETTING
 from tests import builders as build
 from tests.builders import bag, paid, posting, rows_of, sale
@@ -148,3 +148,8 @@ def test_a_task_scans_a_bounded_part_of_the_ledger_whatever_the_session_allows(s
     ledger = store.read(LEDGER)
     assert ledger.sparkSession is spark and ledger.count() == 40
     assert ledger.selectExpr("spark_partition_id()").distinct().count() == 3
+
+
+def test_month_closes_are_stored_compressed(run):
+    assert rows_of(inquiries.close_months(run), "record_ref", "movement") == [("A", "new")]
+    assert codecs(run, MONTH_CLOSES) == {"ZSTD"}
