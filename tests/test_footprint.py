@@ -11,7 +11,7 @@ import pytest
 
 from ledgerloom.audits import changes, evidence
 from ledgerloom.model import PAYMENT, PAYMENT_ONLY
-from ledgerloom.plans import incremental, ingest, inquiries, publish
+from ledgerloom.plans import incremental, ingest, inquiries, publish, repairs
 from ledgerloom.plans.partitions import ledger_arrangement
 from ledgerloom.plans.rules import store_rules
 from ledgerloom.plans.tables import LEDGER, MONTH_CLOSES, RESULTS
@@ -153,3 +153,10 @@ def test_a_task_scans_a_bounded_part_of_the_ledger_whatever_the_session_allows(s
 def test_month_closes_are_stored_compressed(run):
     assert rows_of(inquiries.close_months(run), "record_ref", "movement") == [("A", "new")]
     assert codecs(run, MONTH_CLOSES) == {"ZSTD"}
+
+
+def test_a_readmission_does_not_sort_the_repaired_components(spark, run):
+    corrections = build.frame(spark, repairs.CORRECTION_SCHEMA, [(PAYMENT, "pay.csv", 3, "product_sales", "5")])
+    with without_sorting_the_ledger(spark):
+        repairs.readmit_repaired_rows(run, corrections)
+    assert rows_of(run.read(RESULTS), "record_ref", "difference") == [("A", "21.00"), ("B", "5.00")]
