@@ -16,8 +16,11 @@ from ledgerloom.plans.partitions import ledger_arrangement
 from ledgerloom.plans.rules import store_rules
 from ledgerloom.plans.tables import LEDGER, MONTH_CLOSES, RESULTS
 from ledgerloom.scale.joins import BROADCAST_LIMIT_SETTING
+from ledgerloom.sources.formats import SETTLEMENTS
+from ledgerloom.streaming.files import start_file_ingest
+from ledgerloom.streaming.runner import Landing
 from tests import builders as build
-from tests.builders import bag, paid, posting, rows_of, sale
+from tests.builders import bag, paid, posting, rows_of, sale, write_files
 from tests.plans import shuffles, watched_steps
 from tests.test_jobs import built, contents
 
@@ -160,3 +163,13 @@ def test_a_readmission_does_not_sort_the_repaired_components(spark, run):
     with without_sorting_the_ledger(spark):
         repairs.readmit_repaired_rows(run, corrections)
     assert rows_of(run.read(RESULTS), "record_ref", "difference") == [("A", "21.00"), ("B", "5.00")]
+
+
+def test_a_stream_does_not_sort_the_components_of_a_batch(spark, store, tmp_path):
+    cells = posting("A", "9")
+    text = "\t".join(SETTLEMENTS.headers[name] for name in cells) + "\n" + "\t".join(cells.values()) + "\n"
+    landing = Landing(write_files(tmp_path / "payments", {}), write_files(tmp_path / "settlements", {"s.txt": text}))
+    store_rules(store, build.simple_rules(spark))
+    with without_sorting_the_ledger(spark):
+        start_file_ingest(store, landing).awaitTermination()
+    assert rows_of(store.read(LEDGER), "source_file", "record_ref", "amount") == [("s.txt", "A", "9.00")]
