@@ -12,7 +12,7 @@ import pytest
 from ledgerloom.audits import changes, evidence
 from ledgerloom.model import PAYMENT, PAYMENT_ONLY
 from ledgerloom.plans import incremental, ingest, inquiries, publish, repairs
-from ledgerloom.plans.partitions import ledger_arrangement
+from ledgerloom.plans.partitions import BUCKETS_SETTING, ledger_arrangement
 from ledgerloom.plans.rules import store_rules
 from ledgerloom.plans.tables import LEDGER, MONTH_CLOSES, RESULTS
 from ledgerloom.scale.joins import BROADCAST_LIMIT_SETTING
@@ -173,3 +173,14 @@ def test_a_stream_does_not_sort_the_components_of_a_batch(spark, store, tmp_path
     with without_sorting_the_ledger(spark):
         start_file_ingest(store, landing).awaitTermination()
     assert rows_of(store.read(LEDGER), "source_file", "record_ref", "amount") == [("s.txt", "A", "9.00")]
+
+
+@pytest.mark.parametrize(("buckets", "moved"), [(2, [1_000]), (129, [1_000, 1_000])])
+def test_results_are_shuffled_a_second_time_only_into_very_many_buckets(spark, tmp_path, setting, buckets, moved):
+    setting(BUCKETS_SETTING, buckets)
+    with watched_steps(spark) as steps:
+        store = built(spark, tmp_path, many_sales(spark, 1_000), build.settlements(spark))
+    assert [step.rows for step in shuffles(steps) if step.rows > 500 and "_lane" not in step.description] == moved
+    files = [pq.read_table(file)["record_ref"].to_pylist() for file in (tmp_path / RESULTS).rglob("*.parquet")]
+    assert all(keys == sorted(keys) for keys in files)
+    assert sorted(int(key) for keys in files for key in keys) == list(range(1_000))
