@@ -15,6 +15,7 @@ from ledgerloom.plans import incremental, ingest, inquiries, publish, repairs
 from ledgerloom.plans.partitions import BUCKETS_SETTING, ledger_arrangement
 from ledgerloom.plans.rules import store_rules
 from ledgerloom.plans.tables import LEDGER, MONTH_CLOSES, RESULTS
+from ledgerloom.scale import joins
 from ledgerloom.scale.joins import BROADCAST_LIMIT_SETTING
 from ledgerloom.sources.formats import SETTLEMENTS
 from ledgerloom.streaming.files import start_file_ingest
@@ -184,3 +185,19 @@ def test_results_are_shuffled_a_second_time_only_into_very_many_buckets(spark, t
     files = [pq.read_table(file)["record_ref"].to_pylist() for file in (tmp_path / RESULTS).rglob("*.parquet")]
     assert all(keys == sorted(keys) for keys in files)
     assert sorted(int(key) for keys in files for key in keys) == list(range(1_000))
+
+
+@pytest.mark.parametrize("is_filter_full", [False, True])
+def test_a_retraction_shuffles_only_results_that_it_may_change(spark, tmp_path, setting, monkeypatch, is_filter_full):
+    resent = (sale(str(order), "1", source_file="old.csv") for order in range(3_950, 4_050))
+    kept = many_sales(spark, 4_000).unionByName(build.payments(spark, sale("0", "2", source_file="old_r2.csv")))
+    store = built(spark, tmp_path, kept.unionByName(build.payments(spark, *resent)), build.settlements(spark))
+    setting(BROADCAST_LIMIT_SETTING, 5_000)
+    if is_filter_full:
+        monkeypatch.setattr(joins, "_FILTER_WORDS", 8)
+    with watched_steps(spark) as steps:
+        changed = dict(incremental.retract_superseded_files(store).select("record_ref", "merge_action").collect())
+    assert changed == {str(order): "updated" if order < 4_000 else "deleted" for order in range(3_950, 4_050)}
+    expected = sorted((str(order), "10.00" if order else "12.00") for order in range(4_000))
+    assert rows_of(store.read(RESULTS), "record_ref", "difference") == expected
+    assert max(step.rows for step in shuffles(steps)) < (2_000 if is_filter_full else 200)
