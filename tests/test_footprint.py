@@ -43,6 +43,15 @@ def run(spark, tmp_path, payments):
     return built(spark, tmp_path / "store", payments, build.settlements(spark))
 
 
+@pytest.fixture
+def no_broadcasts(setting):
+    def forbid():
+        setting(BROADCAST_LIMIT_SETTING, 0)
+        setting("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    return forbid
+
+
 @contextmanager
 def without_sorting_the_ledger(spark):
     with watched_steps(spark) as steps:
@@ -201,3 +210,16 @@ def test_a_retraction_shuffles_only_results_that_it_may_change(spark, tmp_path,
     expected = sorted((str(order), "10.00" if order else "12.00") for order in range(4_000))
     assert rows_of(store.read(RESULTS), "record_ref", "difference") == expected
     assert max(step.rows for step in shuffles(steps)) < (2_000 if is_filter_full else 200)
+
+
+def test_a_merge_and_its_listing_do_not_shuffle_the_unchanged_results(spark, tmp_path, no_broadcasts):
+    store = built(spark, tmp_path, many_sales(spark, 4_000), build.settlements(spark))
+    delivery = build.settlements(spark, posting("7", "10"), posting("new", "3"))
+    with watched_steps(spark) as steps:
+        changed = incremental.merge_delivery(store, build.payments(spark), delivery)
+        no_broadcasts()
+        listed = incremental.results_with_actions(store.read(RESULTS), changed)
+        actions = rows_of(listed, "record_ref", "difference", "previous_status", "merge_action")
+    unchanged = [(str(order), "10.00", PAYMENT_ONLY, "unchanged") for order in range(4_000) if order != 7]
+    assert actions == sorted([*unchanged, ("7", "0.00", PAYMENT_ONLY, "updated"), ("new", "-3.00", None, "inserted")])
+    assert max(step.rows for step in shuffles(steps)) < 100
