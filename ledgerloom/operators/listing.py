@@ -5,7 +5,7 @@ order. It is found as the minimum of a struct, which combines on the map side an
 so a listing takes one shuffle and no join however many components a key has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -71,23 +71,30 @@ def results_with_representatives(
     return with_verdict(keys).where("status IS NOT NULL")
 
 
-def consolidated_listing(ledger: DataFrame) -> DataFrame:
+def consolidated_listing(ledger: DataFrame, attributes: Collection[str] | None = None) -> DataFrame:
     """Every result with the attributes of both sides' representatives; missing text is ''.
 
     Identifiers and date come from the payment side where it has them. A one-sided key may still show the
     other side's attributes, from a zero or unrouted component.
+
+    Spark sorts and shuffles a representative whole, however little of it is read later. Naming ledger columns as
+    ``attributes`` leaves the listing's other attributes out from the start.
     """
+
+    def wanted(*names: str) -> list[str]:
+        return [name for name in names if attributes is None or name in attributes]
+
     shared = (*_IDENTIFIERS, "txn_date")
     keys = results_with_representatives(
-        ledger, (*_PAYMENT_DETAILS, *shared, "transaction_status"), (*_SETTLEMENT_DETAILS, *shared)
+        ledger, wanted(*_PAYMENT_DETAILS, *shared, "transaction_status"), wanted(*_SETTLEMENT_DETAILS, *shared)
     )
     labels = " ".join(f"WHEN {literal(status)} THEN {literal(label)}" for status, label in _SOURCE_LABELS.items())
     texts = {
         "source": f"CASE status {labels} END",
-        **{f"payment_{name}": f"payment.{name}" for name in _PAYMENT_DETAILS},
-        **{f"settlement_{name}": f"settlement.{name}" for name in _SETTLEMENT_DETAILS},
-        **{name: f"coalesce(payment.{name}, settlement.{name})" for name in _IDENTIFIERS},
-        "txn_date": iso_date("coalesce(payment.txn_date, settlement.txn_date)"),
+        **{f"payment_{name}": f"payment.{name}" for name in wanted(*_PAYMENT_DETAILS)},
+        **{f"settlement_{name}": f"settlement.{name}" for name in wanted(*_SETTLEMENT_DETAILS)},
+        **{name: f"coalesce(payment.{name}, settlement.{name})" for name in wanted(*_IDENTIFIERS)},
+        **{name: iso_date(f"coalesce(payment.{name}, settlement.{name})") for name in wanted("txn_date")},
     }
     return keys.selectExpr(
         "record_ref",
@@ -96,7 +103,7 @@ def consolidated_listing(ledger: DataFrame) -> DataFrame:
         *SIDE_AMOUNTS,
         "difference",
         *SIDE_COUNTS,
-        f"{or_empty('payment.transaction_status')} AS payment_transaction_status",
+        *aliased(**{f"payment_{name}": or_empty(f"payment.{name}") for name in wanted("transaction_status")}),
     )
 
 

@@ -111,7 +111,8 @@ def readmit_repaired_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """All that a stored run holds on the key with the largest difference per status, its order and its settlement."""
     store = Inputs(spark, data_dir).store_with_ledger()
-    asked = checkpoint(inquiries.inquiries_on_largest_differences(consolidated_listing(store.read(LEDGER))))
+    listing = consolidated_listing(store.read(LEDGER), attributes=inquiries.LOOKUP_FIELDS)
+    asked = checkpoint(inquiries.inquiries_on_largest_differences(listing))
     return inquiries.look_up(store, asked)
 
 

@@ -11,6 +11,7 @@ import pytest
 
 from ledgerloom.audits import changes, evidence
 from ledgerloom.model import PAYMENT, PAYMENT_ONLY
+from ledgerloom.operators.listing import consolidated_listing
 from ledgerloom.plans import incremental, ingest, inquiries, publish, repairs
 from ledgerloom.plans.partitions import BUCKETS_SETTING, ledger_arrangement
 from ledgerloom.plans.rules import store_rules
@@ -22,7 +23,7 @@ from ledgerloom.streaming.files import start_file_ingest
 from ledgerloom.streaming.runner import Landing
 from tests import builders as build
 from tests.builders import bag, paid, posting, rows_of, sale, write_files
-from tests.plans import shuffles, watched_steps
+from tests.plans import scans_of, shuffles, watched_scans, watched_steps
 from tests.test_jobs import built, contents
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -223,3 +224,12 @@ def test_a_merge_and_its_listing_do_not_shuffle_the_unchanged_results(spark, tmp
     unchanged = [(str(order), "10.00", PAYMENT_ONLY, "unchanged") for order in range(4_000) if order != 7]
     assert actions == sorted([*unchanged, ("7", "0.00", PAYMENT_ONLY, "updated"), ("new", "-3.00", None, "inserted")])
     assert max(step.rows for step in shuffles(steps)) < 100
+
+
+def test_a_listing_for_inquiries_carries_no_other_attributes(spark, run):
+    with watched_scans(spark) as scans:
+        narrow = consolidated_listing(run.read(LEDGER), attributes=inquiries.LOOKUP_FIELDS).toArrow()
+    assert {*inquiries.LOOKUP_FIELDS, "status", "difference"} < set(narrow.column_names)
+    assert bag(narrow) == bag(consolidated_listing(run.read(LEDGER)).select(narrow.column_names).toArrow())
+    (scan,) = scans_of(scans, LEDGER)
+    assert "order_id" in scan.description and not re.search("description|sku|transaction_type", scan.description)
