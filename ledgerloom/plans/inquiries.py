@@ -112,9 +112,10 @@ def close_months(store: Store, arrivals: DataFrame | None = None) -> DataFrame:
     """Store and return the open items of every month with a ``received_at`` in the ledger or in ``arrivals``.
 
     A close depends only on the rows received by its end, so closing again leaves the earlier months as they were.
+    The closes of a key stay side by side, where carrying it from month to month takes next to no space.
     """
     ledger = store.read(LEDGER)
     times = ledger.select("received_at")
     times = times if arrivals is None else times.union(arrivals.select("received_at"))
     months = [month for (month,) in times.selectExpr(periods.ARRIVAL_MONTH).distinct().collect()]
-    return store.replace(MONTH_CLOSES, periods.month_end_open_items(ledger, months).sortWithinPartitions("close_month"))
+    return store.replace(MONTH_CLOSES, periods.month_end_open_items(ledger, months))

@@ -4,6 +4,7 @@ import csv
 import gzip
 import re
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -233,3 +234,12 @@ def test_a_listing_for_inquiries_carries_no_other_attributes(spark, run):
     assert bag(narrow) == bag(consolidated_listing(run.read(LEDGER)).select(narrow.column_names).toArrow())
     (scan,) = scans_of(scans, LEDGER)
     assert "order_id" in scan.description and not re.search("description|sku|transaction_type", scan.description)
+
+
+def test_carried_keys_are_not_sorted_once_for_every_month(spark, tmp_path):
+    store = built(spark, tmp_path, many_sales(spark, 3), build.settlements(spark))
+    arrivals = spark.range(1, 13).selectExpr("make_date(2024, int(id), 5) AS received_at")
+    with watched_steps(spark) as steps:
+        closes = inquiries.close_months(store, arrivals).select("record_ref", "close_month").collect()
+    assert closes == [(str(order), date(2024, month, 1)) for order in range(3) for month in range(1, 13)]
+    assert not [step for step in steps if step.name == "Sort" and "close_month" in step.description]
