@@ -76,6 +76,7 @@ class Lookup:
         """A semi join for a Parquet table that is laid out by a text key, so that most of it need not be read.
 
         A filter on that key reaches the scan: the list of its values if they are few, and otherwise their range.
+        A range may let nearly all rows pass, so only those that stand a chance are shuffled.
         """
         values = [row[0] for row in self.table.select(clustered_by).distinct().take(_MAX_PUSHED_VALUES + 1)]
         if len(values) <= _MAX_PUSHED_VALUES:
@@ -83,7 +84,8 @@ class Lookup:
         else:
             low, high = map(literal, self.table.selectExpr(f"min({clustered_by})", f"max({clustered_by})").first())
             condition = f"{clustered_by} >= {low} AND {clustered_by} <= {high}"
-        return self.join(stored.where(condition), "left_semi", spread_by)
+        rows = stored.where(condition)
+        return self.join(rows if self.is_small else self.split(rows)[0], "left_semi", spread_by)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:

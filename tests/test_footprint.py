@@ -243,3 +243,16 @@ def test_carried_keys_are_not_sorted_once_for_every_month(spark, tmp_path):
         closes = inquiries.close_months(store, arrivals).select("record_ref", "close_month").collect()
     assert closes == [(str(order), date(2024, month, 1)) for order in range(3) for month in range(1, 13)]
     assert not [step for step in steps if step.name == "Sort" and "close_month" in step.description]
+
+
+def test_a_large_readmission_shuffles_only_the_results_of_its_keys(spark, tmp_path, monkeypatch, no_broadcasts):
+    bad = build.payments(spark, *(sale(order, "?", source_file="bad.csv") for order in ("0", "999")))
+    store = built(spark, tmp_path, many_sales(spark, 4_000).unionByName(bad), build.settlements(spark))
+    cells = [(PAYMENT, "bad.csv", line, "product_sales", "5") for line in (2, 3)]
+    monkeypatch.setattr(joins, "_MAX_PUSHED_VALUES", 1)
+    no_broadcasts()
+    with watched_steps(spark) as steps:
+        readmission = repairs.readmit_repaired_rows(store, build.frame(spark, repairs.CORRECTION_SCHEMA, cells))
+        readmitted = rows_of(readmission.readmitted, "record_ref", "previous_difference", "difference")
+    assert readmitted == [("0", "10.00", "15.00"), ("999", "10.00", "15.00")]
+    assert max(step.rows for step in shuffles(steps)) < 100
